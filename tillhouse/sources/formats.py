@@ -55,13 +55,14 @@ class CsvFiles:
         separators = F.regexp_count("header", F.lit(re.escape(self._options["sep"])))
         width = 1 + (blocks.agg(F.max(separators)).first()[0] or 0)
         with_header = lines.join(self._split(blocks, "header", width, "names"), ["file_name", "block"])
+        number = F.col("line_id") + F.col("shift")
         return self._split(with_header, "value", width, "texts").select(
             "file_name",
             "modified_at",
             F.lit(True).alias("readable"),
-            F.nullif(F.col("line_id") + F.col("shift"), F.lit(0)).alias("source_row"),
+            F.when(number > 0, number).alias("source_row"),
             "names",
-            "texts",
+            F.when(number > 0, F.col("texts")).alias("texts"),
             F.lit(None).cast("array<boolean>").alias("quoted"),
         )
 
