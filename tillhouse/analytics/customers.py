@@ -40,11 +40,15 @@ def rfm_scores(facts: DataFrame, grades: int = 5) -> DataFrame:
     """
     buyers = rfm_measures(facts)
     merit = {"r_score": -F.col("recency_days"), "f_score": F.col("order_count"), "m_score": F.col("monto_total")}
-    values = buyers.unpivot("customer_key", [value.cast(SUMMED_AMOUNT).alias(name) for name, value in merit.items()], "score", "value")
+    comparable = [value.cast(SUMMED_AMOUNT).alias(name) for name, value in merit.items()]
+    values = buyers.unpivot("customer_key", comparable, "score", "value")
     ranked = running_totals(values, ["score"], ["value", "customer_key"])
 
     steps = [F.col("position") == position_at(Fraction(step, grades)) for step in range(1, grades)]
-    bounds = [F.array(*(F.max(F.when(at & (F.col("score") == name), F.col("value"))) for at in steps)).alias(name) for name in merit]
+    bounds = [
+        F.array(*(F.max(F.when(at & (F.col("score") == name), F.col("value"))) for at in steps)).alias(name)
+        for name in merit
+    ]
     with_bounds = buyers.withColumn("bounds", ranked.agg(F.struct(*bounds)).scalar())
     scores = {
         name: sum(((value > F.col("bounds")[name][step]).cast("int") for step in range(grades - 1)), F.lit(1))
@@ -57,7 +61,8 @@ def cohort_activity(star: Star) -> DataFrame:
     """Buyers and sales of each monthly registration cohort in each month since it registered."""
     members = star.customers.select("customer_key", F.trunc("fecha_registro", "month").alias("cohort_month")).dropna()
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
-    active = star.facts.groupBy("customer_key", month_number(order_year(), order_month()).alias("month")).agg(total_amount())
+    month = month_number(order_year(), order_month()).alias("month")
+    active = star.facts.groupBy("customer_key", month).agg(total_amount())
     return (
         active.join(members, "customer_key")
         .withColumn("month_offset", F.col("month") - month_number(F.year("cohort_month"), F.month("cohort_month")))
@@ -90,9 +95,10 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     """
     details = {name: F.nullif(F.lower(name), F.lit("")) for name in ("nombre", "apellido", "ciudad")}
     accounts = materialize(customers.withColumns(details).select("customer_id", "email", "fecha_registro", *details))
-    links = star_links(accounts, "customer_id", ["email"]).union(star_links(accounts, "customer_id", ["fecha_registro", *details]))
+    same_email = star_links(accounts, "customer_id", ["email"])
+    same_details = star_links(accounts, "customer_id", ["fecha_registro", *details])
 
-    linked = connected_components(links).toDF("customer_id", "cluster_id")
+    linked = connected_components(same_email.union(same_details)).toDF("customer_id", "cluster_id")
     sizes = linked.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return accounts.join(lookup_join(linked, sizes, "cluster_id"), "customer_id", "left").select(
         "customer_id",

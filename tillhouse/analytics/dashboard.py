@@ -1,17 +1,18 @@
-"""The five datasets of the sales dashboard. Orders of every status count as sales."""
+"""The five datasets of the sales dashboard. Orders of every status count, unless `statuses` names some."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import mean_to_cent, sum_or_zero, total_amount
 from tillhouse.model.star import Star
 from tillhouse.operators.stacking import labelled, stack
+from tillhouse.parallel import in_parallel
 from tillhouse.plans.publish import publish_star
-from tillhouse.plans.warehouse import open_star
-from tillhouse.session import in_parallel
-from tillhouse.sources.exports import Export
+from tillhouse.plans.warehouse import open_star, open_tables
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.versions import Version, VersionedStore
 
@@ -37,10 +38,11 @@ def channel_sales(star: Star) -> DataFrame:
     return star.facts.groupBy("canal_venta").agg(total_amount()).orderBy(F.desc("monto_total"))
 
 
-def best_customer_names(star: Star, count: int = 10) -> DataFrame:
-    """The names with the highest net purchases. Namesakes in one segment count as one."""
-    name = ("nombre", "apellido", "segmento")
-    return _sales_by(star.facts, star.customers, "customer_key", *name).orderBy(F.desc("monto_total"), *name).limit(count)
+def best_customers(star: Star, count: int = 10, by_key: bool = False) -> DataFrame:
+    """The customers with the highest net purchases. Unless `by_key`, namesakes in one segment count as one."""
+    identity = ["nombre", "apellido", "segmento", *(["customer_key"] if by_key else [])]
+    purchases = _sales_by(star.facts, star.customers, "customer_key", *identity)
+    return purchases.orderBy(F.desc("monto_total"), *identity).limit(count)
 
 
 def headline_figures(star: Star) -> DataFrame:
@@ -56,7 +58,7 @@ DATASETS = {
     "sales_by_category": category_sales,
     "sales_by_month": monthly_sales,
     "sales_by_channel": channel_sales,
-    "top_customers": best_customer_names,
+    "top_customers": best_customers,
     "kpi_summary": headline_figures,
 }
 
@@ -78,33 +80,35 @@ def dataset_coverage(datasets: Version, facts: DataFrame) -> DataFrame:
     return sizes.withColumn("monto_uncovered", facts.agg(shown).scalar() - F.col("monto_total"))
 
 
-def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_category(spark: SparkSession, data_dir: str, statuses: Collection[str] = ()) -> DataFrame:
     """Net sales per product category."""
-    return category_sales(open_star(spark, data_dir))
+    return category_sales(open_star(spark, data_dir).with_statuses(statuses))
 
 
-def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_month(spark: SparkSession, data_dir: str, statuses: Collection[str] = ()) -> DataFrame:
     """Net sales per calendar month."""
-    return monthly_sales(open_star(spark, data_dir))
+    return monthly_sales(open_star(spark, data_dir).with_statuses(statuses))
 
 
-def sales_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_channel(spark: SparkSession, data_dir: str, statuses: Collection[str] = ()) -> DataFrame:
     """Net sales per sales channel."""
-    return channel_sales(open_star(spark, data_dir))
+    return channel_sales(open_star(spark, data_dir).with_statuses(statuses))
 
 
-def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers(
+    spark: SparkSession, data_dir: str, statuses: Collection[str] = (), by_key: bool = False
+) -> DataFrame:
     """The ten customer names with the highest net purchases."""
-    return best_customer_names(open_star(spark, data_dir))
+    return best_customers(open_star(spark, data_dir).with_statuses(statuses), by_key=by_key)
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, data_dir: str, statuses: Collection[str] = ()) -> DataFrame:
     """Order count, net sales and average ticket, in one row."""
-    return headline_figures(open_star(spark, data_dir))
+    return headline_figures(open_star(spark, data_dir).with_statuses(statuses))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish gold from an export, write the five datasets from that version, and report their coverage."""
-    star = publish_star(Export(spark, data_dir))
+    """Publish gold, write the five datasets from that version, and report how much of all sales each covers."""
+    star = publish_star(open_tables(spark, data_dir))
     datasets = publish_datasets(star, VersionedStore(scratch_folder(spark, "dashboard")))
     return dataset_coverage(datasets, star.facts)

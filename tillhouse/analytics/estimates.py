@@ -78,8 +78,8 @@ def sample_orders(facts: DataFrame, share: Fraction = Fraction(1, 10), seed: int
     Orders are drawn in the order of a seeded hash of their id, so reruns draw the same ones.
     """
     orders = _by_stratum(facts).select("order_id", *_STRATUM).distinct()
-    shuffled = running_totals(orders.withColumn("lot", F.xxhash64(F.lit(seed), "order_id")), _STRATUM, ["lot", "order_id"])
-    drawn = shuffled.where(F.col("position") <= position_at(share))
+    lots = orders.withColumn("lot", F.xxhash64(F.lit(seed), "order_id"))
+    drawn = running_totals(lots, _STRATUM, ["lot", "order_id"]).where(F.col("position") <= position_at(share))
     return lookup_join(facts, drawn.select("order_id"), "order_id", "left_semi").select(*facts.columns)
 
 

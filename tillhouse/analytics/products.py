@@ -43,23 +43,56 @@ def quarterly_best_sellers(star: Star, count: int = 5) -> DataFrame:
     best = top_per_group(sold, group, [F.desc("monto_total"), "product_key"], count)
     overall = sold.groupBy(*group).agg(F.sum("monto_total").alias("category_total"))
     share = ratio(F.col("monto_total"), F.col("category_total")).alias("category_share")
-    return group_join(best, overall, group).select(*group, "place", "product_key", "nombre_producto", "units", "monto_total", share)
+    return group_join(best, overall, group).select(
+        *group, "place", "product_key", "nombre_producto", "units", "monto_total", share
+    )
 
 
 def abc_classes(star: Star, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """All products ranked by sales, and classed by the share that the products before them hold."""
     sold = star.facts.groupBy("product_key").agg(total_amount())
-    catalog = star.products.join(sold, "product_key", "left").select("product_key", or_zero("monto_total").alias("monto_total"))
+    catalog = star.products.join(sold, "product_key", "left")
+    catalog = catalog.select("product_key", or_zero("monto_total").alias("monto_total"))
     ranked = running_totals(catalog, [], [F.desc("monto_total"), "product_key"], sums=["monto_total"])
 
     ahead = (F.col("monto_total_running") - F.col("monto_total")) * 100
     overall = F.col("monto_total_overall")
+    abc_class = F.when(ahead < overall * a_percent, "A").when(ahead < overall * b_percent, "B").otherwise("C")
     return ranked.select(
         "product_key",
         "monto_total",
         F.col("position").alias("place"),
         F.col("monto_total_running").alias("monto_cumulative"),
-        F.when(ahead < overall * a_percent, "A").when(ahead < overall * b_percent, "B").otherwise("C").alias("abc_class"),
+        abc_class.alias("abc_class"),
+    )
+
+
+def growth_bridge(star: Star) -> DataFrame:
+    """Each category's change in sales from one year to the next, split into four parts that add up to it.
+
+    Products sold in both years bring a `volume_effect`, their change in units at last year's net
+    price, and a `price_effect`, the rest. The others bring `monto_new` or take away `monto_lost`.
+    """
+    yearly = star.facts.groupBy("product_key", order_year().alias("anio"))
+    yearly = materialize(yearly.agg(F.sum("cantidad").alias("units"), total_amount()))
+    before = yearly.selectExpr("product_key", "anio + 1 AS anio", "units AS units_before", "monto_total AS before")
+    first_year, last_year = yearly.agg(F.min("anio"), F.max("anio")).first()
+    compared = yearly.join(before, ["product_key", "anio"], "full")
+    compared = compared.where((F.col("anio") > F.lit(first_year)) & (F.col("anio") <= F.lit(last_year)))
+
+    now, then = F.col("monto_total"), F.col("before")
+    at_old_price = ratio(then, F.col("units_before")) * F.col("units")
+    return (
+        compared.join(star.products, "product_key")
+        .groupBy("categoria", "anio")
+        .agg(
+            sum_or_zero(then).alias("monto_before"),
+            sum_or_zero(now).alias("monto_total"),
+            sum_or_zero(at_old_price - then).alias("volume_effect"),
+            sum_or_zero(now - at_old_price).alias("price_effect"),
+            sum_or_zero(now, where=then.isNull()).alias("monto_new"),
+            sum_or_zero(then, where=now.isNull()).alias("monto_lost"),
+        )
     )
 
 
@@ -115,6 +148,11 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return abc_classes(open_star(spark, data_dir))
 
 
+def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each category grew or shrank over a year: more units, other prices, or products gained and lost."""
+    return growth_bridge(open_star(spark, data_dir))
+
+
 def stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of stock left per product at the last 90 days' rate, and the value of that stock."""
     return days_of_stock(open_star(spark, data_dir))

@@ -83,9 +83,8 @@ def category_growth(star: Star) -> DataFrame:
             "monto_prev_year": F.sum(amount).over(calendar.rangeBetween(-12, -12)),
         }
     )
-    return compared.withColumns(
-        {"month_ratio": ratio(amount, F.col("monto_prev_month")), "year_ratio": ratio(amount, F.col("monto_prev_year"))}
-    )
+    ratios = {f"{period}_ratio": ratio(amount, F.col(f"monto_prev_{period}")) for period in ("month", "year")}
+    return compared.withColumns(ratios)
 
 
 def channel_calendar(facts: DataFrame) -> DataFrame:
@@ -95,7 +94,8 @@ def channel_calendar(facts: DataFrame) -> DataFrame:
     days = daily.agg(F.sequence(F.min("fecha"), F.max("fecha"))).scalar()
     calendar = daily.select("canal_venta").distinct().withColumn("days", days)
     calendar = calendar.select("canal_venta", F.explode("days").alias("fecha"))
-    filled = group_join(calendar, daily, ["canal_venta", "fecha"], "left").withColumn("monto_total", or_zero("monto_total"))
+    filled = group_join(calendar, daily, ["canal_venta", "fecha"], "left")
+    filled = filled.withColumn("monto_total", or_zero("monto_total"))
 
     week = Window.partitionBy("canal_venta").orderBy("fecha").rowsBetween(-6, Window.currentRow)
     year = Window.partitionBy("canal_venta", F.year("fecha")).orderBy("fecha")
@@ -105,7 +105,8 @@ def channel_calendar(facts: DataFrame) -> DataFrame:
 
 def weekday_profile(star: Star) -> DataFrame:
     """Orders and sales per quarter and weekday, and sales per day on which anything was ordered."""
-    daily = order_totals(star.facts, "date_key").groupBy("date_key").agg(F.count("*").alias("order_count"), total_amount())
+    orders = order_totals(star.facts, "date_key")
+    daily = orders.groupBy("date_key").agg(F.count("*").alias("order_count"), total_amount())
     return (
         star.dates.join(daily, "date_key", "left")
         .groupBy("anio", "trimestre", "dia_semana", "es_fin_de_semana")

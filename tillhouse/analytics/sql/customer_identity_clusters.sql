@@ -1,7 +1,8 @@
 WITH RECURSIVE hubs AS (
     SELECT customer_id AS a, min(customer_id) OVER (PARTITION BY email) AS b FROM silver_customers
     UNION
-    SELECT customer_id, min(customer_id) OVER (PARTITION BY lower(nombre), lower(apellido), lower(ciudad), fecha_registro)
+    SELECT customer_id,
+           min(customer_id) OVER (PARTITION BY lower(nombre), lower(apellido), lower(ciudad), fecha_registro)
     FROM silver_customers
     WHERE nombre <> '' AND apellido <> '' AND ciudad <> '' AND fecha_registro IS NOT NULL
 ),

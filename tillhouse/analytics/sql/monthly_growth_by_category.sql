@@ -1,5 +1,6 @@
 WITH monthly AS (
-    SELECT categoria, anio, mes, anio * 12 + mes AS serial, sum(monto_total) AS amount FROM catalogued_facts GROUP BY ALL
+    SELECT categoria, anio, mes, anio * 12 + mes AS serial, sum(monto_total) AS amount
+    FROM catalogued_facts GROUP BY ALL
 )
 SELECT this.categoria, this.anio, this.mes, this.amount AS monto_total,
        m.amount AS monto_prev_month, y.amount AS monto_prev_year,

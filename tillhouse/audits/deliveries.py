@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +10,10 @@ from tillhouse.functions.dates import load_day, order_day
 from tillhouse.model.entities import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS, PRODUCTS, Entity
 from tillhouse.model.star import sales_facts, timed_facts
 from tillhouse.operators.expectations import accepted, offends
-from tillhouse.operators.refining import silver_candidates
-from tillhouse.operators.stacking import labelled, per_entity, stack
-from tillhouse.session import in_parallel, small_frame
-from tillhouse.sources.exports import Export
-from tillhouse.storage.scratch import materialize
+from tillhouse.operators.stacking import labelled, per_entity, small_frame, stack
+from tillhouse.plans.warehouse import open_tables
+from tillhouse.sources.tables import Tables
+from tillhouse.storage.scratch import materialize, materialize_each
 
 _BRONZE_TYPES = ("string", "bigint", "double")
 _WEEK = 7
@@ -28,13 +25,10 @@ def column_profile(bronze: DataFrame, entity: Entity) -> DataFrame:
     One scan and one count per value serve all columns. Each value keeps its type, in the slot
     for that type, so that numbers are compared as numbers.
     """
-    cells = [
-        F.struct(
-            F.lit(number).alias("column_number"),
-            *((F.col(field.name) if field.bronze_type == slot else F.lit(None).cast(slot)).alias(slot) for slot in _BRONZE_TYPES),
-        )
-        for number, field in enumerate(entity.fields)
-    ]
+    cells = []
+    for number, field in enumerate(entity.fields):
+        slots = {slot: F.lit(None).cast(slot) for slot in _BRONZE_TYPES} | {field.bronze_type: F.col(field.name)}
+        cells.append(F.struct(F.lit(number).alias("column_number"), *(slots[slot].alias(slot) for slot in slots)))
     values = bronze.select(F.inline(F.array(*cells))).groupBy("column_number", *_BRONZE_TYPES).count()
 
     text, count = F.col("string"), F.col("count")
@@ -68,10 +62,11 @@ def load_volumes(bronze: DataFrame) -> DataFrame:
     )
     until_next = F.sequence("load_day", F.coalesce(F.date_sub(F.lead("load_day").over(days), 1), "load_day"))
     spread = loads.withColumn("days", until_next).select("*", F.posexplode("days").alias("days_after", "day"))
+    loaded = F.col("days_after") == 0
     calendar = spread.select(
         "entity",
         F.col("day").alias("load_day"),
-        *(F.when(F.col("days_after") == 0, F.col(name)).otherwise(0).alias(name) for name in ("row_count", "file_count")),
+        *(F.when(loaded, F.col(name)).otherwise(0).alias(name) for name in ("row_count", "file_count")),
     )
 
     rows, week = F.col("row_count"), F.col("previous_week")
@@ -90,16 +85,17 @@ def arrival_lags(facts: DataFrame) -> DataFrame:
     # One row per number of days is left, so a single window over them is bounded by the calendar.
     so_far = Window.orderBy("lag_days")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return lags.withColumn("cumulative_share", ratio(F.sum("fact_rows").over(so_far), F.sum("fact_rows").over(overall)))
+    rows = F.sum("fact_rows")
+    return lags.withColumn("cumulative_share", ratio(rows.over(so_far), rows.over(overall)))
 
 
-def file_lineage(bronze: Callable[[Entity], DataFrame]) -> DataFrame:
+def file_lineage(tables: Tables) -> DataFrame:
     """Per source file: its rows as repeated, failed, dropped or published, and the facts that rest on them."""
 
     def traced(entity: Entity) -> DataFrame:
-        return materialize(silver_candidates(bronze(entity), entity).select(*entity.columns, "source_file"))
+        return tables.candidates(entity).select(*entity.columns, "source_file")
 
-    candidates = in_parallel(bronze(ORDERS).sparkSession, traced, ENTITIES)
+    candidates = materialize_each(tables.spark, traced, ENTITIES)
     silver = {entity: rows.where(accepted(entity.rules)) for entity, rows in candidates.items()}
     lines = silver[ORDER_LINES].withColumnRenamed("source_file", "line_file")
     orders = silver[ORDERS].withColumnRenamed("source_file", "order_file")
@@ -110,11 +106,11 @@ def file_lineage(bronze: Callable[[Entity], DataFrame]) -> DataFrame:
         linked = facts.groupBy(links[entity]).agg(F.count("*").alias("fact_rows"), total_amount())
         if entity in (ORDERS, ORDER_LINES):
             return linked.withColumnRenamed(links[entity], "source_file")
-        by_file = linked.withColumnRenamed(links[entity], entity.key).join(silver[entity], entity.key).groupBy("source_file")
-        return by_file.agg(F.sum("fact_rows").alias("fact_rows"), total_amount())
+        sourced = linked.withColumnRenamed(links[entity], entity.key).join(silver[entity], entity.key)
+        return sourced.groupBy("source_file").agg(F.sum("fact_rows").alias("fact_rows"), total_amount())
 
     def files(entity: Entity) -> DataFrame:
-        delivered = bronze(entity).groupBy("source_file").agg(F.count("*").alias("bronze_rows"))
+        delivered = tables.bronze(entity).groupBy("source_file").agg(F.count("*").alias("bronze_rows"))
         failed, published = offends(entity.rules), accepted(entity.rules)
         checked = candidates[entity].groupBy("source_file").agg(
             F.count("*").alias("first_rows"),
@@ -132,22 +128,24 @@ def file_lineage(bronze: Callable[[Entity], DataFrame]) -> DataFrame:
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of all 27 delivered columns, uncleaned, to decide which rules they need."""
-    export = Export(spark, data_dir)
-    return stack(labelled(column_profile(export.bronze(entity), entity), table_name=entity.bronze_name) for entity in ENTITIES)
+    tables = open_tables(spark, data_dir)
+    return stack(
+        labelled(column_profile(tables.bronze(entity), entity), table_name=entity.bronze_name) for entity in ENTITIES
+    )
 
 
 def load_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily load volumes per entity, with missed and unusually small or large loads flagged."""
-    export = Export(spark, data_dir)
-    return load_volumes(per_entity(lambda entity: export.bronze(entity).select("ingest_timestamp", "source_file")))
+    tables = open_tables(spark, data_dir)
+    return load_volumes(per_entity(lambda entity: tables.bronze(entity).select("ingest_timestamp", "source_file")))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long sales take to reach gold, to know when a day's figures are stable."""
-    export = Export(spark, data_dir)
-    return arrival_lags(timed_facts(export.silver(ORDER_LINES), export.silver(ORDERS)))
+    tables = open_tables(spark, data_dir)
+    return arrival_lags(timed_facts(tables.silver(ORDER_LINES), tables.silver(ORDERS)))
 
 
 def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the rows of each source file went, and which sales depend on it."""
-    return file_lineage(Export(spark, data_dir).bronze)
+    return file_lineage(open_tables(spark, data_dir))

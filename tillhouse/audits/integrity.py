@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.grains import order_totals
-from tillhouse.functions.amounts import SUMMED_AMOUNT, or_zero
+from tillhouse.functions.amounts import SUMMED_AMOUNT, or_zero, total_amount
 from tillhouse.model.entities import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS, PRODUCTS, Entity
-from tillhouse.model.star import sales_facts
 from tillhouse.operators.expectations import accepted
+from tillhouse.operators.joins import group_join
 from tillhouse.operators.stacking import labelled, stack
-from tillhouse.session import in_parallel
-from tillhouse.sources.exports import Export
-from tillhouse.storage.scratch import materialize
+from tillhouse.plans.warehouse import open_tables
+from tillhouse.sources.tables import Tables
+from tillhouse.storage.scratch import materialize, materialize_each
 
 # The child table of each relation holds the key of its parent table.
 RELATIONS = {
@@ -26,45 +25,72 @@ RELATIONS = {
 }
 
 
-def missing_parents(candidates: Callable[[Entity], DataFrame]) -> DataFrame:
+def missing_parents(tables: Tables) -> DataFrame:
     """Keys that silver rows point to and silver lacks, because a rule `removed` them or they `never_arrived`."""
 
     def keys_of(entity: Entity) -> DataFrame:
         keys = [other.key for other in ENTITIES if other.key in entity.columns]
-        return materialize(candidates(entity).select(*keys, accepted(entity.rules).alias("in_silver")))
+        return tables.candidates(entity).select(*keys, accepted(entity.rules).alias("in_silver"))
 
-    keys = in_parallel(candidates(ORDERS).sparkSession, keys_of, ENTITIES)
+    keys = materialize_each(tables.spark, keys_of, ENTITIES)
 
     def missing(child: Entity, parent: Entity) -> DataFrame:
-        wanted = keys[child].where("in_silver").dropna(subset=parent.key).groupBy(parent.key).agg(F.count("*").alias("child_rows"))
-        found = wanted.join(keys[parent].select(parent.key, "in_silver"), parent.key, "left")
         cause = F.when(F.isnull("in_silver"), "never_arrived").otherwise("removed")
-        return found.where("in_silver IS NOT TRUE").select(F.col(parent.key).alias("missing_key"), "child_rows", cause.alias("cause"))
+        return (
+            keys[child]
+            .where(F.col("in_silver") & F.isnotnull(parent.key))
+            .groupBy(parent.key)
+            .agg(F.count("*").alias("child_rows"))
+            .join(keys[parent].select(parent.key, "in_silver"), parent.key, "left")
+            .where("in_silver IS NOT TRUE")
+            .select(F.col(parent.key).alias("missing_key"), "child_rows", cause.alias("cause"))
+        )
 
-    return stack(labelled(missing(*tables), relation=relation) for relation, tables in RELATIONS.items())
+    return stack(labelled(missing(*pair), relation=relation) for relation, pair in RELATIONS.items())
 
 
 def reconcile_totals(orders: DataFrame, facts: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
     """Each silver order's header total against the sum of its facts: `match`, `mismatch` or `no_lines`."""
     difference = (F.col("total_pedido") - or_zero("monto_total")).cast(SUMMED_AMOUNT)
-    verdict = F.when(F.isnull("line_count"), "no_lines").when(F.abs(difference) <= tolerance, "match").otherwise("mismatch")
+    verdict = F.when(F.isnull("line_count"), "no_lines").when(F.abs(difference) <= tolerance, "match")
     return orders.join(order_totals(facts), "order_id", "left").select(
         "order_id",
         "total_pedido",
         or_zero("line_count").alias("line_count"),
         or_zero("monto_total").alias("monto_total"),
         difference.alias("difference"),
-        verdict.alias("verdict"),
+        verdict.otherwise("mismatch").alias("verdict"),
     )
 
 
+def twin_orders(facts: DataFrame) -> DataFrame:
+    """Each order that has the buyer, day, channel and lines of one with a lower id, its `original_id`.
+
+    Lines are compared by the sum of their 64-bit hashes, which ignores their sequence and needs
+    no order in one piece. Twins are linked to the first of them, not to each other.
+    """
+    line = F.xxhash64("product_key", "cantidad", "precio_unitario", "descuento").cast("decimal(20,0)")
+    header = ["customer_key", "date_key", "canal_venta"]
+    contents = F.count("*").alias("line_count"), total_amount(), F.sum(line).alias("digest")
+    orders = materialize(facts.groupBy("order_id", *header).agg(*contents))
+
+    same = [*header, "line_count", "monto_total", "digest"]
+    groups = orders.groupBy(*same).agg(F.min("order_id").alias("original_id"), F.count("*").alias("twins"))
+    twins = group_join(orders, groups.where("twins > 1"), same)
+    return twins.where("order_id > original_id").select("order_id", "original_id", *header, "line_count", "monto_total")
+
+
 def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, orders and products that are pointed to but missing, which not-null rules never notice."""
-    return missing_parents(Export(spark, data_dir).candidates)
+    return missing_parents(open_tables(spark, data_dir))
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order's header total agrees with its lines. A mismatch is reported, not removed."""
-    export = Export(spark, data_dir)
-    orders = export.silver(ORDERS)
-    return reconcile_totals(orders, sales_facts(export.silver(ORDER_LINES), orders))
+    tables = open_tables(spark, data_dir)
+    return reconcile_totals(tables.silver(ORDERS), tables.star().facts)
+
+
+def duplicate_order_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that may have been submitted twice under different ids, which deduplication by key cannot see."""
+    return twin_orders(open_tables(spark, data_dir).star().facts)

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import net_amount, or_zero, total_amount
-from tillhouse.functions.dates import load_day
-from tillhouse.model.entities import CUSTOMERS, EMAIL_PATTERN, ORDER_LINES, Entity
-from tillhouse.model.star import Star
+from tillhouse.functions.amounts import net_amount, or_zero, sum_or_zero, total_amount
+from tillhouse.functions.dates import load_day, order_month, order_year
+from tillhouse.model.entities import CUSTOMERS, EMAIL_PATTERN, ORDER_LINES, ORDERS, Entity
+from tillhouse.model.star import sales_facts
 from tillhouse.operators.expectations import accepted
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.refining import arrival, cleaned
 from tillhouse.operators.stacking import per_entity
-from tillhouse.sources.exports import Export
+from tillhouse.plans.warehouse import open_tables
 
 # The email pattern as it behaves when its dot is left unescaped, as happens in a plain SQL literal.
 _LOOSE_EMAIL = EMAIL_PATTERN.replace(r"\.", r"[^\r\n]")
@@ -38,6 +38,31 @@ def repeated_keys(bronze: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def first_valid_arrivals(bronze: DataFrame, entity: Entity) -> DataFrame:
+    """Each key's earliest row that the rules accept. `corrected` marks those that follow an invalid one."""
+    rows = cleaned(bronze, entity)
+    valid = accepted(entity.rules)
+    keys = rows.groupBy(entity.key).agg(
+        F.min_by(F.struct(*entity.columns), F.when(valid, arrival(rows))).alias("row"),
+        (~F.min_by(valid, arrival(rows))).alias("corrected"),
+    )
+    return keys.dropna(subset="row").select("row.*", "corrected")
+
+
+def restated_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per order month, the published facts and those that corrections of bronze lines or orders would add."""
+    lines = first_valid_arrivals(lines, ORDER_LINES).withColumnRenamed("corrected", "line_corrected")
+    orders = first_valid_arrivals(orders, ORDERS).withColumnRenamed("corrected", "order_corrected")
+    facts = sales_facts(lines, orders, "line_corrected", "order_corrected")
+    recovered = F.col("line_corrected") | F.col("order_corrected")
+    return facts.groupBy(order_year().alias("anio"), order_month().alias("mes")).agg(
+        F.count_if(~recovered).alias("published_rows"),
+        sum_or_zero("monto_total", where=~recovered).alias("monto_published"),
+        F.count_if(recovered).alias("recovered_rows"),
+        sum_or_zero("monto_total", where=recovered).alias("monto_recovered"),
+    )
+
+
 def dropped_buyers(customers: DataFrame, facts: DataFrame) -> DataFrame:
     """The bronze customers whose first email is invalid, with their sales and any later valid email."""
     rows = cleaned(customers, CUSTOMERS).dropna(subset="customer_id").withColumn("valid", accepted(CUSTOMERS.rules))
@@ -45,7 +70,8 @@ def dropped_buyers(customers: DataFrame, facts: DataFrame) -> DataFrame:
         F.min_by(F.struct("email", "valid"), arrival(rows)).alias("first"),
         F.min_by("email", F.when(F.col("valid"), arrival(rows))).alias("later_valid_email"),
     )
-    bought = facts.groupBy(F.col("customer_key").alias("customer_id")).agg(F.count("*").alias("fact_rows"), total_amount())
+    by_buyer = facts.groupBy(F.col("customer_key").alias("customer_id"))
+    bought = by_buyer.agg(F.count("*").alias("fact_rows"), total_amount())
     return (
         emails.where(~F.col("first.valid"))
         .join(bought, "customer_id", "left")
@@ -79,16 +105,22 @@ def recovered_prices(lines: DataFrame) -> DataFrame:
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What keeping only first arrivals discards: plain resends, conflicting versions and lost corrections."""
-    export = Export(spark, data_dir)
-    return per_entity(lambda entity: repeated_keys(export.bronze(entity), entity))
+    tables = open_tables(spark, data_dir)
+    return per_entity(lambda entity: repeated_keys(tables.bronze(entity), entity))
+
+
+def corrected_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each month's sales would rise if a valid resend could replace a first arrival that silver removed."""
+    tables = open_tables(spark, data_dir)
+    return restated_sales(tables.bronze(ORDER_LINES), tables.bronze(ORDERS))
 
 
 def dropped_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales missing from customer reports because the email rule dropped the buyer."""
-    export = Export(spark, data_dir)
-    return dropped_buyers(export.bronze(CUSTOMERS), Star.from_silver(export.silver).facts)
+    tables = open_tables(spark, data_dir)
+    return dropped_buyers(tables.bronze(CUSTOMERS), tables.star().facts)
 
 
 def rescued_price_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line prices that can be read from rescued text, and the sales that they would restore."""
-    return recovered_prices(Export(spark, data_dir).silver(ORDER_LINES))
+    return recovered_prices(open_tables(spark, data_dir).silver(ORDER_LINES))

@@ -9,30 +9,35 @@ from tillhouse.model.entities import ENTITIES, Entity
 from tillhouse.model.star import GOLD_TABLES, GoldTable
 from tillhouse.operators.expectations import accepted, breaks, broken_rules, rule_counts
 from tillhouse.operators.stacking import labelled, stack
-from tillhouse.session import in_parallel
-from tillhouse.sources.exports import Export
+from tillhouse.parallel import in_parallel
+from tillhouse.plans.warehouse import open_tables
+from tillhouse.sources.tables import Tables
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.locations import unique_name
-from tillhouse.storage.scratch import materialize, scratch_folder
+from tillhouse.storage.scratch import materialize_each, scratch_folder
 from tillhouse.storage.versions import VersionedStore
 from tillhouse.streaming.silver import RuleMonitor
 
 
-def all_candidates(export: Export) -> dict[Entity | GoldTable, DataFrame]:
+def all_candidates(tables: Tables) -> dict[Entity | GoldTable, DataFrame]:
     """The rows that each silver and gold table checks. Each bronze table is deduplicated once."""
-    silver = in_parallel(
-        export.spark, lambda entity: materialize(export.candidates(entity).select(*entity.columns, "source_file")), ENTITIES
+    first_arrivals = materialize_each(
+        tables.spark, lambda entity: tables.candidates(entity).select(*entity.columns, "source_file"), ENTITIES
     )
-    gold = {table: table.candidates(lambda entity: silver[entity].where(accepted(entity.rules))) for table in GOLD_TABLES}
-    return {**silver, **gold}
+
+    def silver(entity: Entity) -> DataFrame:
+        return first_arrivals[entity].where(accepted(entity.rules))
+
+    return {**first_arrivals, **{table: table.candidates(silver) for table in GOLD_TABLES}}
 
 
 def breaching_rows(candidates: DataFrame, table: Entity | GoldTable) -> DataFrame:
     """The candidates that break any rule, in a shape that all tables share. `record` has their values as JSON."""
+    source_file = F.col("source_file") if isinstance(table, Entity) else F.lit(None).cast("string")
     return candidates.where(breaks(*table.rules)).select(
         F.lit(table.name).alias("table_name"),
         F.col(table.key).cast("bigint").alias("record_key"),
-        (F.col("source_file") if "source_file" in candidates.columns else F.lit(None).cast("string")).alias("source_file"),
+        source_file.alias("source_file"),
         F.to_json(F.struct(*candidates.drop("source_file").columns), {"ignoreNullFields": "false"}).alias("record"),
         broken_rules(table.rules).alias("broken_rules"),
         accepted(table.rules).alias("published"),
@@ -41,8 +46,8 @@ def breaching_rows(candidates: DataFrame, table: Entity | GoldTable) -> DataFram
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count checked and failed rows for every silver and gold rule, and log the counts under a run id."""
-    candidates = all_candidates(Export(spark, data_dir))
-    counts = stack(labelled(rule_counts(rows, table.rules), table_name=table.name) for table, rows in candidates.items())
+    candidates = all_candidates(open_tables(spark, data_dir))
+    counts = stack(labelled(rule_counts(candidates[table], table.rules), table_name=table.name) for table in candidates)
     metrics = AppendTable(scratch_folder(spark, "metrics"), "Checked and failed rows per rule and run.")
     run_id = unique_name()
     metrics.append(labelled(counts, run_id=run_id), run_id)
@@ -51,11 +56,11 @@ def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expectation_metrics_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze through the twelve silver rules and count per load day, to show when quality slipped."""
-    export = Export(spark, data_dir)
+    tables = open_tables(spark, data_dir)
 
     def monitored(entity: Entity) -> DataFrame:
         monitor = RuleMonitor(entity, scratch_folder(spark, entity.name))
-        monitor.update(export.bronze_stream(entity))
+        monitor.update(tables.bronze_stream(entity))
         return monitor.metrics.read()
 
     counts = stack(in_parallel(spark, monitored, ENTITIES).values())
@@ -64,13 +69,15 @@ def expectation_metrics_by_load(spark: SparkSession, data_dir: str) -> DataFrame
 
 def expectation_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store removed rows in a quarantine and warned rows beside it, and list each row's breaches for its sender."""
-    candidates = all_candidates(Export(spark, data_dir))
+    candidates = all_candidates(open_tables(spark, data_dir))
     breaching = stack(breaching_rows(rows, table) for table, rows in candidates.items())
     fate = F.when(F.col("published"), "warnings").otherwise("quarantine")
     stored = VersionedStore(scratch_folder(spark, "violations")).replace("violations", breaching, fate)
 
-    severities = F.create_map(*(F.lit(text) for table in candidates for rule in table.rules for text in (rule.name, rule.severity.value)))
-    listed = stored.read().withColumn("rule_name", F.explode("broken_rules"))
-    return listed.select(
-        "table_name", "rule_name", "record_key", severities[F.col("rule_name")].alias("severity"), "source_file", "published"
+    severities = {rule.name: rule.severity.value for table in candidates for rule in table.rules}
+    severity = F.map_from_arrays(F.lit(list(severities)), F.lit(list(severities.values())))[F.col("rule_name")]
+    return (
+        stored.read()
+        .withColumn("rule_name", F.explode("broken_rules"))
+        .select("table_name", "rule_name", "record_key", severity.alias("severity"), "source_file", "published")
     )

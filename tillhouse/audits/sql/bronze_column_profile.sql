@@ -12,7 +12,8 @@ WITH cells AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM detalle_pedidos_raw) UNPIVOT INCLUDE NULLS (text FOR name IN (COLUMNS(*)))
 ),
 counted AS (
-    SELECT entity, name, CASE WHEN column_type = 'DOUBLE' AND text = '-0.0' THEN '0.0' ELSE text END AS text, count(*) AS n
+    SELECT entity, name, CASE WHEN column_type = 'DOUBLE' AND text = '-0.0' THEN '0.0' ELSE text END AS text,
+           count(*) AS n
     FROM cells JOIN declared_columns USING (entity, name)
     GROUP BY 1, 2, 3
 )

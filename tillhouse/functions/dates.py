@@ -15,6 +15,11 @@ def load_day() -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds("ingest_timestamp") / _SECONDS_PER_DAY).cast("int"))
 
 
+def load_month() -> Column:
+    """The first day of the UTC month in which a bronze row was ingested."""
+    return F.trunc(load_day(), "month")
+
+
 def ingested_before(day: date) -> Column:
     """Whether a row was ingested before that UTC day, in a form that Parquet scans can use."""
     return F.col("ingest_timestamp") < F.lit(datetime.combine(day, time.min, timezone.utc))

@@ -16,8 +16,8 @@ from tillhouse.functions.dates import order_day
 from tillhouse.learning.regression import fit_mean
 from tillhouse.model.entities import CANCELLED, SEGMENTS
 from tillhouse.model.star import Star
+from tillhouse.parallel import in_parallel
 from tillhouse.plans.warehouse import open_star
-from tillhouse.session import in_parallel
 from tillhouse.storage.scratch import cached, materialize
 
 _MEASURES = ("recency_days", "order_count", "monto_total")
@@ -44,12 +44,13 @@ _PRIOR_ORDERS = 10
 
 def behavioural_segments(buyers: DataFrame, segments: int = 5) -> DataFrame:
     """Add a `segment_id` from k-means on the standardized logarithms of the three `rfm_measures`."""
-    spark = buyers.sparkSession
+    partitions = buyers.sparkSession.sparkContext.defaultParallelism
     logs = [f"log1p({measure})" for measure in _MEASURES]
     # A fixed layout, seed and rounding make reruns agree, whatever order a shuffle delivers.
-    arranged = buyers.repartition(spark.sparkContext.defaultParallelism, "customer_key").sortWithinPartitions("customer_key")
+    arranged = buyers.repartition(partitions, "customer_key").sortWithinPartitions("customer_key")
     with cached(arranged):
-        moments = arranged.selectExpr(*(f"array(round(avg({log}), 9), round(stddev_pop({log}), 9))" for log in logs)).first()
+        mean_and_spread = [f"array(round(avg({log}), 9), round(stddev_pop({log}), 9))" for log in logs]
+        moments = arranged.selectExpr(*mean_and_spread).first()
         if not any(spread for _, spread in moments):
             return buyers.withColumn("segment_id", F.lit(0))
         scaled = {
@@ -73,7 +74,8 @@ def _fit_all_segments(points: DataFrame, segments: int) -> KMeansModel:
 
 def dated_orders(facts: DataFrame) -> DataFrame:
     """One row per order with its buyer, day and amount."""
-    return order_totals(facts, "customer_key", "date_key").select("customer_key", order_day().alias("fecha"), "monto_total")
+    orders = order_totals(facts, "customer_key", "date_key")
+    return orders.select("customer_key", order_day().alias("fecha"), "monto_total")
 
 
 def buyers_as_of(orders: DataFrame, day: date, horizon_days: int) -> DataFrame:
@@ -99,7 +101,8 @@ def churn_risks(facts: DataFrame, day: date, horizon_days: int) -> DataFrame:
     orders = materialize(dated_orders(facts))
 
     def buyers(as_of: date) -> DataFrame:
-        return buyers_as_of(orders, as_of, horizon_days).where("order_count > 0").withColumn("churned", F.expr("next_orders = 0"))
+        known = buyers_as_of(orders, as_of, horizon_days).where("order_count > 0")
+        return known.withColumn("churned", F.col("next_orders") == 0)
 
     risk = fit_mean(buyers(day - timedelta(horizon_days)), _HABITS, "churned", "binomial")
     return buyers(day).select("customer_key", "recency_days", "order_count", "churned", risk.alias("risk"))
@@ -127,9 +130,11 @@ def lifetime_values(star: Star, day: date | None = None, horizon_days: int = 180
             .where("order_count > 0 OR registered")
         )
 
-    expected_orders = fit_mean(customers(day - timedelta(horizon_days)), [*_HABITS, *_PROFILE], "next_orders", "poisson")
+    examples = customers(day - timedelta(horizon_days))
+    expected_orders = fit_mean(examples, [*_HABITS, *_PROFILE], "next_orders", "poisson")
     usual_value = orders.where(F.col("fecha") < day).selectExpr("coalesce(avg(double(monto_total)), 0)").scalar()
-    order_value = (F.col("monto_total").cast("double") + _PRIOR_ORDERS * usual_value) / (F.col("order_count") + _PRIOR_ORDERS)
+    spend = F.col("monto_total").cast("double") + _PRIOR_ORDERS * usual_value
+    order_value = spend / (F.col("order_count") + _PRIOR_ORDERS)
     return (
         customers(day)
         .withColumns({"expected_orders": expected_orders, "expected_order_value": order_value})
@@ -143,7 +148,9 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavioural_segments(rfm_measures(open_star(spark, data_dir).facts))
 
 
-def customer_churn_risk(spark: SparkSession, data_dir: str, day: date = date(2024, 10, 1), horizon_days: int = 92) -> DataFrame:
+def customer_churn_risk(
+    spark: SparkSession, data_dir: str, day: date = date(2024, 10, 1), horizon_days: int = 92
+) -> DataFrame:
     """Which buyers will not buy again in the quarter that starts on `day`."""
     return churn_risks(open_star(spark, data_dir).facts, day, horizon_days)
 

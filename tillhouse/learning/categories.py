@@ -12,7 +12,7 @@ from tillhouse.storage.scratch import materialize
 
 
 def product_clues(products: DataFrame) -> DataFrame:
-    """One row per product and `clue`: each word of its name, its supplier, its price band, and one clue that all share."""
+    """One row per product and `clue`: each word of its name, its supplier, its price band, and one that all share."""
     words = F.regexp_extract_all(F.lower(F.coalesce("nombre_producto", F.lit(""))), F.lit(r"\p{L}+"), 0)
     others = F.expr("array('supplier:' || proveedor, 'price:' || floor(log2(precio_unitario)), '*')")
     clues = products.withColumn("clue", F.explode(F.array_union(words, F.array_compact(others))))
@@ -28,7 +28,8 @@ def suggested_categories(products: DataFrame) -> DataFrame:
     the lead, so each clue needs no more than its two leading categories.
     """
     clues = materialize(product_clues(products))
-    counts = clues.where("categoria != ''").groupBy("clue", F.col("categoria").alias("suggested")).agg(F.count("*").alias("votes"))
+    labelled = clues.where("categoria != ''").withColumnRenamed("categoria", "suggested")
+    counts = labelled.groupBy("clue", "suggested").agg(F.count("*").alias("votes"))
     leaders = top_per_group(counts, ["clue"], [F.desc("votes"), "suggested"], 2)
     evidence = (
         leaders.groupBy("clue")
@@ -37,9 +38,11 @@ def suggested_categories(products: DataFrame) -> DataFrame:
     )
     options = (
         lookup_join(clues, evidence, "clue", "left")
-        .selectExpr("product_key", "categoria", "voters - int((categoria != '') IS TRUE) AS voters", "inline_outer(leaders)")
+        .select("product_key", "categoria", "voters", F.inline_outer("leaders"))
+        .withColumn("voters", F.expr("voters - int((categoria != '') IS TRUE)"))
         .withColumn("votes", F.expr("votes - int(suggested <=> categoria)"))
-        .selectExpr("product_key", "categoria", "if(votes > 0, suggested, NULL) AS suggested", "votes / (voters - votes + 1) AS odds")
+        .withColumn("suggested", F.expr("if(votes > 0, suggested, NULL)"))
+        .selectExpr("product_key", "categoria", "suggested", "votes / (voters - votes + 1) AS odds")
     )
     return first_per_group(options, ["product_key"], [F.desc("odds"), "suggested"]).drop("odds")
 

@@ -48,7 +48,7 @@ def demand_forecast(star: Star, start: date, days: int = 28) -> DataFrame:
 
     period = F.sequence(F.lit(start - timedelta(_LEVEL_DAYS)), F.lit(start + timedelta(days - 1)))
     calendar = history.select("categoria").distinct().withColumn("fecha", F.explode(period))
-    filled = group_join(calendar, daily, ["categoria", "fecha"], "left").fillna({"units": 0}).withColumn("offset_days", offset)
+    filled = group_join(calendar, daily, ["categoria", "fecha"], "left").fillna({"units": 0})
 
     category = Window.partitionBy("categoria")
     recent_units, pattern = F.expr("if(offset_days < 0, units, NULL)"), F.col("pattern")
@@ -57,7 +57,8 @@ def demand_forecast(star: Star, start: date, days: int = 28) -> DataFrame:
         "forecast_units": F.median(recent_units / pattern).over(category) * pattern,
     }
     return (
-        filled.withColumn("pattern", _calendar_pattern(history))
+        filled.withColumn("offset_days", offset)
+        .withColumn("pattern", _calendar_pattern(history))
         .withColumns(estimates)
         .where("offset_days >= 0")
         .selectExpr("categoria", "fecha", "units AS actual_units", *estimates)
@@ -66,7 +67,7 @@ def demand_forecast(star: Star, start: date, days: int = 28) -> DataFrame:
 
 def discount_slopes(star: Star) -> DataFrame:
     """Per category, the least-squares line of quantity on discount, over the lines with a discount from 0 to 1."""
-    rates_vary = "min(descuento) < max(descuento)"
+    rates_vary, units_vary = "min(descuento) < max(descuento)", "min(cantidad) < max(cantidad)"
     return (
         _categorized(star)
         .where("descuento BETWEEN 0 AND 1")
@@ -75,7 +76,7 @@ def discount_slopes(star: Star) -> DataFrame:
             F.expr("count(*) AS line_count"),
             F.expr(f"if({rates_vary}, regr_intercept(cantidad, descuento), NULL) AS intercept"),
             F.expr(f"if({rates_vary}, regr_slope(cantidad, descuento), NULL) AS slope"),
-            F.expr(f"if({rates_vary} AND min(cantidad) < max(cantidad), regr_r2(cantidad, descuento), NULL) AS r_squared"),
+            F.expr(f"if({rates_vary} AND {units_vary}, regr_r2(cantidad, descuento), NULL) AS r_squared"),
         )
     )
 

@@ -14,10 +14,8 @@ from tillhouse.model.entities import CANCELLED, COMPLETED, CUSTOMERS, ORDER_STAT
 from tillhouse.model.star import FACT_SALES, Star
 from tillhouse.operators.expectations import breaks
 from tillhouse.operators.joins import group_join, lookup_join
-from tillhouse.plans.warehouse import open_star
-from tillhouse.session import in_parallel
-from tillhouse.sources.exports import Export
-from tillhouse.storage.scratch import materialize
+from tillhouse.plans.warehouse import open_star, open_tables
+from tillhouse.storage.scratch import materialize, materialize_each
 
 _ORDER_FEATURES = (
     "canal_venta_effect",
@@ -36,8 +34,9 @@ def cancellation_risks(orders: DataFrame, customers: DataFrame, day: date) -> Da
     A logistic regression learns from the finished orders before `day`, using channel, total,
     and the segment and age of the buyer's account.
     """
+    accounts = customers.select("customer_id", "segmento", "fecha_registro")
     described = materialize(
-        lookup_join(orders.dropna(subset="fecha_pedido"), customers.select("customer_id", "segmento", "fecha_registro"), "customer_id", "left").selectExpr(
+        lookup_join(orders.dropna(subset="fecha_pedido"), accounts, "customer_id", "left").selectExpr(
             "order_id",
             "fecha_pedido",
             "canal_venta",
@@ -88,14 +87,11 @@ def with_deviations(rows: DataFrame, signals: tuple[Signal, ...]) -> DataFrame:
 
     def norms(signal: Signal) -> DataFrame:
         percentiles = f"percentile_approx({signal.value}, array(0.05, 0.5, 0.95), 1000) AS p"
-        return materialize(
-            rows.groupBy(signal.peers)
-            .agg(F.expr(percentiles))
-            .selectExpr(signal.peers, "p[1] AS median", f"greatest((p[2] - p[0]) / {_NORMAL_RANGE}, {signal.least_spread}) AS spread")
-        )
+        spread = f"greatest((p[2] - p[0]) / {_NORMAL_RANGE}, {signal.least_spread}) AS spread"
+        return rows.groupBy(signal.peers).agg(F.expr(percentiles)).selectExpr(signal.peers, "p[1] AS median", spread)
 
     judged = rows
-    for signal, learned in in_parallel(rows.sparkSession, norms, signals).items():
+    for signal, learned in materialize_each(rows.sparkSession, norms, signals).items():
         deviation = F.expr(f"abs({signal.value} - median) / spread")
         judged = group_join(judged, learned, [signal.peers]).withColumn(signal.name, deviation).drop("median", "spread")
     return judged
@@ -121,10 +117,13 @@ def order_anomalies(star: Star, threshold: float = 5.0) -> DataFrame:
         .where("NOT warned")
     )
     orders = materialize(lookup_join(orders, star.customers.select("customer_key", "segmento"), "customer_key", "left"))
-    traits = ", ".join(f"struct({signal.name} AS score, '{signal.name}' AS reason)" for signal in _LINE_SIGNALS + _ORDER_SIGNALS)
+    traits = [
+        F.struct(F.col(signal.name).alias("score"), F.lit(signal.name).alias("reason"))
+        for signal in _LINE_SIGNALS + _ORDER_SIGNALS
+    ]
     return (
         with_deviations(orders, _ORDER_SIGNALS)
-        .withColumn("worst", F.expr(f"greatest({traits})"))
+        .withColumn("worst", F.greatest(*traits))
         .select("order_id", "customer_key", "date_key", "canal_venta", "line_count", "monto_total", "worst.*")
         .withColumn("is_unusual", F.col("score") > threshold)
     )
@@ -132,8 +131,8 @@ def order_anomalies(star: Star, threshold: float = 5.0) -> DataFrame:
 
 def order_cancellation_risk(spark: SparkSession, data_dir: str, day: date = date(2024, 7, 1)) -> DataFrame:
     """How likely each order from `day` on is to be cancelled, learned from the orders before."""
-    export = Export(spark, data_dir)
-    return cancellation_risks(export.silver(ORDERS), export.silver(CUSTOMERS), day)
+    tables = open_tables(spark, data_dir)
+    return cancellation_risks(tables.silver(ORDERS), tables.silver(CUSTOMERS), day)
 
 
 def unusual_order_detection(spark: SparkSession, data_dir: str) -> DataFrame:

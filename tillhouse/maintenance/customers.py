@@ -9,12 +9,11 @@ from tillhouse.functions.dates import load_day
 from tillhouse.model.entities import CUSTOMERS
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.refining import ARRIVAL_COLUMNS, ARRIVAL_SCHEMA, valid_arrivals, with_arrival_columns
-from tillhouse.sources.exports import Export
-from tillhouse.sources.replay import replay
+from tillhouse.plans.warehouse import open_tables
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.locations import Location
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.streaming.runner import drain
+from tillhouse.streaming.views import LiveView
 
 _SCHEMA = f"""
     customer_id bigint, nombre string, apellido string, email string, ciudad string, pais string,
@@ -29,7 +28,8 @@ def upsert_latest(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """
     arrived = F.struct(*ARRIVAL_COLUMNS)
     known = stored.select("customer_id", arrived.alias("stored_arrival"))
-    newer = lookup_join(arrivals, known, "customer_id", "left").where(F.isnull("stored_arrival") | (arrived > F.col("stored_arrival")))
+    is_newer = F.isnull("stored_arrival") | (arrived > F.col("stored_arrival"))
+    newer = lookup_join(arrivals, known, "customer_id", "left").where(is_newer)
     values = [*CUSTOMERS.columns, *ARRIVAL_COLUMNS]
     return (
         stored.unionByName(newer.select(*values).distinct().withColumn("versions", F.lit(1)))
@@ -39,16 +39,14 @@ def upsert_latest(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
-class CurrentCustomers:
-    """The stored table and the stream that keeps it current."""
+class CurrentCustomers(LiveView):
+    """Each customer's latest valid version, upserted as the customer stream brings them."""
+
+    sources = (CUSTOMERS,)
 
     def __init__(self, location: Location):
+        super().__init__(location)
         self._table = KeyedTable(location / "table", "customer_id", _SCHEMA)
-        self.checkpoint = location / "checkpoint"
-
-    def update(self, bronze: DataFrame) -> None:
-        """Take in what is new in the bronze customer stream."""
-        drain(bronze, self.checkpoint, self.process)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._table.merge(valid_arrivals(with_arrival_columns(batch), CUSTOMERS), upsert_latest, batch_id)
@@ -58,8 +56,5 @@ class CurrentCustomers:
 
 
 def customers_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the exported customer history over several updates, and return each customer's latest valid version."""
-    customers = CurrentCustomers(scratch_folder(spark, "current-customers"))
-    for loads in replay(Export(spark, data_dir).bronze(CUSTOMERS)):
-        customers.update(loads)
-    return customers.read()
+    """Upsert the customer deliveries over several updates, and return each customer's latest valid version."""
+    return CurrentCustomers(scratch_folder(spark, "current-customers")).backfill(open_tables(spark, data_dir))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import load_day
 from tillhouse.model.entities import ORDER_LINES, ORDERS, PRODUCTS
 from tillhouse.model.star import product_dimension, timed_facts
-from tillhouse.session import run_together
-from tillhouse.sources.exports import Export
+from tillhouse.parallel import run_together
+from tillhouse.plans.warehouse import open_tables
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.locations import Location
 from tillhouse.storage.scratch import materialize, scratch_folder
@@ -27,9 +27,13 @@ def merge_members(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """Insert new keys, and let a real product overwrite a stored row. A placeholder overwrites nothing."""
     member = F.struct(*_ATTRIBUTES, "is_inferred", "inferred_in")
     old, new = F.col("old"), F.col("new")
-    both = stored.select("product_key", member.alias("old")).join(offered.select("product_key", member.alias("new")), "product_key", "full")
-    merged = F.when(old.isNull(), new).when(~new.is_inferred, new.withField("inferred_in", old.inferred_in)).otherwise(old)
-    return both.select("product_key", merged.alias("member")).select("product_key", "member.*")
+    arrived = new.withField("inferred_in", old.inferred_in)
+    return (
+        stored.select("product_key", member.alias("old"))
+        .join(offered.select("product_key", member.alias("new")), "product_key", "full")
+        .withColumn("member", F.when(old.isNull(), new).when(~new.is_inferred, arrived).otherwise(old))
+        .select("product_key", "member.*")
+    )
 
 
 class ProductMembers:
@@ -42,7 +46,8 @@ class ProductMembers:
         """Merge new dimension rows, and placeholders for each other `product_key` in `sold`."""
         real = products.select("product_key", *_ATTRIBUTES, F.lit(False).alias("is_inferred"))
         offered = real.join(sold.select("product_key").distinct(), "product_key", "full").fillna({"is_inferred": True})
-        self._table.merge(offered.withColumn("inferred_in", F.when(F.col("is_inferred"), number)), merge_members, number)
+        offered = offered.withColumn("inferred_in", F.when(F.col("is_inferred"), number))
+        self._table.merge(offered, merge_members, number)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -53,11 +58,11 @@ def inferred_product_members(spark: SparkSession, data_dir: str, cutoff: date =
 
     `was_inferred` marks the keys that were placeholders after the first of the two updates.
     """
-    export = Export(spark, data_dir)
-    facts = timed_facts(export.silver(ORDER_LINES), export.silver(ORDERS))
+    tables = open_tables(spark, data_dir)
+    facts = timed_facts(tables.silver(ORDER_LINES), tables.silver(ORDERS))
     products, sold = run_together(
         spark,
-        lambda: materialize(export.silver(PRODUCTS).select(*PRODUCTS.columns, load_day().alias("known_on"))),
+        lambda: materialize(tables.silver(PRODUCTS).select(*PRODUCTS.columns, load_day().alias("known_on"))),
         lambda: materialize(facts.groupBy("product_key").agg(F.min("available_on").alias("known_on"))),
     )
     members = ProductMembers(scratch_folder(spark, "product-members"))

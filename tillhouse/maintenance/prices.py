@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import sum_or_zero
 from tillhouse.functions.dates import load_day, order_day
 from tillhouse.model.entities import PRODUCTS
-from tillhouse.model.star import Star
 from tillhouse.operators.joins import splittable
 from tillhouse.operators.refining import last_arrivals, valid_arrivals
-from tillhouse.sources.exports import Export
-from tillhouse.sources.replay import replay
+from tillhouse.plans.warehouse import open_tables
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.locations import Location
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.streaming.runner import drain
+from tillhouse.streaming.views import LiveView
 
-_SCHEMA = "product_id bigint, version int, precio_unitario decimal(10,2), valid_from date, valid_to date, is_current boolean"
+_SCHEMA = """
+    product_id bigint, version int, precio_unitario decimal(10,2), valid_from date, valid_to date, is_current boolean
+"""
 _PRODUCT_DAY = ["product_id", "valid_from"]
 
 
@@ -48,16 +48,14 @@ def extend_history(stored: DataFrame, prices: DataFrame) -> DataFrame:
     return price_versions(kept.unionByName(prices))
 
 
-class PriceHistory:
-    """The stored history and the stream that extends it."""
+class PriceHistory(LiveView):
+    """The versions of each product's list price, closed and added as the product stream brings changes."""
+
+    sources = (PRODUCTS,)
 
     def __init__(self, location: Location):
+        super().__init__(location)
         self._table = KeyedTable(location / "table", "product_id", _SCHEMA)
-        self.checkpoint = location / "checkpoint"
-
-    def update(self, bronze: DataFrame) -> None:
-        """Take in what is new in the bronze product stream."""
-        drain(bronze, self.checkpoint, self.process)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._table.merge(daily_prices(batch), extend_history, batch_id)
@@ -90,14 +88,11 @@ def list_price_gaps(facts: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the price history from the exported product deliveries over several updates, and return it."""
-    history = PriceHistory(scratch_folder(spark, "price-history"))
-    for loads in replay(Export(spark, data_dir).bronze(PRODUCTS)):
-        history.update(loads)
-    return history.read()
+    """Build the price history from the product deliveries over several updates, and return it."""
+    return PriceHistory(scratch_folder(spark, "price-history")).backfill(open_tables(spark, data_dir))
 
 
 def sales_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the prices charged for each product compare with the list price of the day."""
-    export = Export(spark, data_dir)
-    return list_price_gaps(Star.from_silver(export.silver).facts, price_versions(daily_prices(export.bronze(PRODUCTS))))
+    tables = open_tables(spark, data_dir)
+    return list_price_gaps(tables.star().facts, price_versions(daily_prices(tables.bronze(PRODUCTS))))

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import order_year_month
 from tillhouse.model.entities import CANCELLED, ORDER_STATUSES, ORDERS
-from tillhouse.model.star import Star
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.refining import cleaned, last_arrivals
-from tillhouse.sources.exports import Export
+from tillhouse.plans.warehouse import open_tables
 from tillhouse.storage.locations import Location
 from tillhouse.storage.scratch import materialize, scratch_folder
 from tillhouse.storage.versions import VersionedStore, parts_of
@@ -40,29 +39,29 @@ class LiveSales:
         sales = base.tables[_SALES]
         statuses = materialize(statuses)
         latest = F.col("latest_status")
-        outdated = lookup_join(sales.read(), statuses, "order_id").where((latest == CANCELLED) | ~latest.eqNullSafe(F.col("estado_pedido")))
-        months = parts_of(outdated, order_year_month())
+        outdated = (latest == CANCELLED) | ~latest.eqNullSafe(F.col("estado_pedido"))
+        months = parts_of(lookup_join(sales.read(), statuses, "order_id").where(outdated), order_year_month())
         if not months:
             return
         merged = (
-            lookup_join(sales.read(months), statuses, "order_id", "left")
+            lookup_join(sales.only(months).read(), statuses, "order_id", "left")
             .where(~latest.eqNullSafe(CANCELLED))
             .withColumn("estado_pedido", F.coalesce(latest, "estado_pedido"))
             .select(*sales.schema.names)
         )
         rewritten = self.store.stage(_SALES, merged, order_year_month())
-        self.store.publish(base, {_SALES: sales.without(months).overlaid(rewritten)})
+        self.store.publish(base, {_SALES: sales.without(months).extended(rewritten)})
 
     def read(self) -> DataFrame:
         """The remaining facts, and whether their status has been `updated` since the first."""
         sales = self.store.current().tables[_SALES].read()
-        return sales.withColumn("updated", ~F.col("estado_pedido").eqNullSafe(F.col("first_status"))).drop("first_status")
+        return sales.withColumn("updated", F.expr("estado_pedido IS DISTINCT FROM first_status")).drop("first_status")
 
 
 def order_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the sales fact, merge all later status changes into it, and return what remains."""
-    export = Export(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     sales = LiveSales(scratch_folder(spark, "live-sales"))
-    sales.copy(Star.from_silver(export.silver).facts)
-    sales.merge(latest_statuses(export.bronze(ORDERS)))
+    sales.copy(tables.star().facts)
+    sales.merge(latest_statuses(tables.bronze(ORDERS)))
     return sales.read().select("order_item_id", "order_id", "monto_total", "estado_pedido", "updated")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -160,6 +160,13 @@ class Star:
         """The star as views on silver, without the rows that a refresh would remove."""
         return cls(lambda table: table.candidates(silver).where(accepted(table.rules)))
 
+    def with_statuses(self, statuses: Collection[str]) -> Star:
+        """The same star with only the facts of orders in these statuses. Giving none keeps all."""
+        if not statuses:
+            return self
+        chosen = F.col("estado_pedido").isin(*statuses)
+        return Star(lambda table: self.facts.where(chosen) if table is FACT_SALES else self.table(table))
+
     @cached_property
     def customers(self) -> DataFrame:
         return self.table(DIM_CUSTOMER)

@@ -20,11 +20,7 @@ def star_links(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
     """Link the nodes that agree on all `shared` columns: each to the least of them, not to all others."""
     complete = rows.select(node, *shared).dropna()
     groups = complete.groupBy(*shared).agg(F.min(node).alias("_least"), F.count("*").alias("_members"))
-    hubs = groups.where(F.col("_members") > 1)
-    # The hash is a join key that neither side is partitioned by, so a hot group can be split.
-    digest = F.xxhash64(*shared)
-    linked = complete.withColumn("_digest", digest).join(hubs.withColumn("_digest", digest), ["_digest", *shared])
-    return linked.select(node, "_least")
+    return lookup_join(complete, groups.where(F.col("_members") > 1), list(shared)).select(node, "_least")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# At most this many 64-bit keys are broadcast: a hash table of some 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
 
-def splittable(rows: DataFrame, key: str) -> DataFrame:
-    """The same rows, such that a shuffled join on the integer `key` can split a hot key.
+
+def splittable(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same rows, such that a shuffled join on `keys` can split a hot key.
 
     Adaptive execution only splits a skewed partition when both sides of the join come
     straight from a shuffle. A side that was just deduplicated or aggregated by the key reuses
     that partitioning instead, which silently turns skew handling off. Recomputing the key
     hides the old partitioning. A side that is small enough is still broadcast.
     """
-    return rows.withColumn(key, F.col(key) + 0)
+    # Catalyst folds simpler identities, such as `key + 0`, back into the bare column.
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join many rows to a table with one row per integer `key`, however skewed the many are."""
-    return rows.join(splittable(lookup, key), key, how)
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join many rows to a table with one row per key, however skewed the many are."""
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(splittable(lookup, *keys), keys, how)
 
 
 def group_join(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -29,13 +34,16 @@ def group_join(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def within_key_range(history: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
-    """The part of a stored table that can share a key, null included, with some fresh rows.
+def narrowed_to(history: DataFrame, fresh: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """A part of a stored table that has all rows which share an integer key, null included, with fresh rows.
 
-    The bounds reach the Parquet scan. Ids mostly grow with time, so a join with one day's
-    rows skips the old files instead of shuffling the whole history.
+    This keeps an update from shuffling the whole history. The range of the fresh keys reaches
+    the Parquet scan, and since ids mostly grow with time, old files are skipped. If there are
+    no more than `max_keys` of them, they are also broadcast, and only true matches remain.
     """
-    stored = F.col(key)
-    low, high, has_null = fresh.agg(F.min(key), F.max(key), F.bool_or(stored.isNull())).first()
-    in_range = stored.between(F.lit(low), F.lit(high))
-    return history.where(in_range | stored.isNull() if has_null else in_range)
+    value = F.col(key)
+    low, high, keys, nulls = fresh.agg(F.min(key), F.max(key), F.count(key), F.count_if(value.isNull())).first()
+    near = history.where(value.between(F.lit(low), F.lit(high)))
+    if keys <= max_keys:
+        near = near.join(F.broadcast(fresh.select(key).dropna()), key, "left_semi").select(*history.columns)
+    return near.union(history.where(value.isNull())) if nulls else near

@@ -71,14 +71,13 @@ def running_totals(
 
     in_range = Window.partitionBy("_range", *groups).orderBy(*order)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return group_join(ranged, offsets, ["_range", *groups]).select(
-        *rows.columns,
-        (F.col("_rows_before") + F.row_number().over(in_range)).alias("position"),
-        "group_size",
-        *((F.col(f"_sum_before_{name}") + or_zero(F.sum(name).over(so_far))).alias(f"{name}_running") for name in sums),
-        *(f"{name}_overall" for name in sums),
-        *(F.coalesce(F.lag(name).over(in_range), f"_last_before_{name}").alias(f"{name}_previous") for name in previous),
-    )
+    added = {"position": F.col("_rows_before") + F.row_number().over(in_range), "group_size": F.col("group_size")}
+    for name in sums:
+        added[f"{name}_running"] = F.col(f"_sum_before_{name}") + or_zero(F.sum(name).over(so_far))
+        added[f"{name}_overall"] = F.col(f"{name}_overall")
+    for name in previous:
+        added[f"{name}_previous"] = F.coalesce(F.lag(name).over(in_range), f"_last_before_{name}")
+    return group_join(ranged, offsets, ["_range", *groups]).withColumns(added).select(*rows.columns, *added)
 
 
 def position_at(share: Fraction) -> Column:
@@ -88,4 +87,7 @@ def position_at(share: Fraction) -> Column:
 
 def quantiles(value: str, shares: Mapping[str, Fraction]) -> list[Column]:
     """Aggregates that pick exact quantiles from rows that `running_totals` ordered by `value`."""
-    return [F.max(F.when(F.col("position") == position_at(share), F.col(value))).alias(name) for name, share in shares.items()]
+    return [
+        F.max(F.when(F.col("position") == position_at(share), F.col(value))).alias(name)
+        for name, share in shares.items()
+    ]

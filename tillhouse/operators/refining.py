@@ -26,7 +26,9 @@ def arrival_order(bronze: DataFrame) -> list[str]:
 
 def with_arrival_columns(bronze: DataFrame) -> DataFrame:
     """The rows with all of `ARRIVAL_COLUMNS`, for tables that store them."""
-    return bronze if "uploaded_at" in bronze.columns else bronze.withColumn("uploaded_at", F.lit(None).cast("timestamp"))
+    if "uploaded_at" in bronze.columns:
+        return bronze
+    return bronze.withColumn("uploaded_at", F.lit(None).cast("timestamp"))
 
 
 def arrival(bronze: DataFrame) -> Column:
@@ -57,8 +59,3 @@ def valid_arrivals(bronze: DataFrame, entity: Entity) -> DataFrame:
 def silver_candidates(bronze: DataFrame, entity: Entity) -> DataFrame:
     """The rows that the silver rules check: each key's first arrival, cleaned."""
     return first_arrivals(cleaned(bronze, entity), entity.key)
-
-
-def silver_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """The rows that silver publishes, still with the ingest columns that say where they came from."""
-    return silver_candidates(bronze, entity).where(accepted(entity.rules))

@@ -1,12 +1,15 @@
-"""Putting the results for several tables into one."""
+"""Assembling one result from several tables, or from a few counts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.model.entities import ENTITIES, Entity
 
@@ -24,3 +27,10 @@ def labelled(rows: DataFrame, **labels: object) -> DataFrame:
 def per_entity(report: Callable[[Entity], DataFrame]) -> DataFrame:
     """One report for each entity, told apart by a leading `entity` column."""
     return stack(labelled(report(entity), entity=entity.name) for entity in ENTITIES)
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of counts or names as a local relation, which needs no Python worker to read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import order_year_month
 from tillhouse.model.entities import ORDER_LINES, ORDERS, Entity
 from tillhouse.model.rules import OnBreach, RuleBreach
 from tillhouse.model.star import FACT_SALES, GOLD_TABLES, GoldTable, Star, sales_candidates
 from tillhouse.operators.expectations import accepted, breach_counts, fail_rules, offends, removed_rows
-from tillhouse.operators.joins import within_key_range
-from tillhouse.session import in_parallel, small_frame
+from tillhouse.operators.joins import narrowed_to
+from tillhouse.operators.stacking import small_frame
+from tillhouse.parallel import in_parallel
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.locations import Location, unique_name
 from tillhouse.storage.versions import WHOLE, StoredTable, Version, VersionedStore
@@ -44,12 +46,22 @@ class Draft:
 
 
 class Gold:
-    """The published star schema. The fact is stored by order month."""
+    """The published star schema. The fact is stored by order month.
 
-    def __init__(self, location: Location):
+    Late rows touch several months every day, and rewriting those each time would cost far more
+    than the day's rows. So new facts are added to a month as a further folder, and the month is
+    rewritten once it has more than `folders_per_month`.
+    """
+
+    def __init__(self, location: Location, folders_per_month: int = 16):
         self.store = VersionedStore(location)
         self.metrics = AppendTable(location / "metrics", "Checked and failed rows per rule and refresh.")
         self._spark = location.spark
+        self._folders_per_month = folders_per_month
+
+    def set_up(self) -> None:
+        """Create the metrics table, so that it can be read before the first refresh."""
+        self.metrics.declare(StructType.fromDDL(_METRICS_SCHEMA))
 
     def star(self) -> Star:
         """The current version. It stays the same for its holder, whatever is published later."""
@@ -70,8 +82,8 @@ class Gold:
     def stage_changes(self, silver: Mapping[Entity, AppendTable], tables: Sequence[GoldTable] = GOLD_TABLES) -> Draft:
         """Draft a version that takes in the silver appends which the current one lacks.
 
-        Dimensions with new input are rebuilt. Of the fact, only months that gain a row are
-        rewritten. Without new input the draft is empty.
+        Dimensions with new input are rebuilt. Of the fact, only the new rows are computed and
+        checked. Without new input the draft is empty.
         """
         base = self.store.current()
         taken = base.notes.get("silver_appends", {})
@@ -126,24 +138,29 @@ class Gold:
 
     def _check(self, table: GoldTable, candidates: DataFrame) -> CheckedTable:
         """Compute the candidates once, writing accepted and removed rows apart, then audit the files."""
-        removed = f"{_REMOVED}-{unique_name()}"
-        part = F.when(accepted(table.rules), _partition(table)).otherwise(removed)
-        staged = self.store.stage(table.name, candidates, part, table.description)
+        by_month = table is FACT_SALES
+        partition = order_year_month().cast("string") if by_month else F.lit(WHOLE)
+        part = F.when(accepted(table.rules), partition).otherwise(_REMOVED)
+        staged = self.store.stage(table.name, candidates, part, gather=by_month)
+
         totals = F.count("*"), F.count_if(offends(table.rules)), *breach_counts(table.rules)
         candidate_rows, offending_rows, *failed = staged.read().agg(*totals).first()
-        rows = staged.without([removed])
-        names = [rule.name for rule in table.rules]
-        return CheckedTable(rows, staged.without(rows.parts), candidate_rows, offending_rows, dict(zip(names, failed)))
+        return CheckedTable(
+            rows=replace(staged.without([_REMOVED]), description=table.description),
+            removed=staged.only([_REMOVED]),
+            candidate_rows=candidate_rows,
+            offending_rows=offending_rows,
+            failed={rule.name: count for rule, count in zip(table.rules, failed)},
+        )
 
     def _add_to_months(self, base: Version, added: CheckedTable) -> CheckedTable:
-        """The stored fact plus new rows. Months that both have are rewritten; all others keep their files."""
-        stored = base.tables[FACT_SALES.name]
-        rows = stored.overlaid(added.rows)
-        shared = [month for month in added.rows.parts if month in stored.parts]
-        if shared:
-            merged = stored.read(shared).unionByName(added.rows.read(shared))
-            rows = rows.overlaid(self.store.stage(FACT_SALES.name, merged, _partition(FACT_SALES)))
-        return replace(added, rows=rows, removed=base.tables[_quarantine_name(FACT_SALES)].overlaid(added.removed))
+        """The stored fact and its quarantine plus new rows. Months that gain none keep their files."""
+        rows = base.tables[FACT_SALES.name].extended(added.rows)
+        return replace(
+            added,
+            rows=self.store.compact(FACT_SALES.name, rows, self._folders_per_month),
+            removed=base.tables[_quarantine_name(FACT_SALES)].extended(added.removed),
+        )
 
 
 def new_sales(new_lines: DataFrame, old_lines: DataFrame, new_orders: DataFrame, orders: DataFrame) -> DataFrame:
@@ -151,14 +168,10 @@ def new_sales(new_lines: DataFrame, old_lines: DataFrame, new_orders: DataFrame,
 
     Silver only appends and has one row per key, so no stored fact can change or disappear.
     """
-    of_new_lines = sales_candidates(new_lines, within_key_range(orders, new_lines, "order_id"))
-    of_new_orders = sales_candidates(within_key_range(old_lines, new_orders, "order_id"), new_orders)
+    of_new_lines = sales_candidates(new_lines, narrowed_to(orders, new_lines, "order_id"))
+    of_new_orders = sales_candidates(narrowed_to(old_lines, new_orders, "order_id"), new_orders)
     return of_new_lines.unionByName(of_new_orders)
 
 
-def _partition(table: GoldTable) -> Column:
-    return order_year_month().cast("string") if table is FACT_SALES else F.lit(WHOLE)
-
-
 def _quarantine_name(table: GoldTable) -> str:
     return f"{table.name}_quarantine"

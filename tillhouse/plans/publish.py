@@ -1,4 +1,4 @@
-"""Gold jobs that start from exported bronze tables. Each publishes into a new scratch folder."""
+"""Gold jobs that run by themselves, outside a warehouse's update. Each publishes into a new scratch folder."""
 
 from __future__ import annotations
 
@@ -15,41 +15,47 @@ from tillhouse.functions.dates import ingested_before, order_month, order_year
 from tillhouse.model.entities import ENTITIES, Entity
 from tillhouse.model.rules import RuleBreach, restart_on_breach
 from tillhouse.model.star import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, GOLD_TABLES, GoldTable, Star
+from tillhouse.operators.stacking import small_frame
+from tillhouse.parallel import in_parallel
 from tillhouse.plans.gold import Gold
-from tillhouse.session import in_parallel, small_frame
-from tillhouse.sources.exports import Export
+from tillhouse.plans.warehouse import open_tables
+from tillhouse.sources.tables import Tables
 from tillhouse.storage.appends import AppendTable
-from tillhouse.storage.scratch import materialize, scratch_folder
+from tillhouse.storage.scratch import materialize_each, scratch_folder
 from tillhouse.storage.versions import StoredTable
 
 log = logging.getLogger(__name__)
 
+_GATE_SCHEMA = """
+    cutoff date, table_name string, candidate_rows bigint, offending_rows bigint, published boolean, visible_rows bigint
+"""
 
-def publish_star(export: Export, tables: Sequence[GoldTable] = GOLD_TABLES) -> Star:
-    """Check and publish gold tables from an export, quarantining offenders if a fail rule stops that."""
-    gold = Gold(scratch_folder(export.spark, "gold"))
-    restart_on_breach(partial(gold.publish, gold.stage(export.silver, tables)))
+
+def publish_star(source: Tables, tables: Sequence[GoldTable] = GOLD_TABLES) -> Star:
+    """Build, check and publish gold tables, quarantining offenders if a fail rule stops that."""
+    gold = Gold(scratch_folder(source.spark, "gold"))
+    restart_on_breach(partial(gold.publish, gold.stage(source.silver, tables)))
     return gold.star()
 
 
 def gold_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customer dimension and return it."""
-    return publish_star(Export(spark, data_dir), [DIM_CUSTOMER]).customers
+    return publish_star(open_tables(spark, data_dir), [DIM_CUSTOMER]).customers
 
 
 def gold_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the product dimension and return it."""
-    return publish_star(Export(spark, data_dir), [DIM_PRODUCT]).products
+    return publish_star(open_tables(spark, data_dir), [DIM_PRODUCT]).products
 
 
 def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the date dimension, which has only days with orders, and return it."""
-    return publish_star(Export(spark, data_dir), [DIM_DATE]).dates
+    return publish_star(open_tables(spark, data_dir), [DIM_DATE]).dates
 
 
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales fact, one row per valid line of a known order, and return it."""
-    return publish_star(Export(spark, data_dir), [FACT_SALES]).facts
+    return publish_star(open_tables(spark, data_dir), [FACT_SALES]).facts
 
 
 class SilverHistory:
@@ -58,11 +64,11 @@ class SilverHistory:
     A key's first arrival never changes, so silver as of a day is a filter on silver as of now.
     """
 
-    def __init__(self, export: Export, entities: Sequence[Entity] = ENTITIES):
+    def __init__(self, source: Tables, entities: Sequence[Entity] = ENTITIES):
         def timed(entity: Entity) -> DataFrame:
-            return materialize(export.silver(entity).select(*entity.columns, "ingest_timestamp"))
+            return source.silver(entity).select(*entity.columns, "ingest_timestamp")
 
-        self._rows = in_parallel(export.spark, timed, entities)
+        self._rows = materialize_each(source.spark, timed, entities)
 
     def before(self, day: date, entity: Entity) -> DataFrame:
         return self._rows[entity].where(ingested_before(day)).select(*entity.columns)
@@ -80,7 +86,7 @@ def gold_fail_gate(
 
     One offending row in any table refuses the whole refresh and leaves the last good star.
     """
-    history = SilverHistory(Export(spark, data_dir))
+    history = SilverHistory(open_tables(spark, data_dir))
     gold = Gold(scratch_folder(spark, "gold"))
     report = []
     visible = dict.fromkeys(GOLD_TABLES, 0)
@@ -94,10 +100,9 @@ def gold_fail_gate(
         if published:
             visible = in_parallel(spark, lambda table: gold.star().table(table).count(), GOLD_TABLES)
         for table, checked in draft.tables.items():
-            report.append((cutoff, table.name, checked.candidate_rows, checked.offending_rows, published, visible[table]))
-
-    schema = "cutoff date, table_name string, candidate_rows bigint, offending_rows bigint, published boolean, visible_rows bigint"
-    return small_frame(spark, report, schema)
+            found = checked.candidate_rows, checked.offending_rows
+            report.append((cutoff, table.name, *found, published, visible[table]))
+    return small_frame(spark, report, _GATE_SCHEMA)
 
 
 def compare_months(before: StoredTable, after: StoredTable) -> DataFrame:
@@ -107,7 +112,7 @@ def compare_months(before: StoredTable, after: StoredTable) -> DataFrame:
         months = version.read().groupBy(order_year().alias("anio"), order_month().alias("mes"))
         return months.agg(F.count("*").alias(f"rows_{suffix}"), F.sum("monto_total").alias(f"monto_{suffix}"))
 
-    rewritten = [int(month) for month, folder in after.parts.items() if before.parts.get(month) != folder]
+    rewritten = [int(month) for month, folders in after.parts.items() if before.parts.get(month) != folders]
     return (
         monthly(after, "after")
         .join(monthly(before, "before"), ["anio", "mes"], "left")
@@ -125,10 +130,10 @@ def compare_months(before: StoredTable, after: StoredTable) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 12, 1)) -> DataFrame:
     """Publish the fact as of `cutoff`, then take in the later rows by rewriting only the months they touch."""
-    history = SilverHistory(Export(spark, data_dir), FACT_SALES.sources)
+    history = SilverHistory(open_tables(spark, data_dir), FACT_SALES.sources)
     folder = scratch_folder(spark, "gold")
     silver = {entity: AppendTable(folder / entity.name) for entity in FACT_SALES.sources}
-    gold = Gold(folder / "gold")
+    gold = Gold(folder / "gold", folders_per_month=1)
 
     versions = []
     for label, period in (("before", history.before), ("since", history.since)):

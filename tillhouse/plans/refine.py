@@ -1,4 +1,4 @@
-"""Silver jobs that start from exported bronze tables. Each works in a new scratch folder."""
+"""Silver jobs that run by themselves, outside a warehouse's update. Each works in a new scratch folder."""
 
 from __future__ import annotations
 
@@ -13,9 +13,9 @@ from tillhouse.functions.amounts import sum_or_zero
 from tillhouse.functions.dates import ingested_before
 from tillhouse.model.entities import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS, PRODUCTS, Entity
 from tillhouse.model.rules import OnBreach, RuleBreach, restart_on_breach
-from tillhouse.operators.stacking import per_entity
-from tillhouse.session import in_parallel, small_frame
-from tillhouse.sources.exports import Export
+from tillhouse.operators.stacking import per_entity, small_frame
+from tillhouse.parallel import in_parallel
+from tillhouse.plans.warehouse import open_tables
 from tillhouse.sources.replay import replay
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.streaming.runner import drain
@@ -24,7 +24,7 @@ from tillhouse.streaming.silver import SilverTable
 
 def _refined(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     table = SilverTable(entity, scratch_folder(spark, entity.name))
-    restart_on_breach(partial(table.update, Export(spark, data_dir).bronze_stream(entity)))
+    restart_on_breach(partial(table.update, open_tables(spark, data_dir).bronze_stream(entity)))
     return table.rows.read()
 
 
@@ -62,11 +62,11 @@ def publish_until_breach(table: SilverTable, bronze: DataFrame, attempts: int) -
 
 def silver_fail_gate(spark: SparkSession, data_dir: str, attempts: int = 2) -> DataFrame:
     """Run the four silver streams without quarantine, and report where each stops and what it published."""
-    export = Export(spark, data_dir)
+    tables = open_tables(spark, data_dir)
 
     def outcome(entity: Entity) -> tuple:
         table = SilverTable(entity, scratch_folder(spark, entity.name))
-        breach = publish_until_breach(table, export.bronze_stream(entity), attempts)
+        breach = publish_until_breach(table, tables.bronze_stream(entity), attempts)
         stop = (breach.load_day, ",".join(breach.rules), breach.offending_rows) if breach else (None, None, 0)
         return entity.name, *stop, table.rows.read().count()
 
@@ -105,11 +105,11 @@ def key_census(table: SilverTable, cutoff: date) -> DataFrame:
 
 def silver_restart_after_stop(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
     """A recovery drill: crash each silver stream on the loads before `cutoff`, then restart it on all."""
-    export = Export(spark, data_dir)
+    tables = open_tables(spark, data_dir)
 
     def drill(entity: Entity) -> DataFrame:
         table = SilverTable(entity, scratch_folder(spark, entity.name))
-        loads = replay(export.bronze(entity), [cutoff])
+        loads = replay(tables.bronze(entity), [cutoff])
         interrupt_update(table, next(loads))
         table.update(next(loads), OnBreach.QUARANTINE)
         return key_census(table, cutoff)

@@ -21,5 +21,6 @@ SELECT entity, file_path AS source_file, uploaded_at, source_row,
 FROM csv_lines
 UNION ALL
 SELECT entity, file_path, uploaded_at, source_row,
-       [{'name': e.key, 'text': json_extract_string(e.value, '$'), 'kind': json_type(e.value)} FOR e IN map_entries(object)]
+       [{'name': e.key, 'text': json_extract_string(e.value, '$'), 'kind': json_type(e.value)}
+        FOR e IN map_entries(object)]
 FROM json_objects

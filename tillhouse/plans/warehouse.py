@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,57 +11,89 @@ from pyspark.sql import functions as F
 from tillhouse.model.entities import ENTITIES, Entity
 from tillhouse.model.rules import OnBreach
 from tillhouse.model.star import GOLD_TABLES, Star
+from tillhouse.operators.refining import INGEST_COLUMNS
 from tillhouse.operators.stacking import stack
+from tillhouse.parallel import in_parallel
 from tillhouse.plans.gold import Gold
-from tillhouse.session import apply_defaults, in_parallel
 from tillhouse.sources.exports import Export
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.schemas import SchemaPolicy
+from tillhouse.sources.tables import Tables
 from tillhouse.storage.locations import Journal, Location
 from tillhouse.storage.versions import StoredTable
 from tillhouse.streaming.bronze import BronzeTable
 from tillhouse.streaming.silver import SilverTable
 
+LAYERS = ("landing", "bronze", "silver", "gold")
+_SETTINGS_FOLDER = "_warehouse"
+
 
 @dataclass(frozen=True)
-class Layout:
-    """Where the landing zone and the three layers are stored."""
+class Settings:
+    """What is decided once, when a warehouse is set up.
 
-    landing: str
-    bronze: str
-    silver: str
-    gold: str
+    `locations` moves any of the `LAYERS` away from its default, the folder of its name under the
+    root. With `infer_types`, a column that senders add is typed by its first values instead of
+    being kept as text. `reader_options` maps an entity's name to options for parsing its files.
+    """
 
-    @classmethod
-    def under(cls, root: object) -> Layout:
-        """All four side by side in one folder."""
-        return cls(f"{root}/landing", f"{root}/bronze", f"{root}/silver", f"{root}/gold")
+    locations: Mapping[str, str] = field(default_factory=dict)
+    infer_types: bool = False
+    reader_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
+    def __post_init__(self):
+        entities = [entity.name for entity in ENTITIES]
+        for given, known in ((self.locations, LAYERS), (self.reader_options, entities)):
+            if unknown := sorted(given.keys() - known):
+                raise ValueError(f"Expected one of {', '.join(known)}, not {', '.join(unknown)}")
 
-class Warehouse:
-    """The twelve tables and the job that updates them. Opening it creates whatever is missing.
 
-    `reader_options` maps an entity's name to options for parsing its files.
-    """
+class Warehouse(Tables):
+    """The twelve tables and the job that updates them. Opening a warehouse writes nothing."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        layout: Layout,
-        policy: SchemaPolicy = SchemaPolicy(),
-        reader_options: Mapping[str, Mapping[str, str]] | None = None,
-    ):
-        apply_defaults(spark)
-        self.spark = spark
-        self.layout = layout
-        self.landing = LandingZone(Location(spark, layout.landing)).set_up()
-        self.gold = Gold(Location(spark, layout.gold))
-        self.bronze: dict[Entity, BronzeTable] = {}
-        self.silver: dict[Entity, SilverTable] = {}
-        self._policy = policy
-        self._reader_options = reader_options or {}
-        self._resets = Journal(Location(spark, layout.bronze) / "resets")
-        self._open_tables()
+    def __init__(self, spark: SparkSession, root: object):
+        super().__init__(spark)
+        self.root = Location(spark, root)
+        self._journal = Journal(self.root / _SETTINGS_FOLDER)
+        self.generation, stored = self._journal.latest()
+        if not stored:
+            raise FileNotFoundError(f"No warehouse has been set up at {root}")
+        self.settings = Settings(**stored)
+        self.landing = LandingZone(self.location("landing"))
+        self.gold = Gold(self.location("gold"))
+
+    @classmethod
+    def set_up(cls, spark: SparkSession, root: object, settings: Settings | None = None) -> Warehouse:
+        """Open a warehouse, creating whatever is missing. An existing one keeps its settings."""
+        journal = Journal(Location(spark, root) / _SETTINGS_FOLDER)
+        generation, _ = journal.latest()
+        if not generation:
+            journal.add(1, asdict(settings or Settings()))
+        warehouse = cls(spark, root)
+        if settings not in (None, warehouse.settings):
+            raise ValueError(f"The warehouse at {root} has been set up with {warehouse.settings}")
+        warehouse._create_tables()
+        return warehouse
+
+    def location(self, layer: str) -> Location:
+        """The folder of one of the `LAYERS`."""
+        return Location(self.spark, self.settings.locations.get(layer, self.root / layer))
+
+    def bronze_table(self, entity: Entity) -> BronzeTable:
+        folder = self.location("bronze") / f"generation-{self.generation}" / entity.bronze_name
+        policy = SchemaPolicy(infer_types=self.settings.infer_types)
+        return BronzeTable(entity, self.landing, folder, policy, self.settings.reader_options.get(entity.name))
+
+    def silver_table(self, entity: Entity) -> SilverTable:
+        return SilverTable(entity, self.location("silver") / f"generation-{self.generation}" / entity.name)
+
+    def import_history(self, history: Tables) -> None:
+        """Take over, before the first update, the bronze rows that an earlier system has ingested."""
+
+        def take_over(entity: Entity) -> None:
+            self.bronze_table(entity).import_history(history.bronze(entity))
+
+        in_parallel(self.spark, take_over, ENTITIES)
 
     def update(self, on_breach: OnBreach = OnBreach.STOP) -> None:
         """Append newly landed files to bronze and silver, then refresh gold.
@@ -71,11 +103,12 @@ class Warehouse:
         """
 
         def refine(entity: Entity) -> None:
-            self.bronze[entity].update()
-            self.silver[entity].update(self.bronze[entity].rows.stream(), on_breach)
+            bronze = self.bronze_table(entity)
+            bronze.update()
+            self.silver_table(entity).update(bronze.rows.stream(), on_breach)
 
         in_parallel(self.spark, refine, ENTITIES)
-        draft = self.gold.stage_changes({entity: table.rows for entity, table in self.silver.items()})
+        draft = self.gold.stage_changes({entity: self.silver_table(entity).rows for entity in ENTITIES})
         self.gold.publish(draft, on_breach)
 
     def reset(self) -> None:
@@ -83,44 +116,56 @@ class Warehouse:
 
         This is how corrected files that overwrote ingested ones get in. Nothing is deleted:
         bronze and silver start afresh in new folders, and gold stays readable until replaced.
+        Imported history is forgotten too, and has to be imported again if it is still wanted.
         """
-        generation, _ = self._resets.latest()
-        self._resets.add(generation + 1, {"replaces_generation": generation})
-        self._open_tables()
+        self._journal.add(self.generation + 1, asdict(self.settings))
+        self.generation += 1
+        self._create_tables()
+
+    def bronze(self, entity: Entity) -> DataFrame:
+        return self.bronze_table(entity).rows.read().select(*entity.columns, *INGEST_COLUMNS)
 
-    def tables(self) -> dict[tuple[str, str], StoredTable]:
+    def bronze_stream(self, entity: Entity) -> DataFrame:
+        return self.bronze_table(entity).rows.stream().select(*entity.columns, *INGEST_COLUMNS)
+
+    def candidates(self, entity: Entity) -> DataFrame:
+        return self.silver_table(entity).arrivals.table.read().select(*entity.columns, *INGEST_COLUMNS)
+
+    def star(self) -> Star:
+        return self.gold.star()
+
+    def snapshot(self) -> dict[tuple[str, str], StoredTable]:
         """The twelve tables as they are now, by layer and name. Later updates do not change the result."""
         published = self.gold.store.current().tables
         return {
-            **{("bronze", entity.bronze_name): table.rows.snapshot() for entity, table in self.bronze.items()},
-            **{("silver", entity.name): table.rows.snapshot() for entity, table in self.silver.items()},
+            **{("bronze", entity.bronze_name): self.bronze_table(entity).rows.snapshot() for entity in ENTITIES},
+            **{("silver", entity.name): self.silver_table(entity).rows.snapshot() for entity in ENTITIES},
             **{("gold", table.name): published[table.name] for table in GOLD_TABLES if table.name in published},
         }
 
     def rule_counts(self) -> DataFrame:
         """Checked and failed rows per table, rule and run."""
-        logs = [*(table.metrics for table in self.silver.values()), self.gold.metrics]
-        counts = stack(log.read().drop("load_day") for log in logs if log.location.exists())
+        logs = [*(self.silver_table(entity).metrics for entity in ENTITIES), self.gold.metrics]
+        counts = stack(log.read().drop("load_day") for log in logs)
         by_run = counts.groupBy("table_name", "run_id", "rule_name", "severity")
         return by_run.agg(F.sum("checked").alias("checked"), F.sum("failed").alias("failed"))
 
-    def _open_tables(self) -> None:
-        generation, _ = self._resets.latest()
-        bronze = Location(self.spark, self.layout.bronze) / f"generation-{generation}"
-        silver = Location(self.spark, self.layout.silver) / f"generation-{generation}"
-        for entity in ENTITIES:
-            options = self._reader_options.get(entity.name)
-            self.bronze[entity] = BronzeTable(entity, self.landing, bronze / entity.bronze_name, self._policy, options)
-            self.silver[entity] = SilverTable(entity, silver / entity.name)
-        in_parallel(self.spark, BronzeTable.set_up, self.bronze.values())
+    def _create_tables(self) -> None:
+        def create(entity: Entity) -> None:
+            bronze = self.bronze_table(entity).set_up()
+            self.silver_table(entity).set_up(bronze.rows.read([]))
 
+        self.landing.set_up()
+        self.gold.set_up()
+        in_parallel(self.spark, create, ENTITIES)
 
-def open_star(spark: SparkSession, folder: str) -> Star:
-    """The star schema for a report.
 
-    If `folder` is the root of a warehouse, this is its published gold. Otherwise it is taken for
-    an export of the bronze tables, and the same star is derived from them without storing it.
-    """
-    apply_defaults(spark)
-    gold = Gold(Location(spark, Layout.under(folder).gold))
-    return gold.star() if gold.store.location.exists() else Star.from_silver(Export(spark, folder).silver)
+def open_tables(spark: SparkSession, folder: object) -> Tables:
+    """The tables in a folder, which is either the root of a warehouse or an export of bronze."""
+    is_warehouse = (Location(spark, folder) / _SETTINGS_FOLDER).exists()
+    return Warehouse(spark, folder) if is_warehouse else Export(spark, folder)
+
+
+def open_star(spark: SparkSession, folder: object) -> Star:
+    """The star schema for a report: a warehouse's published gold, or the same derived from an export."""
+    return open_tables(spark, folder).star()

@@ -1,19 +1,10 @@
-"""Session settings, and helpers for running Spark actions."""
+"""The Spark session that the warehouse runs in."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,6 +12,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # INT96, the default, has no min/max statistics, so filters on load time could skip no file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One update compiles more classes than the default of 100, and the next one needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -45,27 +40,3 @@ def apply_defaults(spark: SparkSession) -> None:
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-
-
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
-    """Run one Spark action per item at the same time, and map each item to its result.
-
-    All actions finish before the first error is raised, so one failing table does not
-    interrupt the others.
-    """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return {item: future.result() for item, future in zip(items, futures)}
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run different Spark actions at the same time and return their results in order."""
-    return list(in_parallel(spark, lambda action: action(), actions).values())
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of counts or names as a local relation, which needs no Python worker to read."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.entities import ENTITIES, Entity
-from tillhouse.operators.refining import silver_candidates, silver_rows
-from tillhouse.session import apply_defaults
+from tillhouse.model.star import Star
+from tillhouse.operators.refining import silver_candidates
+from tillhouse.sources.tables import Tables
 
 _LINEAGE_SCHEMA = "rescued_data string, ingest_timestamp timestamp, source_file string, source_row bigint"
 UPLOAD_SCHEMA = "file_path string, entity string, uploaded_at timestamp, content string"
@@ -18,31 +19,29 @@ def export_schema(entity: Entity) -> str:
     return ", ".join([*(f"{field.name} {field.bronze_type}" for field in entity.fields), _LINEAGE_SCHEMA])
 
 
-class Export:
-    """Reads `<entity>_raw.parquet` and `landing_files.parquet`, each a file or a folder of files."""
+class Export(Tables):
+    """Reads `<entity>_raw.parquet` and `landing_files.parquet`, each a file or a folder of files.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        apply_defaults(spark)
-        self.spark = spark
+    Silver and gold are views on bronze, so a report computes only the columns that it needs.
+    """
+
+    def __init__(self, spark: SparkSession, folder: object):
+        super().__init__(spark)
         self._folder = str(folder).rstrip("/")
 
     def bronze(self, entity: Entity) -> DataFrame:
-        """Every delivered row of the entity, with its lineage."""
         return self.spark.read.schema(export_schema(entity)).parquet(f"{self._folder}/{entity.bronze_name}.parquet")
 
     def bronze_stream(self, entity: Entity) -> DataFrame:
-        """The same rows as a stream, read in place."""
         # A file stream refuses a plain file as its path, but takes a glob that matches one.
         path = f"{self._folder}/{{{entity.bronze_name}.parquet}}"
         return self.spark.readStream.schema(export_schema(entity)).parquet(path)
 
     def candidates(self, entity: Entity) -> DataFrame:
-        """Each key's cleaned first arrival, before the rules."""
         return silver_candidates(self.bronze(entity), entity)
 
-    def silver(self, entity: Entity) -> DataFrame:
-        """The entity's silver rows as a view on bronze, with their lineage."""
-        return silver_rows(self.bronze(entity), entity)
+    def star(self) -> Star:
+        return Star.from_silver(self.silver)
 
     def uploads(self) -> DataFrame:
         """One row per upload of a whole file, for the entities that the warehouse knows."""

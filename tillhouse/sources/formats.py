@@ -117,8 +117,7 @@ class JsonArrayFiles:
         # Text keeps 2.0 apart from 2, and variants keep "2" apart from 2; neither does both.
         variants = F.from_json("value", "array<map<string,variant>>", self._options)
         both = F.when(F.col("readable"), F.arrays_zip(objects.alias("texts"), variants.alias("variants")))
-        records = checked.select("file_name", "modified_at", "readable", F.posexplode_outer(both).alias("index", "record"))
-        return records.select(
+        return checked.select("*", F.posexplode_outer(both).alias("index", "record")).select(
             "file_name",
             "modified_at",
             "readable",

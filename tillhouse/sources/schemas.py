@@ -114,10 +114,7 @@ def typed_records(records: DataFrame, columns: Iterable[LandedColumn], *carried:
         values[value] = DeliveredValue(F.col(text), F.col(quoted)).as_type(column.data_type)
         misfits.append(F.when(F.isnull(value), F.col(text)).alias(column.field))
 
-    no_misfit = F.lit(None).cast("string")
-    rescued = F.when(F.coalesce(*misfits, no_misfit).isNotNull(), F.to_json(F.struct(*misfits), {"ignoreNullFields": "true"}))
-    return (
-        records.withColumns({**texts, **quotes})
-        .withColumns(values)
-        .select(*(F.col(value).alias(column.column) for value, column in zip(values, columns)), rescued.alias("rescued_data"), *carried)
-    )
+    any_misfit = F.coalesce(*misfits, F.lit(None).cast("string")).isNotNull()
+    rescued = F.when(any_misfit, F.to_json(F.struct(*misfits), {"ignoreNullFields": "true"})).alias("rescued_data")
+    named = [F.col(value).alias(column.column) for value, column in zip(values, columns)]
+    return records.withColumns({**texts, **quotes}).withColumns(values).select(*named, rescued, *carried)

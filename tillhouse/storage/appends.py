@@ -25,6 +25,13 @@ class AppendTable:
         self._description = description
         self._definitions = Journal(location / "_definition")
 
+    @classmethod
+    def create(cls, location: Location, schema: str, description: str) -> AppendTable:
+        """Open a table whose columns are known, creating it if it is missing."""
+        table = cls(location, description)
+        table.declare(StructType.fromDDL(schema))
+        return table
+
     def _definition(self) -> dict:
         _, definition = self._definitions.latest()
         if not definition:
@@ -67,7 +74,7 @@ class AppendTable:
 
     def snapshot(self) -> StoredTable:
         """The table as it is now, with its stored description."""
-        parts = {label: f"{_PREFIX}{label}" for label in self.labels()}
+        parts = {label: [f"{_PREFIX}{label}"] for label in self.labels()}
         return StoredTable(self.location, self.schema, parts, self._definition()["description"])
 
     def labels_except(self, label: object) -> list[str]:

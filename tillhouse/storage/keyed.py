@@ -24,7 +24,7 @@ class KeyedTable:
     def __init__(self, location: Location, key: str, schema: str, buckets: int | None = None):
         self.store = VersionedStore(location)
         self._key = key
-        self._empty = StoredTable(location, StructType.fromDDL(schema), {})
+        self._empty = StoredTable(location, StructType.fromDDL(schema))
         self._buckets = buckets or location.spark.sparkContext.defaultParallelism
 
     def read(self) -> DataFrame:
@@ -44,9 +44,9 @@ class KeyedTable:
         table = self._table(version)
         with cached(changes):
             touched = parts_of(changes, bucket)
-            merged = combine(table.read(touched), changes).select(*table.schema.names)
+            merged = combine(table.only(touched).read(), changes).select(*table.schema.names)
             staged = self.store.stage(_ROWS, merged, bucket)
-        self.store.publish(version, {_ROWS: table.without(touched).overlaid(staged)}, update=update, buckets=buckets)
+        self.store.publish(version, {_ROWS: table.without(touched).extended(staged)}, update=update, buckets=buckets)
 
     def _table(self, version: Version) -> StoredTable:
         return version.tables.get(_ROWS, self._empty)

@@ -37,9 +37,14 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with its scheme, which means the same from any working folder."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     @property
     def uri(self) -> str:
-        """The full address, with scheme, under which executors find the same place."""
+        """The qualified path in percent-encoding, as libraries other than Hadoop expect it."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
     def exists(self) -> bool:
@@ -57,8 +62,18 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob; none if the folder is missing."""
-        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        return sorted(match.getPath().getName() for match in matches)
+        return sorted(match.getPath().getName() for match in self._matches(pattern))
+
+    def count(self, pattern: str) -> int:
+        """The number of names in this folder that match a glob."""
+        return len(self._matches(pattern))
+
+    def _matches(self, pattern: str):
+        return self._file_system.globStatus((self / pattern)._hadoop_path) or []
+
+    def size_bytes(self) -> int:
+        """The size of all files in and below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def rename(self, target: Location) -> None:
         """Give this file or folder a name that is not taken yet, in one step."""

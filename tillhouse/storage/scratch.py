@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.parallel import Item, in_parallel
 from tillhouse.storage.locations import Location
 
 
@@ -34,6 +35,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_each(
+    spark: SparkSession, rows_of: Callable[[Item], DataFrame], items: Iterable[Item]
+) -> dict[Item, DataFrame]:
+    """`materialize` one table per item, side by side."""
+    return in_parallel(spark, lambda item: materialize(rows_of(item)), items)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for several actions. Lost blocks are recomputed."""

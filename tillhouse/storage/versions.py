@@ -7,42 +7,54 @@ still on the version before finds its files untouched.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from tillhouse.parallel import in_parallel
 from tillhouse.storage.locations import Journal, Location, read_folders, unique_name
 
 WHOLE = "all"
+COMPACTED_FILE_BYTES = 128 * 2**20
 _PART = "part"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """One state of a table: the folder, relative to `root`, that holds each of its partitions."""
+    """One state of a table: for each of its partitions, the folders below `root` that hold the rows."""
 
     root: Location
     schema: StructType
-    parts: Mapping[str, str]
+    parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
     description: str = ""
 
-    def folders(self, parts: Iterable[str] | None = None) -> list[Location]:
-        """The folders of those given partitions that exist, or of all."""
-        return [self.root / self.parts[part] for part in (self.parts if parts is None else parts) if part in self.parts]
+    def folders(self) -> list[Location]:
+        return [self.root / folder for folders in self.parts.values() for folder in folders]
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        return read_folders(self.root.spark, self.schema, self.folders(parts))
+    def read(self) -> DataFrame:
+        return read_folders(self.root.spark, self.schema, self.folders())
+
+    def file_count(self) -> int:
+        return sum(folder.count("*.parquet") for folder in self.folders())
+
+    def size_bytes(self) -> int:
+        return sum(folder.size_bytes() for folder in self.folders())
+
+    def only(self, parts: Iterable[str]) -> StoredTable:
+        """The table cut down to those of the given partitions that it has."""
+        return replace(self, parts={part: self.parts[part] for part in parts if part in self.parts})
 
     def without(self, parts: Iterable[str]) -> StoredTable:
         """The table less some partitions."""
-        left_out = set(parts)
-        return replace(self, parts={part: folder for part, folder in self.parts.items() if part not in left_out})
+        return self.only(sorted(self.parts.keys() - parts))
 
-    def overlaid(self, newer: StoredTable) -> StoredTable:
-        """The table with the partitions of `newer` added, or put in place of its own."""
-        return replace(self, parts={**self.parts, **newer.parts})
+    def extended(self, added: StoredTable) -> StoredTable:
+        """The table with the rows of another one, which has the same root, added to its partitions."""
+        names = sorted({*self.parts, *added.parts})
+        return replace(self, parts={name: [*self.parts.get(name, ()), *added.parts.get(name, ())] for name in names})
 
 
 @dataclass(frozen=True)
@@ -69,21 +81,38 @@ class VersionedStore:
         }
         return Version(number, tables, document.get("notes", {}))
 
-    def stage(self, name: str, rows: DataFrame, part: Column | None = None, description: str = "") -> StoredTable:
+    def stage(self, name: str, rows: DataFrame, part: Column | None = None, gather: bool = True) -> StoredTable:
         """Write rows where no reader looks yet, in one folder per value of `part`.
 
-        Rebalancing gives each partition few files and spreads a large one over many tasks.
+        With `gather`, a rebalancing shuffle gives each partition few files, and still spreads a
+        large one over many tasks. Without, every task writes a file for each partition it meets.
         """
         folder = f"{name}/{unique_name()}"
         target = self.location / folder
         if part is None:
             rows.write.parquet(target.path)
-            parts = {WHOLE: folder}
+            parts = {WHOLE: [folder]}
         else:
             labelled = rows.withColumn(_PART, part.cast("string"))
-            labelled.hint("rebalance", _PART).write.partitionBy(_PART).parquet(target.path)
-            parts = {child.removeprefix(f"{_PART}="): f"{folder}/{child}" for child in target.names(f"{_PART}=*")}
-        return StoredTable(self.location, rows.schema.toNullable(), parts, description)
+            (labelled.hint("rebalance", _PART) if gather else labelled).write.partitionBy(_PART).parquet(target.path)
+            parts = {child.removeprefix(f"{_PART}="): [f"{folder}/{child}"] for child in target.names(f"{_PART}=*")}
+        return StoredTable(self.location, rows.schema.toNullable(), parts)
+
+    def compact(
+        self, name: str, table: StoredTable, max_folders: int = 1, file_bytes: int = COMPACTED_FILE_BYTES
+    ) -> StoredTable:
+        """Stage a rewrite of each partition that has more than `max_folders` folders, and return the new table.
+
+        Small files are read and written together in groups of about `file_bytes`, without a shuffle.
+        """
+
+        def rewrite(part: str) -> Sequence[str]:
+            scattered = table.only([part])
+            files = min(math.ceil(scattered.size_bytes() / file_bytes), scattered.file_count())
+            return self.stage(name, scattered.read().coalesce(files)).parts[WHOLE]
+
+        due = [part for part, folders in table.parts.items() if len(folders) > max_folders]
+        return replace(table, parts={**table.parts, **in_parallel(self.location.spark, rewrite, due)})
 
     def publish(self, base: Version, tables: Mapping[str, StoredTable], **notes: object) -> Version:
         """Make staged tables visible in place of those in `base`, which must still be current."""
@@ -102,5 +131,5 @@ class VersionedStore:
 
 
 def parts_of(rows: DataFrame, part: Column) -> list[str]:
-    """The partitions that the rows fall into. There are only as many as the table has folders."""
+    """The partitions that the rows fall into: months or buckets, never as many as the rows."""
     return [row[0] for row in rows.select(part.cast("string")).distinct().collect()]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import load_day
 from tillhouse.model.entities import Entity
 from tillhouse.operators.expectations import accepted
-from tillhouse.operators.joins import within_key_range
+from tillhouse.operators.joins import narrowed_to
 from tillhouse.operators.refining import cleaned, first_arrivals
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.locations import Location
@@ -47,6 +47,6 @@ class FirstArrivalLog:
         identity = {"_key": F.coalesce(key, F.lit(0)), "_keyless": F.isnull(key)}
         firsts = first_arrivals(cleaned(batch, self.entity).withColumns(identity), *identity)
         if self.table.labels():
-            seen = within_key_range(self.table.read(), batch, key).withColumns(identity)
+            seen = narrowed_to(self.table.read().select(key), batch, key).withColumns(identity)
             firsts = firsts.join(seen.select(*identity), list(identity), "left_anti")
         return firsts.drop(*identity)

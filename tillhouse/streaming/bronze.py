@@ -19,7 +19,11 @@ from tillhouse.storage.locations import Location
 from tillhouse.storage.scratch import cached
 from tillhouse.streaming.runner import drain
 
-_FILE_SCHEMA = "file_name string, modified_at timestamp, readable boolean, record_count bigint, source_file string, uploaded_at timestamp"
+_HISTORY = "history"
+_FILE_SCHEMA = """
+    file_name string, modified_at timestamp, readable boolean, record_count bigint,
+    source_file string, uploaded_at timestamp
+"""
 
 
 class BronzeTable:
@@ -38,7 +42,7 @@ class BronzeTable:
         reader_options: Mapping[str, str] | None = None,
     ):
         self.entity = entity
-        self.rows = AppendTable(location / "rows", f"{entity.subject} as delivered, repeats included, with their lineage.")
+        self.rows = AppendTable(location / "rows", f"{entity.subject} as delivered, with repeats and lineage.")
         self.files = AppendTable(location / "files", "One row per ingested file.")
         self.schema = StoredSchema(location / "schema", entity, policy)
         self._landing = landing
@@ -57,8 +61,10 @@ class BronzeTable:
         return self
 
     def import_history(self, rows: DataFrame) -> None:
-        """Take over, once, the rows that an earlier system has ingested."""
-        self.rows.append(rows, "history")
+        """Take over, once, the rows that an earlier system has ingested. They must be the table's first."""
+        if self.rows.labels() and not self.rows.has(_HISTORY):
+            raise ValueError(f"{self.entity.bronze_name} has ingested files already; history has to come before them")
+        self.rows.append(rows, _HISTORY)
 
     def update(self) -> None:
         """Append the records of all files that have landed since the last run."""
@@ -66,7 +72,8 @@ class BronzeTable:
 
     def _ingest(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._format.records(batch)) as parsed:
-            files = parsed.groupBy("file_name", "modified_at", "readable").agg(F.count("source_row").alias("record_count"))
+            by_file = parsed.groupBy("file_name", "modified_at", "readable")
+            files = by_file.agg(F.count("source_row").alias("record_count"))
             self.files.append(self._landing.identify(files, self.entity), batch_id)
 
             origins = self.files.read([batch_id]).select("file_name", "source_file", "uploaded_at")

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import load_day
 from tillhouse.model.entities import ORDER_LINES
-from tillhouse.operators.refining import arrival_order, first_arrivals
-from tillhouse.sources.exports import Export
-from tillhouse.sources.replay import replay
+from tillhouse.operators.refining import first_arrivals
+from tillhouse.plans.warehouse import open_tables
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.locations import Location
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.streaming.runner import drain
 from tillhouse.streaming.state import CarriedRows
+from tillhouse.streaming.views import LiveView
 
 _KEY = ORDER_LINES.key
 _MEMORY_SCHEMA = f"{_KEY} bigint, load_day date"
+_KEPT_SCHEMA = f"{_MEMORY_SCHEMA}, source_file string, source_row bigint"
 
 
 def beyond_horizon(lines: DataFrame, memory: DataFrame, horizon_days: int) -> DataFrame:
@@ -29,7 +29,8 @@ def beyond_horizon(lines: DataFrame, memory: DataFrame, horizon_days: int) -> Da
     reduced to one row a day, which bounds the fold by the calendar.
     """
     daily = first_arrivals(lines.dropna(subset=_KEY).withColumn("load_day", load_day()), _KEY, "load_day")
-    days = daily.groupBy(_KEY).agg(F.sort_array(F.collect_list(F.struct("load_day", "source_file", "source_row"))).alias("days"))
+    sighting = F.struct("load_day", "source_file", "source_row")
+    days = daily.groupBy(_KEY).agg(F.sort_array(F.collect_list(sighting)).alias("days"))
 
     def keep_if_forgotten(kept: Column, row: Column) -> Column:
         last_kept = F.coalesce(F.try_element_at(kept, F.lit(-1)).load_day, "remembered_on")
@@ -40,24 +41,21 @@ def beyond_horizon(lines: DataFrame, memory: DataFrame, horizon_days: int) -> Da
     return remembered.select(_KEY, F.inline(F.aggregate("days", nothing, keep_if_forgotten)))
 
 
-class HorizonDedup:
+class HorizonDedup(LiveView):
     """Deduplicates order lines while remembering each key for only `horizon_days`.
 
     `dropDuplicatesWithinWatermark` only promises a least time for which it remembers, so its
     output depends on how loads fall into micro-batches. This one does not.
     """
 
+    sources = (ORDER_LINES,)
+
     def __init__(self, location: Location, horizon_days: int = 7):
-        self.kept = AppendTable(location / "kept", "The order lines that passed deduplication.")
-        self.kept.declare(StructType.fromDDL(f"{_MEMORY_SCHEMA}, source_file string, source_row bigint"))
+        super().__init__(location)
+        self.kept = AppendTable.create(location / "kept", _KEPT_SCHEMA, "The order lines that passed deduplication.")
         self.memory = CarriedRows(location / "memory", _MEMORY_SCHEMA)
-        self.checkpoint = location / "checkpoint"
         self._horizon_days = horizon_days
 
-    def update(self, lines: DataFrame) -> None:
-        """Take in what is new in the bronze line stream."""
-        drain(lines, self.checkpoint, self.process)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.memory.done(batch_id):
             return
@@ -65,38 +63,41 @@ class HorizonDedup:
         self.kept.append(beyond_horizon(batch, memory, self._horizon_days), batch_id)
         # Kept rows of one key are more than a horizon apart, so at most one of them is left.
         known = memory.unionByName(self.kept.read([batch_id]).select(*memory.columns))
-        self.memory.save(known.where(F.col("load_day") >= F.date_sub(F.lit(today), self._horizon_days)), batch_id, today)
+        recent = F.col("load_day") >= F.date_sub(F.lit(today), self._horizon_days)
+        self.memory.save(known.where(recent), batch_id, today)
 
-    def audit(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """All kept rows. `is_repeat` marks those that got through because their key had been forgotten."""
         first_day = F.min("load_day").over(Window.partitionBy(_KEY))
         return self.kept.read().withColumn("is_repeat", F.col("load_day") > first_day)
 
 
-class HeavyProducts:
+class HeavyProducts(LiveView):
     """The products that hold at least `share` of all delivered lines.
 
     The only state is one frequent-items sketch in Spark's state store. Its size follows from
     `share`, and makes every count accurate to a tenth of that share of the rows.
     """
 
+    sources = (ORDER_LINES,)
+
     def __init__(self, location: Location, share: float = 0.005):
+        super().__init__(location)
         self._report = CarriedRows(location / "report", "product_id bigint, approx_rows bigint, total_rows bigint")
-        self._checkpoint = location / "checkpoint"
         self._error = share / 10
         self._threshold = share - self._error
 
-    def update(self, lines: DataFrame) -> None:
-        """Take in what is new in the bronze line stream."""
+    def update(self, bronze: DataFrame) -> None:
+        """Add the new lines to the sketch. Each micro-batch is then the one row that sums up all lines so far."""
         # The sketch miscounts by at most 3.5 / tracked of the rows.
         tracked, reported = round(3.5 / self._error), round(2 / self._threshold)
-        summary = lines.dropna(subset="product_id").agg(
+        summary = bronze.dropna(subset="product_id").agg(
             F.expr(f"approx_top_k(product_id, {reported}, {tracked})").alias("top"), F.count("*").alias("total_rows")
         )
-        drain(summary, self._checkpoint, self._save, output_mode="complete")
+        drain(summary, self.checkpoint, self.process, output_mode="complete")
 
-    def _save(self, summary: DataFrame, batch_id: int) -> None:
-        top = summary.select(F.inline("top").alias("product_id", "approx_rows"), "total_rows")
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        top = batch.select(F.inline("top").alias("product_id", "approx_rows"), "total_rows")
         self._report.save(top.where(F.col("approx_rows") >= self._threshold * F.col("total_rows")), batch_id, None)
 
     def read(self) -> DataFrame:
@@ -104,16 +105,10 @@ class HeavyProducts:
 
 
 def stream_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate the exported lines with a seven-day memory, over several runs, and mark what slips through."""
-    lines = Export(spark, data_dir).bronze(ORDER_LINES)
-    dedup = HorizonDedup(scratch_folder(spark, "horizon-dedup"))
-    for loads in replay(lines.select(_KEY, *arrival_order(lines))):
-        dedup.update(loads)
-    return dedup.audit()
+    """Deduplicate the line stream with a seven-day memory, over several runs, and mark what slips through."""
+    return HorizonDedup(scratch_folder(spark, "horizon-dedup")).backfill(open_tables(spark, data_dir))
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the exported lines through a sketch, and return the products with about 0.5% of them or more."""
-    heavy = HeavyProducts(scratch_folder(spark, "heavy-products"))
-    heavy.update(Export(spark, data_dir).bronze_stream(ORDER_LINES))
-    return heavy.read()
+    """Stream the lines through a sketch, and return the products with about 0.5% of them or more."""
+    return HeavyProducts(scratch_folder(spark, "heavy-products")).follow(open_tables(spark, data_dir))

@@ -6,33 +6,40 @@ micro-batches, so with it a backfill would judge lateness differently from daily
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.amounts import sum_or_zero
 from tillhouse.functions.dates import load_day
 from tillhouse.model.entities import CANCELLED, COMPLETED, OPEN, ORDERS
 from tillhouse.operators.refining import cleaned
-from tillhouse.session import run_together
-from tillhouse.sources.exports import Export
-from tillhouse.sources.replay import replay
+from tillhouse.parallel import run_together
+from tillhouse.plans.warehouse import open_tables
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.locations import Location
 from tillhouse.storage.scratch import cached, scratch_folder
 from tillhouse.streaming.arrivals import FirstArrivalLog
-from tillhouse.streaming.runner import drain
 from tillhouse.streaming.state import CarriedRows
+from tillhouse.streaming.views import LiveView
 
 _DAY_CHANNEL = ["fecha_pedido", "canal_venta"]
-_ON_TIME_SCHEMA = "load_day date, fecha_pedido date, canal_venta string, on_time_orders bigint, on_time_total decimal(38,2)"
+_ON_TIME_SCHEMA = """
+    load_day date, fecha_pedido date, canal_venta string, on_time_orders bigint, on_time_total decimal(38,2)
+"""
 _LATE_SCHEMA = "load_day date, fecha_pedido date, canal_venta string, order_id bigint, total_pedido decimal(10,2)"
 _ALERT_SCHEMA = "order_id bigint, customer_id bigint, total_pedido decimal(10,2), opened_on date"
-_SESSION_SCHEMA = "customer_id bigint, session_start date, session_end date, order_count bigint, total_pedido decimal(38,2)"
+_SESSION_SCHEMA = """
+    customer_id bigint, session_start date, session_end date, order_count bigint, total_pedido decimal(38,2)
+"""
+
+
+def _order_figures(prefix: str) -> list[Column]:
+    total = F.sum("total_pedido").cast("decimal(38,2)")
+    return [F.count("*").alias(f"{prefix}_orders"), total.alias(f"{prefix}_total")]
 
 
-class DailyClose:
+class DailyClose(LiveView):
     """Order totals per day and channel that are final after an allowance.
 
     A day closes once an earlier load has brought an order dated more than `allowance_days`
@@ -40,28 +47,20 @@ class DailyClose:
     closed days go to `late` instead, so closed figures never change.
     """
 
+    sources = (ORDERS,)
+
     def __init__(self, location: Location, allowance_days: int = 7):
-        self.on_time = AppendTable(location / "on_time", "What each load added to the days that were open.")
-        self.on_time.declare(StructType.fromDDL(_ON_TIME_SCHEMA))
-        self.late = AppendTable(location / "late", "Orders that arrived after their day had closed.")
-        self.late.declare(StructType.fromDDL(_LATE_SCHEMA))
-        self.checkpoint = location / "checkpoint"
+        super().__init__(location)
+        self.on_time = AppendTable.create(location / "on_time", _ON_TIME_SCHEMA, "What each load added to open days.")
+        self.late = AppendTable.create(location / "late", _LATE_SCHEMA, "Orders that came after their day had closed.")
         self._arrivals = FirstArrivalLog(ORDERS, location / "arrivals")
         self._allowance_days = allowance_days
 
-    def update(self, orders: DataFrame) -> None:
-        """Take in what is new in the bronze order stream."""
-        drain(orders, self.checkpoint, self.process)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         orders = self._arrivals.admit(batch, batch_id).dropna(subset="fecha_pedido")
         judged = orders.join(self._oldest_open_days(orders, batch_id), "load_day")
         is_late = F.coalesce(F.col("fecha_pedido") < F.col("oldest_open"), F.lit(False))
-        on_time = (
-            judged.where(~is_late)
-            .groupBy("load_day", *_DAY_CHANNEL)
-            .agg(F.count("*").alias("on_time_orders"), F.sum("total_pedido").cast("decimal(38,2)").alias("on_time_total"))
-        )
+        on_time = judged.where(~is_late).groupBy("load_day", *_DAY_CHANNEL).agg(*_order_figures("on_time"))
         run_together(
             batch.sparkSession,
             lambda: self.on_time.append(on_time, batch_id),
@@ -78,32 +77,31 @@ class DailyClose:
 
     def read(self) -> DataFrame:
         """On-time and late orders and totals per day and channel, open days included."""
-        late = self.late.read().select(*_DAY_CHANNEL, F.lit(1).alias("late_orders"), F.col("total_pedido").cast("decimal(38,2)").alias("late_total"))
-        figures = (sum_or_zero(name).alias(name) for name in ("on_time_orders", "on_time_total", "late_orders", "late_total"))
-        return self.on_time.read().unionByName(late, allowMissingColumns=True).groupBy(*_DAY_CHANNEL).agg(*figures)
+        late = self.late.read().groupBy(*_DAY_CHANNEL).agg(*_order_figures("late"))
+        both = self.on_time.read().unionByName(late, allowMissingColumns=True)
+        figures = ("on_time_orders", "on_time_total", "late_orders", "late_total")
+        return both.groupBy(*_DAY_CHANNEL).agg(*(sum_or_zero(name).alias(name) for name in figures))
 
 
-class StuckOrders:
+class StuckOrders(LiveView):
     """Raises one alert for each open order that has no final status after `patience_days`.
 
     Every load advances the clock for all `open` orders, so an order that is never sent again
     is noticed too. `resolutions` notes when an alerted order finally gets its outcome.
     """
 
+    sources = (ORDERS,)
+
     def __init__(self, location: Location, patience_days: int = 7):
-        self.alerts = AppendTable(location / "alerts", "One alert per order that stayed open too long.")
-        self.alerts.declare(StructType.fromDDL(_ALERT_SCHEMA))
-        self.resolutions = AppendTable(location / "resolutions", "When alerted orders got a final status.")
-        self.resolutions.declare(StructType.fromDDL("order_id bigint, resolved_on date"))
+        super().__init__(location)
+        self.alerts = AppendTable.create(location / "alerts", _ALERT_SCHEMA, "Orders that stayed open too long.")
+        self.resolutions = AppendTable.create(
+            location / "resolutions", "order_id bigint, resolved_on date", "When alerted orders got a final status."
+        )
         self.open = CarriedRows(location / "open", f"{_ALERT_SCHEMA}, alerted boolean")
-        self.checkpoint = location / "checkpoint"
         self._arrivals = FirstArrivalLog(ORDERS, location / "arrivals")
         self._patience_days = patience_days
 
-    def update(self, orders: DataFrame) -> None:
-        """Take in what is new in the bronze order stream."""
-        drain(orders, self.checkpoint, self.process)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.open.done(batch_id):
             return
@@ -123,10 +121,12 @@ class StuckOrders:
         resolved = F.isnotnull("resolved_on")
         watched = self.open.read().unionByName(opened).join(outcomes, "order_id", "left")
         with cached(watched.where(overdue | ~resolved)) as orders:
+            alerts = orders.where(overdue & ~F.col("alerted")).select(*self.alerts.schema.names)
+            resolutions = orders.where(overdue & resolved).select("order_id", "resolved_on")
             run_together(
                 batch.sparkSession,
-                lambda: self.alerts.append(orders.where(overdue & ~F.col("alerted")).select(*self.alerts.schema.names), batch_id),
-                lambda: self.resolutions.append(orders.where(overdue & resolved).select("order_id", "resolved_on"), batch_id),
+                lambda: self.alerts.append(alerts, batch_id),
+                lambda: self.resolutions.append(resolutions, batch_id),
             )
             self.open.save(orders.where(~resolved).withColumn("alerted", overdue), batch_id, today)
 
@@ -156,23 +156,21 @@ def merge_sessions(spans: DataFrame, gap_days: int) -> DataFrame:
     )
 
 
-class PurchaseSessions:
+class PurchaseSessions(LiveView):
     """Each customer's buying spells: runs of orders with at most `gap_days` between them.
 
     No order is too late. It can extend a stored spell or bridge two, which are then replaced.
     Orders are summed per day first, so even the busiest account brings one row a day.
     """
 
+    sources = (ORDERS,)
+
     def __init__(self, location: Location, gap_days: int = 7):
+        super().__init__(location)
         self.sessions = KeyedTable(location / "sessions", "customer_id", _SESSION_SCHEMA)
-        self.checkpoint = location / "checkpoint"
         self._arrivals = FirstArrivalLog(ORDERS, location / "arrivals")
         self._gap_days = gap_days
 
-    def update(self, orders: DataFrame) -> None:
-        """Take in what is new in the bronze order stream."""
-        drain(orders, self.checkpoint, self.process)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = (
             self._arrivals.admit(batch, batch_id)
@@ -187,22 +185,16 @@ class PurchaseSessions:
         return self.sessions.read()
 
 
-def _replayed(view: DailyClose | StuckOrders | PurchaseSessions, export: Export) -> DataFrame:
-    for loads in replay(export.bronze(ORDERS)):
-        view.update(loads)
-    return view.read()
-
-
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the exported orders into daily totals that close after seven days, with late orders apart."""
-    return _replayed(DailyClose(scratch_folder(spark, "daily-close")), Export(spark, data_dir))
+    """Stream the orders into daily totals that close after seven days, with late orders apart."""
+    return DailyClose(scratch_folder(spark, "daily-close")).backfill(open_tables(spark, data_dir))
 
 
 def stream_stuck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the exported orders and return the alerts for those that stayed open over seven days."""
-    return _replayed(StuckOrders(scratch_folder(spark, "stuck-orders")), Export(spark, data_dir))
+    """Stream the orders and return the alerts for those that stayed open over seven days."""
+    return StuckOrders(scratch_folder(spark, "stuck-orders")).backfill(open_tables(spark, data_dir))
 
 
 def stream_purchase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the exported orders into buying spells that end after seven days without an order."""
-    return _replayed(PurchaseSessions(scratch_folder(spark, "sessions")), Export(spark, data_dir))
+    """Stream the orders into buying spells that end after seven days without an order."""
+    return PurchaseSessions(scratch_folder(spark, "sessions")).backfill(open_tables(spark, data_dir))

@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.amounts import net_amount, total_amount
-from tillhouse.model.entities import ORDER_LINES, ORDERS
-from tillhouse.model.star import Star, timed_facts
+from tillhouse.model.entities import ORDER_LINES, ORDERS, Entity
+from tillhouse.model.star import timed_facts
 from tillhouse.operators.refining import arrival_order
 from tillhouse.operators.stacking import labelled
-from tillhouse.session import in_parallel
-from tillhouse.sources.exports import Export
-from tillhouse.sources.replay import even_cutoffs, replay
+from tillhouse.parallel import in_parallel
+from tillhouse.plans.warehouse import open_tables
+from tillhouse.sources.tables import Tables
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.locations import Location
 from tillhouse.storage.scratch import materialize, scratch_folder
 from tillhouse.streaming.arrivals import FirstArrivalLog
-from tillhouse.streaming.runner import drain
+from tillhouse.streaming.views import LiveView
 
 _FACT_SCHEMA = """
     order_item_id bigint, order_id bigint, customer_key bigint, product_key bigint, date_key int,
@@ -28,7 +27,7 @@ _FACT_SCHEMA = """
 _TOTALS_SCHEMA = "categoria string, subcategoria string, line_count bigint, units bigint, monto_total decimal(38,4)"
 
 
-class FactJoin:
+class FactJoin(LiveView):
     """Appends a fact when its line and its order have both arrived, at most `wait_days` apart.
 
     The join runs on each micro-batch against the last `wait_days` of the other side, which a
@@ -36,24 +35,21 @@ class FactJoin:
     one order in one state partition; a batch join can split a hot order.
     """
 
+    sources = (ORDER_LINES, ORDERS)
+
     def __init__(self, location: Location, wait_days: int = 30):
-        self.facts = AppendTable(location / "facts", "Sales facts in the order in which they became complete.")
-        self.facts.declare(StructType.fromDDL(_FACT_SCHEMA))
-        self.checkpoint = location / "checkpoint"
-        self._arrivals = {entity: FirstArrivalLog(entity, location / entity.name) for entity in (ORDER_LINES, ORDERS)}
+        super().__init__(location)
+        self.facts = AppendTable.create(location / "facts", _FACT_SCHEMA, "Sales facts, as they became complete.")
+        self._arrivals = {entity: FirstArrivalLog(entity, location / entity.name) for entity in self.sources}
         self._wait_days = wait_days
 
-    @staticmethod
-    def combined(lines: DataFrame, orders: DataFrame) -> DataFrame:
-        """Both bronze streams as one, so that a single checkpoint covers them."""
-        return labelled(lines, entity=ORDER_LINES.name).unionByName(labelled(orders, entity=ORDERS.name), allowMissingColumns=True)
-
-    def update(self, lines: DataFrame, orders: DataFrame) -> None:
-        """Take in what is new in the two bronze streams."""
-        drain(self.combined(lines, orders), self.checkpoint, self.process)
+    def update(self, *bronze: DataFrame) -> None:
+        """Take in the line and the order stream as one, so that a single checkpoint covers both."""
+        lines, orders = (labelled(stream, entity=entity.name) for entity, stream in zip(self.sources, bronze))
+        super().update(lines.unionByName(orders, allowMissingColumns=True))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def admit(entity):
+        def admit(entity: Entity) -> DataFrame:
             own = batch.where(F.col("entity") == entity.name).select(*entity.columns, *arrival_order(batch))
             return self._arrivals[entity].admit(own, batch_id)
 
@@ -66,6 +62,9 @@ class FactJoin:
         facts = timed_facts(new_lines, new_orders.union(waiting_orders)).union(timed_facts(waiting_lines, new_orders))
         self.facts.append(facts.where(F.abs("wait_days") <= self._wait_days).select(*self.facts.schema.names), batch_id)
 
+    def read(self) -> DataFrame:
+        return self.facts.read()
+
 
 def category_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, units and net amount per category and subcategory; both are null for unknown products."""
@@ -81,39 +80,35 @@ def _summed(totals: DataFrame) -> DataFrame:
     return totals.groupBy("categoria", "subcategoria").agg(*sums)
 
 
-class CategoryTotals:
+class CategoryTotals(LiveView):
     """Running sales totals from the line stream alone, enriched with a product dimension."""
 
+    sources = (ORDER_LINES,)
+
     def __init__(self, location: Location, products: DataFrame):
+        super().__init__(location)
         self.totals = KeyedTable(location / "totals", "categoria", _TOTALS_SCHEMA)
-        self.checkpoint = location / "checkpoint"
         self._arrivals = FirstArrivalLog(ORDER_LINES, location / "arrivals")
         self._products = materialize(products.select("product_key", "categoria", "subcategoria"))
 
-    def update(self, lines: DataFrame) -> None:
-        """Take in what is new in the bronze line stream."""
-        drain(lines, self.checkpoint, self.process)
+    @classmethod
+    def open(cls, location: Location, tables: Tables) -> CategoryTotals:
+        return cls(location, tables.star().products)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         added = category_totals(self._arrivals.admit(batch, batch_id), self._products)
         self.totals.merge(added, lambda stored, changes: _summed(stored.unionByName(changes)), batch_id)
 
+    def read(self) -> DataFrame:
+        return self.totals.read()
+
 
 def stream_fact_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the exported order and line streams with a 30-day wait, over several runs, and return the facts."""
-    export = Export(spark, data_dir)
-    lines, orders = export.bronze(ORDER_LINES), export.bronze(ORDERS)
-    cutoffs = even_cutoffs(orders)
-    join = FactJoin(scratch_folder(spark, "fact-join"))
-    for line_loads, order_loads in zip(replay(lines, cutoffs), replay(orders, cutoffs)):
-        join.update(line_loads, order_loads)
-    return join.facts.read()
+    """Join the order and line streams with a 30-day wait, over several runs, and return the facts."""
+    return FactJoin(scratch_folder(spark, "fact-join")).backfill(open_tables(spark, data_dir))
 
 
 def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the exported lines into totals per category and subcategory, over several runs, and return them."""
-    export = Export(spark, data_dir)
-    live = CategoryTotals(scratch_folder(spark, "category-totals"), Star.from_silver(export.silver).products)
-    for loads in replay(export.bronze(ORDER_LINES)):
-        live.update(loads)
-    return live.totals.read()
+    """Stream the lines into totals per category and subcategory, over several runs, and return them."""
+    tables = open_tables(spark, data_dir)
+    return CategoryTotals.open(scratch_folder(spark, "category-totals"), tables).backfill(tables)

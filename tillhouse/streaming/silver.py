@@ -15,13 +15,15 @@ from tillhouse.model.rules import OnBreach, RuleBreach
 from tillhouse.operators.expectations import accepted, breach_counts, fail_rules, offends, removed_rows, rule_counts
 from tillhouse.operators.refining import INGEST_COLUMNS, cleaned
 from tillhouse.operators.stacking import labelled
-from tillhouse.session import run_together
+from tillhouse.parallel import run_together
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.locations import Journal, Location
 from tillhouse.streaming.arrivals import FirstArrivalLog
 from tillhouse.streaming.runner import drain
 
-_METRICS_SCHEMA = "run_id string, table_name string, load_day date, rule_name string, severity string, checked bigint, failed bigint"
+_METRICS_SCHEMA = """
+    run_id string, table_name string, load_day date, rule_name string, severity string, checked bigint, failed bigint
+"""
 
 
 class RuleMonitor:
@@ -42,7 +44,10 @@ class RuleMonitor:
     def update(self, bronze: DataFrame) -> None:
         """Count what is new in the bronze stream."""
         self.set_up()
-        drain(bronze, self.checkpoint, lambda batch, batch_id: self.count(self.arrivals.record(batch, batch_id), batch_id))
+        drain(bronze, self.checkpoint, self.process)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.count(self.arrivals.record(batch, batch_id), batch_id)
 
     def count(self, candidates: DataFrame, batch_id: int) -> None:
         counts = rule_counts(candidates, self.entity.rules, "load_day")
@@ -59,7 +64,7 @@ class SilverTable:
 
     def __init__(self, entity: Entity, location: Location):
         self.entity = entity
-        self.rows = AppendTable(location / "rows", f"{entity.subject}: the valid first arrival of each key, cleaned and typed.")
+        self.rows = AppendTable(location / "rows", f"{entity.subject}, cleaned: each key's first arrival, if valid.")
         self.quarantine = AppendTable(location / "quarantine", "Rows removed by a fail or drop rule.")
         self._monitor = RuleMonitor(entity, location)
         self.arrivals = self._monitor.arrivals
@@ -102,11 +107,12 @@ class SilverTable:
     def _first_breach(self, candidates: DataFrame) -> RuleBreach | None:
         """The fail rules broken in the earliest load that breaks any."""
         rules = fail_rules(self.entity.rules)
-        by_load = candidates.where(offends(rules)).groupBy("load_day").agg(F.count("*").alias("rows"), *breach_counts(rules))
-        load = by_load.orderBy("load_day").first()
+        by_load = candidates.where(offends(rules)).groupBy("load_day")
+        load = by_load.agg(F.count("*").alias("rows"), *breach_counts(rules)).orderBy("load_day").first()
         if load is None:
             return None
-        return RuleBreach(self.entity.name, [rule.name for rule in rules if load[rule.name]], load["rows"], load["load_day"])
+        broken = [rule.name for rule in rules if load[rule.name]]
+        return RuleBreach(self.entity.name, broken, load["rows"], load["load_day"])
 
     def _note_stop(self, batch_id: int, day: date) -> None:
         """Remember where a micro-batch is cut in two, so that any later attempt cuts it alike."""

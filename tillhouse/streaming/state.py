@@ -24,7 +24,7 @@ class CarriedRows:
 
     def __init__(self, location: Location, schema: str):
         self._store = VersionedStore(location)
-        self._empty = StoredTable(location, StructType.fromDDL(schema), {})
+        self._empty = StoredTable(location, StructType.fromDDL(schema))
 
     def read(self) -> DataFrame:
         return self._store.current().tables.get(_ROWS, self._empty).read()
