@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,12 +28,24 @@ def iso_day(text: Column) -> Column:
 
 def money(number: Column) -> Column:
     """Rounded to cents, half away from zero, from the shortest decimal form: 1.005 is 1.01."""
-    return number.try_cast("decimal(10,2)")
+    return _to_hundredths(number).try_cast("decimal(10,2)")
 
 
 def rate(number: Column) -> Column:
     """A fraction with two decimals, rounded like money."""
-    return number.try_cast("decimal(5,2)")
+    return _to_hundredths(number).try_cast("decimal(5,2)")
+
+
+def _to_hundredths(number: Column) -> Column:
+    """What casting a double to two decimals gives, without the cast's slow detour through text.
+
+    A number's shortest form reaches a halfway point exactly if the number reaches the double
+    nearest to that point, and a floating-point division yields that double.
+    """
+    size = F.abs(number)
+    halfway = F.floor(size * 100) + 0.5
+    hundredths = halfway + F.when(size >= halfway / 100, 0.5).otherwise(-0.5)
+    return (F.signum(number) * hundredths).try_cast("bigint") * Decimal("0.01")
 
 
 def units(number: Column) -> Column:

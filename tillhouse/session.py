@@ -34,6 +34,8 @@ def apply_defaults(spark: SparkSession) -> None:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # List many files with one task per core rather than one task per file.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        # This is also the smallest split of a file. At the default of 4 MB, that is over half a million lines.
+        "spark.sql.files.openCostInBytes": "1m",
         # A repeated name inside a delivered JSON value must not make its file unreadable.
         "spark.sql.variant.allowDuplicateKeys": "true",
     }

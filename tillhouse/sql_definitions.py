@@ -21,6 +21,11 @@ def _statements() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def defined_names() -> set[str]:
+    """The names of all statements: those of jobs, and of the steps that they share."""
+    return set(_statements())
+
+
 def sql_definition(name: str) -> str:
     """One self-contained query: the named statement, preceded by those that it builds on."""
     statements = _statements()
