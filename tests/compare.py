@@ -29,7 +29,8 @@ def defined_rows(name: str, folder: object) -> list[dict]:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any row order. Only floating-point values get a tolerance."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
@@ -47,6 +48,11 @@ def assert_matches_definition(result: DataFrame, name: str, folder: object) -> N
     assert_same_table(result.toArrow(), run_sql(sql_definition(name), folder))
 
 
+def values_of(frame: DataFrame, column: str) -> list:
+    """The sorted values of one column, nulls first."""
+    return [value for (value,) in rows_of(frame, column)]
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = (frame.select(*columns) if columns else frame).collect()

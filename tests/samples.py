@@ -173,7 +173,7 @@ def _odd_file(random: Random, entity: Entity, number: int) -> list[dict]:
 
 def _odd_uploads(random: Random, entity: Entity) -> list[dict]:
     """Files that share upload times, are uploaded again, have unusual names, or hold no readable record."""
-    names = ["b.txt", "a.txt", "año 2025 (1)+%.txt", "_hidden", "../up.txt", "c.gz", "a.txt", "a.txt"]
+    names = ["b.{}", "a.{}", "año 2025 (1)+%.{}", "_hidden.{}", "../up.{}", "c.{}.gz", "a.{}", "a.{}"]
     days = [310, 310, 311, 320, 340, 341, 342, 343]
     files = [_odd_file(random, entity, number) for number in range(len(names))]
     whole = file_text(entity, files[0])
@@ -182,7 +182,7 @@ def _odd_uploads(random: Random, entity: Entity) -> list[dict]:
         "json": ("", "[]", "{}", "[1]", "[{}]", "[{}, null]", whole[: len(whole) // 2], whole + whole),
     }[entity.file_format]
     return [
-        *map(upload, [entity] * len(names), names, files, days),
+        *(upload(entity, name.format(entity.file_format), *landed) for name, *landed in zip(names, files, days)),
         *(upload(entity, f"damaged-{number}", text, 330) for number, text in enumerate(damaged)),
         upload(entity, "damaged-0", whole, 331),
     ]

@@ -13,16 +13,19 @@ and `from_json`, into rows of one shape for both formats:
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.model.entities import Entity
 from tillhouse.storage.locations import Location
 from tillhouse.storage.scratch import materialize
 
 # By default Spark forgets paths after a week, and would take a late overwrite for a new file.
 _REMEMBER_PATHS = {"maxFileAge": "36500d"}
+# A JSON number with a fraction or an exponent.
+_JSON_FLOAT = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def _text_stream(folder: Location, **options: str) -> DataFrame:
@@ -94,9 +97,12 @@ class JsonArrayFiles:
 
     An array cannot be split, so Spark spreads these files over tasks whole, as it does with its
     own multi-line JSON source. `options` are those of `from_json`, such as `allowComments`.
+
+    `from_json` respells fractions, 2.50 as 2.5. In `exact_fields` they keep the sender's spelling.
     """
 
-    def __init__(self, options: Mapping[str, str] | None = None):
+    def __init__(self, exact_fields: Iterable[str], options: Mapping[str, str] | None = None):
+        self._exact_float = rf'("(?:{"|".join(map(re.escape, exact_fields))})"\s*:\s*)({_JSON_FLOAT})'
         strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
         self._options = {**strict, **(options or {}), "columnNameOfCorruptRecord": "corrupt"}
 
@@ -105,8 +111,9 @@ class JsonArrayFiles:
 
     def records(self, files: DataFrame) -> DataFrame:
         """One row per object, or a single row for a file that has none."""
+        spelled = F.regexp_replace("value", self._exact_float, '$1"$2"')
         # `from_json` ignores what follows the first value. Inside an object, such a rest is an error.
-        enclosed = F.concat(F.lit('{"objects":'), "value", F.lit(',"complete":true}'))
+        enclosed = F.concat(F.lit('{"objects":'), spelled, F.lit(',"complete":true}'))
         schema = "objects array<map<string,string>>, complete boolean, corrupt string"
         parsed = files.withColumn("parsed", F.from_json(enclosed, schema, self._options))
 
@@ -132,4 +139,8 @@ def _is_string(variant: Column) -> Column:
     return F.schema_of_variant(variant) == "STRING"
 
 
-FILE_FORMATS = {"csv": CsvFiles, "json": JsonArrayFiles}
+def file_format(entity: Entity, options: Mapping[str, str] | None = None) -> CsvFiles | JsonArrayFiles:
+    """The parser for an entity's files."""
+    if entity.file_format == "csv":
+        return CsvFiles(options)
+    return JsonArrayFiles([field.name for field in entity.fields if field.bronze_type != "double"], options)

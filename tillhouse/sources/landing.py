@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.amounts import or_zero
 from tillhouse.model.entities import ENTITIES, Entity
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.locations import Location, unique_name
 
 _RECEIPT_SCHEMA = "entity string, file_name string, file_path string, uploaded_at timestamp, size_bytes bigint"
-_PLAIN_FILE_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
+_PLAIN_FILE_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]{0,199}\.(csv|json)\z"
 
 
 class LandingZone:
@@ -63,8 +64,8 @@ class LandingZone:
 def _file_name() -> Column:
     """The name under which an upload lands in its entity's folder.
 
-    A path that could leave the folder, or that Spark would skip as hidden, lands under its
-    digest. The receipt keeps the original, so lineage is unaffected.
+    A path that could leave the folder, or that Spark would take for hidden or compressed, lands
+    under its digest. The receipt keeps the original, so lineage is unaffected.
     """
     name = F.substring_index("file_path", "/", -1)
     plain = (F.concat_ws("/", "entity", name) == F.col("file_path")) & name.rlike(_PLAIN_FILE_NAME)
@@ -104,16 +105,18 @@ def _first_upload_times(uploads: DataFrame) -> DataFrame:
     return uploads.groupBy("file_path").agg(F.min("uploaded_at").alias("uploaded_at"))
 
 
-def deliveries(uploads: DataFrame) -> Iterator[DataFrame]:
-    """An archive of uploads in three deliveries, with an ingest run due after each.
+def deliveries(uploads: DataFrame, runs: int = 1) -> Iterator[DataFrame]:
+    """An archive of uploads as deliveries, with an ingest run due after each.
 
-    New paths come in upload order, split in the middle of the archive's time span. Overwrites
-    come last, when the files that they replace have been read.
+    New paths come in upload order, in `runs` periods of equal length. Overwrites follow in a
+    delivery of their own, when the files that they replace have been read.
     """
-    first, last = uploads.agg(F.unix_micros(F.min("uploaded_at")), F.unix_micros(F.max("uploaded_at"))).first()
-    if first is None:
-        return
-    early = F.col("uploaded_at") <= F.timestamp_micros(F.lit((first + last) // 2))
-    yield first_uploads(uploads).where(early)
-    yield first_uploads(uploads).where(~early)
+    waiting, uploaded = first_uploads(uploads), F.unix_micros("uploaded_at")
+    if runs > 1:
+        first, last = uploads.agg(or_zero(F.min(uploaded)), or_zero(F.max(uploaded))).first()
+        for number in range(1, runs):
+            due = uploaded <= first + (last - first) * number // runs
+            yield waiting.where(due)
+            waiting = waiting.where(~due)
+    yield waiting
     yield repeated_uploads(uploads)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.delivered import VERBATIM
 from tillhouse.model.entities import Entity
 from tillhouse.operators.refining import ARRIVAL_COLUMNS, ARRIVAL_SCHEMA
-from tillhouse.sources.formats import FILE_FORMATS
+from tillhouse.sources.formats import file_format
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.schemas import SchemaPolicy, StoredSchema, typed_records
 from tillhouse.storage.appends import AppendTable
@@ -46,7 +46,7 @@ class BronzeTable:
         self.files = AppendTable(location / "files", "One row per ingested file.")
         self.schema = StoredSchema(location / "schema", entity, policy)
         self._landing = landing
-        self._format = FILE_FORMATS[entity.file_format](reader_options)
+        self._format = file_format(entity, reader_options)
         self._checkpoint = location / "checkpoint"
 
     def set_up(self) -> BronzeTable:

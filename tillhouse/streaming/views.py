@@ -13,6 +13,7 @@ from tillhouse.model.entities import Entity
 from tillhouse.sources.replay import even_cutoffs, replay
 from tillhouse.sources.tables import Tables
 from tillhouse.storage.locations import Location
+from tillhouse.storage.scratch import scratch_folder
 from tillhouse.streaming.runner import drain
 
 
@@ -33,6 +34,11 @@ class LiveView(ABC):
         """The view with its default settings, and with whatever it looks up in the tables."""
         return cls(location)
 
+    @classmethod
+    def in_scratch(cls, tables: Tables) -> LiveView:
+        """A new, empty view that lasts as long as the application."""
+        return cls.open(scratch_folder(tables.spark, "view"), tables)
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. After a crash, the last one comes again under the same id."""
