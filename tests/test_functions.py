@@ -108,9 +108,9 @@ def test_date_keys_round_trip(spark):
     ],
 )
 def test_delivered_values_fit_only_their_own_type(spark, text, quoted, as_bigint, as_double, as_string):
-    value = DeliveredValue(F.col("text"), F.col("quoted"))
+    value = DeliveredValue("text", "quoted")
     delivered = small_frame(spark, [(text, quoted)], "text string, quoted boolean")
-    typed = delivered.select(*map(value.as_type, ("bigint", "double", "string")))
+    typed = delivered.selectExpr(*map(value.as_type, ("bigint", "double", "string")))
     assert typed.first() == (as_bigint, as_double, as_string)
 
 
@@ -126,5 +126,5 @@ def test_narrowest_type_fits_all_values(spark):
     }
     cells = [(name, *value) for name, (values, _) in columns.items() for value in values]
     by_column = small_frame(spark, cells, "name string, text string, quoted boolean").groupBy("name")
-    found = by_column.agg(DeliveredValue(F.col("text"), F.col("quoted")).narrowest_type())
+    found = by_column.agg(DeliveredValue("text", "quoted").narrowest_type())
     assert dict(found.collect()) == {name: data_type for name, (_, data_type) in columns.items()}

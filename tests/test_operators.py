@@ -154,7 +154,8 @@ def test_neighbours_are_counted_exactly(baskets, contents):
     assert dict(cooccurrence.neighbour_counts(contents).collect()) == expected
 
 
-def test_centrality_equals_page_rank_on_the_full_graph(baskets, contents):
+@pytest.mark.parametrize("large_basket", [4, 100])
+def test_centrality_equals_page_rank_on_the_full_graph(baskets, contents, large_basket):
     weights = link_weights(baskets)
     scores = dict.fromkeys(weights, 1 / len(weights))
     for _ in range(7):
@@ -163,4 +164,5 @@ def test_centrality_equals_page_rank_on_the_full_graph(baskets, contents):
             targets = links or Counter(weights.keys())
             received.update({other: scores[item] * weight / targets.total() for other, weight in targets.items()})
         scores = {item: 0.15 / len(weights) + 0.85 * received[item] for item in weights}
-    assert dict(cooccurrence.centrality(contents, 7, 0.85).collect()) == pytest.approx(scores, rel=1e-12)
+    found = cooccurrence.centrality(contents, 7, 0.85, large_basket)
+    assert dict(found.collect()) == pytest.approx(scores, rel=1e-12)

@@ -71,10 +71,11 @@ def test_compaction_rewrites_only_scattered_partitions(spark, folder):
 
 
 def add_up(stored, changes):
+    assert stored.join(changes, stored.key.eqNullSafe(changes.key), "left_anti").isEmpty()
     return stored.union(changes).groupBy("key").agg(F.sum("total").alias("total"))
 
 
-def test_a_merge_applies_once_and_leaves_other_buckets_alone(spark, folder):
+def test_a_merge_applies_once_and_leaves_other_keys_and_buckets_alone(spark, folder):
     schema = "key bigint, total bigint"
     table = KeyedTable(folder, "key", schema, buckets=4)
     table.merge(small_frame(spark, [(key, 1) for key in (None, *range(20))], schema), add_up, 0)

@@ -10,42 +10,39 @@ from pyspark.sql import functions as F
 # A column type that takes a value of any kind and keeps its text.
 VERBATIM = "verbatim"
 
-_WHOLE_NUMBER = r"^-?[0-9]+\z"
-_NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_ZERO_PADDED = r"^-?0[0-9]"
+# How CSV fields must be written to count as numbers. The JSON parser has checked its own.
+_NUMBER_PATTERNS = {"bigint": r"^-?[0-9]+\z", "double": r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"}
+_ZERO_PADDED = "^-?0[0-9]"
 
 
 @dataclass(frozen=True)
 class DeliveredValue:
-    """A value's text, and whether it was a JSON string. In CSV, quotes say nothing: `quoted` is null."""
-
-    text: Column
-    quoted: Column
-
-    def as_type(self, data_type: str) -> Column:
-        """The value as a bronze column of that type holds it; null if it does not fit."""
-        bare = ~self.quoted.eqNullSafe(True)
-        if data_type == "bigint":
-            return F.when(bare & self.text.rlike(_WHOLE_NUMBER), self.text.try_cast("bigint"))
-        if data_type == "double":
-            return F.when(bare & self.text.rlike(_NUMBER), self.text.try_cast("double"))
-        if data_type == "boolean":
-            return F.when(~self.quoted & self.text.isin("true", "false"), self.text == "true")
-        if data_type == "string":
-            return F.when(~self.quoted.eqNullSafe(False), self.text)
+    """SQL for a value's text and for whether it was a JSON string. In CSV, quotes say nothing: `quoted` is null."""
+
+    text: str
+    quoted: str
+
+    def as_type(self, data_type: str) -> str:
+        """SQL for the value as a bronze column of that type holds it; null if it does not fit."""
         if data_type == VERBATIM:
             return self.text
-        raise ValueError(f"Bronze has no type {data_type}")
+        return f"if({self._written_as(data_type)}, try_cast({self.text} AS {data_type}), NULL)"
+
+    def _written_as(self, data_type: str) -> str:
+        if data_type == "string":
+            return f"{self.quoted} IS NOT FALSE"
+        if data_type == "boolean":
+            return f"NOT {self.quoted} AND {self.text} IN ('true', 'false')"
+        return f"coalesce(NOT {self.quoted}, {self.text} RLIKE r'{_NUMBER_PATTERNS[data_type]}')"
 
     def narrowest_type(self) -> Column:
         """An aggregate: the first of bigint, double, boolean and string that fits all values.
 
         Zero-padded digits, such as a postal code, are text. Without any value the type is null.
         """
-        values = F.count(self.text)
-        unpadded = ~self.text.rlike(_ZERO_PADDED)
-        narrowest = F.when(values == 0, None)
-        for data_type in ("bigint", "double", "boolean"):
-            fitting = F.count_if(unpadded & self.as_type(data_type).isNotNull())
-            narrowest = narrowest.when(fitting == values, data_type)
-        return narrowest.otherwise("string")
+        values, unpadded = f"count({self.text})", f"{self.text} NOT RLIKE '{_ZERO_PADDED}'"
+        fitting = " ".join(
+            f"WHEN count({self.as_type(data_type)}) FILTER (WHERE {unpadded}) THEN '{data_type}'"
+            for data_type in ("bigint", "double", "boolean")
+        )
+        return F.expr(f"CASE {values} WHEN 0 THEN NULL {fitting} ELSE 'string' END")

@@ -12,7 +12,7 @@ from tillhouse.operators.refining import cleaned, last_arrivals
 from tillhouse.plans.warehouse import open_tables
 from tillhouse.storage.locations import Location
 from tillhouse.storage.scratch import materialize, scratch_folder
-from tillhouse.storage.versions import VersionedStore, parts_of
+from tillhouse.storage.versions import StoredTable, VersionedStore, gathered, parts_of
 
 _SALES = "sales"
 
@@ -31,7 +31,8 @@ class LiveSales:
 
     def copy(self, facts: DataFrame) -> None:
         """Start from the facts, which carry the status that each order first arrived with."""
-        self.store.replace(_SALES, facts.withColumn("first_status", F.col("estado_pedido")), order_year_month())
+        base = self.store.current()
+        self.store.publish(base, {_SALES: self._stage(facts.withColumn("first_status", F.col("estado_pedido")))})
 
     def merge(self, statuses: DataFrame) -> None:
         """Apply `latest_statuses`, rewriting only the months in which a row changes. Nothing is inserted."""
@@ -49,8 +50,10 @@ class LiveSales:
             .withColumn("estado_pedido", F.coalesce(latest, "estado_pedido"))
             .select(*sales.schema.names)
         )
-        rewritten = self.store.stage(_SALES, merged, order_year_month())
-        self.store.publish(base, {_SALES: sales.without(months).extended(rewritten)})
+        self.store.publish(base, {_SALES: sales.without(months).extended(self._stage(merged))})
+
+    def _stage(self, sales: DataFrame) -> StoredTable:
+        return self.store.stage(_SALES, gathered(sales, order_year_month()), order_year_month())
 
     def read(self) -> DataFrame:
         """The remaining facts, and whether their status has been `updated` since the first."""

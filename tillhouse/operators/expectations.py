@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from tillhouse.model.rules import Rule, Severity
 
 
-def _all_met(rules: Iterable[Rule]) -> Column:
-    return F.expr(" AND ".join(f"coalesce({rule.predicate}, false)" for rule in rules) or "true")
+def _all_met(rules: Iterable[Rule]) -> str:
+    return " AND ".join(f"coalesce({rule.predicate}, false)" for rule in rules) or "true"
+
+
+def _any_broken(*rules: Rule) -> str:
+    return f"NOT ({_all_met(rules)})"
 
 
 def fail_rules(rules: Iterable[Rule]) -> list[Rule]:
@@ -25,7 +29,7 @@ def fail_rules(rules: Iterable[Rule]) -> list[Rule]:
 
 def breaks(*rules: Rule) -> Column:
     """Whether any of the rules is false or null for the row."""
-    return ~_all_met(rules)
+    return F.expr(_any_broken(*rules))
 
 
 def offends(rules: Iterable[Rule]) -> Column:
@@ -35,12 +39,13 @@ def offends(rules: Iterable[Rule]) -> Column:
 
 def accepted(rules: Iterable[Rule]) -> Column:
     """Whether the row may be published: it breaks no fail rule and no drop rule."""
-    return _all_met(rule for rule in rules if rule.severity is not Severity.WARN)
+    return F.expr(_all_met(rule for rule in rules if rule.severity is not Severity.WARN))
 
 
 def broken_rules(rules: Iterable[Rule]) -> Column:
     """The names of all rules that the row breaks."""
-    return F.array_compact(F.array(*(F.when(breaks(rule), rule.name) for rule in rules)))
+    names = ", ".join(f"if({_any_broken(rule)}, '{rule.name}', NULL)" for rule in rules)
+    return F.expr(f"array_compact(array({names}))")
 
 
 def removed_rows(candidates: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -50,19 +55,11 @@ def removed_rows(candidates: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def breach_counts(rules: Iterable[Rule]) -> list[Column]:
     """One aggregate per rule, named after it, that counts its breaches."""
-    return [F.count_if(breaks(rule)).alias(rule.name) for rule in rules]
+    return [F.expr(f"count_if({_any_broken(rule)}) AS {rule.name}") for rule in rules]
 
 
 def rule_counts(candidates: DataFrame, rules: Sequence[Rule], *by: str) -> DataFrame:
     """`rule_name`, `severity`, `checked` and `failed` for each rule and group, from one pass."""
-    totals = candidates.groupBy(*by).agg(F.count("*").alias("checked"), *breach_counts(rules))
-    per_rule = [
-        F.struct(
-            F.lit(rule.name).alias("rule_name"),
-            F.lit(rule.severity.value).alias("severity"),
-            "checked",
-            F.col(rule.name).alias("failed"),
-        )
-        for rule in rules
-    ]
-    return totals.select(*by, F.inline(F.array(*per_rule)))
+    totals = candidates.groupBy(*by).agg(F.expr("count(*) AS checked"), *breach_counts(rules))
+    per_rule = ", ".join(f"'{rule.name}', '{rule.severity.value}', checked, {rule.name}" for rule in rules)
+    return totals.selectExpr(*by, f"stack({len(rules)}, {per_rule}) AS (rule_name, severity, checked, failed)")

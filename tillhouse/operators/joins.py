@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At most this many 64-bit keys are broadcast: a hash table of some 100 MB.
+# At most this many 64-bit keys, with a number each, are broadcast: a hash table of some 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
 

@@ -6,6 +6,8 @@ valid version follows; `audits.losses` reports what that costs.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +50,12 @@ def last_arrivals(bronze: DataFrame, *keys: str) -> DataFrame:
 
 def cleaned(bronze: DataFrame, entity: Entity) -> DataFrame:
     """Every row with its silver types. Ingest columns and added columns pass unchanged."""
-    return bronze.withColumns({field.name: field.clean(F.col(field.name)) for field in entity.fields if field.clean})
+    return bronze.withColumns(_conversions(entity))
+
+
+@cache
+def _conversions(entity: Entity) -> dict[str, Column]:
+    return {field.name: field.clean(F.col(field.name)) for field in entity.fields if field.clean}
 
 
 def valid_arrivals(bronze: DataFrame, entity: Entity) -> DataFrame:

@@ -19,7 +19,7 @@ from tillhouse.operators.stacking import small_frame
 from tillhouse.parallel import in_parallel
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.locations import Location, unique_name
-from tillhouse.storage.versions import WHOLE, StoredTable, Version, VersionedStore
+from tillhouse.storage.versions import WHOLE, StoredTable, Version, VersionedStore, gathered
 
 _REMOVED = "removed"
 _METRICS_SCHEMA = "run_id string, table_name string, rule_name string, severity string, checked bigint, failed bigint"
@@ -141,7 +141,7 @@ class Gold:
         by_month = table is FACT_SALES
         partition = order_year_month().cast("string") if by_month else F.lit(WHOLE)
         part = F.when(accepted(table.rules), partition).otherwise(_REMOVED)
-        staged = self.store.stage(table.name, candidates, part, gather=by_month)
+        staged = self.store.stage(table.name, gathered(candidates, part) if by_month else candidates, part)
 
         totals = F.count("*"), F.count_if(offends(table.rules)), *breach_counts(table.rules)
         candidate_rows, offending_rows, *failed = staged.read().agg(*totals).first()

@@ -80,7 +80,7 @@ def _list_fields(records: DataFrame, settled: list[str]) -> DataFrame:
 def _infer_fields(records: DataFrame, settled: list[str]) -> DataFrame:
     """One row per field without a type yet, with its type in the earliest file that has values."""
     fields = records.select("*", F.posexplode("names").alias("index", "field"))
-    value = DeliveredValue(F.get("texts", "index"), F.get("quoted", "index"))
+    value = DeliveredValue("get(texts, index)", "get(quoted, index)")
     per_file = (
         fields.where(F.col("field").isNotNull() & ~F.col("field").isin(settled))
         .groupBy("field", "uploaded_at", "source_file")
@@ -104,17 +104,17 @@ def _column_name(field: str, columns: Iterable[LandedColumn]) -> str:
 
 def typed_records(records: DataFrame, columns: Iterable[LandedColumn], *carried: str) -> DataFrame:
     """Records as typed columns. A value that does not fit is null there and kept in `rescued_data`."""
-    columns = [column for column in columns if column.data_type]
-    texts, quotes, values, misfits = {}, {}, {}, []
-    for number, column in enumerate(columns):
-        index = (F.array_position("names", column.field) - 1).cast("int")
-        text, quoted, value = f"_text_{number}", f"_quoted_{number}", f"_value_{number}"
-        texts[text] = F.get("texts", index)
-        quotes[quoted] = F.get("quoted", index)
-        values[value] = DeliveredValue(F.col(text), F.col(quoted)).as_type(column.data_type)
-        misfits.append(F.when(F.isnull(value), F.col(text)).alias(column.field))
-
-    any_misfit = F.coalesce(*misfits, F.lit(None).cast("string")).isNotNull()
-    rescued = F.when(any_misfit, F.to_json(F.struct(*misfits), {"ignoreNullFields": "true"})).alias("rescued_data")
-    named = [F.col(value).alias(column.column) for value, column in zip(values, columns)]
-    return records.withColumns({**texts, **quotes}).withColumns(values).select(*named, rescued, *carried)
+    # Field names come from the files, so they enter the plan as values and never as SQL text.
+    positions, delivered, values, misfits = {}, [], [], {}
+    for number, column in enumerate(column for column in columns if column.data_type):
+        at, value = f"_at_{number}", DeliveredValue(f"_text_{number}", f"_quoted_{number}")
+        positions[at] = F.array_position("names", column.field)
+        delivered += [f"get(texts, {at} - 1) AS {value.text}", f"get(quoted, {at} - 1) AS {value.quoted}"]
+        values.append(f"{value.as_type(column.data_type)} AS `{column.column}`")
+        misfits[column] = f"if(`{column.column}` IS NULL, {value.text}, NULL)"
+
+    any_misfit = F.expr(" OR ".join(f"{misfit} IS NOT NULL" for misfit in misfits.values()) or "false")
+    by_field = F.struct(*(F.expr(misfit).alias(column.field) for column, misfit in misfits.items()))
+    rescued = F.when(any_misfit, F.to_json(by_field, {"ignoreNullFields": "true"})).alias("rescued_data")
+    typed = records.withColumns(positions).selectExpr(*delivered, *carried).selectExpr("*", *values)
+    return typed.select(*(f"`{column.column}`" for column in misfits), rescued, *carried)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.joins import group_join
 from tillhouse.storage.locations import Location
 from tillhouse.storage.scratch import cached
-from tillhouse.storage.versions import StoredTable, Version, VersionedStore, parts_of
+from tillhouse.storage.versions import StoredTable, Version, VersionedStore, gathered, parts_of
 
 _ROWS = "rows"
 
@@ -31,7 +33,7 @@ class KeyedTable:
         return self._table(self.store.current()).read()
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], update: int) -> None:
-        """Replace the touched buckets by `combine(their stored rows, changes)`.
+        """Replace the stored rows of the keys in `changes` by `combine(those rows, changes)`.
 
         Updates are numbered in rising order. The number is published together with the rows,
         so an update that has already been applied is recognised and skipped.
@@ -42,11 +44,15 @@ class KeyedTable:
         buckets = version.notes.get("buckets", self._buckets)
         bucket = F.pmod(F.xxhash64(self._key), F.lit(buckets))
         table = self._table(version)
-        with cached(changes):
-            touched = parts_of(changes, bucket)
-            merged = combine(table.only(touched).read(), changes).select(*table.schema.names)
-            staged = self.store.stage(_ROWS, merged, bucket)
-        self.store.publish(version, {_ROWS: table.without(touched).extended(staged)}, update=update, buckets=buckets)
+        with cached(changes) if table.parts else nullcontext():
+            touched = table.only(parts_of(changes, bucket)) if table.parts else table
+            stored, keys = touched.read(), changes.select(self._key).distinct()
+            affected, unchanged = (group_join(stored, keys, [self._key], how) for how in ("left_semi", "left_anti"))
+            # The unchanged rows are read bucket by bucket, so only the combined ones need gathering.
+            combined = gathered(combine(affected, changes).select(*table.schema.names), bucket)
+            staged = self.store.stage(_ROWS, unchanged.union(combined), bucket)
+        merged = table.without(touched.parts).extended(staged)
+        self.store.publish(version, {_ROWS: merged}, update=update, buckets=buckets)
 
     def _table(self, version: Version) -> StoredTable:
         return version.tables.get(_ROWS, self._empty)

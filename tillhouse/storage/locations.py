@@ -24,14 +24,19 @@ class Location:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = Location(self.spark, f"{self.path}/{name}")
+        child._file_system = self._file_system
+        return child
 
     def __str__(self) -> str:
         return self.path
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -62,14 +67,8 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob; none if the folder is missing."""
-        return sorted(match.getPath().getName() for match in self._matches(pattern))
-
-    def count(self, pattern: str) -> int:
-        """The number of names in this folder that match a glob."""
-        return len(self._matches(pattern))
-
-    def _matches(self, pattern: str):
-        return self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        return sorted(match.getPath().getName() for match in matches)
 
     def size_bytes(self) -> int:
         """The size of all files in and below this folder."""

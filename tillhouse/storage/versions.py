@@ -38,7 +38,7 @@ class StoredTable:
         return read_folders(self.root.spark, self.schema, self.folders())
 
     def file_count(self) -> int:
-        return sum(folder.count("*.parquet") for folder in self.folders())
+        return sum(len(folder.names("*.parquet")) for folder in self.folders())
 
     def size_bytes(self) -> int:
         return sum(folder.size_bytes() for folder in self.folders())
@@ -81,11 +81,10 @@ class VersionedStore:
         }
         return Version(number, tables, document.get("notes", {}))
 
-    def stage(self, name: str, rows: DataFrame, part: Column | None = None, gather: bool = True) -> StoredTable:
+    def stage(self, name: str, rows: DataFrame, part: Column | None = None) -> StoredTable:
         """Write rows where no reader looks yet, in one folder per value of `part`.
 
-        With `gather`, a rebalancing shuffle gives each partition few files, and still spreads a
-        large one over many tasks. Without, every task writes a file for each partition it meets.
+        Every task writes a file for each partition that it meets; see `gathered`.
         """
         folder = f"{name}/{unique_name()}"
         target = self.location / folder
@@ -93,8 +92,7 @@ class VersionedStore:
             rows.write.parquet(target.path)
             parts = {WHOLE: [folder]}
         else:
-            labelled = rows.withColumn(_PART, part.cast("string"))
-            (labelled.hint("rebalance", _PART) if gather else labelled).write.partitionBy(_PART).parquet(target.path)
+            rows.withColumn(_PART, part.cast("string")).write.partitionBy(_PART).parquet(target.path)
             parts = {child.removeprefix(f"{_PART}="): [f"{folder}/{child}"] for child in target.names(f"{_PART}=*")}
         return StoredTable(self.location, rows.schema.toNullable(), parts)
 
@@ -130,6 +128,11 @@ class VersionedStore:
         return self.publish(base, {name: self.stage(name, rows, part)}).tables[name]
 
 
+def gathered(rows: DataFrame, part: Column) -> DataFrame:
+    """The rows shuffled so that a partition gets few files, while a large one is still spread over many tasks."""
+    return rows.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
+
+
 def parts_of(rows: DataFrame, part: Column) -> list[str]:
     """The partitions that the rows fall into: months or buckets, never as many as the rows."""
     return [row[0] for row in rows.select(part.cast("string")).distinct().collect()]
