@@ -12,7 +12,6 @@ from tillhouse.operators.refining import ARRIVAL_COLUMNS, ARRIVAL_SCHEMA, valid_
 from tillhouse.plans.warehouse import open_tables
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.locations import Location
-from tillhouse.storage.scratch import scratch_folder
 from tillhouse.streaming.views import LiveView
 
 _SCHEMA = f"""
@@ -57,4 +56,5 @@ class CurrentCustomers(LiveView):
 
 def customers_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the customer deliveries over several updates, and return each customer's latest valid version."""
-    return CurrentCustomers(scratch_folder(spark, "current-customers")).backfill(open_tables(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return CurrentCustomers.in_scratch(tables).backfill(tables)

@@ -13,7 +13,6 @@ from tillhouse.operators.refining import last_arrivals, valid_arrivals
 from tillhouse.plans.warehouse import open_tables
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.locations import Location
-from tillhouse.storage.scratch import scratch_folder
 from tillhouse.streaming.views import LiveView
 
 _SCHEMA = """
@@ -89,7 +88,8 @@ def list_price_gaps(facts: DataFrame, history: DataFrame) -> DataFrame:
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the price history from the product deliveries over several updates, and return it."""
-    return PriceHistory(scratch_folder(spark, "price-history")).backfill(open_tables(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return PriceHistory.in_scratch(tables).backfill(tables)
 
 
 def sales_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:

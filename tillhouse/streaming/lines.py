@@ -11,7 +11,6 @@ from tillhouse.operators.refining import first_arrivals
 from tillhouse.plans.warehouse import open_tables
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.locations import Location
-from tillhouse.storage.scratch import scratch_folder
 from tillhouse.streaming.runner import drain
 from tillhouse.streaming.state import CarriedRows
 from tillhouse.streaming.views import LiveView
@@ -106,9 +105,11 @@ class HeavyProducts(LiveView):
 
 def stream_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate the line stream with a seven-day memory, over several runs, and mark what slips through."""
-    return HorizonDedup(scratch_folder(spark, "horizon-dedup")).backfill(open_tables(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return HorizonDedup.in_scratch(tables).backfill(tables)
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the lines through a sketch, and return the products with about 0.5% of them or more."""
-    return HeavyProducts(scratch_folder(spark, "heavy-products")).follow(open_tables(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return HeavyProducts.in_scratch(tables).follow(tables)

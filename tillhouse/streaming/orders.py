@@ -18,7 +18,7 @@ from tillhouse.plans.warehouse import open_tables
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.locations import Location
-from tillhouse.storage.scratch import cached, scratch_folder
+from tillhouse.storage.scratch import cached
 from tillhouse.streaming.arrivals import FirstArrivalLog
 from tillhouse.streaming.state import CarriedRows
 from tillhouse.streaming.views import LiveView
@@ -187,14 +187,17 @@ class PurchaseSessions(LiveView):
 
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the orders into daily totals that close after seven days, with late orders apart."""
-    return DailyClose(scratch_folder(spark, "daily-close")).backfill(open_tables(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return DailyClose.in_scratch(tables).backfill(tables)
 
 
 def stream_stuck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the orders and return the alerts for those that stayed open over seven days."""
-    return StuckOrders(scratch_folder(spark, "stuck-orders")).backfill(open_tables(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return StuckOrders.in_scratch(tables).backfill(tables)
 
 
 def stream_purchase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the orders into buying spells that end after seven days without an order."""
-    return PurchaseSessions(scratch_folder(spark, "sessions")).backfill(open_tables(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return PurchaseSessions.in_scratch(tables).backfill(tables)

@@ -16,7 +16,7 @@ from tillhouse.sources.tables import Tables
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.locations import Location
-from tillhouse.storage.scratch import materialize, scratch_folder
+from tillhouse.storage.scratch import materialize
 from tillhouse.streaming.arrivals import FirstArrivalLog
 from tillhouse.streaming.views import LiveView
 
@@ -105,10 +105,11 @@ class CategoryTotals(LiveView):
 
 def stream_fact_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the order and line streams with a 30-day wait, over several runs, and return the facts."""
-    return FactJoin(scratch_folder(spark, "fact-join")).backfill(open_tables(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return FactJoin.in_scratch(tables).backfill(tables)
 
 
 def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the lines into totals per category and subcategory, over several runs, and return them."""
     tables = open_tables(spark, data_dir)
-    return CategoryTotals.open(scratch_folder(spark, "category-totals"), tables).backfill(tables)
+    return CategoryTotals.in_scratch(tables).backfill(tables)
