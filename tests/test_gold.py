@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import rows_of, values_of
 from tests.samples import bronze_frame, load, record
-from tillhouse.analytics.dashboard import best_customers, headline_figures
+from tillhouse.analytics.dashboard import Dashboard, best_customers, daily_totals, headline_figures
 from tillhouse.model.entities import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS
 from tillhouse.model.rules import OnBreach, RuleBreach
 from tillhouse.model.star import FACT_SALES, GOLD_TABLES, Star
@@ -115,12 +115,35 @@ def test_refreshes_add_late_rows_to_their_months_and_leave_the_others(silver, go
     assert values_of(gold.star().facts, "order_item_id") == [1, 2, 3, 4, 5]
 
 
+def test_a_table_left_out_of_one_refresh_catches_up_in_the_next(silver, gold):
+    silver.add(ORDERS, order(1))
+    gold.publish(gold.stage_changes(silver, [FACT_SALES]))
+    assert set(gold.stage_changes(silver).tables) == set(GOLD_TABLES) - {FACT_SALES}
+
+
+def test_a_dashboard_refresh_sums_only_the_months_that_changed(silver, gold, folder):
+    def refresh():
+        gold.publish(gold.stage_changes(silver))
+        dashboard = Dashboard(folder / "dashboard")
+        figures = dashboard.refresh(gold.star()).tables["kpi_summary"].read().first()
+        (summaries,) = dashboard.summaries.current().tables.values()
+        return figures, summaries.parts
+
+    silver.add(ORDERS, order(1, "2024-01-31"), order(2, "2024-02-01"))
+    silver.add(ORDER_LINES, line(1, 1), line(2, 2))
+    _, before = refresh()
+    silver.add(ORDER_LINES, line(3, 2))
+    figures, after = refresh()
+    assert figures == (2, 60, 20)
+    assert [month for month in after if after[month] != before[month]] == ["202402"]
+
+
 def test_the_dashboard_counts_every_status_and_merges_namesakes_unless_told_otherwise(silver):
     silver.add(CUSTOMERS, record(CUSTOMERS, 1), record(CUSTOMERS, 2))
     silver.add(ORDERS, order(1), order(2, customer_id=2, estado_pedido="cancelado"))
     silver.add(ORDER_LINES, line(1, 1), line(2, 1), line(3, 2, cantidad=1))
     star = silver.star()
-    assert headline_figures(star).first() == (2, 50, Decimal("16.67"))
-    assert headline_figures(star.with_statuses(["completado"])).first() == (1, 40, 20)
+    assert headline_figures(daily_totals(star.facts)).first() == (2, 50, Decimal("16.67"))
+    assert headline_figures(daily_totals(star.with_statuses(["completado"]).facts)).first() == (1, 40, 20)
     assert values_of(best_customers(star), "monto_total") == [50]
     assert values_of(best_customers(star, by_key=True), "monto_total") == [10, 40]

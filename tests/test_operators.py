@@ -130,7 +130,7 @@ def test_frequent_pairs_count_large_baskets_in_full(baskets, contents, large_bas
 
 
 def test_one_huge_basket_is_not_multiplied_by_itself(spark):
-    huge = spark.range(3000).select(F.lit(0).cast("bigint").alias("basket"), F.col("id").alias("item"))
+    huge = materialize(spark.range(3000).selectExpr("0L AS basket", "id AS item"))
     assert cooccurrence.pair_occurrences(huge, 5).isEmpty()
 
 

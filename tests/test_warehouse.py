@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_matches_definition, assert_same_table, rows_of, values_of
 from tests.samples import file_text, record
 from tillhouse import cli, jobs
+from tillhouse.analytics.dashboard import Dashboard
 from tillhouse.model.entities import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS, PRODUCTS
 from tillhouse.model.rules import OnBreach
 from tillhouse.plans.catalog import database_names, register, warehouse_adoption
@@ -14,7 +15,6 @@ from tillhouse.plans.medallion import traced_facts
 from tillhouse.plans.warehouse import Settings, Warehouse
 from tillhouse.sources.exports import Export
 from tillhouse.sources.landing import deliveries
-from tillhouse.storage.versions import VersionedStore
 
 
 @pytest.fixture
@@ -46,7 +46,8 @@ def test_a_bad_delivery_stops_updates_until_it_is_quarantined_or_corrected(spark
     assert "fk_order_product_not_null" in capsys.readouterr().err
     assert facts() == [1]
 
-    assert command("update", "--on-breach", "quarantine") == 0
+    assert command("update", "--on-breach", "quarantine") == command("quarantine", "detalle_pedidos") == 0
+    assert "tuesday.json" in capsys.readouterr().out
     assert facts() == [1, 2]
 
     deliver(warehouse, ORDER_LINES, "tuesday", record(ORDER_LINES, 2), record(ORDER_LINES, 3))
@@ -71,7 +72,7 @@ def test_updates_reach_sql_users_the_dashboard_and_live_views(spark, tmp_path, c
     assert "Villa Nueva" in capsys.readouterr().out
 
     assert values_of(spark.table("shop_silver.detalle_pedidos"), "bodega") == [None, "norte"]
-    datasets = VersionedStore(warehouse.root / "dashboard").current().tables
+    datasets = Dashboard(warehouse.root / "dashboard").datasets.current().tables
     assert rows_of(datasets["sales_by_category"].read()) == [("Hogar", 40)]
 
     query = "SELECT sum(monto_total) FROM shop_gold.fact_ventas JOIN shop_gold.dim_fecha USING (date_key)"

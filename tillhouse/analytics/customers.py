@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.grains import buyer_totals, order_totals
@@ -13,7 +13,7 @@ from tillhouse.functions.dates import month_number, order_day, order_month, orde
 from tillhouse.model.star import Star
 from tillhouse.operators.components import connected_components, star_links
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.ranking import position_at, running_totals, top_per_group
+from tillhouse.operators.ranking import first_per_group, position_at, running_totals, top_per_group
 from tillhouse.plans.warehouse import open_star
 from tillhouse.storage.scratch import materialize
 
@@ -88,6 +88,42 @@ def order_sequence(facts: DataFrame) -> DataFrame:
     )
 
 
+def waits_for_return(facts: DataFrame) -> DataFrame:
+    """Per buyer, the channel of their first order and the `days` until they ordered on another day.
+
+    Unless the buyer `has_returned`, these are the days until anyone's latest order.
+    """
+    orders = facts.select("customer_key", order_day().alias("fecha"), "order_id", "canal_venta")
+    visits = materialize(first_per_group(orders, ["customer_key", "fecha"], ["order_id"]).drop("order_id"))
+    return (
+        top_per_group(visits, ["customer_key"], ["fecha"], 2)
+        .withColumn("next_visit", F.lead("fecha").over(Window.partitionBy("customer_key").orderBy("fecha")))
+        .where("place = 1")
+        .select(
+            "canal_venta",
+            F.datediff(F.coalesce("next_visit", visits.agg(F.max("fecha")).scalar()), "fecha").alias("days"),
+            F.isnotnull("next_visit").alias("has_returned"),
+        )
+    )
+
+
+def return_curve(waits: DataFrame) -> DataFrame:
+    """Per channel and number of days, the buyers still `waiting`, those who `returned`, and their share so far.
+
+    The share is the Kaplan-Meier estimate: a recent buyer counts only for the days observed,
+    instead of being taken for one who never came back.
+    """
+    by_days = Window.partitionBy("canal_venta").orderBy("days")
+    staying_away = F.product(1 - F.col("returned") / F.col("waiting")).over(by_days)
+    return (
+        waits.groupBy("canal_venta", "days")
+        .agg(F.count("*").alias("buyers"), F.count_if("has_returned").alias("returned"))
+        .withColumn("waiting", F.sum("buyers").over(Window.partitionBy("canal_venta").orderBy(F.desc("days"))))
+        .where("returned > 0")
+        .select("canal_venta", "days", "waiting", "returned", (1 - staying_away).alias("returned_share"))
+    )
+
+
 def identity_clusters(customers: DataFrame) -> DataFrame:
     """Group accounts that share an email, or a name, city and registration day, through any chain.
 
@@ -127,6 +163,11 @@ def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_sequence(open_star(spark, data_dir).facts)
 
 
+def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon first-time buyers come back, by the channel that won them."""
+    return return_curve(waits_for_return(open_star(spark, data_dir).facts))
+
+
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that appear to belong to one person."""
     return identity_clusters(open_star(spark, data_dir).customers)

@@ -7,14 +7,21 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.grains import order_totals
 from tillhouse.functions.amounts import mean_to_cent, sum_or_zero, total_amount
+from tillhouse.functions.dates import order_year_month
 from tillhouse.model.star import Star
 from tillhouse.operators.stacking import labelled, stack
 from tillhouse.parallel import in_parallel
+from tillhouse.plans.gold import PublishedStar
 from tillhouse.plans.publish import publish_star
 from tillhouse.plans.warehouse import open_star, open_tables
+from tillhouse.storage.locations import Location
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.versions import Version, VersionedStore
+from tillhouse.storage.versions import StoredTable, Version, VersionedStore, gathered
+
+_MONTHS = "months"
+_SUMMARY_KEYS = ("product_key", "customer_key", "date_key")
 
 
 def _sales_by(facts: DataFrame, dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
@@ -45,29 +52,62 @@ def best_customers(star: Star, count: int = 10, by_key: bool = False) -> DataFra
     return purchases.orderBy(F.desc("monto_total"), *identity).limit(count)
 
 
-def headline_figures(star: Star) -> DataFrame:
-    """Orders, net sales and the average ticket, which the dashboard takes per line, not per order."""
-    return star.facts.agg(
-        F.count_distinct("order_id").alias("total_pedidos"),
-        total_amount(),
-        mean_to_cent(F.sum("monto_total"), F.count("*")).alias("ticket_promedio"),
-    )
+def daily_totals(facts: DataFrame) -> DataFrame:
+    """Orders, lines and net sales per day and channel. An order has one of each, so all three add up."""
+    days = order_totals(facts, "date_key", "canal_venta").groupBy("date_key", "canal_venta")
+    return days.agg(F.count("*").alias("order_count"), F.sum("line_count").alias("line_count"), total_amount())
 
 
-DATASETS = {
-    "sales_by_category": category_sales,
-    "sales_by_month": monthly_sales,
-    "sales_by_channel": channel_sales,
-    "top_customers": best_customers,
-    "kpi_summary": headline_figures,
-}
+def headline_figures(days: DataFrame) -> DataFrame:
+    """From `daily_totals`: orders, net sales and the average ticket, which is per line, not per order."""
+    return days.agg(
+        sum_or_zero("order_count").alias("total_pedidos"),
+        total_amount(),
+        mean_to_cent(F.sum("monto_total"), F.sum("line_count")).alias("ticket_promedio"),
+    )
 
 
-def publish_datasets(star: Star, store: VersionedStore) -> Version:
-    """Write all five datasets from one star and switch the dashboard to them together."""
-    base = store.current()
-    staged = in_parallel(store.location.spark, lambda name: store.stage(name, DATASETS[name](star)), DATASETS)
-    return store.publish(base, staged)
+class Dashboard:
+    """The five stored datasets, all from one version of gold.
+
+    They are computed from sums per order month, and a refresh sums only the months whose files
+    have changed since the last one. So it does not read the whole fact every day.
+    """
+
+    def __init__(self, location: Location):
+        self.datasets = VersionedStore(location / "datasets")
+        self.summaries = VersionedStore(location / "summaries")
+        self._spark = location.spark
+
+    def refresh(self, star: PublishedStar) -> Version:
+        """Write all five datasets and switch readers to them together."""
+        base = self.datasets.current()
+        summaries = self._summarize(star.fact_months)
+        products, customers, days = (star.with_facts(summaries.where(F.isnotnull(key))) for key in _SUMMARY_KEYS)
+        datasets = {
+            "sales_by_category": category_sales(products),
+            "sales_by_month": monthly_sales(days),
+            "sales_by_channel": channel_sales(days),
+            "top_customers": best_customers(customers),
+            "kpi_summary": headline_figures(days.facts),
+        }
+        staged = in_parallel(self._spark, lambda name: self.datasets.stage(name, datasets[name]), datasets)
+        return self.datasets.publish(base, staged)
+
+    def _summarize(self, fact: StoredTable) -> DataFrame:
+        """Bring the monthly sums up to date. Each of their rows has just one of the `_SUMMARY_KEYS`."""
+        base = self.summaries.current()
+        unchanged = [month for month, folders in fact.parts.items() if base.notes.get(month) == folders]
+        facts = fact.without(unchanged).read().withColumn("month", order_year_month())
+        sums = daily_totals(facts).withColumn("month", order_year_month())
+        for key in ("product_key", "customer_key"):
+            sums = sums.unionByName(facts.groupBy("month", key).agg(total_amount()), allowMissingColumns=True)
+
+        summed = self.summaries.stage(_MONTHS, gathered(sums, F.col("month")), F.col("month"))
+        if unchanged:
+            summed = summed.extended(base.tables[_MONTHS].only(unchanged))
+        self.summaries.publish(base, {_MONTHS: summed}, **fact.parts)
+        return summed.read()
 
 
 def dataset_coverage(datasets: Version, facts: DataFrame) -> DataFrame:
@@ -104,11 +144,10 @@ def top_customers(
 
 def kpi_summary(spark: SparkSession, data_dir: str, statuses: Collection[str] = ()) -> DataFrame:
     """Order count, net sales and average ticket, in one row."""
-    return headline_figures(open_star(spark, data_dir).with_statuses(statuses))
+    return headline_figures(daily_totals(open_star(spark, data_dir).with_statuses(statuses).facts))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold, write the five datasets from that version, and report how much of all sales each covers."""
     star = publish_star(open_tables(spark, data_dir))
-    datasets = publish_datasets(star, VersionedStore(scratch_folder(spark, "dashboard")))
-    return dataset_coverage(datasets, star.facts)
+    return dataset_coverage(Dashboard(scratch_folder(spark, "dashboard")).refresh(star), star.facts)

@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.grains import order_totals
 from tillhouse.functions.amounts import net_amount, or_zero, sum_or_zero, total_amount
 from tillhouse.functions.dates import load_day, order_month, order_year
 from tillhouse.model.entities import CUSTOMERS, EMAIL_PATTERN, ORDER_LINES, ORDERS, Entity
 from tillhouse.model.star import sales_facts
 from tillhouse.operators.expectations import accepted
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.refining import arrival, cleaned
+from tillhouse.operators.refining import arrival, cleaned, silver_candidates
 from tillhouse.operators.stacking import per_entity
 from tillhouse.plans.warehouse import open_tables
+from tillhouse.storage.scratch import materialize
 
 # The email pattern as it behaves when its dot is left unescaped, as happens in a plain SQL literal.
 _LOOSE_EMAIL = EMAIL_PATTERN.replace(r"\.", r"[^\r\n]")
 _PRICE_TEXT = r"^[0-9]{1,8}([.,][0-9]{1,2})?\z"
+_DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_YEAR_FIRST = r"^([1-9][0-9]{3}-[0-9]{1,2}-[0-9]{1,2})([ T][0-9:]+)?\z"
 
 
 def repeated_keys(bronze: DataFrame, entity: Entity) -> DataFrame:
@@ -103,6 +107,27 @@ def recovered_prices(lines: DataFrame) -> DataFrame:
     )
 
 
+def day_from_text(text: Column) -> Column:
+    """A real day written like "2024-3-7", "2024-03-07 10:30" or, with the day first, "07/03/2024"; else null."""
+    year_first = F.regexp_replace(F.trim(text), _DAY_FIRST, "$3-$2-$1")
+    return F.regexp_extract(year_first, _YEAR_FIRST, 1).try_cast("date")
+
+
+def recovered_dates(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The bronze orders that reach silver without a date, with the day and the facts that their text gives."""
+    delivered = silver_candidates(orders.withColumn("raw_value", F.col("fecha_pedido")), ORDERS)
+    undated = delivered.where(accepted(ORDERS.rules) & F.isnull("fecha_pedido"))
+    redated = materialize(undated.select(*ORDERS.columns, "raw_value"))
+    redated = redated.withColumn("fecha_pedido", day_from_text(F.col("raw_value")))
+    return redated.join(order_totals(sales_facts(lines, redated)), "order_id", "left").select(
+        "order_id",
+        "raw_value",
+        "fecha_pedido",
+        or_zero("line_count").alias("fact_rows"),
+        or_zero("monto_total").alias("monto_total"),
+    )
+
+
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What keeping only first arrivals discards: plain resends, conflicting versions and lost corrections."""
     tables = open_tables(spark, data_dir)
@@ -124,3 +149,9 @@ def dropped_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescued_price_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line prices that can be read from rescued text, and the sales that they would restore."""
     return recovered_prices(open_tables(spark, data_dir).silver(ORDER_LINES))
+
+
+def order_date_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that gold refuses for a date in another format, and the sales that reading it would restore."""
+    tables = open_tables(spark, data_dir)
+    return recovered_dates(tables.bronze(ORDERS), tables.silver(ORDER_LINES))

@@ -10,15 +10,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import jobs
-from tillhouse.analytics.dashboard import publish_datasets
+from tillhouse.analytics.dashboard import Dashboard
 from tillhouse.maintenance.customers import CurrentCustomers
 from tillhouse.maintenance.prices import PriceHistory
+from tillhouse.model.entities import ENTITIES
 from tillhouse.model.rules import OnBreach, RuleBreach
+from tillhouse.model.star import GOLD_TABLES
 from tillhouse.plans.catalog import database_names, register
 from tillhouse.plans.medallion import table_sizes
 from tillhouse.plans.warehouse import LAYERS, Settings, Warehouse, open_tables
 from tillhouse.session import build_session
-from tillhouse.storage.versions import VersionedStore
 from tillhouse.streaming.lines import HeavyProducts, HorizonDedup
 from tillhouse.streaming.orders import DailyClose, PurchaseSessions, StuckOrders
 from tillhouse.streaming.sales import CategoryTotals, FactJoin
@@ -26,6 +27,7 @@ from tillhouse.streaming.sales import CategoryTotals, FactJoin
 EXIT_BAD_REQUEST = 2
 EXIT_RULE_BREACH = 3
 
+CHECKED_TABLES = {table.name: table for table in (*ENTITIES, *GOLD_TABLES)}
 LIVE_VIEWS = {
     "category-totals": CategoryTotals,
     "current-customers": CurrentCustomers,
@@ -61,7 +63,7 @@ def update(spark: SparkSession, args: Namespace) -> None:
         warehouse.import_history(open_tables(spark, args.history))
     warehouse.update(OnBreach(args.on_breach))
     if args.dashboard:
-        publish_datasets(warehouse.star(), VersionedStore(warehouse.root / "dashboard"))
+        Dashboard(warehouse.root / "dashboard").refresh(warehouse.star())
     if args.register:
         register(warehouse, database_names(args.database_prefix))
     print(f"Gold is at version {warehouse.gold.store.current().number}")
@@ -74,6 +76,11 @@ def status(spark: SparkSession, args: Namespace) -> None:
     warehouse.rule_counts().where("failed > 0").orderBy("failed", ascending=False).show(args.rows, truncate=False)
 
 
+def quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Show the rows that the rules have removed from a table, with the rules that they break."""
+    _deliver(Warehouse(spark, args.root).quarantine(CHECKED_TABLES[args.table]), args)
+
+
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Bring a live view up to date with bronze. It keeps its state in the warehouse's views folder."""
     warehouse = Warehouse(spark, args.root)
@@ -146,6 +153,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--register", action="store_true", help="also point the catalog at the new tables")
 
     command(status, shown)
+    command(quarantine, shown, delivered).add_argument("table", choices=CHECKED_TABLES)
     command(follow, shown, delivered).add_argument("view", choices=LIVE_VIEWS)
     command(sql, shown, delivered, named).add_argument("query")
 

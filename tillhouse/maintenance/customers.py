@@ -1,12 +1,16 @@
-"""A current customer table: each valid new version replaces the last, where silver keeps the first."""
+"""The later versions of customers, where silver keeps only the first: the current one, and the one at each order."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import load_day
+from tillhouse.analytics.grains import order_totals
+from tillhouse.functions.amounts import total_amount
+from tillhouse.functions.dates import load_day, order_day
 from tillhouse.model.entities import CUSTOMERS
+from tillhouse.model.star import Star
+from tillhouse.operators.history import as_of_join, daily_states, versions
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.refining import ARRIVAL_COLUMNS, ARRIVAL_SCHEMA, valid_arrivals, with_arrival_columns
 from tillhouse.plans.warehouse import open_tables
@@ -54,7 +58,33 @@ class CurrentCustomers(LiveView):
         return self._table.read().select(*CUSTOMERS.columns, "versions", load_day().alias("updated_on"))
 
 
+def segment_migration(star: Star, history: DataFrame) -> DataFrame:
+    """Yearly orders and sales by the buyer's segment in the dimension, and by the one in `history` on the order date.
+
+    An order from before the buyer's first delivery counts under the dimension's segment.
+    """
+    days = (
+        order_totals(star.facts, "customer_key", "date_key")
+        .groupBy(F.col("customer_key").alias("customer_id"), order_day().alias("fecha"))
+        .agg(F.count("*").alias("order_count"), total_amount())
+        .join(star.customers.selectExpr("customer_id", "segmento AS first_segment"), "customer_id")
+    )
+    segment = F.expr("if(version IS NULL, first_segment, segmento) AS segment_at_order")
+    return (
+        as_of_join(days, history, "customer_id", "fecha")
+        .groupBy(F.year("fecha").alias("anio"), "first_segment", segment)
+        .agg(F.sum("order_count").alias("order_count"), total_amount())
+    )
+
+
 def customers_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the customer deliveries over several updates, and return each customer's latest valid version."""
     tables = open_tables(spark, data_dir)
     return CurrentCustomers.in_scratch(tables).backfill(tables)
+
+
+def sales_by_segment_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the reports credit to a segment that the buyer had already left when ordering."""
+    tables = open_tables(spark, data_dir)
+    segments = daily_states(tables.bronze(CUSTOMERS), CUSTOMERS, "segmento")
+    return segment_migration(tables.star(), versions(segments, CUSTOMERS.key))

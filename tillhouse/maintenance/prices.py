@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import sum_or_zero
-from tillhouse.functions.dates import load_day, order_day
+from tillhouse.functions.amounts import ratio, sum_or_zero
+from tillhouse.functions.dates import order_day
 from tillhouse.model.entities import PRODUCTS
-from tillhouse.operators.joins import splittable
-from tillhouse.operators.refining import last_arrivals, valid_arrivals
+from tillhouse.operators.history import as_of_join, daily_states, extend_history, versions
 from tillhouse.plans.warehouse import open_tables
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.locations import Location
@@ -18,33 +19,6 @@ from tillhouse.streaming.views import LiveView
 _SCHEMA = """
     product_id bigint, version int, precio_unitario decimal(10,2), valid_from date, valid_to date, is_current boolean
 """
-_PRODUCT_DAY = ["product_id", "valid_from"]
-
-
-def daily_prices(bronze: DataFrame) -> DataFrame:
-    """The last valid price that each product was given on each load day, `valid_from`."""
-    priced = valid_arrivals(bronze, PRODUCTS).withColumn("valid_from", load_day())
-    return last_arrivals(priced, *_PRODUCT_DAY).select(*_PRODUCT_DAY, "precio_unitario")
-
-
-def price_versions(prices: DataFrame) -> DataFrame:
-    """One version per change in daily prices, valid until the next. A product has at most one row a day."""
-    by_day = Window.partitionBy("product_id").orderBy("valid_from")
-    changes = prices.withColumn("before", F.lag("precio_unitario").over(by_day)).where("NOT before <=> precio_unitario")
-    versions = changes.select(
-        "product_id",
-        F.row_number().over(by_day).alias("version"),
-        "precio_unitario",
-        "valid_from",
-        F.lead("valid_from").over(by_day).alias("valid_to"),
-    )
-    return versions.withColumn("is_current", F.isnull("valid_to"))
-
-
-def extend_history(stored: DataFrame, prices: DataFrame) -> DataFrame:
-    """Close and add versions for new daily prices. A new price for a stored day replaces that day's."""
-    kept = stored.select(*prices.columns).join(prices, _PRODUCT_DAY, "left_anti")
-    return price_versions(kept.unionByName(prices))
 
 
 class PriceHistory(LiveView):
@@ -54,28 +28,34 @@ class PriceHistory(LiveView):
 
     def __init__(self, location: Location):
         super().__init__(location)
-        self._table = KeyedTable(location / "table", "product_id", _SCHEMA)
+        self._table = KeyedTable(location / "table", PRODUCTS.key, _SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(daily_prices(batch), extend_history, batch_id)
+        prices = daily_states(batch, PRODUCTS, "precio_unitario")
+        self._table.merge(prices, partial(extend_history, key=PRODUCTS.key), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
-def list_price_gaps(facts: DataFrame, history: DataFrame) -> DataFrame:
-    """Per product, the lines sold below, above or without the list price of their order date.
+def list_prices(products: DataFrame) -> DataFrame:
+    """The same versions as in `PriceHistory`, from all bronze products at once."""
+    return versions(daily_states(products, PRODUCTS, "precio_unitario"), PRODUCTS.key)
 
-    Lines with the same product, day and price are merged first, so a best seller meets its
-    versions once a day rather than once a line.
-    """
-    sold = facts.groupBy("product_key", "date_key", F.col("precio_unitario").alias("charged"))
-    sold = sold.agg(F.count("*").alias("lines"), F.sum("cantidad").alias("units")).withColumn("fecha", order_day())
-    valid_then = F.expr("product_key = product_id AND valid_from <= fecha AND (valid_to IS NULL OR fecha < valid_to)")
+
+def _daily_sales(facts: DataFrame, *by: str) -> DataFrame:
+    """Summed per product and day, so that a best seller meets its versions once a day rather than once a line."""
+    days = facts.groupBy(F.col("product_key").alias("product_id"), order_day().alias("fecha"), *by)
+    return days.agg(F.count("*").alias("lines"), F.sum("cantidad").alias("units"))
+
+
+def list_price_gaps(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """Per product, the lines sold below, above or without the list price of their order date."""
+    sold = _daily_sales(facts.withColumnRenamed("precio_unitario", "charged"), "charged")
     charged, listed = F.col("charged"), F.col("precio_unitario")
     return (
-        sold.join(splittable(history, "product_id"), valid_then, "left")
-        .groupBy("product_key")
+        as_of_join(sold, history, "product_id", "fecha")
+        .groupBy(F.col("product_id").alias("product_key"))
         .agg(
             F.sum("lines").alias("line_count"),
             sum_or_zero("lines", where=listed.isNull()).alias("unpriced_lines"),
@@ -86,6 +66,33 @@ def list_price_gaps(facts: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def units_around_changes(facts: DataFrame, history: DataFrame, days: int) -> DataFrame:
+    """For each change of a list price, the units sold in the `days` before it and in as many from it on.
+
+    `elasticity` is the relative change in units per relative change in price, each measured
+    against the mean of before and after. It is null if nothing was sold in either period.
+    """
+    before = F.lag("precio_unitario").over(Window.partitionBy("product_id").orderBy("valid_from"))
+    changes = history.withColumns({"price_before": before, "price_after": F.col("precio_unitario")})
+    sold = _daily_sales(facts).withColumnRenamed("product_id", "sold_id")
+    offset = F.datediff("fecha", "valid_from")
+    return (
+        changes.where("version > 1")
+        .join(sold, (F.col("product_id") == F.col("sold_id")) & offset.between(-days, days - 1), "left")
+        .groupBy("product_id", F.col("valid_from").alias("changed_on"), "price_before", "price_after")
+        .agg(
+            sum_or_zero("units", where=offset < 0).alias("units_before"),
+            sum_or_zero("units", where=offset >= 0).alias("units_after"),
+        )
+        .withColumn("elasticity", _relative_change("units") / _relative_change("price"))
+    )
+
+
+def _relative_change(measure: str) -> Column:
+    before, after = F.col(f"{measure}_before"), F.col(f"{measure}_after")
+    return 2 * ratio(after - before, after + before)
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the price history from the product deliveries over several updates, and return it."""
     tables = open_tables(spark, data_dir)
@@ -95,4 +102,10 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the prices charged for each product compare with the list price of the day."""
     tables = open_tables(spark, data_dir)
-    return list_price_gaps(tables.star().facts, price_versions(daily_prices(tables.bronze(PRODUCTS))))
+    return list_price_gaps(tables.star().facts, list_prices(tables.bronze(PRODUCTS)))
+
+
+def price_change_impact(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """How a product's sales moved in the four weeks after each change of its list price."""
+    tables = open_tables(spark, data_dir)
+    return units_around_changes(tables.star().facts, list_prices(tables.bronze(PRODUCTS)), days)

@@ -51,8 +51,7 @@ class RuleBreach(Exception):
 def restart_on_breach(update: Callable[[OnBreach], object]) -> None:
     """Run an update strictly. If a fail rule stops it, report that and restart it with quarantine.
 
-    This is what an operator does by hand, for jobs that run unattended. The restart picks up
-    the rows that the stopped attempt had already checked.
+    This is what an operator does by hand, for jobs that run unattended.
     """
     try:
         update(OnBreach.STOP)

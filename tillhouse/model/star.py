@@ -160,12 +160,13 @@ class Star:
         """The star as views on silver, without the rows that a refresh would remove."""
         return cls(lambda table: table.candidates(silver).where(accepted(table.rules)))
 
+    def with_facts(self, facts: DataFrame) -> Star:
+        """The same dimensions around other facts, such as a part or a summary of these."""
+        return Star(lambda table: facts if table is FACT_SALES else self.table(table))
+
     def with_statuses(self, statuses: Collection[str]) -> Star:
         """The same star with only the facts of orders in these statuses. Giving none keeps all."""
-        if not statuses:
-            return self
-        chosen = F.col("estado_pedido").isin(*statuses)
-        return Star(lambda table: self.facts.where(chosen) if table is FACT_SALES else self.table(table))
+        return self.with_facts(self.facts.where(F.col("estado_pedido").isin(*statuses))) if statuses else self
 
     @cached_property
     def customers(self) -> DataFrame:

@@ -21,6 +21,9 @@ from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.locations import Location, unique_name
 from tillhouse.storage.versions import WHOLE, StoredTable, Version, VersionedStore, gathered
 
+# The labels of the appends that a gold table reflects, by the location of their silver table.
+Appends = Mapping[str, list[str]]
+
 _REMOVED = "removed"
 _METRICS_SCHEMA = "run_id string, table_name string, rule_name string, severity string, checked bigint, failed bigint"
 
@@ -42,7 +45,19 @@ class Draft:
 
     base: Version
     tables: Mapping[GoldTable, CheckedTable]
-    silver_appends: Mapping[str, list[str]]
+    inputs: Mapping[str, Appends]
+
+
+class PublishedStar(Star):
+    """One stored version of the star. `fact_months` tells which folders hold each order month."""
+
+    def __init__(self, tables: Mapping[str, StoredTable]):
+        super().__init__(lambda table: tables[table.name].read())
+        self._tables = tables
+
+    @property
+    def fact_months(self) -> StoredTable:
+        return self._tables[FACT_SALES.name]
 
 
 class Gold:
@@ -63,12 +78,12 @@ class Gold:
         """Create the metrics table, so that it can be read before the first refresh."""
         self.metrics.declare(StructType.fromDDL(_METRICS_SCHEMA))
 
-    def star(self) -> Star:
+    def star(self) -> PublishedStar:
         """The current version. It stays the same for its holder, whatever is published later."""
         tables = self.store.current().tables
         if not tables:
             raise FileNotFoundError(f"No star schema has been published at {self.store.location}")
-        return Star(lambda table: tables[table.name].read())
+        return PublishedStar(tables)
 
     def quarantine(self, table: GoldTable) -> DataFrame:
         """The candidates that are missing from the current version, with their `broken_rules`."""
@@ -76,8 +91,8 @@ class Gold:
 
     def stage(self, silver: Callable[[Entity], DataFrame], tables: Sequence[GoldTable] = GOLD_TABLES) -> Draft:
         """Draft a version in which the given tables are rebuilt whole."""
-        base = self.store.current()
-        return self._draft(base, tables, lambda table: self._check(table, table.candidates(silver)), {})
+        untracked = {table: {} for table in tables}
+        return self._draft(self.store.current(), untracked, lambda table: self._check(table, table.candidates(silver)))
 
     def stage_changes(self, silver: Mapping[Entity, AppendTable], tables: Sequence[GoldTable] = GOLD_TABLES) -> Draft:
         """Draft a version that takes in the silver appends which the current one lacks.
@@ -86,25 +101,26 @@ class Gold:
         checked. Without new input the draft is empty.
         """
         base = self.store.current()
-        taken = base.notes.get("silver_appends", {})
         labels = {entity: table.labels() for entity, table in silver.items()}
-        before = {entity: taken.get(table.location.uri) for entity, table in silver.items()}
+        uris = {entity: table.location.uri for entity, table in silver.items()}
+        in_fact = {entity: base.notes.get(FACT_SALES.name, {}).get(uris[entity]) for entity in FACT_SALES.sources}
 
         def whole(entity: Entity) -> DataFrame:
             return silver[entity].read(labels[entity])
 
         def new(entity: Entity) -> DataFrame:
-            return silver[entity].read(label for label in labels[entity] if label not in before[entity])
+            return silver[entity].read(label for label in labels[entity] if label not in in_fact[entity])
 
         def check(table: GoldTable) -> CheckedTable:
-            if table is not FACT_SALES or any(before[entity] is None for entity in table.sources):
+            if table is not FACT_SALES or None in in_fact.values():
                 return self._check(table, table.candidates(whole))
-            old_lines = silver[ORDER_LINES].read(before[ORDER_LINES])
+            old_lines = silver[ORDER_LINES].read(in_fact[ORDER_LINES])
             sales = new_sales(new(ORDER_LINES), old_lines, new(ORDERS), whole(ORDERS))
             return self._add_to_months(base, self._check(table, sales))
 
-        stale = [table for table in tables if any(before[entity] != labels[entity] for entity in table.sources)]
-        return self._draft(base, stale, check, {table.location.uri: labels[entity] for entity, table in silver.items()})
+        inputs = {table: {uris[entity]: labels[entity] for entity in table.sources} for table in tables}
+        stale = {table: appends for table, appends in inputs.items() if appends != base.notes.get(table.name)}
+        return self._draft(base, stale, check)
 
     def publish(self, draft: Draft, on_breach: OnBreach = OnBreach.STOP) -> None:
         """Switch readers to the draft. If it breaks a fail rule, raise instead, unless told to quarantine."""
@@ -115,17 +131,13 @@ class Gold:
                 raise RuleBreach(table.name, broken, checked.offending_rows)
             tables.update({table.name: checked.rows, _quarantine_name(table): checked.removed})
         if tables:
-            self.store.publish(draft.base, tables, silver_appends=draft.silver_appends)
+            self.store.publish(draft.base, tables, **draft.inputs)
 
     def _draft(
-        self,
-        base: Version,
-        tables: Sequence[GoldTable],
-        check: Callable[[GoldTable], CheckedTable],
-        silver_appends: Mapping[str, list[str]],
+        self, base: Version, inputs: Mapping[GoldTable, Appends], check: Callable[[GoldTable], CheckedTable]
     ) -> Draft:
         """Check the tables side by side, and record their counts whether or not they get published."""
-        checked = in_parallel(self._spark, check, tables)
+        checked = in_parallel(self._spark, check, inputs)
         run_id = f"version-{base.number + 1}-{unique_name()}"
         counts = [
             (run_id, table.name, rule.name, rule.severity.value, found.candidate_rows, found.failed[rule.name])
@@ -134,7 +146,7 @@ class Gold:
         ]
         if counts:
             self.metrics.append(small_frame(self._spark, counts, _METRICS_SCHEMA).coalesce(1), run_id)
-        return Draft(base, checked, silver_appends)
+        return Draft(base, checked, {**base.notes, **{table.name: appends for table, appends in inputs.items()}})
 
     def _check(self, table: GoldTable, candidates: DataFrame) -> CheckedTable:
         """Compute the candidates once, writing accepted and removed rows apart, then audit the files."""

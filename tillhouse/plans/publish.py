@@ -14,10 +14,10 @@ from tillhouse.functions.amounts import or_zero
 from tillhouse.functions.dates import ingested_before, order_month, order_year
 from tillhouse.model.entities import ENTITIES, Entity
 from tillhouse.model.rules import RuleBreach, restart_on_breach
-from tillhouse.model.star import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, GOLD_TABLES, GoldTable, Star
+from tillhouse.model.star import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, GOLD_TABLES, GoldTable
 from tillhouse.operators.stacking import small_frame
 from tillhouse.parallel import in_parallel
-from tillhouse.plans.gold import Gold
+from tillhouse.plans.gold import Gold, PublishedStar
 from tillhouse.plans.warehouse import open_tables
 from tillhouse.sources.tables import Tables
 from tillhouse.storage.appends import AppendTable
@@ -31,7 +31,7 @@ _GATE_SCHEMA = """
 """
 
 
-def publish_star(source: Tables, tables: Sequence[GoldTable] = GOLD_TABLES) -> Star:
+def publish_star(source: Tables, tables: Sequence[GoldTable] = GOLD_TABLES) -> PublishedStar:
     """Build, check and publish gold tables, quarantining offenders if a fail rule stops that."""
     gold = Gold(scratch_folder(source.spark, "gold"))
     restart_on_breach(partial(gold.publish, gold.stage(source.silver, tables)))

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.entities import ENTITIES, Entity
 from tillhouse.model.rules import OnBreach
-from tillhouse.model.star import GOLD_TABLES, Star
+from tillhouse.model.star import GOLD_TABLES, GoldTable
 from tillhouse.operators.refining import INGEST_COLUMNS
 from tillhouse.operators.stacking import stack
 from tillhouse.parallel import in_parallel
-from tillhouse.plans.gold import Gold
+from tillhouse.plans.gold import Gold, PublishedStar
 from tillhouse.sources.exports import Export
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.schemas import SchemaPolicy
@@ -131,7 +131,7 @@ class Warehouse(Tables):
     def candidates(self, entity: Entity) -> DataFrame:
         return self.silver_table(entity).arrivals.table.read().select(*entity.columns, *INGEST_COLUMNS)
 
-    def star(self) -> Star:
+    def star(self) -> PublishedStar:
         return self.gold.star()
 
     def snapshot(self) -> dict[tuple[str, str], StoredTable]:
@@ -143,6 +143,10 @@ class Warehouse(Tables):
             **{("gold", table.name): published[table.name] for table in GOLD_TABLES if table.name in published},
         }
 
+    def quarantine(self, table: Entity | GoldTable) -> DataFrame:
+        """The rows that fail and drop rules have kept out of a silver or gold table, with their `broken_rules`."""
+        return self.silver_table(table).quarantine.read() if isinstance(table, Entity) else self.gold.quarantine(table)
+
     def rule_counts(self) -> DataFrame:
         """Checked and failed rows per table, rule and run."""
         logs = [*(self.silver_table(entity).metrics for entity in ENTITIES), self.gold.metrics]

@@ -36,6 +36,8 @@ def apply_defaults(spark: SparkSession) -> None:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
         # This is also the smallest split of a file. At the default of 4 MB, that is over half a million lines.
         "spark.sql.files.openCostInBytes": "1m",
+        # With a class loader of its own, every run of a stream would compile all its code again.
+        "spark.sql.artifact.isolation.enabled": "false",
         # A repeated name inside a delivered JSON value must not make its file unreadable.
         "spark.sql.variant.allowDuplicateKeys": "true",
     }
