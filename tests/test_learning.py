@@ -9,10 +9,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_definition, defined_rows, rows_of
+from tests.compare import assert_matches_definition, defined_rows, rows_of, values_of
 from tests.samples import load, record, write_export
 from tillhouse.jobs import all_jobs
-from tillhouse.learning.buyers import churn_risks, customer_segments, lifetime_values
+from tillhouse.learning.buyers import behavioural_segments, churn_risks, customer_segments, lifetime_values
 from tillhouse.learning.categories import suggested_categories
 from tillhouse.learning.demand import demand_forecast
 from tillhouse.learning.orders import cancellation_risks, unusual_order_detection
@@ -23,6 +23,7 @@ from tillhouse.operators.stacking import small_frame
 from tillhouse.parallel import in_parallel
 from tillhouse.plans.publish import publish_star
 from tillhouse.sources.exports import Export
+from tillhouse.storage.scratch import scratch_folder
 
 CUTOFF = date(2024, 10, 1)
 # The learned column of each job, and the greatest value that it may have.
@@ -39,7 +40,7 @@ LEARNED = {
 
 @pytest.fixture(scope="module")
 def star(spark, medium_export):
-    return publish_star(Export(spark, medium_export))
+    return publish_star(Export(spark, medium_export), scratch_folder(spark, "gold"))
 
 
 @pytest.fixture(scope="module")
@@ -54,9 +55,9 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
 
 
-def test_segments_are_tight_and_repeatable(spark, medium_export):
-    first, second = in_parallel(spark, lambda _: customer_segments(spark, str(medium_export)), range(2)).values()
-    assert rows_of(first) == rows_of(second)
+def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, medium_export):
+    first = customer_segments(spark, str(medium_export))
+    assert rows_of(first) == rows_of(behavioural_segments(first.drop("segment_id").repartition(7)))
     assert_matches_definition(first.drop("segment_id"), "rfm_measures", medium_export)
 
     buyers = first.toPandas()
@@ -67,6 +68,14 @@ def test_segments_are_tight_and_repeatable(spark, medium_export):
     assert (within**2).to_numpy().mean() <= 0.32
 
 
+def test_five_kinds_of_buyer_get_five_segments_however_rare(spark):
+    buyers = spark.range(500).selectExpr(
+        "id AS customer_key", "0 AS recency_days", "1 AS order_count", "pow(least(id, 4), 3) AS monto_total"
+    )
+    kinds = behavioural_segments(buyers).select("segment_id", "monto_total").distinct()
+    assert values_of(kinds, "segment_id") == [0, 1, 2, 3, 4]
+
+
 def test_churn_is_predicted_from_the_past_alone(star, past):
     buyers, blind = (churn_risks(known.facts, CUTOFF, 92).orderBy("customer_key").toPandas() for known in (star, past))
     assert area_under_curve(buyers.churned, buyers.risk) >= 0.8

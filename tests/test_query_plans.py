@@ -27,8 +27,8 @@ def plan_of(capsys):
     return final_plan
 
 
-def test_a_report_reads_only_the_gold_columns_it_needs(spark, small_export, plan_of):
-    plan = plan_of(category_sales(publish_star(Export(spark, small_export))))
+def test_a_report_reads_only_the_gold_columns_it_needs(spark, small_export, folder, plan_of):
+    plan = plan_of(category_sales(publish_star(Export(spark, small_export), folder)))
     columns = {tuple(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)}
     assert columns == {("product_key", "monto_total"), ("product_key", "categoria")}
 

@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of, values_of
+from tests.compare import assert_matches_definition, rows_of, values_of
 from tests.samples import bronze_frame, day, load, record
 from tillhouse.model.entities import ORDER_LINES, ORDERS
 from tillhouse.model.rules import OnBreach, RuleBreach
-from tillhouse.plans.refine import interrupt_update
+from tillhouse.plans.refine import interrupt_update, silver_orders
 from tillhouse.storage.appends import AppendTable
 from tillhouse.streaming.silver import SilverTable
 
@@ -122,3 +122,9 @@ def test_an_added_column_reaches_silver_and_no_key_is_forgotten(orders):
     orders.ingest(load(1, record(ORDERS, 1), record(ORDERS, 2)), cupon=F.lit(" 007 "))
     orders.update()
     assert rows_of(orders.silver.rows.read(), "order_id", "cupon") == [(1, None), (2, " 007 ")]
+
+
+def test_running_the_job_again_on_its_target_adds_nothing(spark, odd_export, tmp_path):
+    first, second = (silver_orders(spark, str(odd_export), str(tmp_path)) for _ in range(2))
+    assert first.inputFiles() == second.inputFiles()
+    assert_matches_definition(second, "silver_orders", odd_export)

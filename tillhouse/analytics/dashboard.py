@@ -17,7 +17,7 @@ from tillhouse.plans.gold import PublishedStar
 from tillhouse.plans.publish import publish_star
 from tillhouse.plans.warehouse import open_star, open_tables
 from tillhouse.storage.locations import Location
-from tillhouse.storage.scratch import scratch_folder
+from tillhouse.storage.scratch import output_folder
 from tillhouse.storage.versions import StoredTable, Version, VersionedStore, gathered
 
 _MONTHS = "months"
@@ -147,7 +147,8 @@ def kpi_summary(spark: SparkSession, data_dir: str, statuses: Collection[str] =
     return headline_figures(daily_totals(open_star(spark, data_dir).with_statuses(statuses).facts))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish gold, write the five datasets from that version, and report how much of all sales each covers."""
-    star = publish_star(open_tables(spark, data_dir))
-    return dataset_coverage(Dashboard(scratch_folder(spark, "dashboard")).refresh(star), star.facts)
+    folder = output_folder(spark, target)
+    star = publish_star(open_tables(spark, data_dir), folder / "gold")
+    return dataset_coverage(Dashboard(folder / "dashboard").refresh(star), star.facts)

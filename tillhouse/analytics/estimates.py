@@ -15,7 +15,7 @@ from tillhouse.model.star import Star
 from tillhouse.operators.joins import group_join, lookup_join
 from tillhouse.operators.ranking import position_at, running_totals
 from tillhouse.plans.warehouse import open_star
-from tillhouse.storage.scratch import materialize, scratch_folder
+from tillhouse.storage.scratch import materialize, output_folder
 from tillhouse.storage.versions import VersionedStore
 
 # 2^15 registers: about 16 KB per sketch, for a standard error of 0.6%.
@@ -97,9 +97,9 @@ def sample_report(facts: DataFrame, sample: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a sketch per channel and month, and estimate distinct buyers and orders from the stored sketches."""
-    store = VersionedStore(scratch_folder(spark, "sketches"))
+    store = VersionedStore(output_folder(spark, target))
     return distinct_estimates(store.replace("monthly", monthly_sketches(open_star(spark, data_dir).facts)).read())
 
 
@@ -108,8 +108,8 @@ def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return amount_percentiles(open_star(spark, data_dir))
 
 
-def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_order_sample(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write a repeatable tenth of whole orders as a development copy of the fact, and report how well it fits."""
     facts = materialize(open_star(spark, data_dir).facts)
-    store = VersionedStore(scratch_folder(spark, "sample"))
+    store = VersionedStore(output_folder(spark, target))
     return sample_report(facts, store.replace("fact_sample", sample_orders(facts)).read())

@@ -97,10 +97,15 @@ def price_from_text(text: Column) -> Column:
 
 
 def recovered_prices(lines: DataFrame) -> DataFrame:
-    """The silver lines whose price was rescued as text, with the price and amount that the text gives."""
+    """The bronze lines that reach silver with their price rescued as text, and the price and amount that it gives.
+
+    Few lines have rescued values, so only their keys are deduplicated.
+    """
+    suspects = materialize(lines.dropna(subset="rescued_data").select(ORDER_LINES.key).distinct())
     rescued = F.try_variant_get(F.try_parse_json("rescued_data"), "$.precio_unitario", "variant")
     return (
-        lines.where(F.isnull("precio_unitario") & (F.schema_of_variant(rescued) == "STRING"))
+        silver_candidates(lookup_join(lines, suspects, ORDER_LINES.key, "left_semi"), ORDER_LINES)
+        .where(accepted(ORDER_LINES.rules) & F.isnull("precio_unitario") & (F.schema_of_variant(rescued) == "STRING"))
         .withColumn("raw_value", rescued.cast("string"))
         .withColumn("precio_unitario", price_from_text(F.col("raw_value")))
         .select("order_item_id", "raw_value", "precio_unitario", net_amount().alias("monto_total"))
@@ -148,7 +153,7 @@ def dropped_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescued_price_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line prices that can be read from rescued text, and the sales that they would restore."""
-    return recovered_prices(open_tables(spark, data_dir).silver(ORDER_LINES))
+    return recovered_prices(open_tables(spark, data_dir).bronze(ORDER_LINES))
 
 
 def order_date_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tillhouse.plans.warehouse import open_tables
 from tillhouse.sources.tables import Tables
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.locations import unique_name
-from tillhouse.storage.scratch import materialize_each, scratch_folder
+from tillhouse.storage.scratch import materialize_each, output_folder
 from tillhouse.storage.versions import VersionedStore
 from tillhouse.streaming.silver import RuleMonitor
 
@@ -44,22 +44,22 @@ def breaching_rows(candidates: DataFrame, table: Entity | GoldTable) -> DataFram
     )
 
 
-def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def expectation_metrics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Count checked and failed rows for every silver and gold rule, and log the counts under a run id."""
     candidates = all_candidates(open_tables(spark, data_dir))
     counts = stack(labelled(rule_counts(candidates[table], table.rules), table_name=table.name) for table in candidates)
-    metrics = AppendTable(scratch_folder(spark, "metrics"), "Checked and failed rows per rule and run.")
+    metrics = AppendTable(output_folder(spark, target), "Checked and failed rows per rule and run.")
     run_id = unique_name()
     metrics.append(labelled(counts, run_id=run_id), run_id)
     return metrics.read([run_id]).drop("run_id")
 
 
-def expectation_metrics_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def expectation_metrics_by_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream bronze through the twelve silver rules and count per load day, to show when quality slipped."""
     tables = open_tables(spark, data_dir)
 
     def monitored(entity: Entity) -> DataFrame:
-        monitor = RuleMonitor(entity, scratch_folder(spark, entity.name))
+        monitor = RuleMonitor(entity, output_folder(spark, target) / entity.name)
         monitor.update(tables.bronze_stream(entity))
         return monitor.metrics.read()
 
@@ -67,12 +67,12 @@ def expectation_metrics_by_load(spark: SparkSession, data_dir: str) -> DataFrame
     return counts.select("table_name", "rule_name", "load_day", "severity", "checked", "failed")
 
 
-def expectation_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def expectation_violations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store removed rows in a quarantine and warned rows beside it, and list each row's breaches for its sender."""
     candidates = all_candidates(open_tables(spark, data_dir))
     breaching = stack(breaching_rows(rows, table) for table, rows in candidates.items())
     fate = F.when(F.col("published"), "warnings").otherwise("quarantine")
-    stored = VersionedStore(scratch_folder(spark, "violations")).replace("violations", breaching, fate)
+    stored = VersionedStore(output_folder(spark, target)).replace("violations", breaching, fate)
 
     severities = {rule.name: rule.severity.value for table in candidates for rule in table.rules}
     severity = F.map_from_arrays(F.lit(list(severities)), F.lit(list(severities.values())))[F.col("rule_name")]

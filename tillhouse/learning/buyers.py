@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -21,6 +22,7 @@ from tillhouse.plans.warehouse import open_star
 from tillhouse.storage.scratch import cached, materialize
 
 _MEASURES = ("recency_days", "order_count", "monto_total")
+_POINTS_PER_TASK = 100_000
 _SEEDS = range(1, 11)
 _RECENT_DAYS = (30, 91, 365)
 _HABITS = (
@@ -44,22 +46,21 @@ _PRIOR_ORDERS = 10
 
 def behavioural_segments(buyers: DataFrame, segments: int = 5) -> DataFrame:
     """Add a `segment_id` from k-means on the standardized logarithms of the three `rfm_measures`."""
-    partitions = buyers.sparkSession.sparkContext.defaultParallelism
     logs = [f"log1p({measure})" for measure in _MEASURES]
-    # A fixed layout, seed and rounding make reruns agree, whatever order a shuffle delivers.
-    arranged = buyers.repartition(partitions, "customer_key").sortWithinPartitions("customer_key")
-    with cached(arranged):
-        mean_and_spread = [f"array(round(avg({log}), 9), round(stddev_pop({log}), 9))" for log in logs]
-        moments = arranged.selectExpr(*mean_and_spread).first()
-        if not any(spread for _, spread in moments):
-            return buyers.withColumn("segment_id", F.lit(0))
-        scaled = {
-            f"z_{measure}": F.expr(f"({log} - {mean!r}D) / {spread!r}D" if spread else "0D")
-            for measure, log, (mean, spread) in zip(_MEASURES, logs, moments)
-        }
-        assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
-        model = _fit_all_segments(assembler.transform(arranged.withColumns(scaled)), segments)
-    return model.transform(assembler.transform(buyers.withColumns(scaled))).select(*buyers.columns, "segment_id")
+    mean_and_spread = [f"array(round(avg({log}), 9), round(stddev_pop({log}), 9))" for log in logs]
+    count, *moments = buyers.selectExpr("count(*)", *mean_and_spread).first()
+    if not any(spread for _, spread in moments):
+        return buyers.withColumn("segment_id", F.lit(0))
+    scaled = {
+        f"z_{measure}": F.expr(f"({log} - {mean!r}D) / {spread!r}D" if spread else "0D")
+        for measure, log, (mean, spread) in zip(_MEASURES, logs, moments)
+    }
+    points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(buyers.withColumns(scaled))
+    # With rounded moments, fixed seeds and a layout that follows from the data, reruns agree on any cluster.
+    arranged = points.repartition(math.ceil(count / _POINTS_PER_TASK), "customer_key")
+    with cached(arranged.sortWithinPartitions("customer_key").select("features")) as features:
+        model = _fit_all_segments(features, segments)
+    return model.transform(points).select(*buyers.columns, "segment_id")
 
 
 def _fit_all_segments(points: DataFrame, segments: int) -> KMeansModel:

@@ -11,7 +11,7 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.refining import cleaned, last_arrivals
 from tillhouse.plans.warehouse import open_tables
 from tillhouse.storage.locations import Location
-from tillhouse.storage.scratch import materialize, scratch_folder
+from tillhouse.storage.scratch import materialize, output_folder
 from tillhouse.storage.versions import StoredTable, VersionedStore, gathered, parts_of
 
 _SALES = "sales"
@@ -38,14 +38,15 @@ class LiveSales:
         """Apply `latest_statuses`, rewriting only the months in which a row changes. Nothing is inserted."""
         base = self.store.current()
         sales = base.tables[_SALES]
-        statuses = materialize(statuses)
+        orders = sales.read().select("order_id", "date_key", "estado_pedido").distinct()
         latest = F.col("latest_status")
         outdated = (latest == CANCELLED) | ~latest.eqNullSafe(F.col("estado_pedido"))
-        months = parts_of(lookup_join(sales.read(), statuses, "order_id").where(outdated), order_year_month())
+        changes = materialize(orders.join(statuses, "order_id").where(outdated))
+        months = parts_of(changes, order_year_month())
         if not months:
             return
         merged = (
-            lookup_join(sales.only(months).read(), statuses, "order_id", "left")
+            lookup_join(sales.only(months).read(), changes.select("order_id", latest), "order_id", "left")
             .where(~latest.eqNullSafe(CANCELLED))
             .withColumn("estado_pedido", F.coalesce(latest, "estado_pedido"))
             .select(*sales.schema.names)
@@ -61,10 +62,10 @@ class LiveSales:
         return sales.withColumn("updated", F.expr("estado_pedido IS DISTINCT FROM first_status")).drop("first_status")
 
 
-def order_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Copy the sales fact, merge all later status changes into it, and return what remains."""
     tables = open_tables(spark, data_dir)
-    sales = LiveSales(scratch_folder(spark, "live-sales"))
+    sales = LiveSales(output_folder(spark, target))
     sales.copy(tables.star().facts)
     sales.merge(latest_statuses(tables.bronze(ORDERS)))
     return sales.read().select("order_item_id", "order_id", "monto_total", "estado_pedido", "updated")

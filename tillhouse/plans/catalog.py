@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillhouse.model.rules import restart_on_breach
 from tillhouse.operators.stacking import labelled, stack
 from tillhouse.plans.warehouse import Warehouse, open_tables
-from tillhouse.storage.scratch import scratch_folder
+from tillhouse.storage.scratch import output_folder
 from tillhouse.storage.versions import StoredTable
 
 # Marks the catalog entries that `register` has made, and may therefore change.
@@ -90,13 +90,13 @@ def inventory(spark: SparkSession, databases: Mapping[str, str]) -> DataFrame:
 
 
 def warehouse_adoption(
-    spark: SparkSession, data_dir: str, root: str | None = None, database_prefix: str = "trial_"
+    spark: SparkSession, data_dir: str, target: str | None = None, database_prefix: str = "trial_"
 ) -> DataFrame:
     """Build a warehouse on existing bronze tables, register it in the catalog, and list what SQL users see.
 
-    Without `root` this is a trial in a scratch folder.
+    Without `target` this is a trial in a scratch folder.
     """
-    warehouse = Warehouse.set_up(spark, root or scratch_folder(spark, "warehouse"))
+    warehouse = Warehouse.set_up(spark, output_folder(spark, target))
     warehouse.import_history(open_tables(spark, data_dir))
     restart_on_breach(warehouse.update)
     databases = database_names(database_prefix)

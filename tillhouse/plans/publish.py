@@ -1,4 +1,4 @@
-"""Gold jobs that run by themselves, outside a warehouse's update. Each publishes into a new scratch folder."""
+"""Gold jobs that run by themselves, outside a warehouse's update."""
 
 from __future__ import annotations
 
@@ -21,7 +21,8 @@ from tillhouse.plans.gold import Gold, PublishedStar
 from tillhouse.plans.warehouse import open_tables
 from tillhouse.sources.tables import Tables
 from tillhouse.storage.appends import AppendTable
-from tillhouse.storage.scratch import materialize_each, scratch_folder
+from tillhouse.storage.locations import Location
+from tillhouse.storage.scratch import materialize_each, output_folder, scratch_folder
 from tillhouse.storage.versions import StoredTable
 
 log = logging.getLogger(__name__)
@@ -31,31 +32,31 @@ _GATE_SCHEMA = """
 """
 
 
-def publish_star(source: Tables, tables: Sequence[GoldTable] = GOLD_TABLES) -> PublishedStar:
+def publish_star(source: Tables, location: Location, tables: Sequence[GoldTable] = GOLD_TABLES) -> PublishedStar:
     """Build, check and publish gold tables, quarantining offenders if a fail rule stops that."""
-    gold = Gold(scratch_folder(source.spark, "gold"))
+    gold = Gold(location)
     restart_on_breach(partial(gold.publish, gold.stage(source.silver, tables)))
     return gold.star()
 
 
-def gold_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dim_customer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the customer dimension and return it."""
-    return publish_star(open_tables(spark, data_dir), [DIM_CUSTOMER]).customers
+    return publish_star(open_tables(spark, data_dir), output_folder(spark, target), [DIM_CUSTOMER]).customers
 
 
-def gold_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dim_product(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the product dimension and return it."""
-    return publish_star(open_tables(spark, data_dir), [DIM_PRODUCT]).products
+    return publish_star(open_tables(spark, data_dir), output_folder(spark, target), [DIM_PRODUCT]).products
 
 
-def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dim_date(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the date dimension, which has only days with orders, and return it."""
-    return publish_star(open_tables(spark, data_dir), [DIM_DATE]).dates
+    return publish_star(open_tables(spark, data_dir), output_folder(spark, target), [DIM_DATE]).dates
 
 
-def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_fact_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the sales fact, one row per valid line of a known order, and return it."""
-    return publish_star(open_tables(spark, data_dir), [FACT_SALES]).facts
+    return publish_star(open_tables(spark, data_dir), output_folder(spark, target), [FACT_SALES]).facts
 
 
 class SilverHistory:

@@ -1,4 +1,4 @@
-"""Silver jobs that run by themselves, outside a warehouse's update. Each works in a new scratch folder."""
+"""Silver jobs that run by themselves, outside a warehouse's update."""
 
 from __future__ import annotations
 
@@ -17,35 +17,36 @@ from tillhouse.operators.stacking import per_entity, small_frame
 from tillhouse.parallel import in_parallel
 from tillhouse.plans.warehouse import open_tables
 from tillhouse.sources.replay import replay
-from tillhouse.storage.scratch import scratch_folder
+from tillhouse.sources.tables import Tables
+from tillhouse.storage.scratch import output_folder, scratch_folder
 from tillhouse.streaming.runner import drain
 from tillhouse.streaming.silver import SilverTable
 
 
-def _refined(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    table = SilverTable(entity, scratch_folder(spark, entity.name))
-    restart_on_breach(partial(table.update, open_tables(spark, data_dir).bronze_stream(entity)))
+def _refined(source: Tables, entity: Entity, target: str | None) -> DataFrame:
+    table = SilverTable(entity, output_folder(source.spark, target) / entity.name)
+    restart_on_breach(partial(table.update, source.bronze_stream(entity)))
     return table.rows.read()
 
 
-def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream customers into silver: each id's first arrival, if its email is valid."""
-    return _refined(spark, data_dir, CUSTOMERS)
+    return _refined(open_tables(spark, data_dir), CUSTOMERS, target)
 
 
-def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream products into silver: each id's first arrival, if its price is positive."""
-    return _refined(spark, data_dir, PRODUCTS)
+    return _refined(open_tables(spark, data_dir), PRODUCTS, target)
 
 
-def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream orders into silver: each id's first arrival, if its total is not negative."""
-    return _refined(spark, data_dir, ORDERS)
+    return _refined(open_tables(spark, data_dir), ORDERS, target)
 
 
-def silver_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_order_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream order lines into silver: each id's first arrival, if it has an order, a product and units."""
-    return _refined(spark, data_dir, ORDER_LINES)
+    return _refined(open_tables(spark, data_dir), ORDER_LINES, target)
 
 
 def publish_until_breach(table: SilverTable, bronze: DataFrame, attempts: int) -> RuleBreach | None:

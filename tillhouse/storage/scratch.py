@@ -24,6 +24,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return Location(spark, root).make_temporary_folder(purpose)
 
 
+def output_folder(spark: SparkSession, target: str | None) -> Location:
+    """Where a job keeps its tables: at `target`, where a later run finds them again, or else in a scratch folder."""
+    return Location(spark, target) if target else scratch_folder(spark, "output")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from shared storage.
 
