@@ -13,6 +13,7 @@ from tests.compare import rows_of, values_of
 from tillhouse.operators import cooccurrence
 from tillhouse.operators.components import connected_components, star_links
 from tillhouse.operators.joins import group_join, narrowed_to
+from tillhouse.operators.keysets import common_keys, key_set
 from tillhouse.operators.ranking import quantiles, running_totals, top_per_group
 from tillhouse.operators.stacking import small_frame
 from tillhouse.storage.scratch import materialize
@@ -84,6 +85,17 @@ def test_narrowing_keeps_every_match_with_or_without_a_broadcast(spark, fresh, m
     assert values_of(narrowed_to(history, fresh, "key", max_keys), "key") == kept
 
 
+def test_packed_key_sets_intersect_exactly(spark):
+    one = {None, -(2**63), 2**63 - 1, 2**40, *range(-200, 200, 2)}
+    other = {None, -(2**63), 2**63 - 1, 2**40 + 1, *range(-199, 200, 3)}
+    packed = (key_set(small_frame(spark, zip([*keys, *keys]), "key bigint"), "key") for keys in (one, other))
+    assert values_of(common_keys(*packed, "key"), "key") == [None, *sorted(one & other - {None})]
+
+
+def test_sequential_ids_pack_64_to_a_row(spark):
+    assert key_set(spark.range(6400), "id").count() == 100
+
+
 def test_star_links_grow_with_the_group_not_its_square(spark):
     accounts = spark.range(300).select("id", F.when(F.col("id") < 200, "shared").alias("email"))
     assert rows_of(star_links(accounts, "id", ["email"])) == [(node, 0) for node in range(200)]

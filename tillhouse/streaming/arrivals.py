@@ -9,22 +9,27 @@ from tillhouse.functions.dates import load_day
 from tillhouse.model.entities import Entity
 from tillhouse.operators.expectations import accepted
 from tillhouse.operators.joins import narrowed_to
+from tillhouse.operators.keysets import common_keys, key_set
 from tillhouse.operators.refining import cleaned, first_arrivals
+from tillhouse.parallel import run_together
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.locations import Location
+from tillhouse.storage.scratch import materialize
 
 
 class FirstArrivalLog:
     """The cleaned first arrival of every key that a stream has brought, with its `load_day`.
 
     Streaming `dropDuplicates` keeps an arbitrary row of a key within a micro-batch, and sends
-    all copies of a hot key to one task. Here the earliest row wins, copies are discarded
-    before the shuffle, and the remembered keys are a Parquet table that can be queried.
+    all copies of a hot key to one task. Here the earliest row wins, and copies are discarded
+    before the shuffle. A micro-batch is compared with the past through packed key sets, so no
+    stored row is shuffled.
     """
 
     def __init__(self, entity: Entity, location: Location):
         self.entity = entity
-        self.table = AppendTable(location, f"{entity.subject}: the first arrival of each key, before the rules.")
+        self.table = AppendTable(location / "rows", f"{entity.subject}: each key's first arrival, before the rules.")
+        self._keys = AppendTable(location / "keys", "The keys of each append, packed.")
 
     def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the first arrivals of the keys that no earlier micro-batch had."""
@@ -47,6 +52,18 @@ class FirstArrivalLog:
         identity = {"_key": F.coalesce(key, F.lit(0)), "_keyless": F.isnull(key)}
         firsts = first_arrivals(cleaned(batch, self.entity).withColumns(identity), *identity)
         if self.table.labels():
-            seen = narrowed_to(self.table.read().select(key), batch, key).withColumns(identity)
+            seen = self._repeated_keys(batch).withColumns(identity)
             firsts = firsts.join(seen.select(*identity), list(identity), "left_anti")
         return firsts.drop(*identity)
+
+    def _repeated_keys(self, batch: DataFrame) -> DataFrame:
+        """The keys of the micro-batch that are stored already."""
+        key = self.entity.key
+        fresh, stored = run_together(batch.sparkSession, lambda: materialize(key_set(batch, key)), self._stored_keys)
+        return common_keys(narrowed_to(stored, fresh, "word"), fresh, key)
+
+    def _stored_keys(self) -> DataFrame:
+        """The key set of the whole table. Each append is packed once, when it is first needed."""
+        for label in set(self.table.labels()) - set(self._keys.labels()):
+            self._keys.append(key_set(self.table.read([label]), self.entity.key), label)
+        return self._keys.read()
