@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         # Tests run much code on few rows, which the optimizing compiler only slows down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "2",
         "spark.checkpoint.dir": str(folder / "checkpoints"),

@@ -25,8 +25,9 @@ def ingest(folder, landing):
 
     def run(entity, files, **settings):
         for name, content in files.items():
-            data = content if isinstance(content, bytes) else content.encode()
-            (Path(landing.folder(entity).path) / name).write_bytes(data)
+            path = Path(landing.folder(entity).path) / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(content if isinstance(content, bytes) else content.encode())
         table = BronzeTable(entity, landing, folder / entity.bronze_name, **settings).set_up()
         table.update()
         return table
@@ -38,7 +39,7 @@ def test_csv_fields_bind_to_each_files_own_header(ingest):
     files = {
         "a.csv": 'customer_id,nombre,apellido\n1, Ana ,"Paz, ""hija"""\n\n2\n3,,"",surplus\n',
         "b +%.csv": "apellido,customer_id\r\nSol,4\r\n",
-        "c.csv": "﻿customer_id,nombre\n5,back\\slash\n#6,NULL\n   \n",
+        "c.csv": "\N{BYTE ORDER MARK}customer_id,nombre\n5,back\\slash\n#6,NULL\n   \n",
         "d.csv.gz": gzip.compress(b"nombre,customer_id\nZoe,7"),
     }
     rows = ingest(CUSTOMERS, files).rows.read()
@@ -63,6 +64,13 @@ def test_a_large_csv_file_is_split_and_still_numbered_in_order(ingest, configure
     assert rows_of(rows, "customer_id", "source_row") == [(key, key) for key in range(1, 1001)]
 
 
+def test_files_of_one_name_in_different_subfolders_stay_apart(ingest):
+    names = ["2025/01/a.csv", "a.csv", "dia=2025-01-02/a.csv"]
+    table = ingest(PRODUCTS, {name: f"product_id\n{key}\n" for key, name in enumerate(names)})
+    found = rows_of(table.rows.read(), "product_id", "source_file", "source_row")
+    assert found == [(key, f"productos/{name}", 1) for key, name in enumerate(names)]
+
+
 def test_reader_options_reach_the_parser(ingest):
     table = ingest(CUSTOMERS, {"a.csv": "nombre|customer_id\nPaz, hija|1\n"}, reader_options={"sep": "|"})
     assert rows_of(table.rows.read(), "customer_id", "nombre") == [(1, "Paz, hija")]

@@ -21,7 +21,7 @@ def applied(spark, function, data_type, values):
 
 
 def test_trimming_removes_only_spaces(spark):
-    texts = {"  Ana ": "Ana", "\tAna": "\tAna", "Ana ": "Ana ", "   ": "", None: None}
+    texts = {"  Ana ": "Ana", "\tAna": "\tAna", "Ana\xa0": "Ana\xa0", "   ": "", None: None}
     assert applied(spark, cleaning.trimmed, "string", texts) == list(texts.values())
 
 

@@ -122,7 +122,8 @@ def test_most_categories_are_recovered(star):
 
 
 def test_a_product_cannot_vouch_for_its_own_category(spark):
-    catalog = [*[("Mesa", "Hogar")] * 4, *[("Cable", "Audio")] * 3, ("Cable Unico", "Rara"), ("Cable", ""), (None, None)]
+    catalog = 4 * [("Mesa", "Hogar")] + 3 * [("Cable", "Audio")]
+    catalog += [("Cable Unico", "Rara"), ("Cable", ""), (None, None)]
     schema = "product_key bigint, nombre_producto string, categoria string, proveedor string, precio_unitario int"
     products = small_frame(spark, [(key, *product, None, None) for key, product in enumerate(catalog)], schema)
     found = rows_of(suggested_categories(products), "product_key", "suggested")
@@ -170,7 +171,9 @@ def test_planted_oddities_are_flagged_with_their_reason(spark, tmp_path):
     random = Random(4)
     # Made-up mistakes, each of which passes the quality rules.
     planted = {0: [{"precio_unitario": 1.0}], 1: [{"descuento": 0.9}], 2: [{"cantidad": 400}], 3: [{}] * 150}
-    baskets = {key: [{"cantidad": random.randint(1, 3), "descuento": random.choice((0, 0.1))}] * 3 for key in range(200)}
+    baskets = {
+        key: 3 * [{"cantidad": random.randint(1, 3), "descuento": random.choice((0, 0.1))}] for key in range(200)
+    }
     lines = [{"order_id": key, **line} for key, usual in baskets.items() for line in usual + planted.get(key, [])]
     bronze = {
         ORDERS: load(0, *(record(ORDERS, key) for key in baskets)),

@@ -52,8 +52,9 @@ def test_a_status_merge_rewrites_only_months_that_change_and_only_once(spark, fo
     sales.copy(Export(spark, export).star().facts)
     files = set(sales.read().inputFiles())
 
-    changes = [(1, "cancelado"), (1, "completado"), (1, "perdido"), (2, "cancelado"), (3, "en_proceso"), (4, "cancelado")]
-    resent = bronze_frame(spark, ORDERS, load(1, *(record(ORDERS, key, estado_pedido=new) for key, new in changes)))
+    statuses = {1: ["cancelado", "completado", "perdido"], 2: ["cancelado"], 3: ["en_proceso"], 4: ["cancelado"]}
+    changes = [record(ORDERS, key, estado_pedido=status) for key in statuses for status in statuses[key]]
+    resent = bronze_frame(spark, ORDERS, load(1, *changes))
     for _ in range(2):
         sales.merge(latest_statuses(resent))
     found = rows_of(sales.read(), "order_id", "estado_pedido", "updated")

@@ -4,7 +4,7 @@ Spark's CSV and JSON sources bind every file to one schema that is fixed before
 starts, and do not number records. So files are streamed as text and parsed with `from_csv`
 and `from_json`, into rows of one shape for both formats:
 
-    file_name, modified_at   the file
+    file_name, modified_at   the file, named with any subfolders that it lies in
     readable                 false if the file as a whole could not be parsed
     source_row               the record's number from 1; null in a row that only stands for the file
     names, texts, quoted     parallel arrays, as `functions.delivered.DeliveredValue` takes them
@@ -23,16 +23,18 @@ from tillhouse.storage.locations import Location
 from tillhouse.storage.scratch import materialize
 
 # By default Spark forgets paths after a week, and would take a late overwrite for a new file.
-_REMEMBER_PATHS = {"maxFileAge": "36500d"}
+_DISCOVERY = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 # A JSON number with a fraction or an exponent.
 _JSON_FLOAT = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def _text_stream(folder: Location, **options: str) -> DataFrame:
-    text = folder.spark.readStream.options(**_REMEMBER_PATHS, **options).format("text").load(folder.path)
+    depth = len(re.split("/+", folder.uri))
+    below_folder = F.split("_metadata.file_path", "/+", depth + 1)[depth]
+    text = folder.spark.readStream.options(**_DISCOVERY, **options).format("text").load(folder.path)
     return text.select(
         "value",
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block"),
     )
