@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tests.compare import run_sql
 from tests.samples import odd_tables, write_export
+from tillhouse.jobs import all_jobs
 from tillhouse.session import build_session
+from tillhouse.sql_definitions import sql_definition
 from tillhouse.storage.locations import Location
 
 
@@ -18,7 +22,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         # Tests run much code on few rows, which the optimizing compiler only slows down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "2",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
@@ -73,3 +77,28 @@ def odd_export(tmp_path_factory) -> Path:
 @pytest.fixture(scope="session")
 def empty_export(tmp_path_factory) -> Path:
     return write_export(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", autouse=True)
+def precomputed(request, spark):
+    """Futures of a job's rows and its definition's, for each selected test that is marked `precomputed`.
+
+    On so few rows a job keeps only one core busy, so these run in a session of their own beside the other tests.
+    """
+    session = spark.newSession()
+
+    def compute(name, export):
+        return all_jobs()[name](session, str(export)).toArrow(), run_sql(sql_definition(name), export)
+
+    cases = [test.callspec.params for test in request.session.items if test.get_closest_marker("precomputed")]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["export"]): pool.submit(compute, case["name"], request.getfixturevalue(case["export"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    """Run the tests on precomputed results last, when they no longer have to wait."""
+    items.sort(key=lambda test: test.get_closest_marker("precomputed") is not None)

@@ -20,7 +20,7 @@ from tillhouse.sources.landing import deliveries
 @pytest.fixture
 def command(spark, tmp_path, monkeypatch):
     """Runs a command on the warehouse in the test's folder, in the shared session, and returns its exit status."""
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     return lambda name, *arguments: cli.main([name, str(tmp_path), *map(str, arguments)])
 
 

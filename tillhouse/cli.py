@@ -124,6 +124,7 @@ def _assignment(text: str) -> tuple[str, str]:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--log-level", default="ERROR", help="of Spark's own log")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help=list_jobs.__doc__)
 
@@ -171,7 +172,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
-        args.action(build_session(args.master), args)
+        args.action(build_session(args.master, {"spark.log.level": args.log_level}), args)
     except RuleBreach as breach:
         print(f"Update stopped. {breach}. Run it with --on-breach quarantine to set them aside.", file=sys.stderr)
         return EXIT_RULE_BREACH
