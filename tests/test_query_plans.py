@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.dashboard import category_sales, top_customers
+from tillhouse.audits.losses import rescued_price_recovery
 from tillhouse.model.entities import ORDER_LINES
 from tillhouse.operators.joins import lookup_join, narrowed_to
 from tillhouse.operators.ranking import running_totals
@@ -44,6 +45,12 @@ def test_copies_of_a_key_are_discarded_before_the_only_shuffle(spark, small_expo
     assert len(re.findall(r"\) ShuffleQueryStage", plan)) == 1
 
 
+def test_price_recovery_shuffles_no_line_before_discarding_copies(spark, small_export, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(rescued_price_recovery(spark, str(small_export)))
+    assert "row_number(), 1, Partial" in plan and "SortMergeJoin" not in plan
+
+
 def test_the_range_of_fresh_keys_reaches_the_scan_of_the_history(spark, plan_of):
     plan = plan_of(narrowed_to(materialize(spark.range(100)), spark.range(90, 95), "id"))
     assert "GreaterThanOrEqual(id,90), LessThanOrEqual(id,94)" in plan

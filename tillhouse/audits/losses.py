@@ -11,7 +11,7 @@ from tillhouse.functions.dates import load_day, order_month, order_year
 from tillhouse.model.entities import CUSTOMERS, EMAIL_PATTERN, ORDER_LINES, ORDERS, Entity
 from tillhouse.model.star import sales_facts
 from tillhouse.operators.expectations import accepted
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, narrowed_to
 from tillhouse.operators.refining import arrival, cleaned, silver_candidates
 from tillhouse.operators.stacking import per_entity
 from tillhouse.plans.warehouse import open_tables
@@ -99,12 +99,12 @@ def price_from_text(text: Column) -> Column:
 def recovered_prices(lines: DataFrame) -> DataFrame:
     """The bronze lines that reach silver with their price rescued as text, and the price and amount that it gives.
 
-    Few lines have rescued values, so only their keys are deduplicated.
+    Few lines have rescued values, so the table is narrowed to their keys before it is deduplicated.
     """
-    suspects = materialize(lines.dropna(subset="rescued_data").select(ORDER_LINES.key).distinct())
+    suspects = materialize(lines.dropna(subset="rescued_data").select(ORDER_LINES.key).dropna().distinct())
     rescued = F.try_variant_get(F.try_parse_json("rescued_data"), "$.precio_unitario", "variant")
     return (
-        silver_candidates(lookup_join(lines, suspects, ORDER_LINES.key, "left_semi"), ORDER_LINES)
+        silver_candidates(narrowed_to(lines, suspects, ORDER_LINES.key), ORDER_LINES)
         .where(accepted(ORDER_LINES.rules) & F.isnull("precio_unitario") & (F.schema_of_variant(rescued) == "STRING"))
         .withColumn("raw_value", rescued.cast("string"))
         .withColumn("precio_unitario", price_from_text(F.col("raw_value")))
