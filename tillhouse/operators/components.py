@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import discard, materialize
 
 
 def star_links(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(edges.where("high > low").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)))
+        discard(earlier)
     centres = edges.select("low").distinct().selectExpr("low AS high", "low")
     return edges.union(centres).toDF("node", "component")
 

@@ -58,13 +58,6 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
-    def make_temporary_folder(self, prefix: str) -> Location:
-        """A new, empty folder below this one, removed again when the application ends."""
-        folder = self / f"{prefix}-{unique_name()}"
-        folder.make_folder()
-        folder._file_system.deleteOnExit(folder._hadoop_path)
-        return folder
-
     def names(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob; none if the folder is missing."""
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
@@ -79,6 +72,14 @@ class Location:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise FileExistsError(f"Cannot rename {self} to {target}; is another update running?")
 
+    def put(self, target: Location) -> None:
+        """Give `target` the content of this file: by renaming if it is new, and else by copying over it."""
+        if not target.exists():
+            self.rename(target)
+            return
+        system, copy = self._file_system, self._java("org.apache.hadoop.fs.FileUtil").copy
+        copy(system, self._hadoop_path, system, target._hadoop_path, False, True, system.getConf())
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:
@@ -97,6 +98,18 @@ class Location:
             stream.close()
 
 
+class TemporaryFolder(Location):
+    """A new, empty folder that this application makes, and removes again when it ends or earlier."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, parent / f"{prefix}-{unique_name()}")
+        self.make_folder()
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+
 class Journal:
     """Numbered JSON documents in a folder. The highest number is current; none is ever rewritten."""
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.parallel import Item, in_parallel
-from tillhouse.storage.locations import Location
+from tillhouse.storage.locations import Location, TemporaryFolder
 
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -21,7 +24,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         root = context.getCheckpointDir()
-    return Location(spark, root).make_temporary_folder(purpose)
+    return TemporaryFolder(Location(spark, root), purpose)
 
 
 def output_folder(spark: SparkSession, target: str | None) -> Location:
@@ -35,9 +38,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives lost executors, and gives later steps column pruning and
     a measured size for their broadcast decisions.
     """
-    folder = scratch_folder(rows.sparkSession, "step") / "rows"
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    folder = scratch_folder(rows.sparkSession, "step")
+    path = (folder / "rows").path
+    rows.write.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folders[stored] = folder
+    return stored
+
+
+def discard(*materialized: DataFrame) -> None:
+    """Free the files of results of `materialize`, once all that depends on them has been materialized in turn."""
+    for rows in materialized:
+        _folders.pop(rows).remove()
 
 
 def materialize_each(
