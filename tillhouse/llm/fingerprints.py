@@ -14,6 +14,7 @@ over the sum of the greater. The rank depends on nothing but the sample, so it s
 from __future__ import annotations
 
 import random
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -53,17 +54,19 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def _weighted_terms(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per distinct word, found as a run in the sorted word hashes. A text without words has one null row."""
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), "")
+    """One row per distinct word, found as a run in the sorted word hashes. A blank text has one empty word."""
+    words = F.split(F.lower(F.btrim(F.coalesce("text", F.lit("")), F.lit(string.whitespace))), r"\s+")
     hashed = documents.select(*keys, F.sort_array(F.transform(words, lambda word: F.xxhash64(word))).alias("words"))
     run_starts = "filter(transform(words, (word, i) -> IF(i = 0 OR word != words[i - 1], i, -1)), i -> i >= 0)"
+    # For an inner explode, Catalyst would add a filter that sorts the words anew for each of them.
     runs = hashed.selectExpr("*", f"{run_starts} AS starts").selectExpr("*", "posexplode_outer(starts) AS (run, start)")
     weight = "double(coalesce(get(starts, run + 1), size(words)) - start)"
+    # None of these is ever null. Saying so spares the generated code its checks in every sample.
     return runs.selectExpr(
         *keys,
         "coalesce(words[start], 0) AS term",
         f"coalesce(IF({weight} = 1, 0D, ln({weight})), 0D) AS log_weight",
-        f"coalesce({_CONTENDING_MEANS} * {weight} / greatest(size(words), 1), 0D) AS contention",
+        f"coalesce({_CONTENDING_MEANS} * {weight} / size(words), 0D) AS contention",
     )
 
 
