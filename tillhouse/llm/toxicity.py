@@ -35,7 +35,7 @@ _MIN_ASSOCIATION = 15.1
 _MAX_FEATURES = 4096
 _STEPS = 300
 _LEARNING_RATE = 0.3
-_L1_PENALTY = 0.1
+_L1_PENALTY, _L2_PENALTY = 0.1, 0.3
 
 
 @dataclass(frozen=True)
@@ -201,17 +201,21 @@ def _telling_features(presence: _Presence, truth: np.ndarray, rows: np.ndarray)
 
 
 def _fit_link(presence: _Presence, earlier: np.ndarray, truth: np.ndarray, rows: np.ndarray) -> Link:
-    """Logistic regression on `rows`. No feature may count against toxicity, so harmless text cannot dilute abuse."""
+    """Logistic regression on `rows`. No feature may count against toxicity, so harmless text cannot dilute abuse.
+
+    Positive texts are rare, and are weighted up so that together they count as much as the others.
+    """
+    importance = rows * np.where(truth, max(1, (rows & ~truth).sum() / max(1, (rows & truth).sum())), 1)
     chosen = _telling_features(presence, truth, rows)
     narrow = presence.columns(chosen)
     link = Link(np.zeros(len(chosen)), np.zeros(earlier.shape[1]), np.zeros(1))
     optimiser = Adam(link.feature_weights, link.earlier_weights, link.bias)
     for step in range(_STEPS):
-        errors = (link.probabilities(narrow, earlier) - truth) * rows
+        errors = (link.probabilities(narrow, earlier) - truth) * importance
         optimiser.step(
             _LEARNING_RATE * (1 - step / _STEPS),
-            narrow.transposed_times(errors) + _L1_PENALTY,
-            errors @ earlier + _L1_PENALTY * np.sign(link.earlier_weights),
+            narrow.transposed_times(errors) + _L1_PENALTY + _L2_PENALTY * link.feature_weights,
+            errors @ earlier + _L2_PENALTY * link.earlier_weights,
             errors.sum(keepdims=True),
         )
         np.maximum(link.feature_weights, 0, out=link.feature_weights)
