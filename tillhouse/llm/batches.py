@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.shipping import ship_library
 from tillhouse.storage.locations import unique_name
-from tillhouse.storage.scratch import scratch_folder
 
 # Small enough that the arrays derived from a slice stay near the processor's cache.
 SLICE_BYTES = 1 << 19
@@ -31,7 +26,7 @@ def text_udf(function: Callable[..., pa.Array], returns: str, slice_bytes: int =
         spans = slices(texts, slice_bytes)
         return pa.concat_arrays([function(*(column[start:end] for column in (texts, *others))) for start, end in spans])
 
-    ship_library(SparkSession.active().sparkContext)
+    ship_library(SparkSession.active())
     return F.arrow_udf(apply, returns)
 
 
@@ -78,18 +73,3 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     rows = rows.withColumn(holder, struct)
     fields: StructType = rows.schema[holder].dataType
     return rows.withColumns({name: F.col(holder)[name] for name in fields.names}).drop(holder)
-
-
-@cache
-def ship_library(context: SparkContext) -> None:
-    """Make this library importable on the executors, also where it is not installed. Once per application."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    target = scratch_folder(SparkSession.active(), "code") / f"{package.name}-{unique_name()}.zip"
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.qualified_path)

@@ -19,9 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import owners, ranges, ship_library, slices, struct_of, text_udf, utf8, with_fields
+from tillhouse.llm.batches import owners, ranges, slices, struct_of, text_udf, utf8, with_fields
 from tillhouse.llm.hashing import blanking, span_hashes
 from tillhouse.operators.joins import lookup_join
+from tillhouse.shipping import ship_library
 from tillhouse.storage.scratch import materialize
 
 UNDETERMINED = "und"
@@ -91,7 +92,7 @@ def train_language_model(documents: DataFrame, min_share: float = 5e-6) -> Langu
     Whatever the size of the corpus, a table thus has at most `1 / min_share` entries per language, and
     rarer words are scored by their n-grams. An unseen entry counts as a tenth of `min_share`.
     """
-    ship_library(documents.sparkSession.sparkContext)
+    ship_library(documents.sparkSession)
     labelled = documents.select(F.col("lang").cast("string"), "text").dropna()
     words = labelled.mapInArrow(_count_words, "lang string, word string, count long")
     words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.batches import offsets_of, owners, ranges, ship_library, slices
+from tillhouse.llm.batches import offsets_of, owners, ranges, slices
 from tillhouse.llm.tokens import shared_encoder
+from tillhouse.shipping import ship_library
 from tillhouse.storage.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -38,9 +39,8 @@ def cut_into_pieces(
     `ids` as little-endian unsigned 32-bit numbers. A null or empty text is `end_id` alone. Every row
     is a document, also if it is repeated or has no id. Other columns are ignored.
     """
-    context = documents.sparkSession.sparkContext
-    ship_library(context)
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    ship_library(documents.sparkSession)
+    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
@@ -84,7 +84,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
             placed = batch.drop_columns("sequence_id").append_column("sequence_id", pa.array(sequence_ids, pa.int64()))
             yield placed.append_column("offset", pa.array(offsets, pa.int64()))
 
-    ship_library(pieces.sparkSession.sparkContext)
+    ship_library(pieces.sparkSession)
     return ordered.mapInArrow(place, StructType(list(ordered.schema)).add("offset", "long"))
 
 

@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import ship_library
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.parallel import in_parallel
+from tillhouse.shipping import ship_library
 from tillhouse.storage.locations import Location
 from tillhouse.storage.scratch import materialize
 
@@ -133,7 +133,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
             while some := list(islice(records, _RECORDS_PER_BATCH)):
                 yield pa.record_batch(list(zip(*some)), schema=schema)
 
-    ship_library(spark.sparkContext)
+    ship_library(spark)
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, "head binary, payload binary")
 
 
