@@ -1,6 +1,7 @@
 """Ingesting landed files. All file contents here, damaged ones included, are made up for the tests."""
 
 import gzip
+import os
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,12 @@ import pytest
 from tests.compare import rows_of, values_of
 from tests.samples import upload, upload_frame
 from tillhouse.model.entities import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS
-from tillhouse.plans.ingest import rescued_values
+from tillhouse.operators.refining import first_arrivals
+from tillhouse.plans.ingest import ingest_with_options, rescued_values
+from tillhouse.sources.formats import file_format
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.schemas import SchemaPolicy
+from tillhouse.storage.locations import Location
 from tillhouse.streaming.bronze import BronzeTable
 
 
@@ -76,6 +80,60 @@ def test_reader_options_reach_the_parser(ingest):
     assert rows_of(table.rows.read(), "customer_id", "nombre") == [(1, "Paz, hija")]
 
 
+def test_a_line_with_very_many_surplus_fields_blocks_nothing(ingest):
+    files = {"wide.csv": "customer_id,nombre\n1,Ana" + "," * 21_000 + "\n2,Luis\n", "good.csv": "customer_id\n3\n"}
+    assert rows_of(ingest(CUSTOMERS, files).rows.read(), "customer_id", "nombre") == [(1, "Ana"), (2, "Luis"), (3, None)]
+
+
+@pytest.mark.parametrize(
+    "entity, content, encoding, name",
+    [
+        (CUSTOMERS, "customer_id,año\n1,{}\n", "ISO-8859-1", "Muñoz"),
+        (CUSTOMERS, "customer_id,año\n1,{}\n", "windows-1252", "Œuvre €"),
+        (ORDERS, '[{{"customer_id": 1, "año": "{}"}}]', "UTF-16", "Muñoz 🛒"),
+    ],
+)
+def test_files_are_read_in_their_encoding(ingest, entity, content, encoding, name):
+    table = ingest(entity, {"a": content.format(name).encode(encoding)}, reader_options={"encoding": encoding})
+    assert rows_of(table.rows.read(), "customer_id", "año") == [(1, name)]
+
+
+def test_quoted_line_breaks_stay_in_their_field(ingest):
+    text = '\N{BYTE ORDER MARK}# a "note\ncustomer_id;nombre;ciudad\r\n1;"Ana\n\n#""la; 2ª""";"\n"\n\n2;5" nail;\n3;Eva;" x "'
+    table = ingest(CUSTOMERS, {"a.csv": text}, reader_options={"MULTILINE": "true", "delimiter": ";", "comment": "#"})
+    assert rows_of(table.rows.read(), "source_row", "customer_id", "nombre", "ciudad") == [
+        (1, 1, 'Ana\n\n#"la; 2ª"', "\n"),
+        (2, 2, '5" nail', None),
+        (3, 3, "Eva", " x "),
+    ]
+
+
+@pytest.mark.parametrize(
+    "entity, option, value",
+    [
+        (CUSTOMERS, "header", "false"),
+        (CUSTOMERS, "mode", "FAILFAST"),
+        (CUSTOMERS, "encoding", "UTF-16"),
+        (CUSTOMERS, "encoding", "shift_jis"),
+        (CUSTOMERS, "encoding", "unheard-of"),
+        (ORDERS, "multiLine", "false"),
+        (ORDERS, "sep", ";"),
+    ],
+)
+def test_an_option_that_cannot_be_honoured_is_refused(entity, option, value):
+    with pytest.raises(ValueError, match=f"{option}=.* cannot be honoured"):
+        file_format(entity, {option: value})
+
+
+def test_rescued_json_keeps_its_spelling_at_any_depth(ingest):
+    nested = '{"order_id":1.50,"notes":["a\\"é",1E400,null,{}]}'
+    orders = f'[{{"estado_pedido": {nested}, "canal_venta": 1e400, "total_pedido": 1e400, "fecha_pedido": "\\ud800"}}]'
+    rows = ingest(ORDERS, {"a.json": orders}).rows.read()
+    assert rows_of(rows, "total_pedido", "fecha_pedido") == [(float("inf"), "?")]
+    found = rows_of(rescued_values(rows, ORDERS), "column_name", "raw_value")
+    assert found == [("canal_venta", "1e400"), ("estado_pedido", nested)]
+
+
 def test_json_values_of_another_type_are_rescued_with_their_text(ingest):
     orders = """[
         {"order_id": 1, "customer_id": "7", "canal_venta": 5, "total_pedido": 3},
@@ -102,7 +160,8 @@ def test_json_values_of_another_type_are_rescued_with_their_text(ingest):
 def test_a_json_file_is_read_whole_or_not_at_all(ingest):
     line = '{"order_item_id": 1}'
     damaged = [f"[{line}, {line[:9]}", f"[{line}", line, f"[{line}, 2]", f"[{line}, null]", f"[{line}] []", "null"]
-    files = {"empty.json": "[]", "good.json": f"[{line}, {{}}]\n"}
+    damaged += [f'[{line}], "count": 1', f'[{line}],"complete":true}} junk', '[{"a": NaN}]', "[" * 100_000]
+    files = {"empty.json": "[]", "good.json": f"\N{BYTE ORDER MARK}[{line}, {{}}]\n"}
     table = ingest(ORDER_LINES, files | {f"damaged-{number}.json": text for number, text in enumerate(damaged)})
     assert rows_of(table.rows.read(), "source_row", "order_item_id") == [(1, 1), (2, None)]
     assert rows_of(table.files.read().where("readable"), "file_name", "record_count") == list(zip(files, (0, 2)))
@@ -130,7 +189,7 @@ def test_later_files_add_columns_under_safe_names(ingest):
     columns = "customer_id", "codigo", "nombre", "Nombre_2", "source_row", "source_row_2", "tel__móvil"
     assert rows_of(table.rows.read(), *columns) == [
         (1, None, None, None, 1, None, None),
-        (2, "00701", None, "Ana", 1, "x", "555"),
+        (2, "00701", None, "Ana", 1, "x", 555),
     ]
 
 
@@ -146,6 +205,44 @@ def test_an_inferred_type_is_settled_by_the_first_values_and_kept(ingest):
     assert found == [(None, True, '{"units":"1.5"}'), (1, None, None)]
 
 
+def test_added_columns_are_typed_by_default_and_text_takes_any_value(ingest):
+    ingest(ORDERS, {"a.json": '[{"order_id": 1, "es_regalo": true, "cupon": "A", "peso": 1.5}]'})
+    rows = ingest(ORDERS, {"b.json": '[{"order_id": 2, "es_regalo": "sí", "cupon": 7, "peso": 2}]'}).rows.read()
+    assert rows_of(rows, "order_id", "es_regalo", "cupon", "peso", "rescued_data") == [
+        (1, True, "A", 1.5, None),
+        (2, None, "7", 2.0, '{"es_regalo":"sí"}'),
+    ]
+
+
+def test_a_batch_writes_only_the_columns_that_it_has(spark, ingest):
+    ingest(ORDERS, {"a.json": str([{f"field{number}": number} for number in range(30)]).replace("'", '"')})
+    table = ingest(ORDERS, {"b.json": '[{"order_id": 1, "field7": 7}]'})
+    written = spark.read.parquet(*table.rows.read([1]).inputFiles())
+    assert [name for name in written.columns if name.startswith("field")] == ["field7"]
+    assert rows_of(table.rows.read().where("field7 = 7"), "order_id", "field8") == [(None, None), (1, None)]
+
+
+def test_a_backlog_runs_in_several_batches_and_keeps_the_order_of_upload(spark, landing, ingest):
+    uploads = [upload(ORDERS, f"{name}.json", [{"order_id": 1, "canal_venta": name}], n) for n, name in enumerate("cab")]
+    landing.land(upload_frame(spark, *uploads))
+    for seconds, name in enumerate("bac"):
+        os.utime(Path(landing.folder(ORDERS).path) / f"{name}.json", (10**9, 10**9 + seconds))
+    table = ingest(ORDERS, {}, batch_bytes=1)
+    assert len(table.rows.labels()) == table.rows.read().count() == 3
+    assert values_of(first_arrivals(table.rows.read(), "order_id"), "canal_venta") == ["c"]
+
+
+def test_files_land_on_storage_that_only_the_session_can_reach(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.senders.link./shop", tmp_path.as_uri())
+    for name in ("Muñoz", "Peña"):
+        uploads = upload_frame(spark, upload(CUSTOMERS, "a.csv", f"customer_id;apellido\n1;{name}"))
+        in_latin = uploads.selectExpr("* EXCEPT (content)", "encode(content, 'ISO-8859-1') AS content")
+        options = {"sep": ";", "encoding": "latin1"}
+        rows = ingest_with_options(in_latin, CUSTOMERS, options, Location(spark, "viewfs://senders/shop"))
+        assert rows_of(rows, "source_file", "apellido") == [("clientes/a.csv", "Muñoz")]
+        assert name.encode("latin-1") in (tmp_path / "landing" / "clientes" / "a.csv").read_bytes()
+
+
 def test_uploads_stay_in_their_folder_and_keep_their_path_as_lineage(spark, landing, ingest):
     names = ["../outside.json", ".hidden.json", "deep/er.json", "plain.json", "text.json.gz"]
     landing.land(upload_frame(spark, *(upload(ORDERS, name, "[{}]") for name in names)))

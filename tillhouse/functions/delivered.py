@@ -36,7 +36,7 @@ class DeliveredValue:
         return f"coalesce(NOT {self.quoted}, {self.text} RLIKE r'{_NUMBER_PATTERNS[data_type]}')"
 
     def narrowest_type(self) -> Column:
-        """An aggregate: the first of bigint, double, boolean and string that fits all values.
+        """An aggregate: the first of bigint, double, boolean and verbatim that fits all values.
 
         Zero-padded digits, such as a postal code, are text. Without any value the type is null.
         """
@@ -45,4 +45,4 @@ class DeliveredValue:
             f"WHEN count({self.as_type(data_type)}) FILTER (WHERE {unpadded}) THEN '{data_type}'"
             for data_type in ("bigint", "double", "boolean")
         )
-        return F.expr(f"CASE {values} WHEN 0 THEN NULL {fitting} ELSE 'string' END")
+        return F.expr(f"CASE {values} WHEN 0 THEN NULL {fitting} ELSE '{VERBATIM}' END")

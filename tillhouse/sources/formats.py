@@ -1,38 +1,82 @@
 """Streams of landed CSV and JSON files, taken apart into records that have no types yet.
 
 Spark's CSV and JSON sources bind every file to one schema that is fixed before the stream
-starts, and do not number records. So files are streamed as text and parsed with `from_csv`
-and `from_json`, into rows of one shape for both formats:
+starts, and do not number records. So files are streamed as text and parsed from there, into
+rows of one shape for both formats:
 
     file_name, modified_at   the file, named with any subfolders that it lies in
     readable                 false if the file as a whole could not be parsed
     source_row               the record's number from 1; null in a row that only stands for the file
     names, texts, quoted     parallel arrays, as `functions.delivered.DeliveredValue` takes them
+
+Reader options have the names and meanings of Spark's own. One that cannot be honoured is refused.
 """
 
 from __future__ import annotations
 
+import codecs
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.model.entities import Entity
+from tillhouse.shipping import ship_library
+from tillhouse.sources.json_arrays import ArrayParser
 from tillhouse.storage.locations import Location
 from tillhouse.storage.scratch import materialize
 
 # By default Spark forgets paths after a week, and would take a late overwrite for a new file.
 _DISCOVERY = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
-# A JSON number with a fraction or an exponent.
-_JSON_FLOAT = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
-
+_RECORD_SCHEMA = """
+    file_name string, modified_at timestamp, readable boolean, source_row bigint,
+    names array<string>, texts array<string>, quoted array<boolean>
+"""
 
-def _text_stream(folder: Location, **options: str) -> DataFrame:
+# The options that each format honours, with a pattern for the values that it can take.
+_FLAG = "(?i)true|false"
+_CSV_FIELD_OPTIONS = {
+    "sep": ".+",
+    "quote": ".",
+    "escape": ".",
+    "nullValue": ".*",
+    "ignoreLeadingWhiteSpace": _FLAG,
+    "ignoreTrailingWhiteSpace": _FLAG,
+}
+_CSV_FILE_OPTIONS = {"encoding": ".+", "multiLine": _FLAG, "comment": ".", "header": "(?i)true"}
+_JSON_OPTIONS = {
+    "encoding": ".+",
+    "multiLine": "(?i)true",
+    "allowUnquotedControlChars": _FLAG,
+    "allowNonNumericNumbers": _FLAG,
+}
+_OPTION_ALIASES = {"delimiter": "sep", "charset": "encoding"}
+
+
+def _checked(options: Mapping[str, str] | None, known: Mapping[str, str]) -> dict[str, str]:
+    """The options under their usual spelling, with `encoding` as Python names it."""
+    spellings = {name.lower(): name for name in known} | _OPTION_ALIASES
+    checked = {spellings.get(name.lower(), name): value for name, value in (options or {}).items()}
+    for name, value in checked.items():
+        if name not in known or not re.fullmatch(known[name], value):
+            raise ValueError(f"The reader option {name}={value} cannot be honoured; there are: {', '.join(known)}")
+    try:
+        return checked | {"encoding": codecs.lookup(checked.get("encoding", "utf-8")).name}
+    except LookupError:
+        raise ValueError(f"The reader option encoding={checked['encoding']} cannot be honoured") from None
+
+
+def _is_on(options: Mapping[str, str], name: str) -> bool:
+    return options.get(name, "").lower() == "true"
+
+
+def _text_stream(folder: Location, batch_bytes: int, whole_files: bool) -> DataFrame:
+    """Lines or whole files, whose bytes Spark passes on without decoding them."""
     depth = len(re.split("/+", folder.uri))
     below_folder = F.split("_metadata.file_path", "/+", depth + 1)[depth]
-    text = folder.spark.readStream.options(**_DISCOVERY, **options).format("text").load(folder.path)
-    return text.select(
+    reader = folder.spark.readStream.options(**_DISCOVERY, maxBytesPerTrigger=batch_bytes, wholetext=whole_files)
+    return reader.load(folder.path, "text").select(
         "value",
         F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -40,28 +84,47 @@ def _text_stream(folder: Location, **options: str) -> DataFrame:
     )
 
 
-class CsvFiles:
-    """Files with a header line and one record per line. A large file is read by many tasks.
+def _single_byte_alphabet(encoding: str) -> str:
+    """The character of each byte, for an encoding that extends ASCII by single bytes."""
+    characters = [codecs.getincrementaldecoder(encoding)("replace").decode(bytes([byte])) for byte in range(256)]
+    if characters[:128] != list(map(chr, range(128))) or not all(characters):
+        raise ValueError(f"The reader option encoding={encoding} cannot be honoured; CSV takes UTF-8 or single bytes")
+    return "".join(characters)
 
-    `options` are those of `from_csv`, such as `sep` and `quote`.
-    """
 
-    def __init__(self, options: Mapping[str, str] | None = None):
-        self._options = {"sep": ",", "escape": '"', **(options or {})}
+class CsvFiles:
+    """Files with a header line. A large file is read by many tasks, unless `multiLine` lets fields hold line breaks."""
 
-    def stream(self, folder: Location) -> DataFrame:
-        return _text_stream(folder).where(F.col("value") != "")
+    def __init__(self, options: Mapping[str, str] | None = None):
+        given = _checked(options, _CSV_FIELD_OPTIONS | _CSV_FILE_OPTIONS)
+        quote = given.get("quote", '"')
+        self._options = {"quote": quote, "escape": quote} | {name: given[name] for name in given.keys() & _CSV_FIELD_OPTIONS}
+        self._separator = given.get("sep", ",").replace(r"\t", "\t")
+        self._alphabet = None if given["encoding"] == "utf-8" else _single_byte_alphabet(given["encoding"])
+        self._multi_line = _is_on(given, "multiLine")
+        self._comment = given.get("comment")
+
+    def stream(self, folder: Location, batch_bytes: int) -> DataFrame:
+        """One row per header or record."""
+        lines = _text_stream(folder, batch_bytes, whole_files=self._multi_line)
+        if self._alphabet:
+            lines = lines.withColumn("value", self._decoded(F.col("value")))
+        if self._multi_line:
+            text = F.regexp_replace("value", "^\N{BYTE ORDER MARK}", "")
+            lines = lines.withColumn("value", F.explode(F.regexp_extract_all(text, F.lit(self._record_pattern()), 0)))
+        if self._comment:
+            lines = lines.where(~F.col("value").startswith(self._comment))
+        return lines.where(F.col("value") != "")
 
     def records(self, lines: DataFrame) -> DataFrame:
         """Bind each line to its own file's header. The header is the row that stands for the file."""
         # Ids are consecutive within a block of a file, and the same each time the block is read.
         lines = lines.withColumn("line_id", F.monotonically_increasing_id())
         blocks = materialize(self._blocks(lines))
-        separators = F.regexp_count("header", F.lit(re.escape(self._options["sep"])))
-        width = 1 + (blocks.agg(F.max(separators)).first()[0] or 0)
-        with_header = lines.join(self._split(blocks, "header", width, "names"), ["file_name", "block"])
+        width, widest = (most or 1 for most in blocks.agg(F.max(self._most_fields("header")), F.max("widest")).first())
+        with_header = lines.join(self._split(blocks, "header", "names", width, widest), ["file_name", "block"])
         number = F.col("line_id") + F.col("shift")
-        return self._split(with_header, "value", width, "texts").select(
+        return self._split(with_header, "value", "texts", width, widest).select(
             "file_name",
             "modified_at",
             F.lit(True).alias("readable"),
@@ -71,26 +134,44 @@ class CsvFiles:
             F.lit(None).cast("array<boolean>").alias("quoted"),
         )
 
-    @staticmethod
-    def _blocks(lines: DataFrame) -> DataFrame:
-        """Per block, its file's header and the `shift` from line ids to line numbers."""
+    def _decoded(self, raw: Column) -> Column:
+        as_latin = F.decode(raw.cast("binary"), "ISO-8859-1")
+        changed = {chr(byte): character for byte, character in enumerate(self._alphabet) if character != chr(byte)}
+        return F.translate(as_latin, "".join(changed), "".join(changed.values())) if changed else as_latin
+
+    def _record_pattern(self) -> str:
+        """A comment or a record. Only a quote at the start of a field protects line breaks."""
+        separator, quote, escape = map(re.escape, (self._separator, self._options["quote"], self._options["escape"]))
+        escaped = quote * 2 if escape == quote else f"{escape}(?s:.)"
+        field = rf"(?:{quote}(?:[^{quote}{escape}]++|{escaped})*+{quote})?+(?:(?!{separator})[^\r\n])*+"
+        record = f"{field}(?:{separator}{field})*+"
+        return rf"{re.escape(self._comment)}[^\r\n]*+|{record}" if self._comment else record
+
+    def _most_fields(self, line: str) -> Column:
+        """A number that the fields of a line cannot exceed."""
+        return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(self._separator))) + 1
+
+    def _blocks(self, lines: DataFrame) -> DataFrame:
+        """Per block, its file's header, its `widest` line, and the `shift` from line ids to line numbers."""
         in_file = Window.partitionBy("file_name").orderBy("block")
         blocks = lines.groupBy("file_name", "block").agg(
             F.count("*").alias("lines"),
             F.min("line_id").alias("first_id"),
             F.min_by("value", "line_id").alias("first_line"),
+            F.max(self._most_fields("value")).alias("widest"),
         )
         return blocks.select(
             "file_name",
             "block",
+            "widest",
             F.first("first_line").over(in_file).alias("header"),
             (F.sum("lines").over(in_file) - F.col("lines") - F.col("first_id")).alias("shift"),
         )
 
-    def _split(self, rows: DataFrame, line: str, width: int, fields: str) -> DataFrame:
+    def _split(self, rows: DataFrame, line: str, fields: str, width: int, widest: int) -> DataFrame:
         """Replace a line by the array of its first `width` fields. Empty and missing ones are null."""
         schema = ", ".join(f"field_{position} string" for position in range(width))
-        parsed = rows.withColumn(line, F.from_csv(line, schema, self._options))
+        parsed = rows.withColumn(line, F.from_csv(line, schema, self._options | {"maxColumns": str(widest + 1)}))
         return parsed.withColumn(fields, F.array(f"{line}.*")).drop(line)
 
 
@@ -98,51 +179,25 @@ class JsonArrayFiles:
     """Files that are one complete JSON array of objects. Any other content is unreadable.
 
     An array cannot be split, so Spark spreads these files over tasks whole, as it does with its
-    own multi-line JSON source. `options` are those of `from_json`, such as `allowComments`.
-
-    `from_json` respells fractions, 2.50 as 2.5. In `exact_fields` they keep the sender's spelling.
+    own multi-line JSON source.
     """
 
-    def __init__(self, exact_fields: Iterable[str], options: Mapping[str, str] | None = None):
-        self._exact_float = rf'("(?:{"|".join(map(re.escape, exact_fields))})"\s*:\s*)({_JSON_FLOAT})'
-        strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-        self._options = {**strict, **(options or {}), "columnNameOfCorruptRecord": "corrupt"}
+    def __init__(self, options: Mapping[str, str] | None = None):
+        given = _checked(options, _JSON_OPTIONS)
+        leniencies = _is_on(given, "allowUnquotedControlChars"), _is_on(given, "allowNonNumericNumbers")
+        self._parser = ArrayParser(given["encoding"], *leniencies)
 
-    def stream(self, folder: Location) -> DataFrame:
-        return _text_stream(folder, wholetext="true")
+    def stream(self, folder: Location, batch_bytes: int) -> DataFrame:
+        """One row per file."""
+        ship_library(folder.spark)
+        return _text_stream(folder, batch_bytes, whole_files=True)
 
     def records(self, files: DataFrame) -> DataFrame:
         """One row per object, or a single row for a file that has none."""
-        spelled = F.regexp_replace("value", self._exact_float, '$1"$2"')
-        # `from_json` ignores what follows the first value. Inside an object, such a rest is an error.
-        enclosed = F.concat(F.lit('{"objects":'), spelled, F.lit(',"complete":true}'))
-        schema = "objects array<map<string,string>>, complete boolean, corrupt string"
-        parsed = files.withColumn("parsed", F.from_json(enclosed, schema, self._options))
-
-        objects = F.col("parsed.objects")
-        sound = F.col("parsed.complete") & F.col("parsed.corrupt").isNull() & ~F.exists(objects, F.isnull)
-        checked = parsed.withColumn("readable", F.coalesce(sound, F.lit(False)))
-
-        # Text keeps 2.0 apart from 2, and variants keep "2" apart from 2; neither does both.
-        variants = F.from_json("value", "array<map<string,variant>>", self._options)
-        both = F.when(F.col("readable"), F.arrays_zip(objects.alias("texts"), variants.alias("variants")))
-        return checked.select("*", F.posexplode_outer(both).alias("index", "record")).select(
-            "file_name",
-            "modified_at",
-            "readable",
-            (F.col("index") + 1).cast("bigint").alias("source_row"),
-            F.map_keys("record.texts").alias("names"),
-            F.map_values("record.texts").alias("texts"),
-            F.transform(F.map_values("record.variants"), _is_string).alias("quoted"),
-        )
-
-
-def _is_string(variant: Column) -> Column:
-    return F.schema_of_variant(variant) == "STRING"
+        contents = files.select("file_name", "modified_at", F.col("value").cast("binary").alias("content"))
+        return contents.mapInArrow(self._parser, _RECORD_SCHEMA)
 
 
 def file_format(entity: Entity, options: Mapping[str, str] | None = None) -> CsvFiles | JsonArrayFiles:
-    """The parser for an entity's files."""
-    if entity.file_format == "csv":
-        return CsvFiles(options)
-    return JsonArrayFiles([field.name for field in entity.fields if field.bronze_type != "double"], options)
+    """The parser for an entity's files. Raises `ValueError` for an option that it cannot honour."""
+    return CsvFiles(options) if entity.file_format == "csv" else JsonArrayFiles(options)

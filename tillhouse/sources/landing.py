@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.amounts import or_zero
 from tillhouse.model.entities import ENTITIES, Entity
-from tillhouse.operators.ranking import first_per_group
+from tillhouse.parallel import in_parallel, run_together
+from tillhouse.shipping import ship_library
 from tillhouse.storage.appends import AppendTable
-from tillhouse.storage.locations import Location, unique_name
+from tillhouse.storage.locations import Location, TemporaryFolder, unique_name
 
 _RECEIPT_SCHEMA = "entity string, file_name string, file_path string, uploaded_at timestamp, size_bytes bigint"
 _PLAIN_FILE_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]{0,199}\.(csv|json)\z"
@@ -42,13 +46,46 @@ class LandingZone:
     def land(self, uploads: DataFrame) -> None:
         """Write uploads (`file_path`, `entity`, `uploaded_at`, `content`) as files, on the executors.
 
-        Each path ends up with its latest content, as if the uploads had come one by one.
+        The content is text, which lands as UTF-8, or bytes. Each path ends up with its latest
+        content, as if the uploads had come one by one.
         """
         named = uploads.withColumn("file_name", _file_name())
         size = F.octet_length("content").cast("bigint").alias("size_bytes")
-        self.receipts.append(named.select("entity", "file_name", "file_path", "uploaded_at", size), unique_name())
-        latest = first_per_group(named, ["file_path"], [F.desc("uploaded_at")])
-        latest.select("entity", "file_name", "content").foreachPartition(_file_writer(self.location.uri))
+        receipts = named.select("entity", "file_name", "file_path", "uploaded_at", size)
+        repeats = uploads.groupBy("file_path").agg(F.max("uploaded_at").alias("last"), F.count("*").alias("uploads"))
+        latest = named.join(repeats.where("uploads > 1"), "file_path", "left").where("last IS NULL OR uploaded_at = last")
+        files = latest.select("entity", "file_name", F.col("content").cast("binary"))
+        write = self._write_to_mounted_folder if self.location.uri.startswith("file:") else self._write_through_spark
+        run_together(uploads.sparkSession, lambda: self.receipts.append(receipts, unique_name()), lambda: write(files))
+
+    def _write_to_mounted_folder(self, files: DataFrame) -> None:
+        """Plain file operations, which are many times faster for small files than Hadoop's local file system."""
+        root = Path(unquote(urlparse(self.location.uri).path))
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for file in (file for batch in batches for file in batch.to_pylist()):
+                # Hidden until complete, so a lost executor leaves no half file for bronze to read.
+                draft = root / file["entity"] / f".{unique_name()}"
+                draft.write_bytes(file["content"])
+                draft.replace(draft.with_name(file["file_name"]))
+            yield from ()
+
+        ship_library(files.sparkSession)
+        files.mapInArrow(write, "unused int").collect()
+
+    def _write_through_spark(self, files: DataFrame) -> None:
+        """For any storage that the session is set up for. Spark's text writer ends each file with a line feed."""
+        drafts = TemporaryFolder(self.location, "_drafts") / "files"
+        texts = files.withColumn("content", F.col("content").cast("string"))
+        texts.write.partitionBy("entity", "file_name").text(drafts.path)
+
+        def put_in_place(upload: tuple[Entity, str]) -> None:
+            entity, partition = upload
+            folder = drafts / f"entity={entity.name}" / partition
+            (folder / folder.names("part-*")[0]).put(self.folder(entity) / partition.removeprefix("file_name="))
+
+        uploads = [(entity, name) for entity in ENTITIES for name in (drafts / f"entity={entity.name}").names("*=*")]
+        in_parallel(files.sparkSession, put_in_place, uploads)
 
     def identify(self, files: DataFrame, entity: Entity) -> DataFrame:
         """Add `source_file` and `uploaded_at` to files known by `file_name` and `modified_at`."""
@@ -72,25 +109,6 @@ def _file_name() -> Column:
     return F.when(plain, name).otherwise(F.sha2("file_path", 256))
 
 
-def _file_writer(landing_uri: str) -> Callable[[Iterable[Row]], None]:
-    """A task that writes files. It is a closure so that executors need not import this package."""
-
-    def write_files(uploads: Iterable[Row]) -> None:
-        from uuid import uuid4
-
-        from pyarrow.fs import FileSystem
-
-        file_system, root = FileSystem.from_uri(landing_uri)
-        for entity, file_name, content in uploads:
-            # Hidden until complete, so a lost executor leaves no half file for bronze to read.
-            draft = f"{root}/{entity}/.{uuid4().hex}"
-            with file_system.open_output_stream(draft) as stream:
-                stream.write(content.encode())
-            file_system.move(draft, f"{root}/{entity}/{file_name}")
-
-    return write_files
-
-
 def first_uploads(uploads: DataFrame) -> DataFrame:
     """The earliest upload of each path."""
     return uploads.join(_first_upload_times(uploads), ["file_path", "uploaded_at"], "left_semi")

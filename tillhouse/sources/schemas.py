@@ -23,11 +23,11 @@ class SchemaPolicy:
 
     With `declared`, a table starts with its entity's fields; without, with no column at all.
     With `infer_types`, a further column gets its type from the first file that has values for
-    it. Without, it keeps every value as text, which cannot misread a later file.
+    it; if that type is text, it takes values of any kind. Without, every further column does.
     """
 
     declared: bool = True
-    infer_types: bool = False
+    infer_types: bool = True
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,11 @@ class LandedColumn:
     data_type: str | None
     typed_by_file: str | None = None
 
+    @property
+    def stored_type(self) -> str:
+        """The column's type in a table."""
+        return "string" if self.data_type in (None, VERBATIM) else self.data_type
+
 
 class StoredSchema:
     """An entity's known columns, kept between runs."""
@@ -54,46 +59,42 @@ class StoredSchema:
         return [LandedColumn(**column) for column in stored["columns"]] if stored else self._declared
 
     def widen(self, records: DataFrame) -> list[LandedColumn]:
-        """Store the columns and types that the records newly bring, and return all columns."""
+        """Store the columns and types that the records newly bring, and return the columns that they have."""
         known = self.columns()
         columns = {column.field: column for column in known}
-        settled = [column.field for column in known if column.data_type]
-        discover = _infer_fields if self._infer_types else _list_fields
-        for field, data_type, typed_by_file in sorted(discover(records, settled).collect()):
-            name = columns[field].column if field in columns else _column_name(field, columns.values())
-            columns[field] = LandedColumn(field, name, data_type, typed_by_file)
+        taken = {*_RESERVED_NAMES, *(column.column.lower() for column in known)}
+        present = [field for (field,) in records.select(F.explode("names")).dropna().distinct().collect()]
+        untyped = sorted(field for field in present if field not in columns or not columns[field].data_type)
+        inferred = _inferred_types(records, untyped) if untyped and self._infer_types else {}
+        for field in untyped:
+            name = columns[field].column if field in columns else _column_name(field, taken)
+            taken.add(name.lower())
+            columns[field] = LandedColumn(field, name, *inferred.get(field, [VERBATIM]))
 
         widened = list(columns.values())
         number, stored = self._journal.latest()
         if widened != known or not stored:
             self._journal.add(number + 1, {"columns": [asdict(column) for column in widened]})
-        return widened
-
-
-def _list_fields(records: DataFrame, settled: list[str]) -> DataFrame:
-    """One row per new field name, to be kept as text."""
-    new_names = F.array_except("names", F.lit(settled).cast("array<string>"))
-    fields = records.select(F.explode(new_names).alias("field")).dropna().distinct()
-    return fields.select("field", F.lit(VERBATIM), F.lit(None))
+        return [columns[field] for field in sorted(present)]
 
 
-def _infer_fields(records: DataFrame, settled: list[str]) -> DataFrame:
-    """One row per field without a type yet, with its type in the earliest file that has values."""
+def _inferred_types(records: DataFrame, untyped: list[str]) -> dict[str, list[str | None]]:
+    """For each of the fields, its type in the earliest file that has values for it, and that file."""
     fields = records.select("*", F.posexplode("names").alias("index", "field"))
     value = DeliveredValue("get(texts, index)", "get(quoted, index)")
     per_file = (
-        fields.where(F.col("field").isNotNull() & ~F.col("field").isin(settled))
+        fields.where(F.col("field").isin(untyped))
         .groupBy("field", "uploaded_at", "source_file")
         .agg(value.narrowest_type().alias("data_type"))
     )
     typed = F.when(F.col("data_type").isNotNull(), F.struct("uploaded_at", "source_file", "data_type"))
     earliest = per_file.groupBy("field").agg(F.min(typed).alias("earliest"))
-    return earliest.select("field", "earliest.data_type", "earliest.source_file")
+    found = earliest.select("field", "earliest.data_type", "earliest.source_file")
+    return {field: origin for field, *origin in found.collect()}
 
 
-def _column_name(field: str, columns: Iterable[LandedColumn]) -> str:
+def _column_name(field: str, taken: set[str]) -> str:
     """The field's own name, unless that needs quoting or, ignoring case as Spark does, is taken."""
-    taken = {*_RESERVED_NAMES, *(column.column.lower() for column in columns)}
     name = stem = re.sub(r"\W", "_", field).lstrip("_") or "unnamed"
     number = 1
     while name.lower() in taken:

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.delivered import VERBATIM
 from tillhouse.model.entities import Entity
 from tillhouse.operators.refining import ARRIVAL_COLUMNS, ARRIVAL_SCHEMA
 from tillhouse.sources.formats import file_format
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.schemas import SchemaPolicy, StoredSchema, typed_records
 from tillhouse.storage.appends import AppendTable
-from tillhouse.storage.locations import Location
+from tillhouse.storage.locations import Journal, Location
 from tillhouse.storage.scratch import cached
 from tillhouse.streaming.runner import drain
 
 _HISTORY = "history"
+_BATCH_BYTES_PER_CORE = 128 << 20
 _FILE_SCHEMA = """
     file_name string, modified_at timestamp, readable boolean, record_count bigint,
     source_file string, uploaded_at timestamp
@@ -31,6 +32,9 @@ class BronzeTable:
 
     `rows` has the records, `files` one row per file read, and `schema` the known columns.
     Each path is read once: overwriting a file that has been ingested changes nothing.
+
+    A backlog is worked through in micro-batches of `batch_bytes`, by default 128 MB per core. They
+    are one load with one ingest time, so the order of arrival does not depend on where they divide.
     """
 
     def __init__(
@@ -40,6 +44,7 @@ class BronzeTable:
         location: Location,
         policy: SchemaPolicy = SchemaPolicy(),
         reader_options: Mapping[str, str] | None = None,
+        batch_bytes: int | None = None,
     ):
         self.entity = entity
         self.rows = AppendTable(location / "rows", f"{entity.subject} as delivered, with repeats and lineage.")
@@ -48,14 +53,12 @@ class BronzeTable:
         self._landing = landing
         self._format = file_format(entity, reader_options)
         self._checkpoint = location / "checkpoint"
+        self._loads = Journal(location / "loads")
+        self._batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * location.spark.sparkContext.defaultParallelism
 
     def set_up(self) -> BronzeTable:
         """Create the tables if they are missing, so that they can be read before any file lands."""
-        columns = [
-            f"`{column.column}` {'string' if column.data_type == VERBATIM else column.data_type}"
-            for column in self.schema.columns()
-            if column.data_type
-        ]
+        columns = [f"`{column.column}` {column.stored_type}" for column in self.schema.columns() if column.data_type]
         self.rows.declare(StructType.fromDDL(", ".join([*columns, "rescued_data string", ARRIVAL_SCHEMA])))
         self.files.declare(StructType.fromDDL(_FILE_SCHEMA))
         return self
@@ -68,7 +71,18 @@ class BronzeTable:
 
     def update(self) -> None:
         """Append the records of all files that have landed since the last run."""
-        drain(self._format.stream(self._landing.folder(self.entity)), self._checkpoint, self._ingest)
+        drain(self._format.stream(self._landing.folder(self.entity), self._batch_bytes), self._checkpoint, self._ingest)
+        number, load = self._loads.latest()
+        if load.get("open"):
+            self._loads.add(number + 1, load | {"open": False})
+
+    def _load_time(self) -> Column:
+        """When the open load began. A load stays open, also over a crash, until its backlog is done."""
+        number, load = self._loads.latest()
+        if not load.get("open"):
+            load = {"open": True, "micros": max(time.time_ns() // 1000, load.get("micros", 0) + 1)}
+            self._loads.add(number + 1, load)
+        return F.timestamp_micros(F.lit(load["micros"]))
 
     def _ingest(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._format.records(batch)) as parsed:
@@ -77,7 +91,7 @@ class BronzeTable:
             self.files.append(self._landing.identify(files, self.entity), batch_id)
 
             origins = self.files.read([batch_id]).select("file_name", "source_file", "uploaded_at")
-            traced = parsed.join(origins, "file_name").withColumn("ingest_timestamp", F.current_timestamp())
+            traced = parsed.join(origins, "file_name").withColumn("ingest_timestamp", self._load_time())
             columns = self.schema.widen(traced)
             records = traced.where(F.col("source_row").isNotNull())
             self.rows.append(typed_records(records, columns, *ARRIVAL_COLUMNS), batch_id)
