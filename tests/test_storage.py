@@ -1,5 +1,6 @@
 """Stored tables: writes are visible whole or not at all, and can be repeated."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from tillhouse.operators.stacking import small_frame
 from tillhouse.parallel import in_parallel
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.keyed import KeyedTable
-from tillhouse.storage.scratch import materialize, scratch_folder
+from tillhouse.storage.scratch import discard, materialize, scratch_folder
 from tillhouse.storage.versions import VersionedStore
 
 
@@ -75,16 +76,42 @@ def add_up(stored, changes):
     return stored.union(changes).groupBy("key").agg(F.sum("total").alias("total"))
 
 
-def test_a_merge_applies_once_and_leaves_other_keys_and_buckets_alone(spark, folder):
-    schema = "key bigint, total bigint"
-    table = KeyedTable(folder, "key", schema, buckets=4)
-    table.merge(small_frame(spark, [(key, 1) for key in (None, *range(20))], schema), add_up, 0)
+TOTALS = "key bigint, total bigint"
+
+
+def test_a_small_merge_keeps_the_stored_files_and_applies_once(spark, folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.sql.shuffle.partitions": 8})
+    table = KeyedTable(folder, "key", TOTALS)
+    table.merge(spark.range(100_000).selectExpr("nullif(id, 0) AS key", "1L AS total"), add_up, 0)
     files = set(table.read().inputFiles())
 
     for _ in range(2):
-        KeyedTable(folder, "key", schema).merge(small_frame(spark, [(None, 5)], schema), add_up, 1)
-    assert rows_of(table.read()) == [(None, 6), *((key, 1) for key in range(20))]
-    assert len(files - set(table.read().inputFiles())) == 1
+        changes = spark.range(0, 100_000, 1000).selectExpr("nullif(id, 0) AS key", "5L AS total")
+        KeyedTable(folder, "key", TOTALS).merge(changes, add_up, 1)
+    assert rows_of(table.read().groupBy("total").count()) == [(1, 99_900), (6, 100)]
+    assert table.read().where("key IS NULL").first().total == 6
+    added = set(table.read().inputFiles()) - files
+    assert files <= set(table.read().inputFiles()) and len(added) <= 2 * len(files) == 16
+    assert spark.read.parquet(*added).count() == 200 and table.store.current().number == 2
+
+
+def test_merges_can_delete_and_are_folded_in_once_they_outweigh_the_base(spark, folder):
+    table, expected, had_deltas = KeyedTable(folder, "key", TOTALS), Counter(), []
+    for update, changes in enumerate([{1: 1, 2: 2}, {1: -1}, {2: 1, 3: 3}, {1: 4}, {3: -3}]):
+        rows = small_frame(spark, changes.items(), TOTALS)
+        table.merge(rows, lambda stored, new: add_up(stored, new).where("total != 0"), update)
+        expected += changes
+        assert rows_of(table.read()) == sorted(expected.items())
+        had_deltas.append(bool(table.store.current().tables["deltas"].parts))
+    assert had_deltas[1] and not all(had_deltas[1:])
+
+
+def test_a_discarded_step_leaves_no_files(spark):
+    rows = materialize(spark.range(3))
+    folder = Path(rows.inputFiles()[0].removeprefix("file:")).parent
+    discard(rows)
+    assert not folder.exists()
 
 
 def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):

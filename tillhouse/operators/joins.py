@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # At most this many 64-bit keys, with a number each, are broadcast: a hash table of some 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -34,16 +35,20 @@ def group_join(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def narrowed_to(history: DataFrame, fresh: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """A part of a stored table that has all rows which share an integer key, null included, with fresh rows.
+def narrowed_to(history: DataFrame, fresh: DataFrame, key: str, max_words: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """A part of a stored table that has all rows which share a key, null included, with fresh rows.
 
     This keeps an update from shuffling the whole history. The range of the fresh keys reaches
-    the Parquet scan, and since ids mostly grow with time, old files are skipped. If there are
-    no more than `max_keys` of them, they are also broadcast, and only true matches remain.
+    the Parquet scan, and since ids mostly grow with time, old files are skipped. The keys are also
+    broadcast as a bitmap of at most `max_words` 64-bit words, however many they are. Consecutive
+    ids share a word. Where two words collide, some rows that do not match are let through.
     """
     value = F.col(key)
-    low, high, keys, nulls = fresh.agg(F.min(key), F.max(key), F.count(key), F.count_if(value.isNull())).first()
-    near = history.where(value.between(F.lit(low), F.lit(high)))
-    if keys <= max_keys:
-        near = near.join(F.broadcast(fresh.select(key).dropna()), key, "left_semi").select(*history.columns)
+    low, high, nulls = fresh.agg(F.min(key), F.max(key), F.count_if(value.isNull())).first()
+    number = value if isinstance(history.schema[key].dataType, IntegralType) else F.xxhash64(value)
+    word, bit = F.pmod(F.xxhash64(F.shiftright(number.cast("long"), 6)), F.lit(max_words)), F.pmod(number, F.lit(64))
+    bits = fresh.dropna(subset=key).select(word.alias("_word"), bit.alias("_bit"))
+    bitmap = bits.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, int(_bit))) AS _bits"))
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit.cast("int")) == 1)
+    near = history.where(value.between(F.lit(low), F.lit(high))).join(F.broadcast(bitmap), is_set, "left_semi")
     return near.union(history.where(value.isNull())) if nulls else near

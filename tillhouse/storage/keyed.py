@@ -2,35 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import nullcontext
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import group_join
+from tillhouse.operators.joins import group_join, narrowed_to
 from tillhouse.storage.locations import Location
 from tillhouse.storage.scratch import cached
-from tillhouse.storage.versions import StoredTable, Version, VersionedStore, gathered, parts_of
+from tillhouse.storage.versions import StoredTable, Version, VersionedStore
 
-_ROWS = "rows"
+_BASE, _DELTAS, _CHANGED_KEYS = "base", "deltas", "changed_keys"
+_MAX_DELTA_FOLDERS = 16
 
 
 class KeyedTable:
-    """A table stored in hash buckets of a key. A merge rewrites only the buckets that it touches.
+    """A table in which a merge writes only the keys that it changes.
 
-    The number of buckets is fixed by the first merge; by default it is one per core.
+    The `base` is stored in ranges of the key, as many as its size needs. Each merge adds the new
+    rows of its keys to `deltas`, and notes the keys with the number of the update; a reader takes
+    each key from its latest update. Once the deltas outweigh the base, both are rewritten as a
+    new base, so over time a merge costs a fixed multiple of what it changes.
     """
 
-    def __init__(self, location: Location, key: str, schema: str, buckets: int | None = None):
+    def __init__(self, location: Location, key: str, schema: str):
         self.store = VersionedStore(location)
         self._key = key
-        self._empty = StoredTable(location, StructType.fromDDL(schema))
-        self._buckets = buckets or location.spark.sparkContext.defaultParallelism
+        self._schema = StructType.fromDDL(schema)
 
     def read(self) -> DataFrame:
-        return self._table(self.store.current()).read()
+        return self._resolved(self._tables(self.store.current()))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], update: int) -> None:
         """Replace the stored rows of the keys in `changes` by `combine(those rows, changes)`.
@@ -41,18 +43,48 @@ class KeyedTable:
         version = self.store.current()
         if update <= version.notes.get("update", -1):
             return
-        buckets = version.notes.get("buckets", self._buckets)
-        bucket = F.pmod(F.xxhash64(self._key), F.lit(buckets))
-        table = self._table(version)
-        with cached(changes) if table.parts else nullcontext():
-            touched = table.only(parts_of(changes, bucket)) if table.parts else table
-            stored, keys = touched.read(), changes.select(self._key).distinct()
-            affected, unchanged = (group_join(stored, keys, [self._key], how) for how in ("left_semi", "left_anti"))
-            # The unchanged rows are read bucket by bucket, so only the combined ones need gathering.
-            combined = gathered(combine(affected, changes).select(*table.schema.names), bucket)
-            staged = self.store.stage(_ROWS, unchanged.union(combined), bucket)
-        merged = table.without(touched.parts).extended(staged)
-        self.store.publish(version, {_ROWS: merged}, update=update, buckets=buckets)
-
-    def _table(self, version: Version) -> StoredTable:
-        return version.tables.get(_ROWS, self._empty)
+        tables = self._tables(version)
+        if not tables[_BASE].parts:
+            self.store.publish(version, self._as_base(combine(tables[_BASE].read(), changes)), update=update)
+            return
+
+        with cached(changes):
+            keys = self._stage(_CHANGED_KEYS, changes.select(self._key).distinct(), update)
+            fresh = keys.read().select(self._key)
+            affected = group_join(narrowed_to(self._resolved(tables), fresh, self._key), fresh, [self._key], "left_semi")
+            delta = self._stage(_DELTAS, combine(affected, changes).to(self._schema), update)
+        tables |= {_DELTAS: tables[_DELTAS].extended(delta), _CHANGED_KEYS: tables[_CHANGED_KEYS].extended(keys)}
+        self.store.publish(version, self._compacted(tables), update=update)
+
+    def _tables(self, version: Version) -> dict[str, StoredTable]:
+        return self._empty_tables() | dict(version.tables)
+
+    def _empty_tables(self) -> dict[str, StoredTable]:
+        schemas = {
+            _BASE: self._schema,
+            _DELTAS: StructType(list(self._schema)).add("_update", "long"),
+            _CHANGED_KEYS: StructType([self._schema[self._key]]).add("_update", "long"),
+        }
+        return {name: StoredTable(self.store.location, schema) for name, schema in schemas.items()}
+
+    def _stage(self, name: str, rows: DataFrame, update: int) -> StoredTable:
+        return self.store.stage(name, rows.withColumn("_update", F.lit(update).cast("long")))
+
+    def _resolved(self, tables: Mapping[str, StoredTable]) -> DataFrame:
+        base = tables[_BASE].read()
+        if not tables[_DELTAS].parts:
+            return base
+        changed = tables[_CHANGED_KEYS].read()
+        latest = changed.groupBy(self._key).agg(F.max("_update").alias("_update"))
+        current = group_join(tables[_DELTAS].read(), latest, [self._key, "_update"], "left_semi")
+        return group_join(base, changed, [self._key], "left_anti").union(current.drop("_update"))
+
+    def _as_base(self, rows: DataFrame) -> dict[str, StoredTable]:
+        with cached(rows.to(self._schema)) as typed:
+            return self._empty_tables() | {_BASE: self.store.stage(_BASE, typed.orderBy(self._key))}
+
+    def _compacted(self, tables: dict[str, StoredTable]) -> dict[str, StoredTable]:
+        """The delta that was just written is left out of the weighing, so that no merge writes its rows twice."""
+        if sum(folder.size_bytes() for folder in tables[_DELTAS].folders()[:-1]) > tables[_BASE].size_bytes():
+            return self._as_base(self._resolved(tables))
+        return {name: self.store.compact(name, table, _MAX_DELTA_FOLDERS) for name, table in tables.items()}

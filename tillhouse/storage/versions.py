@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.parallel import in_parallel
@@ -19,7 +20,7 @@ from tillhouse.storage.locations import Journal, Location, read_folders, unique_
 
 WHOLE = "all"
 COMPACTED_FILE_BYTES = 128 * 2**20
-_PART = "part"
+_WRITE, _PART = "write", "part"
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,16 @@ class StoredTable:
     def read(self) -> DataFrame:
         return read_folders(self.root.spark, self.schema, self.folders())
 
+    def read_by_part(self, column: str, data_type: str) -> DataFrame:
+        """The rows with their partition as `column`. A filter on it leaves the other partitions' files unopened."""
+        folders = self.folders()
+        if not folders:
+            return self.read().withColumn(column, F.lit(None).cast(data_type))
+        schema = StructType(list(self.schema)).add(_WRITE, "string").add(_PART, "string")
+        reader = self.root.spark.read.schema(schema).option("basePath", folders[0].path.rpartition(f"/{_WRITE}=")[0])
+        rows = reader.parquet(*(folder.path for folder in folders))
+        return rows.select(*self.schema.names, F.col(_PART).cast(data_type).alias(column))
+
     def file_count(self) -> int:
         return sum(len(folder.names("*.parquet")) for folder in self.folders())
 
@@ -81,20 +92,21 @@ class VersionedStore:
         }
         return Version(number, tables, document.get("notes", {}))
 
-    def stage(self, name: str, rows: DataFrame, part: Column | None = None) -> StoredTable:
+    def stage(self, name: str, rows: DataFrame, part: Column | None = None, without: Sequence[str] = ()) -> StoredTable:
         """Write rows where no reader looks yet, in one folder per value of `part`.
 
-        Every task writes a file for each partition that it meets; see `gathered`.
+        The columns in `without` only serve `part`, and are not stored. Every task writes a file for
+        each partition that it meets; see `gathered`.
         """
-        folder = f"{name}/{unique_name()}"
+        folder = f"{name}/{_WRITE}={unique_name()}"
         target = self.location / folder
         if part is None:
-            rows.write.parquet(target.path)
+            rows.drop(*without).write.parquet(target.path)
             parts = {WHOLE: [folder]}
         else:
-            rows.withColumn(_PART, part.cast("string")).write.partitionBy(_PART).parquet(target.path)
+            rows.withColumn(_PART, part.cast("string")).drop(*without).write.partitionBy(_PART).parquet(target.path)
             parts = {child.removeprefix(f"{_PART}="): [f"{folder}/{child}"] for child in target.names(f"{_PART}=*")}
-        return StoredTable(self.location, rows.schema.toNullable(), parts)
+        return StoredTable(self.location, rows.drop(*without).schema.toNullable(), parts)
 
     def compact(
         self, name: str, table: StoredTable, max_folders: int = 1, file_bytes: int = COMPACTED_FILE_BYTES
@@ -107,7 +119,8 @@ class VersionedStore:
         def rewrite(part: str) -> Sequence[str]:
             scattered = table.only([part])
             files = min(math.ceil(scattered.size_bytes() / file_bytes), scattered.file_count())
-            return self.stage(name, scattered.read().coalesce(files)).parts[WHOLE]
+            partition = None if part == WHOLE else F.lit(part)
+            return self.stage(name, scattered.read().coalesce(files), partition).parts[part]
 
         due = [part for part, folders in table.parts.items() if len(folders) > max_folders]
         return replace(table, parts={**table.parts, **in_parallel(self.location.spark, rewrite, due)})
