@@ -77,12 +77,18 @@ def test_group_join_matches_null_groups(spark):
 
 
 @pytest.mark.parametrize(
-    "fresh, max_keys, kept",
-    [([3, 7], 2, [3, 7]), ([3, 7], 1, [3, 5, 7]), ([None, 9], 2, [None, 9]), ([None], 2, [None]), ([], 2, [])],
+    "fresh, max_words, kept",
+    [
+        ([-3, 3, 700], 1000, [-3, 3, 700]),
+        ([-3, 3, 700], 1, [-3, 3, 67, 700]),
+        ([None, 5], 2, [None, 5]),
+        ([None], 2, [None]),
+        ([], 2, []),
+    ],
 )
-def test_narrowing_keeps_every_match_with_or_without_a_broadcast(spark, fresh, max_keys, kept):
-    history, fresh = (small_frame(spark, zip(keys), "key bigint") for keys in ([None, 1, 3, 5, 7, 9], fresh))
-    assert values_of(narrowed_to(history, fresh, "key", max_keys), "key") == kept
+def test_narrowing_keeps_every_match_however_small_the_bitmap(spark, fresh, max_words, kept):
+    history, fresh = (small_frame(spark, zip(keys), "key bigint") for keys in ([None, -3, 3, 5, 67, 700], fresh))
+    assert values_of(narrowed_to(history, fresh, "key", max_words), "key") == kept
 
 
 def test_packed_key_sets_intersect_exactly(spark):
@@ -161,9 +167,19 @@ def link_weights(baskets):
     return weights
 
 
-def test_neighbours_are_counted_exactly(baskets, contents):
+def test_two_large_baskets_of_scattered_ids_are_packed_and_spread_over_tasks(spark, many_ranges, monkeypatch):
+    joins, join = [], cooccurrence.other_basket_words
+    monkeypatch.setattr(cooccurrence, "other_basket_words", lambda *sides: joins.append(join(*sides)) or joins[0])
+    twins = materialize(spark.range(8000).selectExpr("id % 2 AS basket", "xxhash64(id div 2) AS item"))
+    assert rows_of(cooccurrence.neighbour_counts(twins).groupBy("neighbour_count").count()) == [(3999, 4000)]
+    per_task = values_of(joins[0].groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 4000 * 63 and max(per_task) < sum(per_task) / 2
+
+
+@pytest.mark.parametrize("tile_size", [3, 100])
+def test_neighbours_are_counted_exactly(baskets, contents, tile_size):
     expected = {item: len(links) for item, links in link_weights(baskets).items()}
-    assert dict(cooccurrence.neighbour_counts(contents).collect()) == expected
+    assert dict(cooccurrence.neighbour_counts(contents, tile_size).collect()) == expected
 
 
 @pytest.mark.parametrize("large_basket", [4, 100])
