@@ -1,5 +1,6 @@
 """Publishing the star schema: checks before readers see anything, and refreshes that touch little."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ from tests.samples import bronze_frame, load, record
 from tillhouse.analytics.dashboard import Dashboard, best_customers, daily_totals, headline_figures
 from tillhouse.model.entities import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS
 from tillhouse.model.rules import OnBreach, RuleBreach
-from tillhouse.model.star import FACT_SALES, GOLD_TABLES, Star
+from tillhouse.model.star import DIM_DATE, FACT_SALES, GOLD_TABLES, Star
 from tillhouse.operators.refining import cleaned
 from tillhouse.plans.gold import Gold
 from tillhouse.storage.appends import AppendTable
@@ -115,6 +116,43 @@ def test_refreshes_add_late_rows_to_their_months_and_leave_the_others(silver, go
     assert values_of(gold.star().facts, "order_item_id") == [1, 2, 3, 4, 5]
 
 
+def test_a_refresh_appends_to_the_dimensions_and_reads_no_old_line(silver, gold, monkeypatch):
+    def add_day(key, fecha):
+        silver.add(CUSTOMERS, record(CUSTOMERS, key))
+        silver.add(ORDERS, order(key, fecha), order(key + 10, "2024-03-01"))
+        silver.add(ORDER_LINES, line(key, key), line(key + 10, key + 1), line(key + 20, 99))
+        gold.publish(gold.stage_changes(silver))
+        return {file for table in GOLD_TABLES for file in gold.star().table(table).inputFiles()}
+
+    files = add_day(1, "2024-03-01")
+    appends_read, read = [], silver[ORDER_LINES].read
+    with monkeypatch.context() as patch:
+        patch.setattr(silver[ORDER_LINES], "read", lambda labels: appends_read.extend(labels) or read(labels))
+        assert files < add_day(2, "2024-03-02")
+    assert appends_read == ["1"]
+    assert all(rows_of(gold.star().table(table)) == rows_of(silver.star().table(table)) for table in GOLD_TABLES)
+    assert values_of(gold.store.current().tables["waiting_lines"].read(), "order_item_id") == [12, 21, 22]
+
+
+def test_a_month_filter_prunes_partitions_also_after_compaction(silver, gold, capsys):
+    silver.add(ORDERS, order(1, "2024-01-31"), order(2, "2024-02-01"))
+    for key in range(4):
+        silver.add(ORDER_LINES, line(key, 1), line(key + 10, 2))
+        gold.publish(gold.stage_changes(silver, [FACT_SALES]))
+    january = gold.star().facts_by_month().where("order_month = 202401")
+    january.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*202401", capsys.readouterr().out)
+    assert values_of(january, "order_item_id") == [0, 1, 2, 3]
+
+
+def test_a_refused_draft_is_not_computed_again(silver, gold):
+    silver.add(ORDERS, order(1, fecha=None))
+    refused = gold.stage_changes(silver, [DIM_DATE])
+    assert gold.stage_changes(silver, [DIM_DATE]) is refused
+    silver.add(ORDERS, order(2))
+    assert gold.stage_changes(silver, [DIM_DATE]).tables[DIM_DATE].candidate_rows == 2
+
+
 def test_a_table_left_out_of_one_refresh_catches_up_in_the_next(silver, gold):
     silver.add(ORDERS, order(1))
     gold.publish(gold.stage_changes(silver, [FACT_SALES]))
@@ -143,7 +181,7 @@ def test_the_dashboard_counts_every_status_and_merges_namesakes_unless_told_othe
     silver.add(ORDERS, order(1), order(2, customer_id=2, estado_pedido="cancelado"))
     silver.add(ORDER_LINES, line(1, 1), line(2, 1), line(3, 2, cantidad=1))
     star = silver.star()
-    assert headline_figures(daily_totals(star.facts)).first() == (2, 50, Decimal("16.67"))
-    assert headline_figures(daily_totals(star.with_statuses(["completado"]).facts)).first() == (1, 40, 20)
+    assert headline_figures(daily_totals(star.orders)).first() == (2, 50, Decimal("16.67"))
+    assert headline_figures(daily_totals(star.with_statuses(["completado"]).orders)).first() == (1, 40, 20)
     assert values_of(best_customers(star), "monto_total") == [50]
     assert values_of(best_customers(star, by_key=True), "monto_total") == [10, 40]

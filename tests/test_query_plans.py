@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.dashboard import category_sales, top_customers
 from tillhouse.audits.losses import rescued_price_recovery
-from tillhouse.model.entities import ORDER_LINES
+from tillhouse.model.entities import ORDER_LINES, ORDERS
+from tillhouse.model.star import Star
 from tillhouse.operators.joins import lookup_join, narrowed_to
 from tillhouse.operators.ranking import running_totals
 from tillhouse.plans.publish import publish_star
-from tillhouse.session import apply_defaults
 from tillhouse.sources.exports import Export
 from tillhouse.storage.scratch import materialize
 
@@ -57,7 +57,6 @@ def test_the_range_of_fresh_keys_reaches_the_scan_of_the_history(spark, plan_of)
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, configure, plan_of):
-    apply_defaults(spark)
     configure(
         {
             "spark.sql.shuffle.partitions": 20,
@@ -71,6 +70,36 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, configure
     assert "skew=true" in plan_of(lookup_join(lines, orders, "key").groupBy("key").max("payload", "count"))
 
 
+@pytest.fixture
+def hot_order(spark, configure):
+    """A star on silver in which order 0 has a third of 60,000 lines, in a session that broadcasts nothing."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 20,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        }
+    )
+    lines = "id", "if(id % 3 = 0, 0, 1 + id % 1000)", "1L", "1", "2.50", "0.00"
+    orders = "id", "1L", "date '2024-03-01'", "'portal'", "'completado'", "2.50"
+    silver = {
+        ORDER_LINES: spark.range(0, 60_000, 1, 6).selectExpr(*lines).toDF(*ORDER_LINES.columns),
+        ORDERS: spark.range(1001).selectExpr(*orders).toDF(*ORDERS.columns),
+    }
+    return Star.from_silver(silver.get)
+
+
+def test_a_hot_order_is_split_when_its_lines_are_needed(hot_order, plan_of):
+    assert "skew=true" in plan_of(hot_order.facts.selectExpr("count(*)", "max(xxhash64(*))"))
+
+
+def test_a_hot_order_is_summed_before_any_shuffle_when_they_are_not(hot_order, plan_of):
+    plan = plan_of(hot_order.orders)
+    assert plan.index("partial_count") < plan.index("Join type")
+    assert hot_order.orders.selectExpr("count(*)", "max(line_count)", "sum(monto_total)").first() == (1001, 20_000, 150_000)
+
+
 def test_one_group_is_accumulated_in_many_ranges(spark, configure):
     configure({"spark.sql.shuffle.partitions": 8, "spark.sql.adaptive.coalescePartitions.enabled": False})
     numbered = running_totals(spark.range(8000).withColumn("group", F.lit("hot")), ["group"], ["id"])

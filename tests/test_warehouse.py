@@ -10,8 +10,8 @@ from tillhouse import cli, jobs
 from tillhouse.analytics.dashboard import Dashboard
 from tillhouse.model.entities import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS, PRODUCTS
 from tillhouse.model.rules import OnBreach
-from tillhouse.plans.catalog import database_names, register, warehouse_adoption
-from tillhouse.plans.medallion import traced_facts
+from tillhouse.plans.catalog import database_names
+from tillhouse.plans.medallion import traced_facts, warehouse_adoption
 from tillhouse.plans.warehouse import Settings, Warehouse
 from tillhouse.sources.exports import Export
 from tillhouse.sources.landing import deliveries
@@ -68,8 +68,9 @@ def test_updates_reach_sql_users_the_dashboard_and_live_views(spark, tmp_path, c
 
     deliver(warehouse, CUSTOMERS, "tuesday", record(CUSTOMERS, 1, ciudad="Villa Nueva"))
     deliver(warehouse, ORDER_LINES, "tuesday", record(ORDER_LINES, 2, bodega="norte"))
-    assert command("update", *publishing) == command("follow", "current-customers") == 0
+    assert command("update", "--dashboard") == command("follow", "current-customers") == 0
     assert "Villa Nueva" in capsys.readouterr().out
+    assert spark.table("shop_gold.fact_ventas").count() == 2
 
     assert values_of(spark.table("shop_silver.detalle_pedidos"), "bodega") == [None, "norte"]
     datasets = Dashboard(warehouse.root / "dashboard").datasets.current().tables
@@ -102,18 +103,24 @@ def test_an_adopted_warehouse_answers_as_its_export_does(spark, tmp_path, odd_ex
         assert_matches_definition(jobs.all_jobs()[name](spark, str(tmp_path)), name, odd_export)
 
 
+def test_a_trial_adoption_leaves_the_catalog_and_the_settings_as_they_were(spark, empty_export):
+    before = spark.catalog.listDatabases(), spark.conf.getAll
+    assert warehouse_adoption(spark, str(empty_export)).count() == 12
+    assert (spark.catalog.listDatabases(), spark.conf.getAll) == before
+
+
 def test_registering_leaves_other_peoples_tables_alone(spark, folder):
     spark.sql("CREATE DATABASE taken_silver")
     spark.sql(f"CREATE VIEW taken_silver.{PRODUCTS.name} AS SELECT 'mine' AS owner")
     with pytest.raises(ValueError, match="does not belong"):
-        register(Warehouse.set_up(spark, folder), database_names("taken_"))
+        Warehouse.set_up(spark, folder).register(database_names("taken_"))
     assert rows_of(spark.table(f"taken_silver.{PRODUCTS.name}")) == [("mine",)]
 
 
 def test_a_warehouse_keeps_the_settings_it_was_set_up_with(spark, tmp_path, command):
-    assert command("setup", "--infer-types", "--reader-option", "clientes.sep=;") == 0
+    assert command("setup", "--added-as-text", "--reader-option", "clientes.sep=;") == 0
     assert command("setup") == cli.EXIT_BAD_REQUEST
-    assert Warehouse.set_up(spark, tmp_path).settings == Settings({}, True, {"clientes": {"sep": ";"}})
+    assert Warehouse.set_up(spark, tmp_path).settings == Settings({}, False, {"clientes": {"sep": ";"}})
 
 
 @pytest.mark.parametrize(
@@ -121,6 +128,7 @@ def test_a_warehouse_keeps_the_settings_it_was_set_up_with(spark, tmp_path, comm
     [
         (["status"], "No warehouse"),
         (["setup", "--reader-option", "clients.sep=;"], "not clients"),
+        (["setup", "--reader-option", "clientes.header=false"], "cannot be honoured"),
         (["run", "top_customers", "--option", "by_key=maybe"], "its options are: statuses, by_key"),
     ],
 )

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.grains import buyer_totals, order_totals
+from tillhouse.analytics.grains import buyer_totals
 from tillhouse.functions.amounts import SUMMED_AMOUNT, ratio, total_amount
 from tillhouse.functions.dates import month_number, order_day, order_month, order_year
 from tillhouse.model.star import Star
@@ -20,25 +20,25 @@ from tillhouse.storage.scratch import materialize
 
 def best_customers_per_country(star: Star, count: int = 10) -> DataFrame:
     """Each country's customers with the highest net purchases, by key, so that namesakes stay apart."""
-    buyers = buyer_totals(star.facts).join(star.customers, "customer_key")
+    buyers = buyer_totals(star.orders).join(star.customers, "customer_key")
     best = top_per_group(buyers, ["pais"], [F.desc("monto_total"), "customer_key"], count)
     return best.select("pais", "place", "customer_key", "nombre", "apellido", "order_count", "monto_total")
 
 
-def rfm_measures(facts: DataFrame) -> DataFrame:
+def rfm_measures(orders: DataFrame) -> DataFrame:
     """Each buyer's days between their last order and anyone's last order, their orders and their spend."""
-    buyers = materialize(buyer_totals(facts))
+    buyers = materialize(buyer_totals(orders))
     recency = F.datediff(buyers.agg(F.max("last_order")).scalar(), "last_order")
     return buyers.select("customer_key", recency.alias("recency_days"), "order_count", "monto_total")
 
 
-def rfm_scores(facts: DataFrame, grades: int = 5) -> DataFrame:
+def rfm_scores(orders: DataFrame, grades: int = 5) -> DataFrame:
     """Score each measure from 1 by the share of buyers who are strictly worse. Equal values score alike.
 
     A buyer beats k fifths of all buyers exactly if their value exceeds the k-th quintile, so a
     few exact quantiles, found for all three measures in one sort, settle every score.
     """
-    buyers = rfm_measures(facts)
+    buyers = rfm_measures(orders)
     merit = {"r_score": -F.col("recency_days"), "f_score": F.col("order_count"), "m_score": F.col("monto_total")}
     comparable = [value.cast(SUMMED_AMOUNT).alias(name) for name, value in merit.items()]
     values = buyers.unpivot("customer_key", comparable, "score", "value")
@@ -75,9 +75,8 @@ def cohort_activity(star: Star) -> DataFrame:
     )
 
 
-def order_sequence(facts: DataFrame) -> DataFrame:
+def order_sequence(orders: DataFrame) -> DataFrame:
     """Each order's number among its buyer's orders, the days since the one before, and the spend so far."""
-    orders = order_totals(facts, "customer_key", "date_key")
     orders = orders.select("order_id", "customer_key", order_day().alias("fecha"), "monto_total")
     numbered = running_totals(orders, ["customer_key"], ["fecha", "order_id"], sums=["monto_total"], previous=["fecha"])
     return numbered.select(
@@ -88,12 +87,12 @@ def order_sequence(facts: DataFrame) -> DataFrame:
     )
 
 
-def waits_for_return(facts: DataFrame) -> DataFrame:
+def waits_for_return(sales: DataFrame) -> DataFrame:
     """Per buyer, the channel of their first order and the `days` until they ordered on another day.
 
     Unless the buyer `has_returned`, these are the days until anyone's latest order.
     """
-    orders = facts.select("customer_key", order_day().alias("fecha"), "order_id", "canal_venta")
+    orders = sales.select("customer_key", order_day().alias("fecha"), "order_id", "canal_venta")
     visits = materialize(first_per_group(orders, ["customer_key", "fecha"], ["order_id"]).drop("order_id"))
     return (
         top_per_group(visits, ["customer_key"], ["fecha"], 2)
@@ -150,7 +149,7 @@ def top_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
-    return rfm_scores(open_star(spark, data_dir).facts)
+    return rfm_scores(open_star(spark, data_dir).orders)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,12 +159,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order placed in its buyer's history, to tell new from repeat business."""
-    return order_sequence(open_star(spark, data_dir).facts)
+    return order_sequence(open_star(spark, data_dir).orders)
 
 
 def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon first-time buyers come back, by the channel that won them."""
-    return return_curve(waits_for_return(open_star(spark, data_dir).facts))
+    return return_curve(waits_for_return(open_star(spark, data_dir).sales))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

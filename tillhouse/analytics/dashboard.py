@@ -37,24 +37,24 @@ def category_sales(star: Star) -> DataFrame:
 
 def monthly_sales(star: Star) -> DataFrame:
     """Net sales per month of the order date, oldest first."""
-    return _sales_by(star.facts, star.dates, "date_key", "anio", "mes").orderBy("anio", "mes")
+    return _sales_by(star.sales, star.dates, "date_key", "anio", "mes").orderBy("anio", "mes")
 
 
 def channel_sales(star: Star) -> DataFrame:
     """Net sales per channel, highest first."""
-    return star.facts.groupBy("canal_venta").agg(total_amount()).orderBy(F.desc("monto_total"))
+    return star.sales.groupBy("canal_venta").agg(total_amount()).orderBy(F.desc("monto_total"))
 
 
 def best_customers(star: Star, count: int = 10, by_key: bool = False) -> DataFrame:
     """The customers with the highest net purchases. Unless `by_key`, namesakes in one segment count as one."""
     identity = ["nombre", "apellido", "segmento", *(["customer_key"] if by_key else [])]
-    purchases = _sales_by(star.facts, star.customers, "customer_key", *identity)
+    purchases = _sales_by(star.sales, star.customers, "customer_key", *identity)
     return purchases.orderBy(F.desc("monto_total"), *identity).limit(count)
 
 
-def daily_totals(facts: DataFrame) -> DataFrame:
-    """Orders, lines and net sales per day and channel. An order has one of each, so all three add up."""
-    days = order_totals(facts, "date_key", "canal_venta").groupBy("date_key", "canal_venta")
+def daily_totals(orders: DataFrame) -> DataFrame:
+    """From `Star.orders`: orders, lines and net sales per day and channel. An order has one of each, so all add up."""
+    days = orders.groupBy("date_key", "canal_venta")
     return days.agg(F.count("*").alias("order_count"), F.sum("line_count").alias("line_count"), total_amount())
 
 
@@ -99,7 +99,7 @@ class Dashboard:
         base = self.summaries.current()
         unchanged = [month for month, folders in fact.parts.items() if base.notes.get(month) == folders]
         facts = fact.without(unchanged).read().withColumn("month", order_year_month())
-        sums = daily_totals(facts).withColumn("month", order_year_month())
+        sums = daily_totals(order_totals(facts, "date_key", "canal_venta")).withColumn("month", order_year_month())
         for key in ("product_key", "customer_key"):
             sums = sums.unionByName(facts.groupBy("month", key).agg(total_amount()), allowMissingColumns=True)
 
@@ -144,7 +144,7 @@ def top_customers(
 
 def kpi_summary(spark: SparkSession, data_dir: str, statuses: Collection[str] = ()) -> DataFrame:
     """Order count, net sales and average ticket, in one row."""
-    return headline_figures(daily_totals(open_star(spark, data_dir).with_statuses(statuses).facts))
+    return headline_figures(daily_totals(open_star(spark, data_dir).with_statuses(statuses).orders))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

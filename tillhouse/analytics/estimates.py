@@ -31,10 +31,10 @@ def _by_stratum(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"anio": order_year(), "mes": order_month()})
 
 
-def monthly_sketches(facts: DataFrame) -> DataFrame:
-    """Per channel and month, the number of facts and HyperLogLog sketches of their buyers and orders."""
+def monthly_sketches(orders: DataFrame) -> DataFrame:
+    """From `Star.orders`: per channel and month, the number of facts and HyperLogLog sketches of buyers and orders."""
     return (
-        _by_stratum(order_totals(facts, "customer_key", "date_key", "canal_venta"))
+        _by_stratum(orders)
         .groupBy(*_STRATUM)
         .agg(
             F.sum("line_count").alias("line_count"),
@@ -100,7 +100,7 @@ def sample_report(facts: DataFrame, sample: DataFrame) -> DataFrame:
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a sketch per channel and month, and estimate distinct buyers and orders from the stored sketches."""
     store = VersionedStore(output_folder(spark, target))
-    return distinct_estimates(store.replace("monthly", monthly_sketches(open_star(spark, data_dir).facts)).read())
+    return distinct_estimates(store.replace("monthly", monthly_sketches(open_star(spark, data_dir).orders)).read())
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

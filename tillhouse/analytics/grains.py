@@ -18,7 +18,7 @@ def order_totals(facts: DataFrame, *header: str) -> DataFrame:
     return facts.groupBy("order_id", *header).agg(F.count("*").alias("line_count"), total_amount())
 
 
-def buyer_totals(facts: DataFrame) -> DataFrame:
-    """One row per `customer_key` with `last_order`, `order_count` and `monto_total`."""
-    by_buyer = order_totals(facts, "customer_key", "date_key").groupBy("customer_key")
+def buyer_totals(orders: DataFrame) -> DataFrame:
+    """From `Star.orders`: one row per `customer_key` with `last_order`, `order_count` and `monto_total`."""
+    by_buyer = orders.groupBy("customer_key")
     return by_buyer.agg(F.max(order_day()).alias("last_order"), F.count("*").alias("order_count"), total_amount())

@@ -7,7 +7,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.grains import order_totals
 from tillhouse.functions.amounts import SUMMED_AMOUNT, mean_to_cent, or_zero, ratio, sum_or_zero, total_amount
 from tillhouse.functions.dates import month_number, order_day, order_month, order_year
 from tillhouse.model.entities import CANCELLED, ORDER_STATUSES
@@ -24,11 +23,8 @@ def market_cube(star: Star) -> DataFrame:
     `rolled_up` adds 4, 2 and 1 for those of the three that a row sums over. The eightfold
     expansion starts from one row per buyer and channel rather than from the facts.
     """
-    per_buyer = (
-        order_totals(star.facts, "customer_key", "canal_venta")
-        .groupBy("customer_key", "canal_venta")
-        .agg(F.count("*").alias("order_count"), total_amount())
-    )
+    by_buyer = star.orders.groupBy("customer_key", "canal_venta")
+    per_buyer = by_buyer.agg(F.count("*").alias("order_count"), total_amount())
     markets = ["pais", "segmento", "canal_venta"]
     return (
         per_buyer.join(star.customers, "customer_key")
@@ -43,10 +39,9 @@ def market_cube(star: Star) -> DataFrame:
     )
 
 
-def status_split(facts: DataFrame) -> DataFrame:
+def status_split(orders: DataFrame) -> DataFrame:
     """Each month's sales per channel by order status, and the share of its orders that are cancelled."""
     status = F.col("estado_pedido")
-    orders = order_totals(facts, "date_key", "canal_venta", "estado_pedido")
     return orders.groupBy(order_year().alias("anio"), order_month().alias("mes"), "canal_venta").agg(
         *(sum_or_zero("monto_total", where=status == known).alias(f"monto_{known}") for known in ORDER_STATUSES),
         sum_or_zero("monto_total", where=status.isNull() | ~status.isin(*ORDER_STATUSES)).alias("monto_other"),
@@ -54,9 +49,10 @@ def status_split(facts: DataFrame) -> DataFrame:
     )
 
 
-def ticket_statistics(facts: DataFrame) -> DataFrame:
+def ticket_statistics(orders: DataFrame) -> DataFrame:
     """The mean, exact median, exact 90th percentile and maximum of order amounts per channel."""
-    tickets = running_totals(order_totals(facts, "canal_venta"), ["canal_venta"], ["monto_total", "order_id"])
+    orders = orders.select("order_id", "canal_venta", "line_count", "monto_total")
+    tickets = running_totals(orders, ["canal_venta"], ["monto_total", "order_id"])
     return tickets.groupBy("canal_venta").agg(
         F.count("*").alias("order_count"),
         mean_to_cent(F.sum("monto_total"), F.count("*")).alias("mean_ticket"),
@@ -105,8 +101,7 @@ def channel_calendar(facts: DataFrame) -> DataFrame:
 
 def weekday_profile(star: Star) -> DataFrame:
     """Orders and sales per quarter and weekday, and sales per day on which anything was ordered."""
-    orders = order_totals(star.facts, "date_key")
-    daily = orders.groupBy("date_key").agg(F.count("*").alias("order_count"), total_amount())
+    daily = star.orders.groupBy("date_key").agg(F.count("*").alias("order_count"), total_amount())
     return (
         star.dates.join(daily, "date_key", "left")
         .groupBy("anio", "trimestre", "dia_semana", "es_fin_de_semana")
@@ -145,12 +140,12 @@ def sales_cube_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the reported sales is completed, still open or cancelled."""
-    return status_split(open_star(spark, data_dir).facts)
+    return status_split(open_star(spark, data_dir).orders)
 
 
 def order_ticket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true ticket per order and channel, where the dashboard averages per line."""
-    return ticket_statistics(open_star(spark, data_dir).facts)
+    return ticket_statistics(open_star(spark, data_dir).orders)
 
 
 def monthly_growth_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

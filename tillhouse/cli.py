@@ -16,7 +16,7 @@ from tillhouse.maintenance.prices import PriceHistory
 from tillhouse.model.entities import ENTITIES
 from tillhouse.model.rules import OnBreach, RuleBreach
 from tillhouse.model.star import GOLD_TABLES
-from tillhouse.plans.catalog import database_names, register
+from tillhouse.plans.catalog import database_names, register_tables
 from tillhouse.plans.medallion import table_sizes
 from tillhouse.plans.warehouse import LAYERS, Settings, Warehouse, open_tables
 from tillhouse.session import build_session
@@ -48,7 +48,7 @@ def setup(spark: SparkSession, args: Namespace) -> None:
         entity, _, option = name.partition(".")
         reader_options.setdefault(entity, {})[option] = value
     locations = {layer: getattr(args, layer) for layer in LAYERS if getattr(args, layer)}
-    warehouse = Warehouse.set_up(spark, args.root, Settings(locations, args.infer_types, reader_options))
+    warehouse = Warehouse.set_up(spark, args.root, Settings(locations, not args.added_as_text, reader_options))
     if args.history:
         warehouse.import_history(open_tables(spark, args.history))
     print(f"Deliver files to {warehouse.landing.location}/<entity>/")
@@ -65,7 +65,7 @@ def update(spark: SparkSession, args: Namespace) -> None:
     if args.dashboard:
         Dashboard(warehouse.root / "dashboard").refresh(warehouse.star())
     if args.register:
-        register(warehouse, database_names(args.database_prefix))
+        warehouse.register(database_names(args.database_prefix))
     print(f"Gold is at version {warehouse.gold.store.current().number}")
 
 
@@ -90,7 +90,8 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query on the databases bronze, silver and gold."""
-    register(Warehouse(spark, args.root), database_names(args.database_prefix))
+    warehouse = Warehouse(spark, args.root)
+    register_tables(warehouse.root / "catalog", warehouse.snapshot(), database_names(args.database_prefix))
     _deliver(spark.sql(args.query), args)
 
 
@@ -144,14 +145,14 @@ def build_parser() -> ArgumentParser:
     options = command(setup, imported)
     for layer in LAYERS:
         options.add_argument(f"--{layer}", metavar="FOLDER", help=f"instead of ROOT/{layer}")
-    options.add_argument("--infer-types", action="store_true", help="type added columns instead of keeping their text")
+    options.add_argument("--added-as-text", action="store_true", help="keep added columns as text, without types")
     options.add_argument("--reader-option", metavar="ENTITY.NAME=VALUE", help="such as clientes.sep=;", **assignments)
 
     options = command(update, named, imported)
     options.add_argument("--on-breach", choices=[choice.value for choice in OnBreach], default=OnBreach.STOP.value)
     options.add_argument("--full-refresh", action="store_true", help="rebuild all layers from the landing zone")
     options.add_argument("--dashboard", action="store_true", help="also write the five dashboard datasets")
-    options.add_argument("--register", action="store_true", help="also point the catalog at the new tables")
+    options.add_argument("--register", action="store_true", help="keep the catalog current from now on")
 
     command(status, shown)
     command(quarantine, shown, delivered).add_argument("table", choices=CHECKED_TABLES)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.grains import order_totals
 from tillhouse.functions.amounts import total_amount
 from tillhouse.functions.dates import load_day, order_day
 from tillhouse.model.entities import CUSTOMERS
@@ -64,8 +63,7 @@ def segment_migration(star: Star, history: DataFrame) -> DataFrame:
     An order from before the buyer's first delivery counts under the dimension's segment.
     """
     days = (
-        order_totals(star.facts, "customer_key", "date_key")
-        .groupBy(F.col("customer_key").alias("customer_id"), order_day().alias("fecha"))
+        star.orders.groupBy(F.col("customer_key").alias("customer_id"), order_day().alias("fecha"))
         .agg(F.count("*").alias("order_count"), total_amount())
         .join(star.customers.selectExpr("customer_id", "segmento AS first_segment"), "customer_id")
     )

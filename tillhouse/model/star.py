@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import net_amount
+from tillhouse.functions.amounts import net_amount, total_amount
 from tillhouse.functions.dates import date_key_of, load_day
 from tillhouse.model.entities import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Entity
 from tillhouse.model.rules import Rule, Severity
@@ -17,6 +17,8 @@ from tillhouse.operators.expectations import accepted
 from tillhouse.operators.joins import lookup_join
 
 _SATURDAY = 5  # `weekday` counts from 0 on Monday
+# The columns of the fact that come from the order, and so are the same on all its lines.
+ORDER_HEADER = ("customer_key", "date_key", "canal_venta", "estado_pedido")
 
 
 @dataclass(frozen=True)
@@ -62,16 +64,15 @@ def date_dimension(orders: DataFrame) -> DataFrame:
     return orders.select(day).distinct().select(*(value.alias(name) for name, value in attributes.items()))
 
 
-def sales_candidates(lines: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
-    """Each line that has an order, with its keys and net amount.
+def sales_candidates(lines: DataFrame, orders: DataFrame, *carried: str, how: str = "inner") -> DataFrame:
+    """Each line that has an order, or with `how="left"` each line, with its keys and net amount.
 
     `carried` names further columns of either side to keep, such as their lineage.
     """
     # Senders may add a column of any name to either side, so each brings only its own to the join.
     lines = lines.select(*ORDER_LINES.columns, *(name for name in carried if name in lines.columns))
     orders = orders.select(*ORDERS.columns, *(name for name in carried if name in orders.columns))
-    headers = orders.withColumns({"customer_key": F.col("customer_id"), "date_key": date_key_of("fecha_pedido")})
-    return lookup_join(lines, headers, "order_id").select(
+    return lookup_join(lines, _with_dimension_keys(orders), "order_id", how).select(
         "order_item_id",
         "order_id",
         "customer_key",
@@ -87,6 +88,20 @@ def sales_candidates(lines: DataFrame, orders: DataFrame, *carried: str) -> Data
     )
 
 
+def _with_dimension_keys(orders: DataFrame) -> DataFrame:
+    return orders.withColumns({"customer_key": F.col("customer_id"), "date_key": date_key_of("fecha_pedido")})
+
+
+def sales_per_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The `sales_facts` summed per order. Lines are summed before the join, so it has one row per order."""
+    header_rules = [rule for rule in FACT_SALES.rules if rule.predicate.startswith(ORDER_HEADER)]
+    line_rules = [rule for rule in FACT_SALES.rules if rule not in header_rules]
+    priced = lines.select(*ORDER_LINES.columns).withColumns({"product_key": F.col("product_id"), "monto_total": net_amount()})
+    summed = priced.where(accepted(line_rules)).groupBy("order_id").agg(F.count("*").alias("line_count"), total_amount())
+    headers = _with_dimension_keys(orders.select(*ORDERS.columns)).where(accepted(header_rules))
+    return headers.select("order_id", *ORDER_HEADER).join(summed, "order_id")
+
+
 def sales_facts(lines: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
     """The sales candidates that the fact's rules accept."""
     return sales_candidates(lines, orders, *carried).where(accepted(FACT_SALES.rules))
@@ -152,13 +167,17 @@ GOLD_TABLES = (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE, FACT_SALES)
 class Star:
     """One consistent set of gold tables. Each is only planned when a report asks for it."""
 
-    def __init__(self, table: Callable[[GoldTable], DataFrame]):
+    def __init__(self, table: Callable[[GoldTable], DataFrame], orders: Callable[[], DataFrame] | None = None):
         self.table = table
+        self._orders = orders
 
     @classmethod
     def from_silver(cls, silver: Callable[[Entity], DataFrame]) -> Star:
         """The star as views on silver, without the rows that a refresh would remove."""
-        return cls(lambda table: table.candidates(silver).where(accepted(table.rules)))
+        return cls(
+            lambda table: table.candidates(silver).where(accepted(table.rules)),
+            lambda: sales_per_order(silver(ORDER_LINES), silver(ORDERS)),
+        )
 
     def with_facts(self, facts: DataFrame) -> Star:
         """The same dimensions around other facts, such as a part or a summary of these."""
@@ -166,7 +185,10 @@ class Star:
 
     def with_statuses(self, statuses: Collection[str]) -> Star:
         """The same star with only the facts of orders in these statuses. Giving none keeps all."""
-        return self.with_facts(self.facts.where(F.col("estado_pedido").isin(*statuses))) if statuses else self
+        if not statuses:
+            return self
+        wanted = F.col("estado_pedido").isin(*statuses)
+        return Star(self.with_facts(self.facts.where(wanted)).table, self._orders and (lambda: self.orders.where(wanted)))
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -183,3 +205,15 @@ class Star:
     @cached_property
     def facts(self) -> DataFrame:
         return self.table(FACT_SALES)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """The facts summed per order: `order_id`, the `ORDER_HEADER`, `line_count` and `monto_total`."""
+        if self._orders:
+            return self._orders()
+        return self.facts.groupBy("order_id", *ORDER_HEADER).agg(F.count("*").alias("line_count"), total_amount())
+
+    @property
+    def sales(self) -> DataFrame:
+        """`monto_total` with the `ORDER_HEADER`, per line or per order, whichever is cheaper to get."""
+        return self.orders if self._orders else self.facts

@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.model.rules import restart_on_breach
 from tillhouse.operators.stacking import labelled, stack
-from tillhouse.plans.warehouse import Warehouse, open_tables
-from tillhouse.storage.scratch import output_folder
+from tillhouse.storage.locations import Location
 from tillhouse.storage.versions import StoredTable
 
 # Marks the catalog entries that `register` has made, and may therefore change.
@@ -23,18 +21,16 @@ def database_names(prefix: str = "") -> dict[str, str]:
     return {layer: f"{prefix}{layer}" for layer in ("bronze", "silver", "gold")}
 
 
-def register(warehouse: Warehouse, databases: Mapping[str, str] | None = None) -> None:
-    """Create or update `<database>.<table>` for each of the twelve tables, with its description as comment.
+def register_tables(root: Location, tables: Mapping[tuple[str, str], StoredTable], databases: Mapping[str, str]) -> None:
+    """Create or update `<database>.<table>` for each table by layer and name, with its description as comment.
 
-    Bronze and silver become external tables. Gold becomes views on the version that is current
-    now, so call this again after each update. Dropping any of them leaves the files in place.
+    Bronze and silver become external tables. Gold becomes views on the given version. Dropping
+    any of them leaves the files in place.
     """
-    spark = warehouse.spark
-    databases = databases or database_names()
+    spark = root.spark
     for layer, database in databases.items():
-        folder = warehouse.root / "catalog" / layer
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(folder.qualified_path)}")
-    for (layer, table_name), table in warehouse.snapshot().items():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted((root / layer).qualified_path)}")
+    for (layer, table_name), table in tables.items():
         name = f"{databases[layer]}.{table_name}"
         _refuse_foreign(spark, name)
         (_register_view if layer == "gold" else _register_table)(spark, name, table)
@@ -87,18 +83,3 @@ def inventory(spark: SparkSession, databases: Mapping[str, str]) -> DataFrame:
                 known = {"table_name": entry.name, "description": entry.description, "column_count": len(table.columns)}
                 sizes.append(labelled(table.agg(F.count("*").alias("row_count")), layer=layer, **known))
     return stack(sizes)
-
-
-def warehouse_adoption(
-    spark: SparkSession, data_dir: str, target: str | None = None, database_prefix: str = "trial_"
-) -> DataFrame:
-    """Build a warehouse on existing bronze tables, register it in the catalog, and list what SQL users see.
-
-    Without `target` this is a trial in a scratch folder.
-    """
-    warehouse = Warehouse.set_up(spark, output_folder(spark, target))
-    warehouse.import_history(open_tables(spark, data_dir))
-    restart_on_breach(warehouse.update)
-    databases = database_names(database_prefix)
-    register(warehouse, databases)
-    return inventory(spark, databases)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.dates import order_year_month
 from tillhouse.model.entities import ORDER_LINES, ORDERS, Entity
 from tillhouse.model.rules import OnBreach, RuleBreach
-from tillhouse.model.star import FACT_SALES, GOLD_TABLES, GoldTable, Star, sales_candidates
+from tillhouse.model.star import DIM_DATE, FACT_SALES, GOLD_TABLES, GoldTable, Star, sales_candidates
 from tillhouse.operators.expectations import accepted, breach_counts, fail_rules, offends, removed_rows
 from tillhouse.operators.joins import narrowed_to
 from tillhouse.operators.stacking import small_frame
@@ -24,16 +24,19 @@ from tillhouse.storage.versions import WHOLE, StoredTable, Version, VersionedSto
 # The labels of the appends that a gold table reflects, by the location of their silver table.
 Appends = Mapping[str, list[str]]
 
-_REMOVED = "removed"
+_REMOVED, _WAITING = "removed", "waiting"
+_WAITING_LINES = "waiting_lines"
+_FOLDERS_PER_DIMENSION = 100
 _METRICS_SCHEMA = "run_id string, table_name string, rule_name string, severity string, checked bigint, failed bigint"
 
 
 @dataclass(frozen=True)
 class CheckedTable:
-    """A staged gold table, the rows removed from it, and what its rules found in this refresh."""
+    """A staged gold table, the rows removed from it or still `waiting`, and what its rules found in this refresh."""
 
     rows: StoredTable
     removed: StoredTable
+    waiting: StoredTable
     candidate_rows: int
     offending_rows: int
     failed: Mapping[str, int]
@@ -59,13 +62,18 @@ class PublishedStar(Star):
     def fact_months(self) -> StoredTable:
         return self._tables[FACT_SALES.name]
 
+    def facts_by_month(self) -> DataFrame:
+        """The facts with the partition column `order_month`, as yyyyMM. A filter on it reads only those months."""
+        return self.fact_months.read_by_part("order_month", "int")
+
 
 class Gold:
     """The published star schema. The fact is stored by order month.
 
     Late rows touch several months every day, and rewriting those each time would cost far more
     than the day's rows. So new facts are added to a month as a further folder, and the month is
-    rewritten once it has more than `folders_per_month`.
+    rewritten once it has more than `folders_per_month`. Lines whose order has not come are kept
+    in a table of their own, so that a late order need not search all lines.
     """
 
     def __init__(self, location: Location, folders_per_month: int = 16):
@@ -73,6 +81,7 @@ class Gold:
         self.metrics = AppendTable(location / "metrics", "Checked and failed rows per rule and refresh.")
         self._spark = location.spark
         self._folders_per_month = folders_per_month
+        self._last_draft: Draft | None = None
 
     def set_up(self) -> None:
         """Create the metrics table, so that it can be read before the first refresh."""
@@ -87,7 +96,7 @@ class Gold:
 
     def quarantine(self, table: GoldTable) -> DataFrame:
         """The candidates that are missing from the current version, with their `broken_rules`."""
-        return removed_rows(self.store.current().tables[_quarantine_name(table)].read(), table.rules)
+        return removed_rows(self.store.current().tables[_quarantine_name(table)].read().distinct(), table.rules)
 
     def stage(self, silver: Callable[[Entity], DataFrame], tables: Sequence[GoldTable] = GOLD_TABLES) -> Draft:
         """Draft a version in which the given tables are rebuilt whole."""
@@ -97,30 +106,39 @@ class Gold:
     def stage_changes(self, silver: Mapping[Entity, AppendTable], tables: Sequence[GoldTable] = GOLD_TABLES) -> Draft:
         """Draft a version that takes in the silver appends which the current one lacks.
 
-        Dimensions with new input are rebuilt. Of the fact, only the new rows are computed and
-        checked. Without new input the draft is empty.
+        Silver only appends and has one row per key, so no stored row of gold can change. Only the
+        new rows are computed and checked. Without new input the draft is empty, and a draft that
+        was refused is offered again as long as its input is the same.
         """
         base = self.store.current()
         labels = {entity: table.labels() for entity, table in silver.items()}
         uris = {entity: table.location.uri for entity, table in silver.items()}
-        in_fact = {entity: base.notes.get(FACT_SALES.name, {}).get(uris[entity]) for entity in FACT_SALES.sources}
-
-        def whole(entity: Entity) -> DataFrame:
-            return silver[entity].read(labels[entity])
-
-        def new(entity: Entity) -> DataFrame:
-            return silver[entity].read(label for label in labels[entity] if label not in in_fact[entity])
 
         def check(table: GoldTable) -> CheckedTable:
-            if table is not FACT_SALES or None in in_fact.values():
-                return self._check(table, table.candidates(whole))
-            old_lines = silver[ORDER_LINES].read(in_fact[ORDER_LINES])
-            sales = new_sales(new(ORDER_LINES), old_lines, new(ORDERS), whole(ORDERS))
-            return self._add_to_months(base, self._check(table, sales))
+            known = base.notes.get(table.name, {})
+            continues = all(uris[entity] in known for entity in table.sources)
+
+            def new(entity: Entity) -> DataFrame:
+                return silver[entity].read(sorted(set(labels[entity]) - set(known[uris[entity]] if continues else ())))
+
+            if not continues:
+                whole = _with_orders(new(ORDER_LINES), new(ORDERS)) if table is FACT_SALES else table.candidates(new)
+                return self._check(table, whole)
+            if table is FACT_SALES:
+                waiting, orders = base.tables[_WAITING_LINES].read(), silver[ORDERS].read(labels[ORDERS])
+                added = new_sales(new(ORDER_LINES), waiting, new(ORDERS), orders)
+            elif table is DIM_DATE:
+                added = table.candidates(new).subtract(base.tables[table.name].read())
+            else:
+                added = table.candidates(new)
+            return self._added_to(base, table, self._check(table, added))
 
         inputs = {table: {uris[entity]: labels[entity] for entity in table.sources} for table in tables}
         stale = {table: appends for table, appends in inputs.items() if appends != base.notes.get(table.name)}
-        return self._draft(base, stale, check)
+        last = self._last_draft
+        if not (last and last.base.number == base.number and last.inputs == _noted(base, stale)):
+            self._last_draft = self._draft(base, stale, check)
+        return self._last_draft
 
     def publish(self, draft: Draft, on_breach: OnBreach = OnBreach.STOP) -> None:
         """Switch readers to the draft. If it breaks a fail rule, raise instead, unless told to quarantine."""
@@ -130,6 +148,8 @@ class Gold:
                 broken = [rule.name for rule in fail_rules(table.rules) if checked.failed[rule.name]]
                 raise RuleBreach(table.name, broken, checked.offending_rows)
             tables.update({table.name: checked.rows, _quarantine_name(table): checked.removed})
+            if table is FACT_SALES:
+                tables[_WAITING_LINES] = checked.waiting
         if tables:
             self.store.publish(draft.base, tables, **draft.inputs)
 
@@ -146,43 +166,53 @@ class Gold:
         ]
         if counts:
             self.metrics.append(small_frame(self._spark, counts, _METRICS_SCHEMA).coalesce(1), run_id)
-        return Draft(base, checked, {**base.notes, **{table.name: appends for table, appends in inputs.items()}})
+        return Draft(base, checked, _noted(base, inputs))
 
     def _check(self, table: GoldTable, candidates: DataFrame) -> CheckedTable:
-        """Compute the candidates once, writing accepted and removed rows apart, then audit the files."""
+        """Compute the candidates once, writing accepted, removed and waiting rows apart, then audit the files."""
         by_month = table is FACT_SALES
         partition = order_year_month().cast("string") if by_month else F.lit(WHOLE)
-        part = F.when(accepted(table.rules), partition).otherwise(_REMOVED)
-        staged = self.store.stage(table.name, gathered(candidates, part) if by_month else candidates, part)
+        waits = F.isnull("has_order") if "has_order" in candidates.columns else F.lit(False)
+        part = F.when(waits, _WAITING).when(accepted(table.rules), partition).otherwise(_REMOVED)
+        rows = gathered(candidates, part) if by_month else candidates
+        staged = self.store.stage(table.name, rows, part, without=["has_order"])
 
         totals = F.count("*"), F.count_if(offends(table.rules)), *breach_counts(table.rules)
-        candidate_rows, offending_rows, *failed = staged.read().agg(*totals).first()
+        candidate_rows, offending_rows, *failed = staged.without([_WAITING]).read().agg(*totals).first()
         return CheckedTable(
-            rows=replace(staged.without([_REMOVED]), description=table.description),
+            rows=replace(staged.without([_REMOVED, _WAITING]), description=table.description),
             removed=staged.only([_REMOVED]),
+            waiting=staged.only([_WAITING]),
             candidate_rows=candidate_rows,
             offending_rows=offending_rows,
             failed={rule.name: count for rule, count in zip(table.rules, failed)},
         )
 
-    def _add_to_months(self, base: Version, added: CheckedTable) -> CheckedTable:
-        """The stored fact and its quarantine plus new rows. Months that gain none keep their files."""
-        rows = base.tables[FACT_SALES.name].extended(added.rows)
+    def _added_to(self, base: Version, table: GoldTable, added: CheckedTable) -> CheckedTable:
+        """The stored table and its quarantine plus new rows. Stored files stay until their partition is compacted."""
+        rows = base.tables[table.name].extended(added.rows)
+        max_folders = self._folders_per_month if table is FACT_SALES else _FOLDERS_PER_DIMENSION
         return replace(
             added,
-            rows=self.store.compact(FACT_SALES.name, rows, self._folders_per_month),
-            removed=base.tables[_quarantine_name(FACT_SALES)].extended(added.removed),
+            rows=self.store.compact(table.name, rows, max_folders),
+            removed=base.tables[_quarantine_name(table)].extended(added.removed),
         )
 
 
-def new_sales(new_lines: DataFrame, old_lines: DataFrame, new_orders: DataFrame, orders: DataFrame) -> DataFrame:
-    """The fact candidates that an update adds: new lines of any order, and old lines of new orders.
+def new_sales(new_lines: DataFrame, waiting: DataFrame, new_orders: DataFrame, orders: DataFrame) -> DataFrame:
+    """New lines with any order, and waiting lines with new orders. `has_order` is null for those that wait on."""
+    waiting_lines = waiting.withColumnRenamed("product_key", "product_id")
+    of_new_lines = _with_orders(new_lines, narrowed_to(orders, new_lines, "order_id"))
+    return of_new_lines.unionByName(_with_orders(waiting_lines, new_orders))
 
-    Silver only appends and has one row per key, so no stored fact can change or disappear.
-    """
-    of_new_lines = sales_candidates(new_lines, narrowed_to(orders, new_lines, "order_id"))
-    of_new_orders = sales_candidates(narrowed_to(old_lines, new_orders, "order_id"), new_orders)
-    return of_new_lines.unionByName(of_new_orders)
+
+def _with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    marked = orders.select(*ORDERS.columns, F.lit(True).alias("has_order"))
+    return sales_candidates(lines.select(*ORDER_LINES.columns), marked, "has_order", how="left")
+
+
+def _noted(base: Version, inputs: Mapping[GoldTable, Appends]) -> dict[str, Appends]:
+    return {**base.notes, **{table.name: appends for table, appends in inputs.items()}}
 
 
 def _quarantine_name(table: GoldTable) -> str:

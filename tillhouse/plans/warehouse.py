@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.entities import ENTITIES, Entity
 from tillhouse.model.rules import OnBreach
-from tillhouse.model.star import GOLD_TABLES, GoldTable
+from tillhouse.model.star import GOLD_TABLES, GoldTable, Star
 from tillhouse.operators.refining import INGEST_COLUMNS
 from tillhouse.operators.stacking import stack
 from tillhouse.parallel import in_parallel
+from tillhouse.plans.catalog import database_names, register_tables
 from tillhouse.plans.gold import Gold, PublishedStar
 from tillhouse.sources.exports import Export
+from tillhouse.sources.formats import file_format
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.schemas import SchemaPolicy
 from tillhouse.sources.tables import Tables
@@ -33,12 +35,12 @@ class Settings:
     """What is decided once, when a warehouse is set up.
 
     `locations` moves any of the `LAYERS` away from its default, the folder of its name under the
-    root. With `infer_types`, a column that senders add is typed by its first values instead of
-    being kept as text. `reader_options` maps an entity's name to options for parsing its files.
+    root. A column that senders add is typed by its first values or, without `infer_types`, kept
+    as text. `reader_options` maps an entity's name to options for parsing its files.
     """
 
     locations: Mapping[str, str] = field(default_factory=dict)
-    infer_types: bool = False
+    infer_types: bool = True
     reader_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     def __post_init__(self):
@@ -46,6 +48,8 @@ class Settings:
         for given, known in ((self.locations, LAYERS), (self.reader_options, entities)):
             if unknown := sorted(given.keys() - known):
                 raise ValueError(f"Expected one of {', '.join(known)}, not {', '.join(unknown)}")
+        for entity in ENTITIES:
+            file_format(entity, self.reader_options.get(entity.name))
 
 
 class Warehouse(Tables):
@@ -61,6 +65,7 @@ class Warehouse(Tables):
         self.settings = Settings(**stored)
         self.landing = LandingZone(self.location("landing"))
         self.gold = Gold(self.location("gold"))
+        self._registrations = Journal(self.root / "_registrations")
 
     @classmethod
     def set_up(cls, spark: SparkSession, root: object, settings: Settings | None = None) -> Warehouse:
@@ -99,7 +104,8 @@ class Warehouse(Tables):
         """Append newly landed files to bronze and silver, then refresh gold.
 
         The four entities run side by side. If a fail rule stops any of them, or gold, readers
-        keep the last published star. A run without new files changes nothing.
+        keep the last published star. A run without new files changes nothing. If the warehouse
+        has been registered, the catalog follows.
         """
 
         def refine(entity: Entity) -> None:
@@ -110,6 +116,16 @@ class Warehouse(Tables):
         in_parallel(self.spark, refine, ENTITIES)
         draft = self.gold.stage_changes({entity: self.silver_table(entity).rows for entity in ENTITIES})
         self.gold.publish(draft, on_breach)
+        for databases in self._registrations.latest()[1].get("databases", []):
+            register_tables(self.root / "catalog", self.snapshot(), databases)
+
+    def register(self, databases: Mapping[str, str] | None = None) -> None:
+        """Make the twelve tables known to the catalog, in one database per layer, now and after every update."""
+        databases = dict(databases or database_names())
+        register_tables(self.root / "catalog", self.snapshot(), databases)
+        number, noted = self._registrations.latest()
+        if databases not in noted.get("databases", []):
+            self._registrations.add(number + 1, {"databases": [*noted.get("databases", []), databases]})
 
     def reset(self) -> None:
         """Forget all rows, seen files and keys, so that the next update rebuilds from the landing zone.

@@ -16,31 +16,24 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line of every column expression costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Split a hot join key even when the next aggregation then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # This is also the smallest split of a file. At the default of 4 MB, that is over half a million lines.
+    "spark.sql.files.openCostInBytes": "1m",
+    # With a class loader of its own, every run of a stream would compile all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session for the warehouse. Without `master`, spark-submit decides where it runs."""
+    """Start a session that is tuned for the warehouse. Without `master`, spark-submit decides where it runs.
+
+    The jobs give the same results in any other session, and change none of its settings.
+    """
     builder = SparkSession.builder.appName("tillhouse").config(map={**SESSION_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_defaults(spark)
-    return spark
-
-
-def apply_defaults(spark: SparkSession) -> None:
-    """Set the runtime options that the jobs count on, unless the session has chosen its own."""
-    defaults = {
-        # Split a hot join key even when the next aggregation then needs a shuffle of its own.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    if spark.conf.get(_LISTING_TASKS, None) is None:
         # List many files with one task per core rather than one task per file.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        # This is also the smallest split of a file. At the default of 4 MB, that is over half a million lines.
-        "spark.sql.files.openCostInBytes": "1m",
-        # With a class loader of its own, every run of a stream would compile all its code again.
-        "spark.sql.artifact.isolation.enabled": "false",
-        # A repeated name inside a delivered JSON value must not make its file unreadable.
-        "spark.sql.variant.allowDuplicateKeys": "true",
-    }
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import load_day
 from tillhouse.model.entities import Entity
 from tillhouse.model.star import Star
 from tillhouse.operators.expectations import accepted
-from tillhouse.session import apply_defaults
 
 
 class Tables(ABC):
     """Bronze, silver and gold with their declared columns. Bronze and silver rows keep their lineage."""
 
     def __init__(self, spark: SparkSession):
-        apply_defaults(spark)
         self.spark = spark
 
     @abstractmethod
@@ -35,6 +36,10 @@ class Tables(ABC):
         """The candidates that the rules accept."""
         return self.candidates(entity).where(accepted(entity.rules))
 
+    def last_load_day(self, entity: Entity) -> date | None:
+        """How far the data reaches. Unlike the latest order date, no mistyped row can move this."""
+        return self.bronze(entity).agg(F.max(load_day())).first()[0]
+
     @abstractmethod
     def star(self) -> Star:
         """One consistent version of the gold tables."""

@@ -188,7 +188,7 @@ class PurchaseSessions(LiveView):
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the orders into daily totals that close after seven days, with late orders apart."""
     tables = open_tables(spark, data_dir)
-    return DailyClose.in_scratch(tables).backfill(tables)
+    return DailyClose.in_scratch(tables).follow(tables)
 
 
 def stream_stuck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
