@@ -6,18 +6,26 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_definition, defined_rows, rows_of, values_of
 from tests.samples import load, record, write_export
 from tillhouse.jobs import all_jobs
-from tillhouse.learning.buyers import behavioural_segments, churn_risks, customer_segments, lifetime_values
+from tillhouse.learning.buyers import (
+    behavioural_segments,
+    churn_risks,
+    customer_lifetime_value,
+    customer_segments,
+    lifetime_values,
+)
 from tillhouse.learning.categories import suggested_categories
-from tillhouse.learning.demand import demand_forecast
+from tillhouse.learning.demand import daily_demand_forecast, demand_forecast
 from tillhouse.learning.orders import cancellation_risks, unusual_order_detection
 from tillhouse.learning.recommendations import product_recommendations
-from tillhouse.model.entities import CUSTOMERS, ORDER_LINES, ORDERS
+from tillhouse.model.entities import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS
 from tillhouse.model.star import FACT_SALES, Star
 from tillhouse.operators.stacking import small_frame
 from tillhouse.parallel import in_parallel
@@ -29,7 +37,7 @@ CUTOFF = date(2024, 10, 1)
 # The learned column of each job, and the greatest value that it may have.
 LEARNED = {
     "customer_churn_risk": ("risk", 1),
-    "customer_lifetime_value": ("predicted_spend", 1e30),
+    "customer_lifetime_value": ("expected_orders", 1000),
     "customer_segments": ("segment_id", 4),
     "daily_demand_forecast": ("forecast_units", 1e30),
     "order_cancellation_risk": ("risk", 1),
@@ -76,6 +84,12 @@ def test_five_kinds_of_buyer_get_five_segments_however_rare(spark):
     assert values_of(kinds, "segment_id") == [0, 1, 2, 3, 4]
 
 
+def test_segments_that_k_means_leaves_empty_start_from_the_farthest_points(spark, monkeypatch):
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda model: [np.zeros(3), np.full(3, 99.0)])
+    buyers = spark.range(50).selectExpr("id AS customer_key", "id AS recency_days", "1 AS order_count", "5 AS monto_total")
+    assert set(values_of(behavioural_segments(buyers), "segment_id")) == set(range(5))
+
+
 def test_churn_is_predicted_from_the_past_alone(star, past):
     buyers, blind = (churn_risks(known.facts, CUTOFF, 92).orderBy("customer_key").toPandas() for known in (star, past))
     assert area_under_curve(buyers.churned, buyers.risk) >= 0.8
@@ -109,6 +123,39 @@ def test_predicted_spend_beats_repeating_the_last_period(star, medium_export):
     assert sum(predicted.values()) == pytest.approx(sum(after[key] for key in predicted), rel=0.3)
 
 
+def test_one_order_in_the_far_future_barely_moves_predicted_spend(spark, small_export, tmp_path):
+    bronze = {entity: pq.read_table(small_export / f"{entity.bronze_name}.parquet").to_pylist() for entity in ENTITIES}
+    bronze[ORDERS] += load(0, record(ORDERS, -1, fecha_pedido="2042-03-01"))
+    bronze[ORDER_LINES] += load(0, record(ORDER_LINES, -1, order_id=-1))
+    totals = in_parallel(
+        spark,
+        lambda export: sum(values_of(customer_lifetime_value(spark, str(export)), "predicted_spend")),
+        [small_export, write_export(tmp_path, bronze)],
+    )
+    assert totals[tmp_path] == pytest.approx(totals[small_export], rel=0.001)
+
+
+def test_spend_is_not_predicted_without_a_period_to_learn_from(star):
+    with pytest.raises(ValueError, match="no order before"):
+        lifetime_values(star, date(2023, 2, 1))
+
+
+def test_the_forecast_errs_at_most_nine_tenths_as_much_as_the_baseline(spark, medium_export):
+    days = daily_demand_forecast(spark, str(medium_export.with_name("sf0.1"))).toPandas()
+    errors = days[["forecast_units", "baseline_units"]].sub(days.actual_units, axis=0).abs().sum()
+    assert days.actual_units.sum() >= 20_000 and errors.forecast_units <= 0.9 * errors.baseline_units
+
+
+def test_one_more_day_of_history_barely_moves_the_forecast(star):
+    def forecast(days):
+        recent = star.with_facts(star.facts.where(f"date_key >= {CUTOFF - timedelta(days):%Y%m%d}"))
+        return [units for _, units in rows_of(demand_forecast(recent, CUTOFF).groupBy("fecha").sum("forecast_units"))]
+
+    found = in_parallel(star.facts.sparkSession, forecast, (30, 365, 366))
+    assert found[365] == pytest.approx(found[366], rel=0.02)
+    assert sum(found[30]) == pytest.approx(sum(found[366]), rel=0.3)
+
+
 def test_the_forecast_beats_a_flat_average_without_seeing_the_future(star, past):
     days, blind = (demand_forecast(known, CUTOFF).orderBy("categoria", "fecha").toPandas() for known in (star, past))
     errors = days[["forecast_units", "baseline_units"]].sub(days.actual_units, axis=0).abs().sum()
@@ -183,6 +230,17 @@ def test_planted_oddities_are_flagged_with_their_reason(spark, tmp_path):
     assert rows_of(flagged, "order_id", "reason") == list(enumerate(["price", "discount", "quantity", "basket_size"]))
 
 
+def test_a_wrong_price_is_flagged_on_a_product_with_few_lines(spark, tmp_path):
+    prices = [(10, 100.0)] * 9 + [(10, 0.1)] + [(19, 100.0)] * 18 + [(19, 0.1)] + [(4, 5.0)] * 3 + [(4, 5000.0)]
+    lines = [
+        record(ORDER_LINES, key, order_id=key, product_id=product, precio_unitario=price)
+        for key, (product, price) in enumerate(prices)
+    ]
+    bronze = {ORDERS: load(0, *(record(ORDERS, key) for key in range(len(lines)))), ORDER_LINES: load(0, *lines)}
+    flagged = unusual_order_detection(spark, str(write_export(tmp_path, bronze))).where("is_unusual")
+    assert rows_of(flagged, "order_id", "reason") == [(9, "price"), (28, "price"), (32, "price")]
+
+
 def test_odd_rows_give_finite_predictions(spark, odd_export):
     results = in_parallel(spark, lambda name: all_jobs()[name](spark, str(odd_export)).collect(), LEARNED)
     for name, (column, greatest) in LEARNED.items():

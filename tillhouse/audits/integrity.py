@@ -11,7 +11,7 @@ from tillhouse.analytics.grains import order_totals
 from tillhouse.functions.amounts import SUMMED_AMOUNT, or_zero, total_amount
 from tillhouse.model.entities import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS, PRODUCTS, Entity
 from tillhouse.operators.expectations import accepted
-from tillhouse.operators.joins import group_join
+from tillhouse.operators.joins import group_join, lookup_join
 from tillhouse.operators.stacking import labelled, stack
 from tillhouse.plans.warehouse import open_tables
 from tillhouse.sources.tables import Tables
@@ -67,7 +67,8 @@ def twin_orders(facts: DataFrame) -> DataFrame:
     """Each order that has the buyer, day, channel and lines of one with a lower id, its `original_id`.
 
     Lines are compared by the sum of their 64-bit hashes, which ignores their sequence and needs
-    no order in one piece. Twins are linked to the first of them, not to each other.
+    no order in one piece. Twins are linked to the first of them, not to each other. A high number of
+    `orders_that_day` marks a shared account, such as that of walk-in buyers, whose twins may be chance.
     """
     line = F.xxhash64("product_key", "cantidad", "precio_unitario", "descuento").cast("decimal(20,0)")
     header = ["customer_key", "date_key", "canal_venta"]
@@ -76,8 +77,10 @@ def twin_orders(facts: DataFrame) -> DataFrame:
 
     same = [*header, "line_count", "monto_total", "digest"]
     groups = orders.groupBy(*same).agg(F.min("order_id").alias("original_id"), F.count("*").alias("twins"))
-    twins = group_join(orders, groups.where("twins > 1"), same)
-    return twins.where("order_id > original_id").select("order_id", "original_id", *header, "line_count", "monto_total")
+    twins = group_join(orders, groups.where("twins > 1"), same).where("order_id > original_id")
+    busy = orders.groupBy("customer_key", "date_key").agg(F.count("*").alias("orders_that_day"))
+    twins = lookup_join(twins, busy.where("orders_that_day > 1"), ["customer_key", "date_key"])
+    return twins.select("order_id", "original_id", *header, "line_count", "monto_total", "orders_that_day")
 
 
 def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,5 +4,6 @@ WITH listed AS (
     FROM facts GROUP BY ALL
 )
 SELECT order_id, min(order_id) OVER (PARTITION BY customer_key, date_key, canal_venta, contents) AS original_id,
-       customer_key, date_key, canal_venta, line_count, monto_total
+       customer_key, date_key, canal_venta, line_count, monto_total,
+       count(*) OVER (PARTITION BY customer_key, date_key) AS orders_that_day
 FROM listed QUALIFY order_id > original_id

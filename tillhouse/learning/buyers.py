@@ -5,9 +5,9 @@ from __future__ import annotations
 import math
 from datetime import date, timedelta
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import rfm_measures
@@ -15,15 +15,14 @@ from tillhouse.analytics.grains import order_totals
 from tillhouse.functions.amounts import or_zero
 from tillhouse.functions.dates import order_day
 from tillhouse.learning.regression import fit_mean
-from tillhouse.model.entities import CANCELLED, SEGMENTS
+from tillhouse.model.entities import CANCELLED, ORDERS, SEGMENTS
 from tillhouse.model.star import Star
 from tillhouse.parallel import in_parallel
-from tillhouse.plans.warehouse import open_star
+from tillhouse.plans.warehouse import open_star, open_tables
 from tillhouse.storage.scratch import cached, materialize
 
 _MEASURES = ("recency_days", "order_count", "monto_total")
 _POINTS_PER_TASK = 100_000
-_SEEDS = range(1, 11)
 _RECENT_DAYS = (30, 91, 365)
 _HABITS = (
     "log1p(recency_days)",
@@ -58,19 +57,33 @@ def behavioural_segments(buyers: DataFrame, segments: int = 5) -> DataFrame:
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(buyers.withColumns(scaled))
     # With rounded moments, fixed seeds and a layout that follows from the data, reruns agree on any cluster.
     arranged = points.repartition(math.ceil(count / _POINTS_PER_TASK), "customer_key")
-    with cached(arranged.sortWithinPartitions("customer_key").select("features")) as features:
-        model = _fit_all_segments(features, segments)
-    return model.transform(points).select(*buyers.columns, "segment_id")
+    with cached(arranged.sortWithinPartitions("customer_key").select("features", *scaled)) as features:
+        centres = _fit_all_segments(features, list(scaled), segments)
+    return points.select(*buyers.columns, _nearest(list(scaled), centres).segment_id.alias("segment_id"))
 
 
-def _fit_all_segments(points: DataFrame, segments: int) -> KMeansModel:
-    """Fit k-means, starting again from another seed if a segment stays empty that need not."""
-    for seed in _SEEDS:
-        model = KMeans(k=segments, seed=seed, initSteps=1 + seed, tol=0.02, predictionCol="segment_id").fit(points)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        if used == segments or used == points.select("features").distinct().count():
-            break
-    return model
+def _nearest(axes: list[str], centres: list[list[float]]) -> Column:
+    """The squared `distance` of a point to its nearest centre, and that centre's `segment_id`."""
+    distances = (" + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(axes, centre)) for centre in centres)
+    choices = (f"struct({distance} AS distance, {number} AS segment_id)" for number, distance in enumerate(distances))
+    return F.expr(f"array_min(array({', '.join(choices)}))")
+
+
+def _fit_all_segments(points: DataFrame, axes: list[str], segments: int) -> list[list[float]]:
+    """The centres of k-means. While a segment is empty, the point that is farthest from its centre starts a new one.
+
+    Such a point stays in its segment, so this ends with all segments in use, or with every point on a centre.
+    """
+    centres = [centre.tolist() for centre in KMeans(k=segments, seed=1, tol=0.02).fit(points).clusterCenters()]
+    while True:
+        placed = points.select(_nearest(axes, centres).alias("nearest"), F.array(*axes).alias("point"))
+        used, (distance, farthest) = placed.selectExpr(
+            "sort_array(collect_set(nearest.segment_id))", "max(struct(nearest.distance, point))"
+        ).first()
+        centres = [centres[number] for number in used]
+        if len(used) == segments or distance == 0:
+            return centres
+        centres.append(farthest)
 
 
 def dated_orders(facts: DataFrame) -> DataFrame:
@@ -109,17 +122,21 @@ def churn_risks(facts: DataFrame, day: date, horizon_days: int) -> DataFrame:
     return buyers(day).select("customer_key", "recency_days", "order_count", "churned", risk.alias("risk"))
 
 
-def lifetime_values(star: Star, day: date | None = None, horizon_days: int = 180) -> DataFrame:
-    """What each customer is expected to spend in the horizon from `day`, by default the day after the last order.
+def lifetime_values(star: Star, day: date, horizon_days: int = 180) -> DataFrame:
+    """What each customer is expected to spend in the horizon from `day`. Later orders are ignored.
 
     `predicted_spend` is `expected_orders`, from a Poisson regression on habits and profile that
     is trained one horizon earlier, times `expected_order_value`, the customer's own mean pulled
     towards everyone's. Cancelled orders are no spend. Customers who have never bought are included.
+    Raises `ValueError` if there are orders, but none from before that earlier horizon to learn from.
     """
     kept = star.facts.where(~F.col("estado_pedido").eqNullSafe(CANCELLED))
     inputs = [dated_orders(kept), star.customers.select("customer_key", "segmento", "fecha_registro")]
     orders, profiles = in_parallel(kept.sparkSession, materialize, inputs).values()
-    day = day or orders.selectExpr("coalesce(date_add(max(fecha), 1), current_date())").first()[0]
+    start = day - timedelta(horizon_days)
+    (first_order,) = orders.agg(F.min("fecha")).first()
+    if first_order and first_order >= start:
+        raise ValueError(f"There is no order before {start} to learn from; choose a shorter horizon")
 
     def customers(as_of: date) -> DataFrame:
         age = F.datediff(F.lit(as_of), "fecha_registro")
@@ -131,7 +148,7 @@ def lifetime_values(star: Star, day: date | None = None, horizon_days: int = 180
             .where("order_count > 0 OR registered")
         )
 
-    examples = customers(day - timedelta(horizon_days))
+    examples = customers(start)
     expected_orders = fit_mean(examples, [*_HABITS, *_PROFILE], "next_orders", "poisson")
     usual_value = orders.where(F.col("fecha") < day).selectExpr("coalesce(avg(double(monto_total)), 0)").scalar()
     spend = F.col("monto_total").cast("double") + _PRIOR_ORDERS * usual_value
@@ -146,7 +163,7 @@ def lifetime_values(star: Star, day: date | None = None, horizon_days: int = 180
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of buyers, learned from recency, frequency and spend."""
-    return behavioural_segments(rfm_measures(open_star(spark, data_dir).facts))
+    return behavioural_segments(rfm_measures(open_star(spark, data_dir).orders))
 
 
 def customer_churn_risk(
@@ -156,6 +173,7 @@ def customer_churn_risk(
     return churn_risks(open_star(spark, data_dir).facts, day, horizon_days)
 
 
-def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's expected net spend in the next 180 days, to steer retention budgets."""
-    return lifetime_values(open_star(spark, data_dir))
+def customer_lifetime_value(spark: SparkSession, data_dir: str, horizon_days: int = 180) -> DataFrame:
+    """Each customer's expected net spend in the 180 days from the latest load of orders, to steer retention budgets."""
+    tables = open_tables(spark, data_dir)
+    return lifetime_values(tables.star(), tables.last_load_day(ORDERS) or date.today(), horizon_days)

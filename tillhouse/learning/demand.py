@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import order_day
-from tillhouse.learning.regression import fit_mean
+from tillhouse.learning.regression import fit_shrunk_mean
 from tillhouse.model.star import Star
 from tillhouse.operators.joins import group_join, lookup_join
 from tillhouse.plans.warehouse import open_star
@@ -16,6 +16,8 @@ from tillhouse.storage.scratch import materialize
 
 _DAYS_PER_YEAR = 365.25
 _LEVEL_DAYS = 28
+# In days without any effect that the history has to outweigh.
+_WEEKDAY_PENALTY, _YEARLY_PENALTY = 0.25, 4.0
 _WEEKDAYS = [f"weekday(fecha) = {weekday}" for weekday in range(1, 7)]
 _YEARLY = [
     f"offset_days / {_DAYS_PER_YEAR}",
@@ -28,10 +30,10 @@ def _categorized(star: Star) -> DataFrame:
 
 
 def _calendar_pattern(history: DataFrame) -> Column:
-    """The units that all categories together can expect on a day. Trend and seasons need a year to learn from."""
+    """The units that all categories together can expect on a day. On a short history, trend and seasons stay small."""
     totals = history.groupBy("fecha", "offset_days").agg(F.sum("units").alias("units"))
-    features = _WEEKDAYS + (_YEARLY if totals.count() > _DAYS_PER_YEAR else [])
-    return F.exp(fit_mean(totals, features, "ln(units)", "gaussian"))
+    penalties = dict.fromkeys(_WEEKDAYS, _WEEKDAY_PENALTY) | dict.fromkeys(_YEARLY, _YEARLY_PENALTY)
+    return F.exp(fit_shrunk_mean(totals, penalties, "ln(units)"))
 
 
 def demand_forecast(star: Star, start: date, days: int = 28) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ _ORDER_FEATURES = (
     "account_age IS NULL",
     *(f"account_age <= {days}" for days in (30, 365)),
 )
-# The distance from the 5th to the 95th percentile of a normal distribution, in standard deviations.
-_NORMAL_RANGE = 3.29
+# The spread that peers show counts as much as the least one once they are this many.
+_PRIOR_PEERS = 10
 
 
 def cancellation_risks(orders: DataFrame, customers: DataFrame, day: date) -> DataFrame:
@@ -59,17 +60,20 @@ def cancellation_risks(orders: DataFrame, customers: DataFrame, day: date) -> Da
 class Signal:
     """A value that is judged against the rows with the same `peers`.
 
-    `least_spread` is the variation that is unremarkable even among peers that never vary.
+    `least_spread` is the variation that is unremarkable even among peers that never vary. The
+    spread is measured without the share `tail` of the peers at either end.
     """
 
     name: str
     value: str
     peers: str
     least_spread: float
+    tail: float = 0.05
 
 
 _LINE_SIGNALS = (
-    Signal("price", "ln(greatest(precio_unitario, 0.01))", "product_key", 0.15),
+    # Many products have a handful of lines, among which a single wrong price is already a large share.
+    Signal("price", "ln(greatest(precio_unitario, 0.01))", "product_key", 0.15, tail=0.25),
     Signal("discount", "double(descuento)", "categoria", 0.05),
     Signal("quantity", "ln(cantidad)", "canal_venta", 0.5),
 )
@@ -83,12 +87,15 @@ def with_deviations(rows: DataFrame, signals: tuple[Signal, ...]) -> DataFrame:
     """Add for each signal how many spreads a row lies from the median of its peers.
 
     Median and spread come from percentiles, which the outliers being looked for cannot move.
+    Where peers are too few for that, their spread is pulled towards the least one.
     """
 
     def norms(signal: Signal) -> DataFrame:
-        percentiles = f"percentile_approx({signal.value}, array(0.05, 0.5, 0.95), 1000) AS p"
-        spread = f"greatest((p[2] - p[0]) / {_NORMAL_RANGE}, {signal.least_spread}) AS spread"
-        return rows.groupBy(signal.peers).agg(F.expr(percentiles)).selectExpr(signal.peers, "p[1] AS median", spread)
+        percentiles = F.percentile_approx(F.expr(signal.value), [signal.tail, 0.5, 1 - signal.tail], 1000)
+        shown = (F.col("p")[2] - F.col("p")[0]) / (2 * NormalDist().inv_cdf(1 - signal.tail))
+        excess = F.greatest(shown - signal.least_spread, F.lit(0)) * F.col("peers") / (F.col("peers") + _PRIOR_PEERS)
+        learned = rows.groupBy(signal.peers).agg(percentiles.alias("p"), F.count("*").alias("peers"))
+        return learned.select(signal.peers, F.col("p")[1].alias("median"), (signal.least_spread + excess).alias("spread"))
 
     judged = rows
     for signal, learned in materialize_each(rows.sparkSession, norms, signals).items():

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,18 @@ def fit_mean(examples: DataFrame, features: Sequence[str], label: str, family: s
     return F.expr(_MEANS[family].format(" + ".join([f"{model.intercept!r}D", *terms])))
 
 
+def fit_shrunk_mean(examples: DataFrame, penalties: Mapping[str, float], label: str) -> Column:
+    """Like a gaussian `fit_mean`, where each feature is held back by so many imagined examples that show no effect.
+
+    A feature thus gains weight gradually, as the examples come to tell it apart from the others.
+    """
+    numbers = ["1D", *(f"double({feature})" for feature in penalties)]
+    products = [f"coalesce(sum({one} * {other}), 0)" for one in numbers for other in [*numbers, f"double({label})"]]
+    moments = np.reshape(examples.selectExpr(f"array({', '.join(products)})").first()[0], (len(numbers), -1))
+    weights = np.linalg.solve(moments[:, :-1] + np.diag([_RIDGE, *penalties.values()]), moments[:, -1])
+    return F.expr(" + ".join(f"{float(weight)!r}D * {number}" for weight, number in zip(weights, numbers)))
+
+
 def with_effect(rows: DataFrame, examples: DataFrame, column: str, label: str, prior_rows: int = 30) -> DataFrame:
     """Add `<column>_effect`: the log of how much a value of a text column raises the rate of a true label.
 

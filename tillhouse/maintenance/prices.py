@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import ratio, sum_or_zero
 from tillhouse.functions.dates import order_day
-from tillhouse.model.entities import PRODUCTS
+from tillhouse.model.entities import ORDERS, PRODUCTS
 from tillhouse.operators.history import as_of_join, daily_states, extend_history, versions
 from tillhouse.plans.warehouse import open_tables
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.locations import Location
+from tillhouse.storage.scratch import materialize
 from tillhouse.streaming.views import LiveView
 
 _SCHEMA = """
@@ -66,30 +68,46 @@ def list_price_gaps(facts: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def units_around_changes(facts: DataFrame, history: DataFrame, days: int) -> DataFrame:
-    """For each change of a list price, the units sold in the `days` before it and in as many from it on.
+def units_around_changes(facts: DataFrame, history: DataFrame, days: int, today: date | None) -> DataFrame:
+    """For each change of a list price, the units sold in up to `days` before it and as many from it on.
 
-    `elasticity` is the relative change in units per relative change in price, each measured
-    against the mean of before and after. It is null if nothing was sold in either period.
+    A period ends early at the neighbouring change, and at the first or the last sale of any product up
+    to `today`; `days_before` and `days_after` tell how long each was. `elasticity` is the relative
+    change in units per day, per relative change in price, each measured against the mean of before
+    and after. It is null if a period has no day, or if nothing was sold in either.
     """
-    before = F.lag("precio_unitario").over(Window.partitionBy("product_id").orderBy("valid_from"))
-    changes = history.withColumns({"price_before": before, "price_after": F.col("precio_unitario")})
-    sold = _daily_sales(facts).withColumnRenamed("product_id", "sold_id")
-    offset = F.datediff("fecha", "valid_from")
+    sold = materialize(_daily_sales(facts).where(F.col("fecha") <= F.lit(today)).withColumnRenamed("product_id", "sold_id"))
+    first_day, last_day = (F.lit(day).cast("date") for day in sold.agg(F.min("fecha"), F.max("fecha")).first())
+    in_order, changed_on = Window.partitionBy("product_id").orderBy("valid_from"), F.col("changed_on")
+    changes = history.select(
+        "product_id",
+        F.col("valid_from").alias("changed_on"),
+        F.lag("precio_unitario").over(in_order).alias("price_before"),
+        F.col("precio_unitario").alias("price_after"),
+        F.greatest(F.date_sub("valid_from", days), F.lag("valid_from").over(in_order)).alias("since"),
+        F.least(F.date_add("valid_from", days), "valid_to").alias("until"),
+    ).dropna(subset="price_before")
+
+    def observed_days(start: Column, end: Column) -> Column:
+        overlap = F.datediff(F.least(end, F.date_add(last_day, 1)), F.greatest(start, first_day))
+        return F.when(last_day.isNotNull() & (overlap > 0), overlap).otherwise(0)
+
+    nearby = F.expr("product_id = sold_id AND fecha >= since AND fecha < until")
+    lengths = observed_days(F.col("since"), changed_on), observed_days(changed_on, F.col("until"))
+    rates = (ratio(F.col(f"units_{side}"), F.col(f"days_{side}")) for side in ("before", "after"))
     return (
-        changes.where("version > 1")
-        .join(sold, (F.col("product_id") == F.col("sold_id")) & offset.between(-days, days - 1), "left")
-        .groupBy("product_id", F.col("valid_from").alias("changed_on"), "price_before", "price_after")
+        changes.withColumns(dict(zip(("days_before", "days_after"), lengths)))
+        .join(sold, nearby, "left")
+        .groupBy("product_id", "changed_on", "price_before", "price_after", "days_before", "days_after")
         .agg(
-            sum_or_zero("units", where=offset < 0).alias("units_before"),
-            sum_or_zero("units", where=offset >= 0).alias("units_after"),
+            sum_or_zero("units", where=F.col("fecha") < changed_on).alias("units_before"),
+            sum_or_zero("units", where=F.col("fecha") >= changed_on).alias("units_after"),
         )
-        .withColumn("elasticity", _relative_change("units") / _relative_change("price"))
+        .withColumn("elasticity", _relative_change(*rates) / _relative_change(F.col("price_before"), F.col("price_after")))
     )
 
 
-def _relative_change(measure: str) -> Column:
-    before, after = F.col(f"{measure}_before"), F.col(f"{measure}_after")
+def _relative_change(before: Column, after: Column) -> Column:
     return 2 * ratio(after - before, after + before)
 
 
@@ -106,6 +124,7 @@ def sales_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_change_impact(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
-    """How a product's sales moved in the four weeks after each change of its list price."""
+    """How a product's daily sales moved in the four weeks after each change of its list price."""
     tables = open_tables(spark, data_dir)
-    return units_around_changes(tables.star().facts, list_prices(tables.bronze(PRODUCTS)), days)
+    history = list_prices(tables.bronze(PRODUCTS))
+    return units_around_changes(tables.star().facts, history, days, tables.last_load_day(ORDERS))
