@@ -9,6 +9,7 @@ from tests.compare import assert_matches_definition, rows_of, values_of
 from tests.samples import bronze_frame, day, load, record, write_export
 from tillhouse.maintenance.customers import CurrentCustomers
 from tillhouse.maintenance.files import LoadArchive, bronze_compaction, export_by_month
+from tillhouse.maintenance.inventory import InventoryFact
 from tillhouse.maintenance.members import ProductMembers
 from tillhouse.maintenance.prices import PriceHistory
 from tillhouse.maintenance.statuses import LiveSales, latest_statuses
@@ -63,6 +64,21 @@ def test_a_status_merge_rewrites_only_months_that_change_and_only_once(spark, fo
     assert sales.store.current().number == 2
 
 
+def test_the_stock_fact_fills_gaps_and_leaves_closed_months_alone(spark, folder):
+    stocks = {0: 5, 40: -1, 45: 7, 100: None}
+    deliveries = [row for loaded, stock in stocks.items() for row in load(loaded, record(PRODUCTS, 1, stock_actual=stock))]
+    fact = InventoryFact(folder)
+    fact.refresh(bronze_frame(spark, PRODUCTS, deliveries[:2]))
+    assert values_of(fact.read(), "stock_value") == [None, 50]
+    files = set(fact.read().inputFiles())
+
+    for _ in range(2):
+        fact.refresh(bronze_frame(spark, PRODUCTS, deliveries))
+    found = rows_of(fact.read(), "snapshot_month", "reported_on", "stock_value")
+    assert found == [(day(0), day(0), 50), (day(31), day(45), 70), (day(61), day(45), 70), (day(92), day(100), None)]
+    assert len(files & set(fact.read().inputFiles())) == 1 and fact.store.current().number == 2
+
+
 def test_exporting_again_replaces_all_months(spark, folder):
     schema = "anio int, mes int, note string"
     first = export_by_month(small_frame(spark, [(2023, 12, "old"), (2024, 1, "old")], schema), folder)
