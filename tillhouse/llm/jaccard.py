@@ -205,7 +205,8 @@ def _links(shared: DataFrame, blocks: DataFrame, threshold: Fraction, count_link
 def _tiled(members: DataFrame, tile_weight: int) -> DataFrame:
     order = ["block", "settled", "size", "node"]
     ordered = running_totals(materialize(members.select(*order, "weight")), [], order, sums=["weight"])
-    return materialize(ordered.selectExpr(*order, "position", f"(weight_running - weight) div {tile_weight} AS tile"))
+    tile = f"(weight_running - weight) div {tile_weight} AS tile"
+    return materialize(ordered.selectExpr(*order, "weight", "position", tile))
 
 
 def _tile_pairs(tiles: DataFrame, threshold: Fraction, max_distance: int | None = None) -> DataFrame:
