@@ -32,8 +32,11 @@ _SIEVE_MASK = np.uint64((1 << 20) - 1)
 _MIN_POSITIVE_TEXTS = 3
 # A G-statistic that chance reaches once in ten thousand features.
 _MIN_ASSOCIATION = 15.1
+# Words that merely mark a language or a topic are less than this many times as common in toxic texts.
+_MIN_LIFT = 4
 _MAX_FEATURES = 4096
-_STEPS = 300
+_CELLS_AT_ONCE = 1 << 16
+_STEPS = 200
 _LEARNING_RATE = 0.3
 _L1_PENALTY, _L2_PENALTY = 0.1, 0.3
 
@@ -52,10 +55,18 @@ class _Presence:
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.features, values[self.texts], self.shape[1])
 
+    def holders(self, group_of_text: np.ndarray, groups: int) -> np.ndarray:
+        """Groups by features: how many texts of the group have the feature."""
+        counts = np.zeros(groups * self.shape[1], np.int64)
+        for some in (slice(first, first + _CELLS_AT_ONCE) for first in range(0, len(self.texts), _CELLS_AT_ONCE)):
+            np.add.at(counts, group_of_text.take(self.texts[some]) * self.shape[1] + self.features[some], 1)
+        return counts.reshape(groups, self.shape[1])
+
     def columns(self, chosen: np.ndarray) -> _Presence:
-        """The matrix of the ascending features `chosen` alone."""
-        kept = np.isin(self.features, chosen, kind="table")
-        return _Presence(self.texts[kept], np.searchsorted(chosen, self.features[kept]), (self.shape[0], len(chosen)))
+        """The matrix of the features that `chosen` marks."""
+        kept = np.flatnonzero(chosen[self.features])
+        numbers = (np.cumsum(chosen) - 1)[self.features[kept]]
+        return _Presence(self.texts[kept].astype(np.intp), numbers, (self.shape[0], int(chosen.sum())))
 
 
 @dataclass(frozen=True)
@@ -93,6 +104,9 @@ class Link:
     def probabilities(self, presence: _Presence, earlier: np.ndarray) -> np.ndarray:
         return sigmoid(presence.times(self.feature_weights) + (earlier * self.earlier_weights).sum(axis=1) + self.bias)
 
+    def restricted_to(self, chosen: np.ndarray) -> Link:
+        return Link(self.feature_weights[chosen], self.earlier_weights, self.bias)
+
 
 @dataclass(frozen=True)
 class ToxicityChain:
@@ -134,18 +148,21 @@ def fit_chain(texts: pa.Array, labels: Mapping[str, np.ndarray], folds: int) ->
     """Fit one link per entry of `labels`, in order. Equal texts share a fold."""
     vocabulary = _recurring_features(texts.filter(np.any(list(labels.values()), axis=0)))
     presence = vocabulary.presence(texts)
-    fold_of = np.array([xxhash.xxh3_64_intdigest(text) % folds for text in texts.cast(pa.binary()).to_pylist()])
+    encoded = texts.cast(pa.binary()).to_pylist()
+    fold_of = np.array([xxhash.xxh3_64_intdigest(text) % folds for text in encoded], np.int64)
     links, earlier = {}, np.empty((len(texts), 0))
     for category, truth in labels.items():
-        links[category] = _fit_link(presence, earlier, truth, np.ones(len(texts), bool))
+        holders = presence.holders(2 * fold_of + truth, 2 * folds).reshape(folds, 2, presence.shape[1])
+        links[category] = _fit_link(presence, earlier, truth, np.ones(len(texts), bool), holders.sum(axis=0))
         out_of_fold = np.zeros(len(texts))
-        for held_out in (fold_of == fold for fold in range(folds)):
-            link = _fit_link(presence, earlier, truth, ~held_out)
-            out_of_fold[held_out] = link.probabilities(presence, earlier)[held_out]
+        for fold in range(folds if len(links) < len(labels) else 0):
+            link = _fit_link(presence, earlier, truth, fold_of != fold, holders.sum(axis=0) - holders[fold])
+            used = link.feature_weights > 0
+            out_of_fold += (fold_of == fold) * link.restricted_to(used).probabilities(presence.columns(used), earlier)
         earlier = np.column_stack([earlier, out_of_fold])
 
     used = np.any([link.feature_weights for link in links.values()], axis=0)
-    links = {name: Link(link.feature_weights[used], link.earlier_weights, link.bias) for name, link in links.items()}
+    links = {name: link.restricted_to(used) for name, link in links.items()}
     return ToxicityChain(Vocabulary(vocabulary.hashes[used]), links)
 
 
@@ -184,31 +201,32 @@ def _mention(texts: pa.Array, seeds: Sequence[str]) -> np.ndarray:
 def _recurring_features(positive: pa.Array) -> Vocabulary:
     hashes = [distinct(_features(positive[start:end])[1]) for start, end in slices(positive)]
     vocabulary = Vocabulary(distinct(np.concatenate(hashes)))
-    holders = vocabulary.presence(positive).transposed_times(np.ones(len(positive)))
+    (holders,) = vocabulary.presence(positive).holders(np.zeros(len(positive), np.int64), 1)
     return Vocabulary(vocabulary.hashes[holders >= _MIN_POSITIVE_TEXTS])
 
 
-def _telling_features(presence: _Presence, truth: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The features that are clearly more common in the positive texts among `rows`."""
-    classes = np.array([rows & truth, rows & ~truth])
-    totals = classes.sum(axis=1, keepdims=True)
-    having = np.array([np.bincount(presence.features[of[presence.texts]], minlength=presence.shape[1]) for of in classes])
-    observed = np.array([having, totals - having]) + 1e-9
-    expected = observed.sum(axis=1, keepdims=True) * (totals + 1e-9) / (totals.sum() + 2e-9)
-    association = 2 * (observed * np.log(observed / expected)).sum(axis=(0, 1)) * (observed[0, 0] > expected[0, 0])
-    best = np.argsort(-association, kind="stable")[:_MAX_FEATURES]
-    return np.sort(best[association[best] >= _MIN_ASSOCIATION])
+def _telling_features(holders: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Marks the features that a clearly greater share of the positive texts has than of the negative ones."""
+    totals = totals[:, None] + 2e-9
+    observed = np.array([holders + 1e-9, totals - holders - 1e-9])
+    expected = observed.sum(axis=1, keepdims=True) * totals / totals.sum()
+    association = 2 * (observed * np.log(observed / expected)).sum(axis=(0, 1))
+    of_negative, of_positive = observed[0] / totals
+    association[of_positive < _MIN_LIFT * of_negative] = 0
+    association[np.argsort(-association, kind="stable")[_MAX_FEATURES:]] = 0
+    return association >= _MIN_ASSOCIATION
 
 
-def _fit_link(presence: _Presence, earlier: np.ndarray, truth: np.ndarray, rows: np.ndarray) -> Link:
+def _fit_link(presence: _Presence, earlier: np.ndarray, truth: np.ndarray, rows: np.ndarray, holders: np.ndarray) -> Link:
     """Logistic regression on `rows`. No feature may count against toxicity, so harmless text cannot dilute abuse.
 
     Positive texts are rare, and are weighted up so that together they count as much as the others.
+    `holders` counts the negative and the positive texts among the rows that have each feature.
     """
     importance = rows * np.where(truth, max(1, (rows & ~truth).sum() / max(1, (rows & truth).sum())), 1)
-    chosen = _telling_features(presence, truth, rows)
+    chosen = _telling_features(holders, np.bincount(truth[rows], minlength=2))
     narrow = presence.columns(chosen)
-    link = Link(np.zeros(len(chosen)), np.zeros(earlier.shape[1]), np.zeros(1))
+    link = Link(np.zeros(narrow.shape[1]), np.zeros(earlier.shape[1]), np.zeros(1))
     optimiser = Adam(link.feature_weights, link.earlier_weights, link.bias)
     for step in range(_STEPS):
         errors = (link.probabilities(narrow, earlier) - truth) * importance
