@@ -22,7 +22,7 @@ def text_udf(function: Callable[..., pa.Array], returns: str, slice_bytes: int =
     """A column function that calls `function(texts, *others)` on slices of whole texts, with nulls made empty."""
 
     def apply(texts, *others):
-        texts = pc.fill_null(texts, "").cast(pa.string())
+        texts = filled(texts)
         spans = slices(texts, slice_bytes)
         return pa.concat_arrays([function(*(column[start:end] for column in (texts, *others))) for start, end in spans])
 
@@ -30,9 +30,14 @@ def text_udf(function: Callable[..., pa.Array], returns: str, slice_bytes: int =
     return F.arrow_udf(apply, returns)
 
 
+def filled(texts: pa.Array) -> pa.Array:
+    """Plain strings, with nulls made empty."""
+    return (pc.fill_null(texts, "") if texts.null_count else texts).cast(pa.string())
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of about `slice_bytes` each. A text is never divided, so one may overhang."""
-    offsets = utf8(texts)[1]
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())
     cuts = [0, *(np.flatnonzero(np.diff(offsets[:-1] // slice_bytes)) + 1).tolist(), len(texts)]
     return zip(cuts, cuts[1:])
 
