@@ -18,7 +18,7 @@ from tillhouse.llm.packing import BestFit, assemble_sequences, cut_into_pieces,
 from tillhouse.llm.queries import TOKENIZER_FILE, packed_pieces
 from tillhouse.llm.tokens import Encoder
 
-PIECES = ["a", "B", "'s", " ", "\n", "\x1c", "\xa0", "́", "Σ", "İ", "7", "?!", "<|endoftext|>", "数", "\x00"]
+PIECES = ["a", "B", "'s", " ", "\n", "\x1c", "\xa0", "\u0301", "Σ", "İ", "7", "?!", "<|endoftext|>", "数", "\x00"]
 
 
 def vocabulary(name=TOKENIZER_FILE):
@@ -44,9 +44,10 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of,
     assert ids.tolist() == sum(map(ids_of, texts), [])
 
 
-def test_forgetting_words_changes_no_id(encoder, ids_of, monkeypatch):
-    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_WORDS", 20)
-    for text in (prose(100, seed) for seed in range(4)):
+def test_forgetting_words_changes_no_id(ids_of, monkeypatch):
+    monkeypatch.setattr(tokens, "_SLOTS", 64)
+    encoder, long = Encoder(vocabulary().read_text(encoding="utf-8")), "k" * 24
+    for text in (f"{prose(100, seed)} {long} {long}{seed} 1,2,3,4,5,6,7,8" for seed in range(4)):
         assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 
@@ -62,7 +63,8 @@ def test_each_piece_goes_to_the_tightest_sequence(capacity, numbers):
     sequences, filled = BestFit(capacity), {}
     for length in (1 + number % capacity for number in numbers):
         number, offset = sequences.place(length)
-        assert offset == filled.get(number, 0) == max([0, *(used for used in filled.values() if used + length <= capacity)])
+        fitting = [used for used in filled.values() if used + length <= capacity]
+        assert offset == filled.get(number, 0) == max(fitting, default=0)
         filled[number] = offset + length
 
 
@@ -91,16 +93,20 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark, ids_of):
     pieces = cut_into_pieces(documents_of(spark, ODD_ROWS, "length", "ids"), vocabulary(), end_id=1, capacity=512)
     packed = pack_pieces(pieces.selectExpr("*", "'stale' AS offset"), capacity=512, shard_pieces=100)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed, 0, 512).collect()}
-    found = [(row.doc_id, row.start, sequences[row.sequence_id][row.offset :][: row.length].tolist()) for row in packed.collect()]
+    found = [
+        (row.doc_id, row.start, sequences[row.sequence_id][row.offset : row.offset + row.length].tolist())
+        for row in packed.collect()
+    ]
     documents = [(doc_id, [*ids_of(text), 1]) for doc_id, text in ODD_ROWS]
-    expected = [(doc_id, start, ids[start : start + 512]) for doc_id, ids in documents for start in range(0, len(ids), 512)]
+    expected = [(doc_id, at, ids[at : at + 512]) for doc_id, ids in documents for at in range(0, len(ids), 512)]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert len({sequence_id >> 32 for sequence_id in sequences}) > 3
 
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     pieces = [(0, 0, 3, b"\7\0\0\0" * 3), (0, 3, 1, b"\1\0\0\0"), (1, 0, 6, b"\7\0\0\0" * 6)]
-    found = assemble_sequences(spark.createDataFrame(pieces, ["sequence_id", "offset", "length", "ids"]), pad_id=9, capacity=8)
+    packed = spark.createDataFrame(pieces, ["sequence_id", "offset", "length", "ids"])
+    found = assemble_sequences(packed, pad_id=9, capacity=8)
     assert [(np.frombuffer(ids, "<u4").tolist(), *rest) for _, ids, *rest in rows_of(found)] == [
         ([7, 7, 7, 1], 0, [0, 3]),
         ([7, 7, 7, 7, 7, 7, 9, 9], 2, [0]),

@@ -16,18 +16,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.batches import offsets_of, owners, ranges, slices
+from tillhouse.llm.batches import filled, offsets_of, owners, ranges, slices
 from tillhouse.llm.tokens import shared_encoder
 from tillhouse.shipping import ship_library
 from tillhouse.storage.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def cut_into_pieces(
@@ -47,10 +46,11 @@ def cut_into_pieces(
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = shared_encoder(definition.value)
         for batch in batches:
-            texts = pc.fill_null(batch["text"], "").cast(pa.string())
+            texts = filled(batch["text"])
             for start, end in slices(texts, _SLICE_BYTES):
                 ids, counts = encoder.encode(texts[start:end])
-                yield _pieces(batch["doc_id"][start:end], np.insert(ids, np.cumsum(counts), end_id), counts + 1, capacity)
+                ended = np.insert(ids, np.cumsum(counts), end_id)
+                yield _pieces(batch["doc_id"][start:end], ended, counts + 1, capacity)
 
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     return documents.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
@@ -99,7 +99,10 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_
     filler = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), padding.cast("int")))
     ids = F.aggregate("pieces", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece.ids))
     return sequences.select(
-        "sequence_id", F.concat(ids, filler).alias("ids"), padding.alias("padding"), F.col("pieces.offset").alias("offsets")
+        "sequence_id",
+        F.concat(ids, filler).alias("ids"),
+        padding.alias("padding"),
+        F.col("pieces.offset").alias("offsets"),
     )
 
 
@@ -147,7 +150,8 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: in
     document = owners(per_document)
     starts = capacity * ranges(np.zeros_like(per_document), per_document)
     lengths = np.minimum(counts[document] - starts, capacity)
-    buffers = [None, pa.py_buffer((4 * offsets_of(lengths)).astype(np.int32)), pa.py_buffer(ids.astype("<u4", copy=False))]
+    byte_offsets = (4 * offsets_of(lengths)).astype(np.int32)
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(ids.astype("<u4", copy=False))]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),

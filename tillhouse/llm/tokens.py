@@ -2,34 +2,72 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import offsets_of
+from tillhouse.llm.batches import offsets_of, utf8
+from tillhouse.llm.hashing import mix
 
-# Some 60 MB. When the memory is full, its later half is forgotten; frequent words come early.
-_MAX_REMEMBERED_WORDS = 1_500_000
-_MAX_REMEMBERED_BYTES = 96 << 20
+# A memory of this shape takes 100 MB for a vocabulary of 16-bit ids.
+_SLOTS, _WORD_BYTES, _WORD_IDS = 1 << 21, 24, 12
+_ID_LISTS = pa.list_(pa.uint32())
 _TEXTS_AT_ONCE = 2048
 _SPACING_PROBE = " It's one\ttest,\n\nof  12 spaced wörds. "
 
 
+class _WordMemory:
+    """The ids of words, in a table of fixed size. A word has one slot, and takes it from the word before."""
+
+    def __init__(self, greatest_id: int):
+        self._words = np.zeros((_SLOTS, _WORD_BYTES // 8), np.uint64)
+        self._ids = np.zeros((_SLOTS, _WORD_IDS), np.min_scalar_type(greatest_id))
+        self._counts = np.zeros(_SLOTS, np.uint8)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct words. Those that are not remembered are encoded, and then remembered if they fit."""
+        padded = pc.binary_slice(pc.ascii_rpad(words, _WORD_BYTES).cast(pa.binary()), 0, _WORD_BYTES)
+        keys = np.frombuffer(utf8(padded)[0], np.uint64).reshape(len(words), self._words.shape[1])
+        slots = (reduce(lambda hashes, part: mix(hashes ^ part), keys.T, np.uint64(0)) % np.uint64(_SLOTS)).astype(int)
+        short = pc.binary_length(words).to_numpy() < _WORD_BYTES
+        is_known = short & (self._words.take(slots, axis=0) == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        remembered, encoded = self._read(slots[known]), encode(words.take(new))
+        fitting = np.flatnonzero(short[new] & (encoded.value_lengths().to_numpy() <= _WORD_IDS))
+        taken, first = np.unique(slots[new[fitting]], return_index=True)
+        self._write(taken, keys[new[fitting[first]]], encoded.take(fitting[first]))
+        places = np.empty(len(words), int)
+        places[np.concatenate([known, new])] = np.arange(len(words))
+        return pa.concat_arrays([remembered, encoded]).take(places)
+
+    def _read(self, slots: np.ndarray) -> pa.ListArray:
+        counts = self._counts[slots]
+        ids = self._ids.take(slots, axis=0)[np.arange(_WORD_IDS) < counts[:, None]]
+        return pa.ListArray.from_arrays(offsets_of(counts), ids.astype(np.uint32))
+
+    def _write(self, slots: np.ndarray, keys: np.ndarray, ids: pa.ListArray) -> None:
+        counts, rows = ids.value_lengths().to_numpy(), np.zeros((len(slots), _WORD_IDS), self._ids.dtype)
+        rows[np.arange(_WORD_IDS) < counts[:, None]] = ids.flatten().to_numpy()
+        self._words[slots], self._ids[slots], self._counts[slots] = keys, rows, counts
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives, without special tokens added.
 
-    A tokenizer that drops white space encodes each word on its own. For such a one, each distinct
-    word is encoded once and remembered, which is many times faster than encoding running text.
+    A tokenizer that drops white space encodes each word on its own. For such a one, the ids of
+    words are remembered, which is many times faster than encoding running text.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._memory = _WordMemory(max(self._tokenizer.get_vocab().values()))
         whole, apart = (self._encode_each(pa.array(texts)) for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
         self.by_word = whole.flatten().equals(apart.flatten())
 
@@ -39,25 +77,17 @@ class Encoder:
             ids = self._encode_each(texts)
             return ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
         words = pc.ascii_split_whitespace(texts)
-        ids = self._encode_words(words.flatten())
+        numbered = words.flatten().dictionary_encode()
+        ids = self._memory.ids_of(numbered.dictionary, self._encode_each).take(numbered.indices)
         word_offsets = offsets_of(ids.value_lengths().to_numpy())
         return ids.flatten().to_numpy(), np.diff(word_offsets[offsets_of(words.value_lengths().to_numpy())])
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        while len(self._words) > _MAX_REMEMBERED_WORDS or self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_each(numbered.dictionary[known:])])
-        self._words, self._ids = numbered.dictionary, ids
-        return ids.take(numbered.indices[known:])
-
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        found = [self._ids[:0]]
+        found = [pa.array([], _ID_LISTS)]
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             some = texts[first : first + _TEXTS_AT_ONCE].to_pylist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            found.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+            found.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(found)
 
 
