@@ -19,7 +19,8 @@ def benchmark_of(spark, items):
 
 
 def found_items(documents, benchmark, **options):
-    return [items for _, items in rows_of(find_benchmark_items(documents, benchmark, **options), "doc_id", "matches.item_id")]
+    found = find_benchmark_items(documents, benchmark, **options)
+    return [items for _, items in rows_of(found, "doc_id", "matches.item_id")]
 
 
 def test_sliding_fingerprints_are_the_weighted_votes_of_each_window():
@@ -68,10 +69,11 @@ def test_copies_with_a_changed_word_are_found_across_several_blocks(spark):
 
 def test_odd_rows_and_odd_items(spark):
     documents = documents_of(spark, ODD_ROWS, "matches")
-    items = [(1, None), (2, ""), (3, "12 34"), (None, prose(30, "no id")), (5, prose(60, "twice")), (5, prose(60, "twice"))]
+    items = [(1, None), (2, ""), (3, "12 34"), (None, prose(30, "no id")), *[(5, prose(60, "twice"))] * 2]
     found = find_benchmark_items(documents, benchmark_of(spark, items)).where("size(matches) > 0")
     assert rows_of(found, "doc_id", "matches.item_id") == [(None, [None]), (6, [5]), (6, [5])]
-    assert values_of(drop_contaminated(documents, benchmark_of(spark, items)), "matches") == ["extra"] * (len(ODD_ROWS) - 3)
+    kept = drop_contaminated(documents, benchmark_of(spark, items))
+    assert values_of(kept, "matches") == ["extra"] * (len(ODD_ROWS) - 3)
     assert rows_of(drop_contaminated(documents, benchmark_of(spark, []))) == rows_of(documents)
     assert found_items(documents_of(spark, []), benchmark_of(spark, items[:3])) == []
 
@@ -82,4 +84,5 @@ def test_stored_documents_are_flagged_if_they_hold_an_item_word_for_word(spark,
 
     documents, items = stored(medium_export, "documents"), spaced(stored(medium_export, "benchmark").text)
     expected = sorted(documents.doc_id[[any(item in text for item in items) for text in spaced(documents.text)]])
-    assert expected and values_of(benchmark_contamination(spark, str(medium_export)).where("contaminated"), "doc_id") == expected
+    flagged = benchmark_contamination(spark, str(medium_export)).where("contaminated")
+    assert expected and values_of(flagged, "doc_id") == expected

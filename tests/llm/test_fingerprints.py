@@ -22,7 +22,8 @@ def test_samples_collide_as_often_as_the_generalised_jaccard_similarity(spark):
         for trial in range(TRIALS)
         for side, counts in enumerate(pair)
     ]
-    found = weighted_fingerprints(spark.createDataFrame(rows, ["pair", "trial", "side", "text"]), ["pair", "trial", "side"])
+    keys = ["pair", "trial", "side"]
+    found = weighted_fingerprints(spark.createDataFrame(rows, [*keys, "text"]), keys)
     pairs = found.groupBy("pair", "trial").agg(likeness(F.min("fingerprint"), F.max("fingerprint")).alias("likeness"))
     for (one, other), (_, rate) in zip(WEIGHTS, rows_of(pairs.groupBy("pair").avg("likeness"))):
         exact = sum(map(min, one, other)) / sum(map(max, one, other))

@@ -61,7 +61,9 @@ def hard_texts():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.integers(0, 8), min_size=1), min_size=2, max_size=40), st.integers(0, 39), st.integers(1, 10))
+@given(
+    st.lists(st.sets(st.integers(0, 8), min_size=1), min_size=2, max_size=40), st.integers(0, 39), st.integers(1, 10)
+)
 def test_trees_find_exactly_the_similar_pairs(sets, split, tenths):
     split, threshold = split % len(sets) or None, Fraction(tenths, 10)
     found = similar_pairs(pa.array(map(list, sets)), np.array(list(map(len, sets))), threshold, split)
@@ -74,7 +76,7 @@ def test_trees_find_exactly_the_similar_pairs(sets, split, tenths):
 
 def test_trees_look_at_few_of_all_pairs(monkeypatch):
     looked_at, may_reach = [], signature_trees._may_reach
-    monkeypatch.setattr(signature_trees, "_may_reach", lambda *given: looked_at.append(len(given[1])) or may_reach(*given))
+    monkeypatch.setattr(signature_trees, "_may_reach", lambda *args: looked_at.append(len(args[1])) or may_reach(*args))
     twins = pa.array([list(range(10 * (row // 2), 10 * (row // 2) + 10)) for row in range(1000)])
     assert sum(len(a) for a, _ in similar_pairs(twins, np.full(1000, 10), Fraction(4, 5))) == 500
     assert sum(looked_at) < 5000
@@ -82,7 +84,8 @@ def test_trees_look_at_few_of_all_pairs(monkeypatch):
 
 def test_classes_and_link_counts_are_exact_across_many_tiles(spark):
     texts = hard_texts()
-    assert rows_of(similarity_classes(numbered(spark, texts), count_links=True, tile_weight=3000)) == all_pairs_classes(texts)
+    found = similarity_classes(numbered(spark, texts), count_links=True, tile_weight=3000)
+    assert rows_of(found) == all_pairs_classes(texts)
 
 
 def test_classes_are_exact_when_connected_sets_do_not_meet_again(spark):

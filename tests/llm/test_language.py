@@ -34,7 +34,8 @@ def plain_scores(word):
         for text in TRAINING.values():
             counts = Counter(gram for known in re.findall(r"\w+", text) for gram in grams(known, size))
             shares = {gram: count / counts.total() for gram, count in counts.items()}
-            tables.append({gram: math.log(10 * share / MIN_SHARE) for gram, share in shares.items() if share >= MIN_SHARE})
+            common = {gram: share for gram, share in shares.items() if share >= MIN_SHARE}
+            tables.append({gram: math.log(10 * share / MIN_SHARE) for gram, share in common.items()})
         if known := [gram for gram in grams(word, size) if any(gram in table for table in tables)]:
             return [sum(table.get(gram, 0) for gram in known) / len(known) for table in tables]
     return [0, 0]
@@ -53,9 +54,9 @@ def test_the_whole_text_decides(spark, model):
 
 
 def test_texts_without_letters_are_undetermined_and_ties_go_to_the_larger_language(spark, model):
-    rows = [*ODD_ROWS, (8, "数据"), (9, "́ — ½")]
+    rows = [*ODD_ROWS, (8, "数据"), (9, "\u0301 — ½")]
     found = identify_languages(documents_of(spark, rows, "score", "lang_pred"), model).collect()
-    assert {row.text for row in found if row.lang_pred == "und"} == {None, "", " \t\r\n", "12 + 34", "́ — ½"}
+    assert {row.text for row in found if row.lang_pred == "und"} == {None, "", " \t\r\n", "12 + 34", "\u0301 — ½"}
     assert len(found) == len(rows) and all((row.score == 0) == (row.lang_pred == "und") for row in found)
     assert [(row.lang_pred, row.score) for row in found if row.doc_id == 8] == [("aa", 0.5)]
 

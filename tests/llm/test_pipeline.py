@@ -40,7 +40,12 @@ def each_stage(spark, folder):
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     clean = {number: prose(60 + number, number) for number in range(40)}
     junk = {number: prose(50, number).replace(" ", "### ") for number in range(40, 60)}
-    planted = {60: clean[3], 61: clean[9] + " lo", 62: f"{prose(30, 62)} {prose(25, 'item')}", 63: f"{prose(70, 63)} token=madeupvalue"}
+    planted = {
+        60: clean[3],
+        61: clean[9] + " lo",
+        62: f"{prose(30, 62)} {prose(25, 'item')}",
+        63: f"{prose(70, 63)} token=madeupvalue",
+    }
     labels = [(number, int(number not in junk)) for number in (*range(5, 55), 63)]
     documents = clean | junk | planted
     folder = write_corpus(tmp_path, documents=documents.items(), labels=labels, benchmark=[(0, prose(25, "item"))])
@@ -61,7 +66,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
 
 def test_odd_rows_pass_every_stage_and_only_a_repeated_row_goes(spark, tmp_path):
-    results = each_stage(spark, write_corpus(tmp_path, documents=ODD_ROWS, labels=[(None, None)], benchmark=[(None, None)]))
+    folder = write_corpus(tmp_path, documents=ODD_ROWS, labels=[(None, None)], benchmark=[(None, None)])
+    results = each_stage(spark, folder)
     assert sorted(rows_of(results["secrets"], "doc_id", "text"), key=repr) == sorted(set(ODD_ROWS), key=repr)
     assert results["packing"].where("start = 0").count() == len(ODD_ROWS) - 1
 

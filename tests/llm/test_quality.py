@@ -59,7 +59,8 @@ def test_odd_rows_all_get_a_score(spark, network):
     result = score_quality(documents_of(spark, ODD_ROWS, "score", "predicted", "note"), network).collect()
     assert len(result) == len(ODD_ROWS)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) and row.note == "extra" for row in result)
-    assert len({row.score for row in result if not row.text}) == len({row.score for row in result if row.doc_id == 6}) == 1
+    assert len({row.score for row in result if not row.text}) == 1
+    assert len({row.score for row in result if row.doc_id == 6}) == 1
 
 
 def test_without_examples_every_text_scores_a_half(spark):
@@ -71,7 +72,8 @@ def test_without_examples_every_text_scores_a_half(spark):
 
 def test_the_sample_is_bounded_and_skips_what_is_no_example(spark):
     documents = documents_of(spark, ODD_ROWS, "quality", "size")
-    labels = spark.createDataFrame([(1, 0), (2, None), (None, 1), (4, 1), (6, 0), (6, 1), (99, 1)], "doc_id long, quality int")
+    labels = [(1, 0), (2, None), (None, 1), (4, 1), (6, 0), (6, 1), (99, 1)]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
     sample = labelled_sample(documents, labels, ["quality"], max_rows=10, max_bytes=1000)
     assert sample.to_pydict() == {"doc_id": [1, 6], "text": ["", prose(60, "twice")], "quality": [0, 1]}
 

@@ -76,7 +76,7 @@ def test_nested_encodings_are_unwrapped_and_mapped_back(names):
     "text, secret, codecs",
     [
         ("a%20b?token%3Dmade-up-value&c", "token%3Dmade-up-value", ("url",)),
-        ("x sec​ret=made-up-value y", "sec​ret=made-up-value", ("unicode",)),
+        ("x sec\u200bret=made-up-value y", "sec\u200bret=made-up-value", ("unicode",)),
         ("x token%25253Dmade-up-value y", "token%25253Dmade-up-value", ("url",) * 3),
         (f"a.example/v/{in_base64(ACCESS_KEY.encode())}", f"example/v/{in_base64(ACCESS_KEY.encode())}", ("base64",)),
         (in_base64(SECRET.encode("utf-16")), in_base64(SECRET.encode("utf-16")), ("base64", "unicode")),
@@ -102,9 +102,12 @@ def test_a_decompression_bomb_is_reported_instead_of_unpacked():
 
 
 @settings(deadline=None)
-@given(st.binary(max_size=60), st.sampled_from([b"", b"\x1f\x8b\x08", b"x\x9c", b"BZh91AY&SY", b"\xfd7zXZ\0", b"(\xb5/\xfd"]))
+@given(
+    st.binary(max_size=60),
+    st.sampled_from([b"", b"\x1f\x8b\x08", b"x\x9c", b"BZh91AY&SY", b"\xfd7zXZ\0", b"(\xb5/\xfd"]),
+)
 def test_damaged_encodings_are_passed_over(noise, magic):
-    text = f"{in_base64(magic + noise)} %zz%0 \\ud800 &#999999; \0\n​\n{noise.decode('latin-1')}"
+    text = f"{in_base64(magic + noise)} %zz%0 \\ud800 &#999999; \0\n\u200b\n{noise.decode('latin-1')}"
     assert all(0 <= finding.start < finding.end <= len(text) for finding in scan(text))
 
 

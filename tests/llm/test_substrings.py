@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from hypothesis import given, settings
@@ -43,7 +44,7 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 
 def test_a_repeated_passage_stays_only_where_it_came_first(spark):
     passages = [prose(51, f"passage {number}") for number in range(60)]
-    texts = [f"{prose(30 + copy, (copy, passage))} {passage} {prose(20, (passage, copy))}" for copy in (0, 1) for passage in passages]
+    texts = [f"{prose(30 + n, (n, each))} {each} {prose(20, (each, n))}" for n in (0, 1) for each in passages]
     texts += [f"{prose(80, 'own')} {prose(9, 'between')} {prose(80, 'own')}", prose(500, "clean")]
     result = remove_repeated_passages(numbered(spark, texts)).orderBy("doc_id").collect()
     assert [(row.repeated_bytes > 0, row.removed_bytes > 0) for row in result] == (
@@ -62,8 +63,9 @@ def test_stored_documents_are_rewritten_as_one_pass_in_order_would(spark, small_
         for chunk in chunks:
             marks.append(chunk in seen)
             seen.add(chunk)
-        runs = [(old, "".join(chunk for _, chunk in run)) for old, run in groupby(zip(marks, chunks), lambda pair: pair[0])]
-        shared = ("".join(run).encode() for repeated, run in groupby(chunks, lambda chunk: counts[chunk] > 1) if repeated)
+        runs = [(old, "".join(chunk for _, chunk in run)) for old, run in groupby(zip(marks, chunks), itemgetter(0))]
+        by_repetition = groupby(chunks, lambda chunk: counts[chunk] > 1)
+        shared = ["".join(run).encode() for repeated, run in by_repetition if repeated]
         kept = "".join(run for old, run in runs if not old or len(run.encode()) < 100)
         expected.append((document.doc_id, sum(len(run) for run in shared if len(run) >= 100), kept))
     assert rows_of(deduplicated_passages(spark, str(small_export)), "doc_id", "repeated_bytes", "text") == expected

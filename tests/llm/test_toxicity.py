@@ -24,7 +24,8 @@ def chain():
 
 def test_each_category_is_found_by_words_and_stems_anywhere_in_a_text(spark, chain):
     texts = [LONG_TEXT, f"{LONG_TEXT} ZIBBLE", "lo quaxxing mi"]
-    found = score_toxicity(numbered(spark, texts), chain).selectExpr("doc_id", "rude_score > .5", "threat_score > .5", "flagged")
+    scores = score_toxicity(numbered(spark, texts), chain)
+    found = scores.selectExpr("doc_id", "rude_score > .5", "threat_score > .5", "flagged")
     assert rows_of(found) == [(0, False, False, False), (1, True, False, True), (2, False, True, True)]
     assert (chain.links["toxic"].earlier_weights > 0.5).all()
 

@@ -33,12 +33,14 @@ def digest(html):
 
 def write_pages(folder, pages):
     schema = pa.schema({"page_id": "int64", "url": "string", "html": "string", "payload": "int64", "size": "string"})
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, page)) for page in pages], schema), folder / "pages.parquet")
+    rows = [dict(zip(schema.names, page)) for page in pages]
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / "pages.parquet")
     return str(folder)
 
 
 def foreign_record(kind, content_type, block):
-    header = f"WARC/1.0\r\nwarc-type:  {kind}\r\nWARC-Payload-Digest: sha256:{'0' * 64}\r\ncontent-type: {content_type}\r\n"
+    header = f"WARC/1.0\r\nwarc-type:  {kind}\r\ncontent-type: {content_type}\r\n"
+    header += f"WARC-Payload-Digest: sha256:{'0' * 64}\r\n"
     return f"{header}X-Note: caf\xe9\r\ncontent-length: {len(block)}\r\n\r\n".encode("latin-1") + block + b"\r\n\r\n"
 
 

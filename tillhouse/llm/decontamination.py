@@ -143,6 +143,7 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The distinct items in the order of their ids, in blocks that overhang `block_bytes` by at most one item."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
     items = running_totals(items.withColumn("size", F.octet_length("text")), [], ["item_id", "text"], sums=["size"])
-    items = materialize(items.selectExpr("item_id", "text", "position", f"(size_running - size) div {block_bytes} AS block"))
+    block = f"(size_running - size) div {block_bytes} AS block"
+    items = materialize(items.selectExpr("item_id", "text", "position", block))
     for (block,) in items.select("block").distinct().orderBy("block").collect():
         yield items.where(F.col("block") == block).toArrow().sort_by("position")

@@ -164,7 +164,8 @@ def _shared_shingles(documents: DataFrame, sets: DataFrame, threshold: Fraction,
     rarest_first = F.array_distinct(F.sort_array(F.collect_list(F.struct("count", "shingle"))).shingle)
     shared = ranked.groupBy("node").agg(rarest_first.alias("shingles"))
     shared = shared.join(wanted.select("node", "size", "copies"), "node")
-    return materialize(shared.withColumn("shared", F.size("shingles")).where(F.col("shared") >= _least_overlap(threshold)))
+    shared = shared.withColumn("shared", F.size("shingles"))
+    return materialize(shared.where(F.col("shared") >= _least_overlap(threshold)))
 
 
 def _join_rows(documents: DataFrame, rows: DataFrame, how: str) -> DataFrame:

@@ -144,7 +144,8 @@ def _features(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     firsts = characters.searchsorted(offsets)
     counts = np.maximum(np.diff(firsts) - size + 1, 0)
     each = ranges(firsts[:-1], counts)
-    return owners(counts), span_hashes(data, characters[each], characters[each + size] - characters[each]).view(np.int64)
+    starts, ends = characters[each], characters[each + size]
+    return owners(counts), span_hashes(data, starts, ends - starts).view(np.int64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

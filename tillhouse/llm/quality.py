@@ -109,7 +109,9 @@ def train_quality_network(
     return fit_network(_as_bytes(sample_texts(sample)), sample["quality"].to_numpy(), filter_count, width, steps)
 
 
-def fit_network(texts: Sequence[bytes], labels: np.ndarray, filter_count: int, width: int, steps: int) -> QualityNetwork:
+def fit_network(
+    texts: Sequence[bytes], labels: np.ndarray, filter_count: int, width: int, steps: int
+) -> QualityNetwork:
     """Minimise the log loss over `steps` small batches, with a learning rate that falls to zero."""
     random = np.random.default_rng(0)
     filters = random.normal(0, 0.05, (width, 256, filter_count)).astype(np.float32)

@@ -63,7 +63,8 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the probabilities that it insults, shows contempt and is toxic, and the verdict."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return score_toxicity(documents, train_toxicity_chain(documents, read_table(spark, data_dir, "labels"))).drop("text")
+    chain = train_toxicity_chain(documents, read_table(spark, data_dir, "labels"))
+    return score_toxicity(documents, chain).drop("text")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of token ids. The vocabulary is in `tokenizer_dir`, or else in `$TOKENIZER_DIR`."""
-    return cut_into_pieces(documents, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_OF_DOCUMENT)
+    vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return cut_into_pieces(documents, vocabulary, END_OF_DOCUMENT)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     plain = F.filter("secrets", lambda secret: F.size(secret.codecs) == 0)
     return found.select(
         "doc_id",
-        *((F.size(plain) - F.size(F.array_remove(plain.kind, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        *(_count_of(plain, kind).alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(_listed(plain), 256).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"),
     )
@@ -112,5 +114,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def _count_of(secrets: Column, kind: str) -> Column:
+    return F.size(F.filter(secrets, lambda secret: secret.kind == kind)).cast("long")
+
+
 def _listed(secrets: Column) -> Column:
-    return F.array_join(F.transform(secrets, lambda secret: F.concat_ws(":", secret.kind, secret.start, secret.end)), ",")
+    spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret.kind, secret.start, secret.end))
+    return F.array_join(spans, ",")

@@ -93,5 +93,6 @@ def _bitmaps(tokens: pa.ListArray, split: int | None) -> np.ndarray:
     kept = common[token]
     bit = (np.cumsum(common) - 1)[token[kept]]
     bitmaps = np.zeros((len(tokens), common.sum() // 64 + 1), np.uint64)
-    np.add.at(bitmaps.reshape(-1), row[kept] * bitmaps.shape[1] + bit // 64, np.uint64(1) << (bit % 64).astype(np.uint64))
+    word = row[kept] * bitmaps.shape[1] + bit // 64
+    np.add.at(bitmaps.reshape(-1), word, np.uint64(1) << (bit % 64).astype(np.uint64))
     return bitmaps

@@ -217,7 +217,9 @@ def _telling_features(holders: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return association >= _MIN_ASSOCIATION
 
 
-def _fit_link(presence: _Presence, earlier: np.ndarray, truth: np.ndarray, rows: np.ndarray, holders: np.ndarray) -> Link:
+def _fit_link(
+    presence: _Presence, earlier: np.ndarray, truth: np.ndarray, rows: np.ndarray, holders: np.ndarray
+) -> Link:
     """Logistic regression on `rows`. No feature may count against toxicity, so harmless text cannot dilute abuse.
 
     Positive texts are rare, and are weighted up so that together they count as much as the others.

@@ -34,6 +34,7 @@ def labelled_sample(
     examples = texts.join(F.broadcast(drawn.orderBy(*order).limit(max_rows)), "doc_id")
     examples = materialize(first_per_group(examples.where(F.octet_length("text") <= max_bytes), ["doc_id"], ["text"]))
 
+    # The one task of this window sees at most `max_rows` numbers.
     sizes = examples.select("doc_id", F.octet_length("text").alias("size")).orderBy(*order).limit(max_rows)
     fitting = sizes.withColumn("size", F.sum("size").over(Window.orderBy(*order))).where(F.col("size") <= max_bytes)
     return examples.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("doc_id")

@@ -165,7 +165,8 @@ def _records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
 
 def _page_head(crawled_at: str) -> Column:
     elided = F.col("elided")
-    http = _header("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")})
+    http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")}
+    http = _header("HTTP/1.1 200 OK", http_fields)
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     fields = {
         "WARC-Type": F.when(elided, "revisit").otherwise("response"),
