@@ -82,7 +82,8 @@ def test_reader_options_reach_the_parser(ingest):
 
 def test_a_line_with_very_many_surplus_fields_blocks_nothing(ingest):
     files = {"wide.csv": "customer_id,nombre\n1,Ana" + "," * 21_000 + "\n2,Luis\n", "good.csv": "customer_id\n3\n"}
-    assert rows_of(ingest(CUSTOMERS, files).rows.read(), "customer_id", "nombre") == [(1, "Ana"), (2, "Luis"), (3, None)]
+    rows = ingest(CUSTOMERS, files).rows.read()
+    assert rows_of(rows, "customer_id", "nombre") == [(1, "Ana"), (2, "Luis"), (3, None)]
 
 
 @pytest.mark.parametrize(
@@ -99,7 +100,8 @@ def test_files_are_read_in_their_encoding(ingest, entity, content, encoding, nam
 
 
 def test_quoted_line_breaks_stay_in_their_field(ingest):
-    text = '\N{BYTE ORDER MARK}# a "note\ncustomer_id;nombre;ciudad\r\n1;"Ana\n\n#""la; 2ª""";"\n"\n\n2;5" nail;\n3;Eva;" x "'
+    text = '\N{BYTE ORDER MARK}# a "note\ncustomer_id;nombre;ciudad\r\n'
+    text += '1;"Ana\n\n#""la; 2ª""";"\n"\n\n2;5" nail;\n3;Eva;" x "'
     table = ingest(CUSTOMERS, {"a.csv": text}, reader_options={"MULTILINE": "true", "delimiter": ";", "comment": "#"})
     assert rows_of(table.rows.read(), "source_row", "customer_id", "nombre", "ciudad") == [
         (1, 1, 'Ana\n\n#"la; 2ª"', "\n"),
@@ -223,7 +225,8 @@ def test_a_batch_writes_only_the_columns_that_it_has(spark, ingest):
 
 
 def test_a_backlog_runs_in_several_batches_and_keeps_the_order_of_upload(spark, landing, ingest):
-    uploads = [upload(ORDERS, f"{name}.json", [{"order_id": 1, "canal_venta": name}], n) for n, name in enumerate("cab")]
+    orders = {name: [{"order_id": 1, "canal_venta": name}] for name in "cab"}
+    uploads = [upload(ORDERS, f"{name}.json", orders[name], number) for number, name in enumerate(orders)]
     landing.land(upload_frame(spark, *uploads))
     for seconds, name in enumerate("bac"):
         os.utime(Path(landing.folder(ORDERS).path) / f"{name}.json", (10**9, 10**9 + seconds))

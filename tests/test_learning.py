@@ -86,7 +86,9 @@ def test_five_kinds_of_buyer_get_five_segments_however_rare(spark):
 
 def test_segments_that_k_means_leaves_empty_start_from_the_farthest_points(spark, monkeypatch):
     monkeypatch.setattr(KMeansModel, "clusterCenters", lambda model: [np.zeros(3), np.full(3, 99.0)])
-    buyers = spark.range(50).selectExpr("id AS customer_key", "id AS recency_days", "1 AS order_count", "5 AS monto_total")
+    buyers = spark.range(50).selectExpr(
+        "id AS customer_key", "id AS recency_days", "1 AS order_count", "5 AS monto_total"
+    )
     assert set(values_of(behavioural_segments(buyers), "segment_id")) == set(range(5))
 
 

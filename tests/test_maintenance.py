@@ -66,7 +66,7 @@ def test_a_status_merge_rewrites_only_months_that_change_and_only_once(spark, fo
 
 def test_the_stock_fact_fills_gaps_and_leaves_closed_months_alone(spark, folder):
     stocks = {0: 5, 40: -1, 45: 7, 100: None}
-    deliveries = [row for loaded, stock in stocks.items() for row in load(loaded, record(PRODUCTS, 1, stock_actual=stock))]
+    deliveries = [load(loaded, record(PRODUCTS, 1, stock_actual=stock))[0] for loaded, stock in stocks.items()]
     fact = InventoryFact(folder)
     fact.refresh(bronze_frame(spark, PRODUCTS, deliveries[:2]))
     assert values_of(fact.read(), "stock_value") == [None, 50]

@@ -97,7 +97,8 @@ def test_a_hot_order_is_split_when_its_lines_are_needed(hot_order, plan_of):
 def test_a_hot_order_is_summed_before_any_shuffle_when_they_are_not(hot_order, plan_of):
     plan = plan_of(hot_order.orders)
     assert plan.index("partial_count") < plan.index("Join type")
-    assert hot_order.orders.selectExpr("count(*)", "max(line_count)", "sum(monto_total)").first() == (1001, 20_000, 150_000)
+    totals = hot_order.orders.selectExpr("count(*)", "max(line_count)", "sum(monto_total)")
+    assert totals.first() == (1001, 20_000, 150_000)
 
 
 def test_one_group_is_accumulated_in_many_ranges(spark, configure):

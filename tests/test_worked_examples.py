@@ -230,7 +230,7 @@ def test_a_twin_order_is_found_and_near_misses_are_not(spark, tmp_path):
 def test_steady_sales_have_no_elasticity_however_short_the_periods(spark, tmp_path):
     prices = {-9: 10.0, 5: 11.0, 50: 12.0, 57: 9.0, 60: 8.0}
     bronze = {
-        PRODUCTS: [row for loaded, price in prices.items() for row in load(loaded, record(PRODUCTS, 1, precio_unitario=price))],
+        PRODUCTS: [load(loaded, record(PRODUCTS, 1, precio_unitario=price))[0] for loaded, price in prices.items()],
         ORDERS: load(60, *(order(number, 1, day(number)) for number in (*range(60), 5000))),
         ORDER_LINES: load(60, *(line(number, number, 1, 2, 10.0) for number in (*range(60), 5000))),
     }
@@ -246,5 +246,6 @@ def test_steady_sales_have_no_elasticity_however_short_the_periods(spark, tmp_pa
 def test_drift_is_the_share_of_rows_that_changed_their_value(spark, tmp_path):
     channels = {0: ["portal", "portal", "sucursal", "sucursal"], 31: ["portal", "portal", "portal", "teléfono"]}
     orders = [row for n, own in channels.items() for row in load(n, *(order(1, 1, day(0), channel) for channel in own))]
-    found = column_drift_monitor(spark, str(write_export(tmp_path, {ORDERS: orders}))).where("column_name = 'canal_venta'")
+    export = write_export(tmp_path, {ORDERS: orders})
+    found = column_drift_monitor(spark, str(export)).where("column_name = 'canal_venta'")
     assert rows_of(found, "load_month", "drift", "unseen_share") == [(day(0), None, None), (day(31), 0.5, 0.25)]

@@ -95,7 +95,8 @@ def with_deviations(rows: DataFrame, signals: tuple[Signal, ...]) -> DataFrame:
         shown = (F.col("p")[2] - F.col("p")[0]) / (2 * NormalDist().inv_cdf(1 - signal.tail))
         excess = F.greatest(shown - signal.least_spread, F.lit(0)) * F.col("peers") / (F.col("peers") + _PRIOR_PEERS)
         learned = rows.groupBy(signal.peers).agg(percentiles.alias("p"), F.count("*").alias("peers"))
-        return learned.select(signal.peers, F.col("p")[1].alias("median"), (signal.least_spread + excess).alias("spread"))
+        spread = (signal.least_spread + excess).alias("spread")
+        return learned.select(signal.peers, F.col("p")[1].alias("median"), spread)
 
     judged = rows
     for signal, learned in materialize_each(rows.sparkSession, norms, signals).items():

@@ -48,14 +48,15 @@ class InventoryFact:
         self.store = VersionedStore(location)
 
     def refresh(self, products: DataFrame) -> None:
-        """Take in what bronze has gained. A delivery changes no month before its own, so closed months keep their files."""
+        """Take in what bronze has gained. A delivery changes no earlier month, so closed months keep their files."""
         base = self.store.current()
         rows, last_month = products.agg(F.count("*"), F.max(load_month()).cast("string")).first()
         if rows == base.notes.get("rows"):
             return
         month, first_open = F.col("snapshot_month"), base.notes.get("last_month")
         stock = month_end_stock(products)
-        fact = self.store.stage(_FACT, gathered(stock.where(month >= first_open) if first_open else stock, month), month)
+        stock = stock.where(month >= first_open) if first_open else stock
+        fact = self.store.stage(_FACT, gathered(stock, month), month)
         if first_open:
             fact = base.tables[_FACT].without([first_open]).extended(fact)
         self.store.publish(base, {_FACT: fact}, rows=rows, last_month=last_month)

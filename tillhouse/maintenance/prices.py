@@ -76,7 +76,8 @@ def units_around_changes(facts: DataFrame, history: DataFrame, days: int, today:
     change in units per day, per relative change in price, each measured against the mean of before
     and after. It is null if a period has no day, or if nothing was sold in either.
     """
-    sold = materialize(_daily_sales(facts).where(F.col("fecha") <= F.lit(today)).withColumnRenamed("product_id", "sold_id"))
+    sold = _daily_sales(facts).where(F.col("fecha") <= F.lit(today))
+    sold = materialize(sold.withColumnRenamed("product_id", "sold_id"))
     first_day, last_day = (F.lit(day).cast("date") for day in sold.agg(F.min("fecha"), F.max("fecha")).first())
     in_order, changed_on = Window.partitionBy("product_id").orderBy("valid_from"), F.col("changed_on")
     changes = history.select(
@@ -95,6 +96,7 @@ def units_around_changes(facts: DataFrame, history: DataFrame, days: int, today:
     nearby = F.expr("product_id = sold_id AND fecha >= since AND fecha < until")
     lengths = observed_days(F.col("since"), changed_on), observed_days(changed_on, F.col("until"))
     rates = (ratio(F.col(f"units_{side}"), F.col(f"days_{side}")) for side in ("before", "after"))
+    prices = F.col("price_before"), F.col("price_after")
     return (
         changes.withColumns(dict(zip(("days_before", "days_after"), lengths)))
         .join(sold, nearby, "left")
@@ -103,7 +105,7 @@ def units_around_changes(facts: DataFrame, history: DataFrame, days: int, today:
             sum_or_zero("units", where=F.col("fecha") < changed_on).alias("units_before"),
             sum_or_zero("units", where=F.col("fecha") >= changed_on).alias("units_after"),
         )
-        .withColumn("elasticity", _relative_change(*rates) / _relative_change(F.col("price_before"), F.col("price_after")))
+        .withColumn("elasticity", _relative_change(*rates) / _relative_change(*prices))
     )
 
 

@@ -96,8 +96,9 @@ def sales_per_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The `sales_facts` summed per order. Lines are summed before the join, so it has one row per order."""
     header_rules = [rule for rule in FACT_SALES.rules if rule.predicate.startswith(ORDER_HEADER)]
     line_rules = [rule for rule in FACT_SALES.rules if rule not in header_rules]
-    priced = lines.select(*ORDER_LINES.columns).withColumns({"product_key": F.col("product_id"), "monto_total": net_amount()})
-    summed = priced.where(accepted(line_rules)).groupBy("order_id").agg(F.count("*").alias("line_count"), total_amount())
+    priced = lines.withColumns({"product_key": F.col("product_id"), "monto_total": net_amount()})
+    by_order = priced.where(accepted(line_rules)).groupBy("order_id")
+    summed = by_order.agg(F.count("*").alias("line_count"), total_amount())
     headers = _with_dimension_keys(orders.select(*ORDERS.columns)).where(accepted(header_rules))
     return headers.select("order_id", *ORDER_HEADER).join(summed, "order_id")
 
@@ -188,7 +189,8 @@ class Star:
         if not statuses:
             return self
         wanted = F.col("estado_pedido").isin(*statuses)
-        return Star(self.with_facts(self.facts.where(wanted)).table, self._orders and (lambda: self.orders.where(wanted)))
+        orders = (lambda: self.orders.where(wanted)) if self._orders else None
+        return Star(self.with_facts(self.facts.where(wanted)).table, orders)
 
     @cached_property
     def customers(self) -> DataFrame:

@@ -21,7 +21,9 @@ def database_names(prefix: str = "") -> dict[str, str]:
     return {layer: f"{prefix}{layer}" for layer in ("bronze", "silver", "gold")}
 
 
-def register_tables(root: Location, tables: Mapping[tuple[str, str], StoredTable], databases: Mapping[str, str]) -> None:
+def register_tables(
+    root: Location, tables: Mapping[tuple[str, str], StoredTable], databases: Mapping[str, str]
+) -> None:
     """Create or update `<database>.<table>` for each table by layer and name, with its description as comment.
 
     Bronze and silver become external tables. Gold becomes views on the given version. Dropping

@@ -98,7 +98,8 @@ class CsvFiles:
     def __init__(self, options: Mapping[str, str] | None = None):
         given = _checked(options, _CSV_FIELD_OPTIONS | _CSV_FILE_OPTIONS)
         quote = given.get("quote", '"')
-        self._options = {"quote": quote, "escape": quote} | {name: given[name] for name in given.keys() & _CSV_FIELD_OPTIONS}
+        of_fields = {name: value for name, value in given.items() if name in _CSV_FIELD_OPTIONS}
+        self._options = {"quote": quote, "escape": quote} | of_fields
         self._separator = given.get("sep", ",").replace(r"\t", "\t")
         self._alphabet = None if given["encoding"] == "utf-8" else _single_byte_alphabet(given["encoding"])
         self._multi_line = _is_on(given, "multiLine")

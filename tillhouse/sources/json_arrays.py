@@ -6,6 +6,7 @@ numbers, 2.50 as 2.5 and 1e400 as Infinity. A misfit has to be rescued as it was
 
 from __future__ import annotations
 
+import codecs
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -46,8 +47,10 @@ class ArrayParser:
     def objects(self, content: bytes) -> list[dict] | None:
         """The objects of a file, or None unless it is one complete array of objects."""
         try:
+            # Half a character at the end, such as a one-byte line feed after UTF-16, is no content.
+            text = codecs.getincrementaldecoder(self.encoding)("replace").decode(content)
             value = json.loads(
-                content.decode(self.encoding, "replace").removeprefix("\N{BYTE ORDER MARK}"),
+                text.removeprefix("\N{BYTE ORDER MARK}"),
                 parse_int=str.encode,
                 parse_float=str.encode,
                 parse_constant=str.encode if self.allow_non_finite_numbers else _refuse,
@@ -78,7 +81,7 @@ def _strings(values: list[str | bytes | None]) -> pa.Array:
         return pa.array(values, pa.string())
     except UnicodeEncodeError:
         # An escape may name half of a surrogate pair, which is no character.
-        return pa.array([value.encode(errors="replace") if isinstance(value, str) else value for value in values], pa.string())
+        return _strings([value.encode(errors="replace") if isinstance(value, str) else value for value in values])
 
 
 def _json_text(value: object) -> bytes:

@@ -53,7 +53,8 @@ class LandingZone:
         size = F.octet_length("content").cast("bigint").alias("size_bytes")
         receipts = named.select("entity", "file_name", "file_path", "uploaded_at", size)
         repeats = uploads.groupBy("file_path").agg(F.max("uploaded_at").alias("last"), F.count("*").alias("uploads"))
-        latest = named.join(repeats.where("uploads > 1"), "file_path", "left").where("last IS NULL OR uploaded_at = last")
+        latest = named.join(repeats.where("uploads > 1"), "file_path", "left")
+        latest = latest.where("last IS NULL OR uploaded_at = last")
         files = latest.select("entity", "file_name", F.col("content").cast("binary"))
         write = self._write_to_mounted_folder if self.location.uri.startswith("file:") else self._write_through_spark
         run_together(uploads.sparkSession, lambda: self.receipts.append(receipts, unique_name()), lambda: write(files))

@@ -51,7 +51,8 @@ class KeyedTable:
         with cached(changes):
             keys = self._stage(_CHANGED_KEYS, changes.select(self._key).distinct(), update)
             fresh = keys.read().select(self._key)
-            affected = group_join(narrowed_to(self._resolved(tables), fresh, self._key), fresh, [self._key], "left_semi")
+            near = narrowed_to(self._resolved(tables), fresh, self._key)
+            affected = group_join(near, fresh, [self._key], "left_semi")
             delta = self._stage(_DELTAS, combine(affected, changes).to(self._schema), update)
         tables |= {_DELTAS: tables[_DELTAS].extended(delta), _CHANGED_KEYS: tables[_CHANGED_KEYS].extended(keys)}
         self.store.publish(version, self._compacted(tables), update=update)
