@@ -6,16 +6,19 @@ all that the stage before it kept. All but the last return the columns that they
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.jaccard import drop_near_duplicates
-from tillhouse.llm.packing import pack_pieces
+from tillhouse.llm.packing import assemble_sequences, pack_pieces
 from tillhouse.llm.quality import drop_low_quality, train_quality_network
 from tillhouse.llm.queries import read_table, token_pieces
 from tillhouse.llm.secrets import redact_secrets
-from tillhouse.storage.scratch import materialize
+from tillhouse.session import build_session
+from tillhouse.storage.scratch import discard, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +64,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared scratch folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if number:
+            discard(given)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per padded training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0)
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.corpus), args.pad_id).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
