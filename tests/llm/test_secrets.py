@@ -117,6 +117,11 @@ def test_redaction_merges_overlapping_secrets_and_leaves_the_rest(spark):
     assert found == [(0, '# é #" #'), (1, f"{LONG_TEXT} #.")]
 
 
+def test_bytes_that_are_not_utf8_do_not_stop_the_scan(spark):
+    damaged = spark.range(1).selectExpr("id AS doc_id", f"concat(string(x'ff20'), '{ACCESS_KEY}') AS text")
+    assert rows_of(redact_secrets(damaged, "#")) == [(0, "\N{REPLACEMENT CHARACTER} #")]
+
+
 def test_odd_rows_hold_no_secrets(spark):
     documents = documents_of(spark, ODD_ROWS, "secrets")
     assert rows_of(find_secrets(documents), "secrets") == [([],)] * len(ODD_ROWS)

@@ -19,20 +19,21 @@ SLICE_BYTES = 1 << 19
 
 
 def text_udf(function: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
-    """A column function that calls `function(texts, *others)` on slices of whole texts, with nulls made empty."""
+    """A column function that calls `function(texts, *others)` on slices of whole texts, as `readable` gives them."""
 
     def apply(texts, *others):
-        texts = filled(texts)
+        texts = texts.cast(pa.string())
         spans = slices(texts, slice_bytes)
         return pa.concat_arrays([function(*(column[start:end] for column in (texts, *others))) for start, end in spans])
 
     ship_library(SparkSession.active())
-    return F.arrow_udf(apply, returns)
+    udf = F.arrow_udf(apply, returns)
+    return lambda text, *others: udf(readable(text), *others)
 
 
-def filled(texts: pa.Array) -> pa.Array:
-    """Plain strings, with nulls made empty."""
-    return (pc.fill_null(texts, "") if texts.null_count else texts).cast(pa.string())
+def readable(text: Column | str) -> Column:
+    """The text, empty for null, with U+FFFD for bytes that are not UTF-8, so that one such row cannot fail a job."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:

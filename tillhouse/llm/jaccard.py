@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import filled, offsets_of, slices, struct_of, text_udf
+from tillhouse.llm.batches import offsets_of, readable, slices, struct_of, text_udf
 from tillhouse.llm.hashing import shingle_sets
 from tillhouse.llm.signature_trees import similar_pairs
 from tillhouse.operators.components import connected_components, star_links
@@ -139,13 +139,13 @@ def _screened(documents: DataFrame, sets: DataFrame, threshold: Fraction, shingl
     highest = np.uint64(min(1, _SCREEN_MARGIN * (1 - threshold)) * (2**64 - 1) // 1)
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (filled(batch["text"]) for batch in batches):
+        for texts in (batch["text"].cast(pa.string()) for batch in batches):
             for start, end in slices(texts):
                 found = shingle_sets(texts[start:end], shingle_words)
                 low = [shingles[: shingles.searchsorted(highest)] & np.uint64(2**48 - 1) for shingles in found]
                 yield pa.record_batch({"key": _digests(found)[:, 0], "shingles": _as_lists(low)})
 
-    probed = documents.select("text").mapInArrow(probes, "key long, shingles array<long>")
+    probed = documents.select(readable("text").alias("text")).mapInArrow(probes, "key long, shingles array<long>")
     holders = probed.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle")
     holders = holders.agg(F.min("key").alias("key"), F.max("key").alias("last"))
     own = holders.where("key = last").groupBy("key").agg(F.count("*").alias("own"))

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import owners, ranges, slices, struct_of, text_udf, utf8, with_fields
+from tillhouse.llm.batches import owners, ranges, readable, slices, struct_of, text_udf, utf8, with_fields
 from tillhouse.llm.hashing import blanking, span_hashes
 from tillhouse.operators.joins import lookup_join
 from tillhouse.shipping import ship_library
@@ -93,7 +93,7 @@ def train_language_model(documents: DataFrame, min_share: float = 5e-6) -> Langu
     rarer words are scored by their n-grams. An unseen entry counts as a tenth of `min_share`.
     """
     ship_library(documents.sparkSession)
-    labelled = documents.select(F.col("lang").cast("string"), "text").dropna()
+    labelled = documents.select(F.col("lang").cast("string"), readable("text").alias("text")).dropna()
     words = labelled.mapInArrow(_count_words, "lang string, word string, count long")
     words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
     counts = words.mapInArrow(_count_features, "lang string, size int, hash long, count long")

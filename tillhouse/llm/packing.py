@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.batches import filled, offsets_of, owners, ranges, slices
+from tillhouse.llm.batches import offsets_of, owners, ranges, readable, slices
 from tillhouse.llm.tokens import shared_encoder
 from tillhouse.shipping import ship_library
 from tillhouse.storage.scratch import materialize
@@ -46,13 +46,13 @@ def cut_into_pieces(
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = shared_encoder(definition.value)
         for batch in batches:
-            texts = filled(batch["text"])
+            texts = batch["text"].cast(pa.string())
             for start, end in slices(texts, _SLICE_BYTES):
                 ids, counts = encoder.encode(texts[start:end])
                 ended = np.insert(ids, np.cumsum(counts), end_id)
                 yield _pieces(batch["doc_id"][start:end], ended, counts + 1, capacity)
 
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    documents = documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     return documents.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 

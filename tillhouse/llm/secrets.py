@@ -72,7 +72,7 @@ def scan(text: str, max_growth: int = 64, spare_chars: int = 16 << 20) -> list[F
 
     A layer that has the content and the source of an earlier one is skipped, which ends cycles. As a
     guard against decompression bombs, all layers together may hold `spare_chars` plus `max_growth`
-    times the text. A layer beyond that is reported whole, as `oversized`.
+    times the text. Every layer beyond that is reported whole, as `oversized`.
     """
     allowance = spare_chars + max_growth * len(text)
     worklist, seen, found = deque([Layer(text)]), set(), {}
@@ -80,14 +80,14 @@ def scan(text: str, max_growth: int = 64, spare_chars: int = 16 << 20) -> list[F
         layer = worklist.popleft()
         for kind, start, end in _matches(layer.text):
             found.setdefault((kind, *layer.source(start, end)), layer.codecs)
-        for inner in layer.unwrapped(allowance + 1):
+        for inner in layer.unwrapped(max(allowance, 0) + 1):
             source = inner.source(0, len(inner.text))
             if (inner.text, source) in seen:
                 continue
-            if len(inner.text) > allowance:
+            allowance -= len(inner.text)
+            if allowance < 0:
                 found.setdefault((OVERSIZED, *source), inner.codecs)
                 continue
-            allowance -= len(inner.text)
             seen.add((inner.text, source))
             worklist.append(inner)
     findings = (Finding(*span, codecs) for span, codecs in found.items())

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.batches import readable
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.storage.scratch import materialize
 
@@ -30,7 +31,7 @@ def labelled_sample(
     order = [F.xxhash64("doc_id"), "doc_id"]
     known = labels.select("doc_id", *columns).dropna().join(documents.select("doc_id"), "doc_id", "left_semi")
     drawn = known.groupBy("doc_id").agg(*(F.max(name).cast("int").alias(name) for name in columns))
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = documents.select("doc_id", readable("text").alias("text"))
     examples = texts.join(F.broadcast(drawn.orderBy(*order).limit(max_rows)), "doc_id")
     examples = materialize(first_per_group(examples.where(F.octet_length("text") <= max_bytes), ["doc_id"], ["text"]))
 
