@@ -62,7 +62,7 @@ def cohort_activity(star: Star) -> DataFrame:
     members = star.customers.select("customer_key", F.trunc("fecha_registro", "month").alias("cohort_month")).dropna()
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     month = month_number(order_year(), order_month()).alias("month")
-    active = star.facts.groupBy("customer_key", month).agg(total_amount())
+    active = star.sales.groupBy("customer_key", month).agg(total_amount())
     return (
         active.join(members, "customer_key")
         .withColumn("month_offset", F.col("month") - month_number(F.year("cohort_month"), F.month("cohort_month")))

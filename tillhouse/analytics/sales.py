@@ -83,9 +83,9 @@ def category_growth(star: Star) -> DataFrame:
     return compared.withColumns(ratios)
 
 
-def channel_calendar(facts: DataFrame) -> DataFrame:
+def channel_calendar(sales: DataFrame) -> DataFrame:
     """Sales per channel for every day from the first sale to the last, with trailing totals."""
-    daily = facts.groupBy("canal_venta", "date_key").agg(total_amount())
+    daily = sales.groupBy("canal_venta", "date_key").agg(total_amount())
     daily = materialize(daily.select("canal_venta", order_day().alias("fecha"), "monto_total"))
     days = daily.agg(F.sequence(F.min("fecha"), F.max("fecha"))).scalar()
     calendar = daily.select("canal_venta").distinct().withColumn("days", days)
@@ -155,7 +155,7 @@ def monthly_growth_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per channel without gaps, with trailing-week and year-to-date totals."""
-    return channel_calendar(open_star(spark, data_dir).facts)
+    return channel_calendar(open_star(spark, data_dir).sales)
 
 
 def weekday_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.grains import order_totals
 from tillhouse.functions.amounts import SUMMED_AMOUNT, or_zero, total_amount
 from tillhouse.model.entities import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS, PRODUCTS, Entity
 from tillhouse.operators.expectations import accepted
@@ -49,11 +48,11 @@ def missing_parents(tables: Tables) -> DataFrame:
     return stack(labelled(missing(*pair), relation=relation) for relation, pair in RELATIONS.items())
 
 
-def reconcile_totals(orders: DataFrame, facts: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
-    """Each silver order's header total against the sum of its facts: `match`, `mismatch` or `no_lines`."""
+def reconcile_totals(orders: DataFrame, summed: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
+    """Each silver order's header total against its `summed` facts: `match`, `mismatch` or `no_lines`."""
     difference = (F.col("total_pedido") - or_zero("monto_total")).cast(SUMMED_AMOUNT)
     verdict = F.when(F.isnull("line_count"), "no_lines").when(F.abs(difference) <= tolerance, "match")
-    return orders.join(order_totals(facts), "order_id", "left").select(
+    return orders.join(summed.select("order_id", "line_count", "monto_total"), "order_id", "left").select(
         "order_id",
         "total_pedido",
         or_zero("line_count").alias("line_count"),
@@ -91,7 +90,7 @@ def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order's header total agrees with its lines. A mismatch is reported, not removed."""
     tables = open_tables(spark, data_dir)
-    return reconcile_totals(tables.silver(ORDERS), tables.star().facts)
+    return reconcile_totals(tables.silver(ORDERS), tables.star().orders)
 
 
 def duplicate_order_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,15 +67,15 @@ def restated_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def dropped_buyers(customers: DataFrame, facts: DataFrame) -> DataFrame:
+def dropped_buyers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The bronze customers whose first email is invalid, with their sales and any later valid email."""
     rows = cleaned(customers, CUSTOMERS).dropna(subset="customer_id").withColumn("valid", accepted(CUSTOMERS.rules))
     emails = rows.groupBy("customer_id").agg(
         F.min_by(F.struct("email", "valid"), arrival(rows)).alias("first"),
         F.min_by("email", F.when(F.col("valid"), arrival(rows))).alias("later_valid_email"),
     )
-    by_buyer = facts.groupBy(F.col("customer_key").alias("customer_id"))
-    bought = by_buyer.agg(F.count("*").alias("fact_rows"), total_amount())
+    by_buyer = orders.groupBy(F.col("customer_key").alias("customer_id"))
+    bought = by_buyer.agg(F.sum("line_count").alias("fact_rows"), total_amount())
     return (
         emails.where(~F.col("first.valid"))
         .join(bought, "customer_id", "left")
@@ -148,7 +148,7 @@ def corrected_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame
 def dropped_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales missing from customer reports because the email rule dropped the buyer."""
     tables = open_tables(spark, data_dir)
-    return dropped_buyers(tables.bronze(CUSTOMERS), tables.star().facts)
+    return dropped_buyers(tables.bronze(CUSTOMERS), tables.star().orders)
 
 
 def rescued_price_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

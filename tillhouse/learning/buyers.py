@@ -86,9 +86,9 @@ def _fit_all_segments(points: DataFrame, axes: list[str], segments: int) -> list
         centres.append(farthest)
 
 
-def dated_orders(facts: DataFrame) -> DataFrame:
-    """One row per order with its buyer, day and amount."""
-    orders = order_totals(facts, "customer_key", "date_key")
+def dated_orders(sales: DataFrame) -> DataFrame:
+    """From `Star.sales`: one row per order with its buyer, day and amount."""
+    orders = order_totals(sales, "customer_key", "date_key")
     return orders.select("customer_key", order_day().alias("fecha"), "monto_total")
 
 
@@ -106,13 +106,13 @@ def buyers_as_of(orders: DataFrame, day: date, horizon_days: int) -> DataFrame:
     return aged.groupBy("customer_key").agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
 
 
-def churn_risks(facts: DataFrame, day: date, horizon_days: int) -> DataFrame:
+def churn_risks(sales: DataFrame, day: date, horizon_days: int) -> DataFrame:
     """The `risk` that each buyer before `day` places no order in the horizon, and whether they `churned`.
 
     The model is a logistic regression that learns from the same question one horizon earlier,
     whose answer was known on `day`. Later orders only fill in `churned`.
     """
-    orders = materialize(dated_orders(facts))
+    orders = materialize(dated_orders(sales))
 
     def buyers(as_of: date) -> DataFrame:
         known = buyers_as_of(orders, as_of, horizon_days).where("order_count > 0")
@@ -130,7 +130,7 @@ def lifetime_values(star: Star, day: date, horizon_days: int = 180) -> DataFrame
     towards everyone's. Cancelled orders are no spend. Customers who have never bought are included.
     Raises `ValueError` if there are orders, but none from before that earlier horizon to learn from.
     """
-    kept = star.facts.where(~F.col("estado_pedido").eqNullSafe(CANCELLED))
+    kept = star.sales.where(~F.col("estado_pedido").eqNullSafe(CANCELLED))
     inputs = [dated_orders(kept), star.customers.select("customer_key", "segmento", "fecha_registro")]
     orders, profiles = in_parallel(kept.sparkSession, materialize, inputs).values()
     start = day - timedelta(horizon_days)
@@ -170,7 +170,7 @@ def customer_churn_risk(
     spark: SparkSession, data_dir: str, day: date = date(2024, 10, 1), horizon_days: int = 92
 ) -> DataFrame:
     """Which buyers will not buy again in the quarter that starts on `day`."""
-    return churn_risks(open_star(spark, data_dir).facts, day, horizon_days)
+    return churn_risks(open_star(spark, data_dir).sales, day, horizon_days)
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str, horizon_days: int = 180) -> DataFrame:
