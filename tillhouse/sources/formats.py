@@ -1,13 +1,17 @@
 """Streams of landed CSV and JSON files, taken apart into records that have no types yet.
 
 Spark's CSV and JSON sources bind every file to one schema that is fixed before the stream
-starts, and do not number records. So files are streamed as text and parsed from there, into
-rows of one shape for both formats:
+starts, and do not number records. So files are streamed as text. Each format's `parse` makes
+compact rows of them, which stand for any number of records, and at least one row per file:
 
     file_name, modified_at   the file, named with any subfolders that it lies in
     readable                 false if the file as a whole could not be parsed
-    source_row               the record's number from 1; null in a row that only stands for the file
-    names, texts, quoted     parallel arrays, as `functions.delivered.DeliveredValue` takes them
+    record_count, names      how many records the row holds, and their fields
+
+Its `records` unfolds these rows, and adds:
+
+    source_row               the record's number from 1
+    texts, quoted            arrays parallel to `names`, as `functions.delivered.DeliveredValue` takes them
 
 Reader options have the names and meanings of Spark's own. One that cannot be honoured is refused.
 """
@@ -29,9 +33,9 @@ from tillhouse.storage.scratch import materialize
 
 # By default Spark forgets paths after a week, and would take a late overwrite for a new file.
 _DISCOVERY = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
-_RECORD_SCHEMA = """
-    file_name string, modified_at timestamp, readable boolean, source_row bigint,
-    names array<string>, texts array<string>, quoted array<boolean>
+_RUN_SCHEMA = """
+    file_name string, modified_at timestamp, readable boolean,
+    names array<string>, source_rows array<bigint>, texts array<string>, quoted array<boolean>
 """
 
 # The options that each format honours, with a pattern for the values that it can take.
@@ -117,7 +121,7 @@ class CsvFiles:
             lines = lines.where(~F.col("value").startswith(self._comment))
         return lines.where(F.col("value") != "")
 
-    def records(self, lines: DataFrame) -> DataFrame:
+    def parse(self, lines: DataFrame) -> DataFrame:
         """Bind each line to its own file's header. The header is the row that stands for the file."""
         # Ids are consecutive within a block of a file, and the same each time the block is read.
         lines = lines.withColumn("line_id", F.monotonically_increasing_id())
@@ -129,12 +133,16 @@ class CsvFiles:
             "file_name",
             "modified_at",
             F.lit(True).alias("readable"),
-            F.when(number > 0, number).alias("source_row"),
+            (number > 0).cast("int").alias("record_count"),
             "names",
-            F.when(number > 0, F.col("texts")).alias("texts"),
-            F.lit(None).cast("array<boolean>").alias("quoted"),
+            number.alias("source_row"),
+            "texts",
         )
 
+    @staticmethod
+    def records(parsed: DataFrame) -> DataFrame:
+        return parsed.where("record_count > 0").withColumn("quoted", F.lit(None).cast("array<boolean>"))
+
     def _decoded(self, raw: Column) -> Column:
         as_latin = F.decode(raw.cast("binary"), "ISO-8859-1")
         changed = {chr(byte): character for byte, character in enumerate(self._alphabet) if character != chr(byte)}
@@ -193,10 +201,15 @@ class JsonArrayFiles:
         ship_library(folder.spark)
         return _text_stream(folder, batch_bytes, whole_files=True)
 
-    def records(self, files: DataFrame) -> DataFrame:
-        """One row per object, or a single row for a file that has none."""
+    def parse(self, files: DataFrame) -> DataFrame:
+        """One row per run of objects with the same fields."""
         contents = files.select("file_name", "modified_at", F.col("value").cast("binary").alias("content"))
-        return contents.mapInArrow(self._parser, _RECORD_SCHEMA)
+        return contents.mapInArrow(self._parser, _RUN_SCHEMA).withColumn("record_count", F.size("source_rows"))
+
+    @staticmethod
+    def records(parsed: DataFrame) -> DataFrame:
+        own = {name: F.expr(f"slice({name}, place * size(names) + 1, size(names))") for name in ("texts", "quoted")}
+        return parsed.select("*", F.posexplode("source_rows").alias("place", "source_row")).withColumns(own)
 
 
 def file_format(entity: Entity, options: Mapping[str, str] | None = None) -> CsvFiles | JsonArrayFiles:

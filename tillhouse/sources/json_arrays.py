@@ -8,15 +8,17 @@ from __future__ import annotations
 
 import codecs
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import chain, islice, repeat
 from operator import is_
 
 import numpy as np
 import pyarrow as pa
 
-_RECORDS_PER_BATCH = 20_000
+_RECORDS_PER_RUN = 1000
+_RUNS_PER_BATCH = 100
 
 
 @dataclass(frozen=True)
@@ -28,21 +30,19 @@ class ArrayParser:
     allow_non_finite_numbers: bool = False
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From files with their `content` to the records that `sources.formats` describes."""
+        """From files with their `content` to runs of records that have the same `names`.
+
+        A run has its records' `source_rows`, and their `texts` and `quoted` end to end. A file
+        without records gives one empty run.
+        """
         for batch in batches:
-            parsed = [self.objects(content.as_py()) for content in batch["content"]]
-            counts = np.array([len(objects or [None]) for objects in parsed], np.int64)
-            file = np.repeat(np.arange(len(parsed)), counts)
-            number = np.arange(len(file)) - (np.cumsum(counts) - counts)[file] + 1
-            stands_for_file = np.array([not objects for objects in parsed], bool)[file]
-            readable = pa.array([objects is not None for objects in parsed], pa.bool_())
-            files = batch.drop_columns("content").append_column("readable", readable)
-            records = list(chain.from_iterable(objects or [{}] for objects in parsed))
-            for start in range(0, len(records), _RECORDS_PER_BATCH):
-                some = slice(start, start + _RECORDS_PER_BATCH)
-                columns = dict(zip(files.column_names, files.take(file[some]).columns))
-                source_row = pa.array(number[some], mask=stands_for_file[some])
-                yield pa.record_batch({**columns, "source_row": source_row, **_fields(records[some])})
+            files = batch.drop_columns("content")
+            parsed = (self.objects(content.as_py()) for content in batch["content"])
+            runs = ((file, objects is not None, run) for file, objects in enumerate(parsed) for run in _runs(objects))
+            while some := list(islice(runs, _RUNS_PER_BATCH)):
+                file, readable, records = map(list, zip(*some))
+                columns = dict(zip(files.column_names, files.take(file).columns))
+                yield pa.record_batch({**columns, "readable": readable, **_fields(records)})
 
     def objects(self, content: bytes) -> list[dict] | None:
         """The objects of a file, or None unless it is one complete array of objects."""
@@ -65,15 +65,33 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _fields(records: list[dict]) -> dict[str, pa.Array]:
-    offsets = pa.array(np.cumsum([0, *map(len, records)]), pa.int32())
-    values = list(chain.from_iterable(map(dict.values, records)))
+def _runs(objects: list[dict] | None) -> Iterator[dict[int, dict]]:
+    """Records by their numbers, some at a time that have the same names in the same order."""
+    if not objects:
+        yield {}
+        return
+    for start in range(0, len(objects), _RECORDS_PER_RUN):
+        by_names = defaultdict(dict)
+        for number, record in enumerate(objects[start : start + _RECORDS_PER_RUN], start + 1):
+            by_names[tuple(record)][number] = record
+        yield from by_names.values()
+
+
+def _fields(runs: list[dict[int, dict]]) -> dict[str, pa.Array]:
+    names = [list(next(iter(run.values()), ())) for run in runs]
+    counts, widths = np.array(list(map(len, runs))), np.array(list(map(len, names)))
+    values = list(chain.from_iterable(record.values() for run in runs for record in run.values()))
     kinds = list(map(type, values))
     quoted = np.fromiter(map(is_, kinds, repeat(str)), bool, len(kinds))
     if not {bool, list, dict}.isdisjoint(kinds):
         values = [_json_text(value) if isinstance(value, (bool, list, dict)) else value for value in values]
-    flat = {"names": _strings(list(chain.from_iterable(records))), "texts": _strings(values), "quoted": quoted}
-    return {name: pa.ListArray.from_arrays(offsets, column) for name, column in flat.items()}
+    flat = {
+        "names": (widths, _strings(list(chain.from_iterable(names)))),
+        "source_rows": (counts, pa.array(chain.from_iterable(runs), pa.int64())),
+        "texts": (counts * widths, _strings(values)),
+        "quoted": (counts * widths, quoted),
+    }
+    return {name: pa.ListArray.from_arrays(np.cumsum([0, *sizes]), items) for name, (sizes, items) in flat.items()}
 
 
 def _strings(values: list[str | bytes | None]) -> pa.Array:

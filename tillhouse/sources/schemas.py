@@ -58,18 +58,18 @@ class StoredSchema:
         _, stored = self._journal.latest()
         return [LandedColumn(**column) for column in stored["columns"]] if stored else self._declared
 
-    def widen(self, records: DataFrame) -> list[LandedColumn]:
-        """Store the columns and types that the records newly bring, and return the columns that they have."""
+    def widen(self, parsed: DataFrame, records: DataFrame) -> list[LandedColumn]:
+        """Store the columns and types that parsed files and their records newly bring. Returns their columns."""
         known = self.columns()
         columns = {column.field: column for column in known}
         taken = {*_RESERVED_NAMES, *(column.column.lower() for column in known)}
-        present = [field for (field,) in records.select(F.explode("names")).dropna().distinct().collect()]
+        present = [field for (field,) in parsed.select(F.explode("names")).dropna().distinct().collect()]
         untyped = sorted(field for field in present if field not in columns or not columns[field].data_type)
         inferred = _inferred_types(records, untyped) if untyped and self._infer_types else {}
         for field in untyped:
             name = columns[field].column if field in columns else _column_name(field, taken)
             taken.add(name.lower())
-            columns[field] = LandedColumn(field, name, *inferred.get(field, [VERBATIM]))
+            columns[field] = LandedColumn(field, name, *inferred.get(field, [None if self._infer_types else VERBATIM]))
 
         widened = list(columns.values())
         number, stored = self._journal.latest()

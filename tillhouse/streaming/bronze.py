@@ -85,13 +85,13 @@ class BronzeTable:
         return F.timestamp_micros(F.lit(load["micros"]))
 
     def _ingest(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._format.records(batch)) as parsed:
+        with cached(self._format.parse(batch)) as parsed:
             by_file = parsed.groupBy("file_name", "modified_at", "readable")
-            files = by_file.agg(F.count("source_row").alias("record_count"))
+            files = by_file.agg(F.sum("record_count").alias("record_count"))
             self.files.append(self._landing.identify(files, self.entity), batch_id)
 
             origins = self.files.read([batch_id]).select("file_name", "source_file", "uploaded_at")
             traced = parsed.join(origins, "file_name").withColumn("ingest_timestamp", self._load_time())
-            columns = self.schema.widen(traced)
-            records = traced.where(F.col("source_row").isNotNull())
+            records = self._format.records(traced)
+            columns = self.schema.widen(parsed, records)
             self.rows.append(typed_records(records, columns, *ARRIVAL_COLUMNS), batch_id)
