@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import offsets_of, owners, text_udf
 from tillhouse.llm.hashing import Words, bare_words, distinct, run_hashes
-from tillhouse.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, window_fingerprints
+from tillhouse.llm.simhash import MAX_WEIGHT, HammingIndex, window_fingerprints
 from tillhouse.operators.ranking import running_totals
 from tillhouse.storage.locations import unique_name
 from tillhouse.storage.scratch import materialize
 
+# Beyond this many words, the common ones make all windows of a language look alike. A longer item is
+# indexed by all its windows up to this size, and still verified whole.
+_LONGEST_WINDOW = 128
 _MATCH_TYPE = pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64())])
 _MATCHES = "array<struct<item_id: long, similarity: double, first_word: long>>"
 
@@ -67,7 +70,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: flo
 def window_sizes(words: int, shingle_words: int) -> list[int]:
     """The two highest steps of the ladder that an item of so many words fills."""
     steps, step = [], shingle_words
-    while step <= min(words, MAX_WINDOW):
+    while step <= min(words, _LONGEST_WINDOW):
         steps.append(step)
         step += -(-step // 4)
     return steps[-2:]
