@@ -44,13 +44,15 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = shared_encoder(definition.value)
-        for batch in batches:
-            texts = batch["text"].cast(pa.string())
-            for start, end in slices(texts, _SLICE_BYTES):
-                ids, counts = encoder.encode(texts[start:end])
-                ended = np.insert(ids, np.cumsum(counts), end_id)
-                yield _pieces(batch["doc_id"][start:end], ended, counts + 1, capacity)
+        with shared_encoder(definition.value) as encoder:
+            for batch in batches:
+                texts = batch["text"].cast(pa.string())
+                for start, end in slices(texts, _SLICE_BYTES):
+                    ids, counts = encoder.encode(texts[start:end])
+                    ended = np.insert(ids, np.cumsum(counts), end_id)
+                    yield _pieces(batch["doc_id"][start:end], ended, counts + 1, capacity)
+                    # Otherwise Arrow keeps what it has freed, a few hundred MB after some batches.
+                    pa.default_memory_pool().release_unused()
 
     documents = documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     return documents.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")

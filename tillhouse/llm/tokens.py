@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -17,6 +19,7 @@ from tillhouse.llm.hashing import mix
 _SLOTS, _WORD_BYTES, _WORD_IDS = 1 << 21, 24, 12
 _ID_LISTS = pa.list_(pa.uint32())
 _TEXTS_AT_ONCE = 2048
+_IDLE_SECONDS = 10
 _SPACING_PROBE = " It's one\ttest,\n\nof  12 spaced wörds. "
 
 
@@ -91,7 +94,22 @@ class Encoder:
         return pa.concat_arrays(found)
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> Encoder:
-    """One encoder per Python worker, so that what it remembers serves the worker's later tasks too."""
-    return Encoder(definition)
+_kept_encoder = lru_cache(maxsize=1)(Encoder)
+_expiries: list[threading.Timer] = []
+
+
+@contextmanager
+def shared_encoder(definition: str) -> Iterator[Encoder]:
+    """One encoder per Python worker, so that what it remembers serves the worker's next tasks too.
+
+    The worker outlives the job, so it lets go of the encoder when no such task follows.
+    """
+    while _expiries:
+        _expiries.pop().cancel()
+    try:
+        yield _kept_encoder(definition)
+    finally:
+        expiry = threading.Timer(_IDLE_SECONDS, _kept_encoder.cache_clear)
+        expiry.daemon = True
+        expiry.start()
+        _expiries.append(expiry)
