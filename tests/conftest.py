@@ -28,7 +28,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.ui.explainMode": "simple",
         # Makes any join without a condition an error.
         "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, so that any result which depends on the session's time zone goes wrong.

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Otherwise Spark formats the whole plan for its web page after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # INT96, the default, has no min/max statistics, so filters on load time could skip no file.

@@ -80,7 +80,8 @@ class StoredSchema:
 
 def _inferred_types(records: DataFrame, untyped: list[str]) -> dict[str, list[str | None]]:
     """For each of the fields, its type in the earliest file that has values for it, and that file."""
-    fields = records.select("*", F.posexplode("names").alias("index", "field"))
+    concerned = records.where(F.arrays_overlap("names", F.lit(untyped)))
+    fields = concerned.select("*", F.posexplode("names").alias("index", "field"))
     value = DeliveredValue("get(texts, index)", "get(quoted, index)")
     per_file = (
         fields.where(F.col("field").isin(untyped))
