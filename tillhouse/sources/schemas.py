@@ -91,6 +91,7 @@ def _inferred_types(records: DataFrame, untyped: list[str]) -> dict[str, list[st
     typed = F.when(F.col("data_type").isNotNull(), F.struct("uploaded_at", "source_file", "data_type"))
     earliest = per_file.groupBy("field").agg(F.min(typed).alias("earliest"))
     found = earliest.select("field", "earliest.data_type", "earliest.source_file")
+    found = found.replace("string", VERBATIM, "data_type")
     return {field: origin for field, *origin in found.collect()}
 
 
