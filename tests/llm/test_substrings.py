@@ -1,8 +1,10 @@
 """Content-defined chunks and the removal of repeated passages."""
 
+import re
 from collections import Counter
 from itertools import groupby
 from operator import itemgetter
+from textwrap import fill
 
 import numpy as np
 from hypothesis import given, settings
@@ -14,9 +16,13 @@ from tillhouse.llm.queries import deduplicated_passages
 from tillhouse.llm.substrings import GEAR, chunk_bounds, gear_hashes, remove_repeated_passages
 
 
+def folded(text):
+    return re.sub(rb"\s", b" ", text.encode().lower())
+
+
 def chunks_of(*texts):
-    data = "".join(texts).encode()
-    bounds = chunk_bounds(data, np.cumsum([0, *(len(text.encode()) for text in texts)]), 16).tolist()
+    data, offsets = "".join(texts).encode(), np.cumsum([0, *(len(text.encode()) for text in texts)])
+    bounds = chunk_bounds(folded("".join(texts)), offsets, 16).tolist()
     return [data[start:end].decode() for start, end in zip(bounds, bounds[1:])]
 
 
@@ -55,16 +61,36 @@ def test_a_repeated_passage_stays_only_where_it_came_first(spark):
         assert text[start:end].strip() in passage and row.text == text[:start] + text[end:]
 
 
+def test_spaced_text_is_cut_between_words():
+    chunks = chunks_of(prose(2000, "whole words"))
+    assert len(chunks) > 300 and all(chunk.endswith(" ") for chunk in chunks[:-1])
+
+
+def test_a_passage_is_known_in_another_case_and_on_other_lines(spark):
+    passage = prose(60, "wrapped")
+    texts = [f"{prose(30, 1)} {passage}", f"{prose(20, 2).title()}\n{fill(passage.upper(), 40)}\t{prose(20, 3)}"]
+    first, second = remove_repeated_passages(numbered(spark, texts)).orderBy("doc_id").collect()
+    ((start, end),) = second.removed_spans
+    assert first.text == texts[0] and second.text == texts[1][:start] + texts[1][end:]
+    assert end - start > len(passage) / 2 and texts[1][start:end].isupper()
+
+
+def test_a_repeated_word_is_known_wherever_its_run_starts(spark):
+    texts = [f"{prose(20 + count, count)} {'the ' * count}{prose(20, -count)}" for count in range(51, 70)]
+    result = remove_repeated_passages(numbered(spark, texts)).orderBy("doc_id").collect()
+    assert all(row.repeated_bytes >= 100 and row.n_chunks < len(text) / 16 for row, text in zip(result, texts))
+
+
 def test_stored_documents_are_rewritten_as_one_pass_in_order_would(spark, small_export):
     documents = stored(small_export, "documents").sort_values("doc_id")
-    counts, seen, expected = Counter(chunks_of(*documents.text)), set(), []
+    counts, seen, expected = Counter(map(folded, chunks_of(*documents.text))), set(), []
     for document in documents.itertuples():
         chunks, marks = chunks_of(document.text), []
         for chunk in chunks:
-            marks.append(chunk in seen)
-            seen.add(chunk)
+            marks.append(folded(chunk) in seen)
+            seen.add(folded(chunk))
         runs = [(old, "".join(chunk for _, chunk in run)) for old, run in groupby(zip(marks, chunks), itemgetter(0))]
-        by_repetition = groupby(chunks, lambda chunk: counts[chunk] > 1)
+        by_repetition = groupby(chunks, lambda chunk: counts[folded(chunk)] > 1)
         shared = ["".join(run).encode() for repeated, run in by_repetition if repeated]
         kept = "".join(run for old, run in runs if not old or len(run.encode()) < 100)
         expected.append((document.doc_id, sum(len(run) for run in shared if len(run) >= 100), kept))

@@ -1,15 +1,18 @@
 """Removing repeated passages with content-defined chunks.
 
-A gear hash rolls over the UTF-8 bytes of each text, and a chunk ends wherever the hash is the strict
-maximum of its neighbourhood. A cut depends on nearby bytes only, so a passage is cut alike wherever
-it stands, and an insertion changes only the chunks around it. Chunks are compared by a 64-bit
-digest. Only an unbroken run of repeated chunks counts as a passage, which spares common phrases.
+A gear hash rolls over the UTF-8 bytes of each text, and a chunk ends wherever the hash is the maximum
+of its neighbourhood. The start of a word outranks every other place, so a removal leaves no half words.
+A cut depends on nearby bytes only, so a passage is cut alike wherever it stands, and an insertion
+changes only the chunks around it. Chunks are compared by a 64-bit digest that ignores the case of A-Z
+and the kind of ASCII white space, so a passage is also known after its lines were wrapped anew.
+Only an unbroken run of repeated chunks counts as a passage, which spares common phrases.
 
 Chunk texts are never shuffled: only digests are, and each text once, to meet the digests that it repeats.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import owners, ranges, struct_of, text_udf, utf8, with_fields
-from tillhouse.llm.hashing import mix, span_hashes
+from tillhouse.llm.hashing import blanking, mix, span_hashes
 from tillhouse.operators.joins import lookup_join
 from tillhouse.storage.locations import unique_name
 
@@ -27,6 +30,8 @@ from tillhouse.storage.locations import unique_name
 _GEAR_BYTES = 16
 GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 _MAX_CHUNK_RADII = 16
+_FOLDING = blanking(string.whitespace)
+_WORD_START = np.uint16(1 << 15)
 
 
 def remove_repeated_passages(documents: DataFrame, radius: int = 16, min_bytes: int = 100) -> DataFrame:
@@ -75,16 +80,19 @@ def chunk_bounds(data: bytes, offsets: np.ndarray, radius: int) -> np.ndarray:
     """Where the chunks of the texts at `offsets` start, and where the last one ends. No cut divides a character."""
     values = np.frombuffer(data, np.uint8)
     starts_character = (values & 0xC0) != 0x80
-    strength = gear_hashes(values)[:-1] * starts_character[1:]
+    is_space = values == ord(" ")
+    starts_word = is_space[:-1] & ~is_space[1:]
+    strength = (gear_hashes(values)[:-1] >> 1 | starts_word * _WORD_START) * starts_character[1:]
     around = _running_maximum(np.pad(strength, radius), radius)
-    cuts = np.flatnonzero(strength > np.maximum(around[: len(strength)], around[radius + 1 :])) + 1
+    is_peak = strength >= np.maximum(around[: len(strength)], around[radius + 1 :])
+    cuts = np.flatnonzero(is_peak[1:] & (strength[1:] > strength[:-1])) + 2
 
     # Near the ends of a text, the neighbourhood would reach into the next one.
     text = np.searchsorted(offsets, cuts, "right") - 1
     cuts = cuts[(cuts >= offsets[text] + _GEAR_BYTES + radius) & (cuts < offsets[text + 1] - radius)]
-    bounds = _merged(offsets, cuts)
+    bounds = _merged(offsets, _thinned(cuts, radius))
 
-    # A short pattern that repeats has no strict maximum, and is cut at even distances instead.
+    # A run of one byte has no peak, and is cut at even distances instead.
     longest = _MAX_CHUNK_RADII * radius
     extra = (np.diff(bounds) - 1) // longest
     forced = np.repeat(bounds[:-1], extra) + longest * ranges(np.ones_like(extra), extra)
@@ -93,6 +101,14 @@ def chunk_bounds(data: bytes, offsets: np.ndarray, radius: int) -> np.ndarray:
     return _merged(bounds, forced)
 
 
+def _thinned(cuts: np.ndarray, radius: int) -> np.ndarray:
+    """A short pattern that repeats has a tied peak in each period. Keep its last, and some at equal distances."""
+    periods, numbers = np.diff(cuts, prepend=-radius), np.arange(len(cuts))
+    is_first = periods > radius
+    repeats = numbers - np.maximum.accumulate(numbers * is_first)
+    return cuts[(repeats % (radius // periods + 1) == 0) | np.roll(is_first, -1)]
+
+
 def _merged(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     values = np.sort(np.concatenate([one, other]), kind="stable")
     return values[np.diff(values, prepend=-1) > 0]
@@ -112,8 +128,9 @@ class _Chunks:
 
     def __init__(self, texts: pa.Array, radius: int):
         self.data, self.offsets = utf8(texts)
-        self.bounds = chunk_bounds(self.data, self.offsets, radius)
-        self.digests = span_hashes(self.data, self.bounds[:-1], np.diff(self.bounds)).view(np.int64)
+        folded = self.data.translate(_FOLDING)
+        self.bounds = chunk_bounds(folded, self.offsets, radius)
+        self.digests = span_hashes(folded, self.bounds[:-1], np.diff(self.bounds)).view(np.int64)
         self.firsts = np.searchsorted(self.bounds, self.offsets)
         self.text = owners(np.diff(self.firsts))
 
