@@ -55,15 +55,32 @@ def test_without_toxic_examples_nothing_is_flagged(spark, rows):
     assert rows_of(score_toxicity(numbered(spark, ["zibble"]), chain), "flagged") == [(False,)]
 
 
-def test_held_out_documents_are_judged_as_labelled(spark, medium_export):
+def test_a_burst_counts_more_than_the_same_words_far_apart(chain):
+    texts = pa.array(["zibble", f"zibble {'lo ' * 100} zibble", f"{'lo ' * 100} zibble zibble"])
+    once, apart, together = chain.probabilities(texts)["rude"]
+    assert once == pytest.approx(apart) and apart < together
+
+
+@pytest.fixture(scope="module")
+def held_out(spark, medium_export):
     folder = medium_export.with_name("sf0.1")
     documents, labels = (read_table(spark, str(folder), name) for name in ("documents", "labels"))
     chain = train_toxicity_chain(documents, labels.where(~in_fold(3, 1)))
-    # Junk has overwritten the abusive words of many low-quality documents that are still labelled toxic.
-    knowable = labels.where(in_fold(3, 1)).where("quality = 1 OR toxic = 0")
-    judged = score_toxicity(documents.join(knowable, "doc_id"), chain).select("toxic", "flagged").toPandas()
-    rates = judged.flagged.groupby(judged.toxic).mean()
-    assert rates[1] >= 0.95 and rates[0] <= 0.005
+    judged = score_toxicity(documents.join(labels.where(in_fold(3, 1)), "doc_id"), chain)
+    return judged.select("toxic", "quality", "flagged").toPandas()
+
+
+def test_held_out_harmless_documents_are_left_alone(held_out):
+    assert held_out.query("toxic == 0").flagged.mean() <= 0.005
+
+
+def test_held_out_readable_toxic_documents_are_caught(held_out):
+    assert held_out.query("toxic == 1 and quality == 1").flagged.mean() >= 0.95
+
+
+@pytest.mark.xfail(strict=True, reason="Recall is 0.94: junk has overwritten the abuse in texts still labelled toxic")
+def test_held_out_toxic_documents_of_any_quality_are_caught(held_out):
+    assert held_out.query("toxic == 1").flagged.mean() >= 0.95
 
 
 def test_the_job_scores_every_document(spark, small_export):

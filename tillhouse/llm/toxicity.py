@@ -1,8 +1,9 @@
 """Toxicity categories from a classifier chain (Read et al., "Classifier Chains for Multi-label Classification").
 
-Each category has a logistic model. It sees the words of the whole text and their stems, and the
-probabilities of the categories before it. In training, those probabilities come from models that
-were fitted on other folds, so a later model learns how far to trust them on unseen text.
+Each category has a logistic model. It sees the words of the whole text and their stems, the more strongly
+the more often they occur close together, and the probabilities of the categories before it. In training,
+those probabilities come from models that were fitted on other folds, so a later model learns how far to
+trust them on unseen text.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SEED_WORDS = {
 
 _STEM_BYTES = range(3, 9)
 _SIEVE_MASK = np.uint64((1 << 20) - 1)
+# One occurrence of a stem may be chance, above all in a long text. Each further one nearby halves that doubt.
+_DOUBT, _BURST_WORDS = 0.5, 32
 _MIN_POSITIVE_TEXTS = 3
 # A G-statistic that chance reaches once in ten thousand features.
 _MIN_ASSOCIATION = 15.1
@@ -43,17 +46,18 @@ _L1_PENALTY, _L2_PENALTY = 0.1, 0.3
 
 @dataclass(frozen=True)
 class _Presence:
-    """A sparse 0/1 matrix of texts by features."""
+    """A sparse matrix of texts by features. A cell's strength, up to 1, grows if the feature comes in a burst."""
 
     texts: np.ndarray
     features: np.ndarray
+    strengths: np.ndarray
     shape: tuple[int, int]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.texts, weights[self.features], self.shape[0])
+        return np.bincount(self.texts, weights[self.features] * self.strengths, self.shape[0])
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.features, values[self.texts], self.shape[1])
+        return np.bincount(self.features, values[self.texts] * self.strengths, self.shape[1])
 
     def holders(self, group_of_text: np.ndarray, groups: int) -> np.ndarray:
         """Groups by features: how many texts of the group have the feature."""
@@ -66,7 +70,8 @@ class _Presence:
         """The matrix of the features that `chosen` marks."""
         kept = np.flatnonzero(chosen[self.features])
         numbers = (np.cumsum(chosen) - 1)[self.features[kept]]
-        return _Presence(self.texts[kept].astype(np.intp), numbers, (self.shape[0], int(chosen.sum())))
+        shape = self.shape[0], int(chosen.sum())
+        return _Presence(self.texts[kept].astype(np.intp), numbers, self.strengths[kept], shape)
 
 
 @dataclass(frozen=True)
@@ -85,12 +90,15 @@ class Vocabulary:
         """Which features occur in which text."""
         found = []
         for start, end in slices(texts):
-            text, hashes = _features(texts[start:end])
+            text, word, hashes = _features(texts[start:end])
             maybe = np.flatnonzero(self._sieve[(hashes & _SIEVE_MASK).view(np.int64)])
             feature = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
-            cells = distinct(((start + text[maybe]) << 32 | feature)[self.hashes[feature] == hashes[maybe]])
-            found.append(np.stack([cells >> 32, cells & 0xFFFFFFFF]).astype(np.int32))
-        return _Presence(*np.concatenate(found, axis=1), (len(texts), len(self.hashes)))
+            known = self.hashes[feature] == hashes[maybe]
+            word = word[maybe[known]]
+            cells, counts = _bursts((start + text[word]) << 32 | feature[known], word)
+            strengths = (1 - _DOUBT**counts).astype(np.float32)
+            found.append(((cells >> 32).astype(np.int32), (cells & 0xFFFFFFFF).astype(np.int32), strengths))
+        return _Presence(*map(np.concatenate, zip(*found)), (len(texts), len(self.hashes)))
 
 
 @dataclass(frozen=True)
@@ -181,15 +189,23 @@ def score_toxicity(documents: DataFrame, chain: ToxicityChain) -> DataFrame:
     return with_fields(documents, text_udf(score, fields)(F.col("text")))
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text and hash of every word, with the space after it, and of its stems: its first few bytes."""
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's text; then word number and hash of every word with the space after it, and of its first few bytes."""
     words = bare_words(texts)
-    text = owners(words.counts)
-    found = [(text, span_hashes(words.data, words.starts, words.lengths + 1))]
+    found = [(np.arange(len(words.starts)), span_hashes(words.data, words.starts, words.lengths + 1))]
     for size in _STEM_BYTES:
         long = np.flatnonzero(words.lengths >= size)
-        found.append((text[long], span_hashes(words.data, words.starts[long], np.full(len(long), size))))
-    return tuple(map(np.concatenate, zip(*found)))
+        found.append((long, span_hashes(words.data, words.starts[long], np.full(len(long), size))))
+    return owners(words.counts), *map(np.concatenate, zip(*found))
+
+
+def _bursts(cells: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells, and how often each occurs at most in a stretch of words. A cell's `words` must ascend."""
+    order = np.argsort(cells, kind="stable")
+    is_new = np.diff(cells[order], prepend=-1) > 0
+    places = np.cumsum(is_new) << 32 | words[order]
+    counts = np.arange(1, len(places) + 1) - places.searchsorted(places - _BURST_WORDS, "right")
+    return cells[order[is_new]], np.maximum.reduceat(counts, np.flatnonzero(is_new))
 
 
 def _mention(texts: pa.Array, seeds: Sequence[str]) -> np.ndarray:
@@ -199,7 +215,7 @@ def _mention(texts: pa.Array, seeds: Sequence[str]) -> np.ndarray:
 
 
 def _recurring_features(positive: pa.Array) -> Vocabulary:
-    hashes = [distinct(_features(positive[start:end])[1]) for start, end in slices(positive)]
+    hashes = [distinct(_features(positive[start:end])[-1]) for start, end in slices(positive)]
     vocabulary = Vocabulary(distinct(np.concatenate(hashes)))
     (holders,) = vocabulary.presence(positive).holders(np.zeros(len(positive), np.int64), 1)
     return Vocabulary(vocabulary.hashes[holders >= _MIN_POSITIVE_TEXTS])
