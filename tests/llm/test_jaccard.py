@@ -94,9 +94,24 @@ def test_classes_are_exact_when_connected_sets_do_not_meet_again(spark):
     assert rows_of(found) == [row[:3] for row in all_pairs_classes(texts)]
 
 
-def test_a_large_group_is_connected_with_linear_work(spark, monkeypatch):
-    visits, traversed = [], jaccard._traversed
-    monkeypatch.setattr(jaccard, "_traversed", lambda *given: visits.append(given[2].count()) or traversed(*given))
+@pytest.fixture
+def visits(monkeypatch):
+    """The number of tile pairs in each traversal."""
+    counts, traversed = [], jaccard._traversed
+    monkeypatch.setattr(jaccard, "_traversed", lambda *given: counts.append(given[2].count()) or traversed(*given))
+    return counts
+
+
+def test_links_among_close_copies_are_counted_without_comparing_any(spark, visits):
+    texts = [f"{prose(100, 'group')} visitor{number % 500}" for number in range(600)]
+    found = similarity_classes(numbered(spark, texts), count_links=True, tile_weight=3520)
+    assert rows_of(found, "component_id", "n_links") == [(0, 599)] * 600
+    assert sum(visits) == 0
+
+
+def test_a_large_group_is_connected_with_linear_work_even_without_a_clique(spark, monkeypatch, visits):
+    cliques = jaccard._cliques
+    monkeypatch.setattr(jaccard, "_cliques", lambda *given: cliques(*given).limit(0))
     texts = [f"{prose(100, 'group')} visitor{number}" for number in range(600)]
     assert set(values_of(similarity_classes(numbered(spark, texts), tile_weight=3520), "component_id")) == {0}
     assert sum(visits) == 60 + 59

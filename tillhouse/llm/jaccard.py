@@ -7,9 +7,11 @@ first sorts the sets such that all links lie within short stretches, without los
 2. A set with too many shingles of its own cannot reach the threshold with any other, and is put aside.
 3. Similar sets share one of their rarest shingles (the prefix filter of Chaudhuri et al., 2006).
    Sets that are connected in this way form a *block*.
-4. The sets are ordered by block and size, and cut into *tiles* of bounded weight. Tiles are the top
+4. In a heavy block, the sets that lie close enough to its most common shingles provably all link. They
+   are a *clique*, whose links are counted without comparing any two of them.
+5. The sets are ordered by block and size, and cut into *tiles* of bounded weight. Tiles are the top
    nodes of the trees. Spark pairs those that share a block and have compatible size ranges.
-5. Each pair of tiles is traversed by `signature_trees` in some task, which returns a spanning forest
+6. Each pair of tiles is traversed by `signature_trees` in some task, which returns a spanning forest
    and link counts. Linked pairs are never written out.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit digests.
@@ -57,8 +59,8 @@ def similarity_classes(
     `threshold`, so repeated rows link. Null, empty and blank texts link with nothing. A row without
     id takes part, but never names its component. Other columns are ignored.
 
-    `count_links` adds `n_links`, the number of other rows that a row links with. That has to look at
-    all pairs in a group of different but similar texts, whereas connecting them takes linear work.
+    `count_links` adds `n_links`, the number of other rows that a row links with. Exact and close copies
+    are counted with linear work. Only the looser members of a group are compared with all its others.
     """
     rows = _classified(documents, threshold, shingle_words, count_links, tile_weight)
     component_id = F.coalesce("keeper.doc_id", "doc_id").alias("component_id")
@@ -185,13 +187,15 @@ def _blocks(shared: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _links(shared: DataFrame, blocks: DataFrame, threshold: Fraction, count_links: bool, tile_weight: int) -> DataFrame:
     """Rows of a `node`, a `root` that it is connected with, and a part of its number of `links`."""
-    tiles = _tiled(blocks.withColumn("settled", F.lit(False)), tile_weight)
+    blocks = materialize(blocks)
+    cliques = _cliques(shared, blocks, threshold, tile_weight)
+    tiles = _tiled(blocks.join(cliques, "node", "left").withColumn("settled", F.isnotnull("root")), tile_weight)
     if count_links:
-        return _traversed(shared, tiles, _tile_pairs(tiles, threshold), threshold)
+        return cliques.union(_traversed(shared, tiles, _tile_pairs(tiles, threshold), threshold))
 
     # Neighbouring tiles already connect nearly all of a large group. Its members need not meet again.
-    near = _traversed(shared, tiles, _tile_pairs(tiles, threshold, max_distance=1), threshold)
-    wide = tiles.groupBy("block").agg((F.max("tile") - F.min("tile")).alias("span")).where("span > 1")
+    near = cliques.union(_traversed(shared, tiles, _tile_pairs(tiles, threshold, max_distance=1), threshold))
+    wide = tiles.groupBy("block").agg(F.expr("max(tile) - min(tile) > 1 AND NOT every(settled) AS open")).where("open")
     if wide.isEmpty():
         return near
     members = lookup_join(tiles, wide, "block", "left_semi")
@@ -202,6 +206,26 @@ def _links(shared: DataFrame, blocks: DataFrame, threshold: Fraction, count_link
     return near.union(_traversed(shared, tiles, _tile_pairs(tiles, threshold), threshold))
 
 
+def _cliques(shared: DataFrame, blocks: DataFrame, threshold: Fraction, tile_weight: int) -> DataFrame:
+    """`node`, `root` and `links` among the sets that are proven to all link, in the blocks that outweigh a tile.
+
+    A block's *core* is the shingles that most of its sets have, so it is at most twice their mean size.
+    Two sets that have `a` and `b` of its `c` shingles share at least `a + b - c`. Each set that would
+    reach the threshold with its like by that bound therefore reaches it with every other such set.
+    """
+    heavy = blocks.groupBy("block").agg(F.count("*").alias("members"), F.sum("weight").alias("total"))
+    members = lookup_join(blocks.select("node", "block"), heavy.where(F.col("total") > tile_weight), "block")
+    sets = shared.join(members, "node")
+    holders = sets.select("block", "members", F.explode("shingles").alias("shingle"))
+    common = holders.groupBy("block", "members", "shingle").count().where("2 * count > members")
+    cores = common.groupBy("block").agg(F.collect_list("shingle").alias("core"))
+    overlap = 2 * F.size(F.array_intersect("shingles", "core")).cast("long") - F.size("core")
+    is_close = overlap * threshold.denominator >= (2 * F.col("size") - overlap) * threshold.numerator
+    close = materialize(lookup_join(sets, cores, "block").where(is_close).select("block", "node", "copies"))
+    totals = close.groupBy("block").agg(F.min("node").alias("root"), F.sum("copies").alias("all_copies"))
+    return materialize(lookup_join(close, totals, "block").selectExpr("node", "root", "all_copies - copies AS links"))
+
+
 def _tiled(members: DataFrame, tile_weight: int) -> DataFrame:
     order = ["block", "settled", "size", "node"]
     ordered = running_totals(materialize(members.select(*order, "weight")), [], order, sums=["weight"])
@@ -234,16 +258,19 @@ def _traversed(shared: DataFrame, tiles: DataFrame, pairs: DataFrame, threshold:
     def traverse(sets: pa.Table) -> pa.Table:
         sets = sets.sort_by("position")
         node, size, copies, tile = (sets[name].to_numpy() for name in ("node", "size", "copies", "tile"))
+        settled = sets["settled"].to_numpy()
         split = int(np.searchsorted(tile, tile[-1])) or None
         roots, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
         for a, b in similar_pairs(sets["shingles"].combine_chunks(), size, threshold, split):
+            is_new = ~(settled[a] & settled[b])
+            a, b = a[is_new], b[is_new]
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
             _unite(roots, a, b)
         return pa.table({"node": node, "root": node[roots], "links": links}).filter(links > 0)
 
     visits = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("tile"))
-    sets = shared.drop("shared").join(tiles.select("node", "position", "tile"), "node").join(visits, "tile")
+    sets = shared.drop("shared").join(tiles.select("node", "position", "tile", "settled"), "node").join(visits, "tile")
     # The work per byte is high here, so the partitions must not be merged by their size.
     spread = sets.repartition(int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions")), "left", "right")
     return materialize(spread.groupBy("left", "right").applyInArrow(traverse, "node long, root long, links long"))
