@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.samples import record, upload, write_export
 from tillhouse.analytics.dashboard import category_sales, top_customers
 from tillhouse.audits.losses import rescued_price_recovery
 from tillhouse.model.entities import ORDER_LINES, ORDERS
 from tillhouse.model.star import Star
 from tillhouse.operators.joins import lookup_join, narrowed_to
 from tillhouse.operators.ranking import running_totals
+from tillhouse.plans.ingest import ArchiveIngest, added_values
 from tillhouse.plans.publish import publish_star
 from tillhouse.sources.exports import Export
 from tillhouse.storage.scratch import materialize
@@ -106,3 +108,9 @@ def test_one_group_is_accumulated_in_many_ranges(spark, configure):
     numbered = running_totals(spark.range(8000).withColumn("group", F.lit("hot")), ["group"], ["id"])
     ranges = spark.read.parquet(*numbered.inputFiles()).groupBy("_range").count()
     assert ranges.agg(F.max("count")).first()[0] < 2000
+
+
+def test_added_values_are_traced_to_silver_without_broadcasting_its_rows(spark, tmp_path, plan_of):
+    export = write_export(tmp_path, {}, [upload(ORDERS, "a.json", [record(ORDERS, 1, cupon="A")])])
+    ingest = ArchiveIngest(Export(spark, export), [ORDERS], with_silver=True).run()
+    assert "Broadcast" not in plan_of(added_values(ingest.bronze[ORDERS], ingest.silver[ORDERS]))
