@@ -24,7 +24,7 @@ from tillhouse.learning.buyers import (
 from tillhouse.learning.categories import suggested_categories
 from tillhouse.learning.demand import daily_demand_forecast, demand_forecast
 from tillhouse.learning.orders import cancellation_risks, unusual_order_detection
-from tillhouse.learning.recommendations import product_recommendations
+from tillhouse.learning.recommendations import product_recommendations, recommendations
 from tillhouse.model.entities import CUSTOMERS, ENTITIES, ORDER_LINES, ORDERS
 from tillhouse.model.star import FACT_SALES, Star
 from tillhouse.operators.stacking import small_frame
@@ -216,6 +216,14 @@ def test_customers_who_own_nearly_everything_are_offered_the_rest(spark, odd_exp
     assert 0 < len(offers) < 10 * len(owned)
 
 
+def test_offers_reach_as_far_down_the_ranking_as_a_customer_needs(spark):
+    owns = {1: 5, 2: 95, 3: 120, 4: 150}
+    bought = [(customer, product) for customer, count in owns.items() for product in range(count)]
+    offers = recommendations(small_frame(spark, bought, "customer_key bigint, product_key bigint"), tastes=1)
+    expected = [(customer, place + 1, owns[customer] + place) for customer in (1, 2, 3) for place in range(10)]
+    assert rows_of(offers, "customer_key", "place", "product_key") == expected
+
+
 def test_planted_oddities_are_flagged_with_their_reason(spark, tmp_path):
     random = Random(4)
     # Made-up mistakes, each of which passes the quality rules.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.samples import record, upload, write_export
 from tillhouse.analytics.dashboard import category_sales, top_customers
 from tillhouse.audits.losses import rescued_price_recovery
+from tillhouse.learning import recommendations
 from tillhouse.model.entities import ORDER_LINES, ORDERS
 from tillhouse.model.star import Star
 from tillhouse.operators.joins import lookup_join, narrowed_to
@@ -114,3 +115,12 @@ def test_added_values_are_traced_to_silver_without_broadcasting_its_rows(spark,
     export = write_export(tmp_path, {}, [upload(ORDERS, "a.json", [record(ORDERS, 1, cupon="A")])])
     ingest = ArchiveIngest(Export(spark, export), [ORDERS], with_silver=True).run()
     assert "Broadcast" not in plan_of(added_values(ingest.bronze[ORDERS], ingest.silver[ORDERS]))
+
+
+def test_a_customers_sums_for_all_tastes_are_not_shuffled(spark, configure, monkeypatch, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    steps = []
+    monkeypatch.setattr(recommendations, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    facts = spark.range(200).selectExpr("id % 20 AS customer_key", "id % 7 AS product_key")
+    recommendations.TasteModel(recommendations.weighted_purchases(facts), 3).fit(tolerance=100)
+    assert not re.search(r"hashpartitioning\([^)]*taste", plan_of(steps[-1]))
