@@ -1,10 +1,13 @@
 """How file streams divide their work. The file contents here are made up for the tests."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tillhouse.model.entities import ORDERS
 from tillhouse.session import LISTING_TASKS
 from tillhouse.sources.formats import file_format
+from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.locations import Location
 
 FILES = 300
@@ -22,10 +25,10 @@ def small_files(spark, tmp_path, configure):
 
 @pytest.fixture
 def tasks_to_read(spark, tmp_path):
-    """Streams a folder in an entity's format, and returns the number of tasks of each stage."""
+    """Runs a stream that has one row per file, and returns the number of tasks of each stage."""
 
-    def run(entity, folder):
-        writer = file_format(entity).stream(folder, 1 << 30).writeStream.format("noop").trigger(availableNow=True)
+    def run(stream):
+        writer = stream.writeStream.format("noop").trigger(availableNow=True)
         query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
         query.awaitTermination()
         assert sum(progress.numInputRows for progress in query.recentProgress) == FILES
@@ -37,5 +40,17 @@ def tasks_to_read(spark, tmp_path):
     return run
 
 
+def landed(entity, folder):
+    return file_format(entity).stream(folder, 1 << 30)
+
+
 def test_landed_files_are_not_looked_up_in_a_task_each(small_files, tasks_to_read):
-    assert len(tasks_to_read(ORDERS, small_files)) == 1
+    assert len(tasks_to_read(landed(ORDERS, small_files))) == 1
+
+
+def test_the_files_of_a_table_are_not_looked_up_in_a_task_each(folder, tmp_path, tasks_to_read):
+    table = AppendTable.create(folder / "table", "id bigint", "Many small files.")
+    (tmp_path / "table" / "batch=0").mkdir()
+    for number in range(FILES):
+        pq.write_table(pa.table({"id": [number]}), tmp_path / "table" / "batch=0" / f"{number}.parquet")
+    assert len(tasks_to_read(table.stream())) == 1
