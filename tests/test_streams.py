@@ -54,3 +54,9 @@ def test_the_files_of_a_table_are_not_looked_up_in_a_task_each(folder, tmp_path,
     for number in range(FILES):
         pq.write_table(pa.table({"id": [number]}), tmp_path / "table" / "batch=0" / f"{number}.parquet")
     assert len(tasks_to_read(table.stream())) == 1
+
+
+def test_files_on_other_storage_are_looked_up_in_one_task_per_core(spark, small_files, tasks_to_read):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.streams.link./files", small_files.uri)
+    stages = tasks_to_read(landed(ORDERS, Location(spark, "viewfs://streams/files")))
+    assert len(stages) == 2 and min(stages) == spark.sparkContext.defaultParallelism and max(stages) < FILES / 10
