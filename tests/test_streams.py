@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tillhouse.model.entities import ORDERS
+from tillhouse.model.entities import CUSTOMERS, ORDERS
 from tillhouse.session import LISTING_TASKS
 from tillhouse.sources.formats import file_format
 from tillhouse.storage.appends import AppendTable
@@ -60,3 +60,10 @@ def test_files_on_other_storage_are_looked_up_in_one_task_per_core(spark, small_
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.streams.link./files", small_files.uri)
     stages = tasks_to_read(landed(ORDERS, Location(spark, "viewfs://streams/files")))
     assert len(stages) == 2 and min(stages) == spark.sparkContext.defaultParallelism and max(stages) < FILES / 10
+
+
+def test_a_csv_stream_needs_no_lookup_and_leaves_the_callers_session_as_it_is(spark, small_files, tasks_to_read):
+    before = spark.conf.getAll
+    stream = landed(CUSTOMERS, small_files)
+    assert stream.sparkSession is spark and spark.conf.getAll == before
+    assert len(tasks_to_read(stream)) == 1
