@@ -9,6 +9,7 @@ from tests.samples import record, upload, write_export
 from tillhouse.analytics.dashboard import category_sales, top_customers
 from tillhouse.audits.losses import rescued_price_recovery
 from tillhouse.learning import recommendations
+from tillhouse.maintenance.files import wide_sales
 from tillhouse.model.entities import ORDER_LINES, ORDERS
 from tillhouse.model.star import Star
 from tillhouse.operators.joins import lookup_join, narrowed_to
@@ -124,3 +125,9 @@ def test_a_customers_sums_for_all_tastes_are_not_shuffled(spark, configure, monk
     facts = spark.range(200).selectExpr("id % 20 AS customer_key", "id % 7 AS product_key")
     recommendations.TasteModel(recommendations.weighted_purchases(facts), 3).fit(tolerance=100)
     assert not re.search(r"hashpartitioning\([^)]*taste", plan_of(steps[-1]))
+
+
+def test_wide_sales_shuffle_no_fact_by_day_or_customer(spark, small_export, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(wide_sales(Export(spark, small_export).star()))
+    assert not re.search(r"hashpartitioning\((date_key|customer_key)", plan)
