@@ -194,3 +194,12 @@ def test_centrality_equals_page_rank_on_the_full_graph(baskets, contents, large_
         scores = {item: 0.15 / len(weights) + 0.85 * received[item] for item in weights}
     found = cooccurrence.centrality(contents, 7, 0.85, large_basket)
     assert dict(found.collect()) == pytest.approx(scores, rel=1e-12)
+
+
+def test_centrality_sums_scores_in_few_blocks_however_many_partitions_there_are(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": 40})
+    kept, keep = [], cooccurrence.cached
+    monkeypatch.setattr(cooccurrence, "cached", lambda rows: kept.append(rows) or keep(rows))
+    cooccurrence.centrality(materialize(spark.range(900).selectExpr("id div 3 AS basket", "id % 7 AS item")), 1, 0.85)
+    with keep(kept[0]) as blocks:
+        assert blocks.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
