@@ -5,11 +5,14 @@ from collections import Counter
 import pytest
 
 from tests.compare import assert_matches_definition, values_of
+from tests.samples import bronze_frame, load, record
 from tillhouse.maintenance.files import sales_wide_export, wide_sales
+from tillhouse.model.entities import ORDERS
 from tillhouse.operators.keysets import divided_by, repeated_keys
 from tillhouse.operators.stacking import small_frame
 from tillhouse.plans.publish import publish_star
 from tillhouse.sources import exports
+from tillhouse.streaming import arrivals
 
 
 @pytest.mark.parametrize("max_words", [1, 1000])
@@ -30,3 +33,13 @@ def test_a_large_export_gives_the_same_rows_as_a_small_one(spark, odd_export, mo
 def test_a_published_star_gives_the_same_wide_rows(spark, odd_export, folder):
     star = publish_star(exports.Export(spark, odd_export), folder)
     assert_matches_definition(wide_sales(star), "sales_wide_export", odd_export)
+
+
+def test_a_stream_sorts_only_the_rows_whose_key_repeats_or_is_stored(spark, folder, monkeypatch):
+    sorted_rows, first = [], arrivals.first_arrivals
+    monkeypatch.setattr(arrivals, "first_arrivals", lambda rows, *keys: sorted_rows.append(rows) or first(rows, *keys))
+    log = arrivals.FirstArrivalLog(ORDERS, folder)
+    for number, keys in enumerate([(None, 1, 2, 2), (None, 1, 3, 4, 4), (0, 5)]):
+        log.record(bronze_frame(spark, ORDERS, load(number, *(record(ORDERS, key) for key in keys))), number)
+    assert [values_of(rows, "order_id") for rows in sorted_rows] == [[2, 2], [None, 1, 4, 4], []]
+    assert values_of(log.table.read(), "order_id") == [None, 0, 1, 2, 3, 4, 5]
