@@ -9,6 +9,7 @@ from tests.samples import record, upload, write_export
 from tillhouse.analytics.dashboard import category_sales, top_customers
 from tillhouse.audits.losses import rescued_price_recovery
 from tillhouse.learning import recommendations
+from tillhouse.learning.regression import with_effect
 from tillhouse.maintenance.files import wide_sales
 from tillhouse.model.entities import ORDER_LINES, ORDERS
 from tillhouse.model.star import Star
@@ -131,3 +132,9 @@ def test_wide_sales_shuffle_no_fact_by_day_or_customer(spark, small_export, conf
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     plan = plan_of(wide_sales(Export(spark, small_export).star()))
     assert not re.search(r"hashpartitioning\((date_key|customer_key)", plan)
+
+
+def test_rows_are_not_shuffled_by_the_few_values_whose_effect_they_get(spark, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    orders = spark.range(10_000).selectExpr("string(id % 3) AS channel", "id % 5 = 0 AS cancelled")
+    assert "SortMergeJoin" not in plan_of(with_effect(orders, orders, "channel", "cancelled"))

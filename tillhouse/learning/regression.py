@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import group_join
-from tillhouse.storage.scratch import cached
+from tillhouse.storage.scratch import cached, materialize
 
 # For each family, the mean as a function of the linear predictor.
 _MEANS = {"gaussian": "{}", "binomial": "1 / (1 + exp(-({})))", "poisson": "exp({})"}
@@ -61,4 +61,6 @@ def with_effect(rows: DataFrame, examples: DataFrame, column: str, label: str, p
     rate = examples.selectExpr(f"(count_if({label}) + 1) / (count(*) + 2)").scalar()
     counts = examples.groupBy(column).agg(F.count_if(label).alias("hits"), F.count("*").alias("seen"))
     effect = f"ln((hits + {prior_rows} * rate) / (seen + {prior_rows}) / rate) AS {column}_effect"
-    return group_join(rows, counts.withColumn("rate", rate).selectExpr(column, effect), [column], "left")
+    # Stored, the effects have a known size and are broadcast. Else all rows of a common value would meet in one task.
+    effects = materialize(counts.withColumn("rate", rate).selectExpr(column, effect))
+    return group_join(rows, effects, [column], "left")
