@@ -67,3 +67,7 @@ def test_a_csv_stream_needs_no_lookup_and_leaves_the_callers_session_as_it_is(sp
     stream = landed(CUSTOMERS, small_files)
     assert stream.sparkSession is spark and spark.conf.getAll == before
     assert len(tasks_to_read(stream)) == 1
+
+
+def test_small_csv_files_share_their_tasks(spark, small_files, tasks_to_read):
+    assert tasks_to_read(landed(CUSTOMERS, small_files)) == [spark.sparkContext.defaultParallelism]
