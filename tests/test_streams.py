@@ -71,3 +71,7 @@ def test_a_csv_stream_needs_no_lookup_and_leaves_the_callers_session_as_it_is(sp
 
 def test_small_csv_files_share_their_tasks(spark, small_files, tasks_to_read):
     assert tasks_to_read(landed(CUSTOMERS, small_files)) == [spark.sparkContext.defaultParallelism]
+
+
+def test_small_json_files_share_their_tasks(spark, small_files, tasks_to_read):
+    assert tasks_to_read(landed(ORDERS, small_files)) == [spark.sparkContext.defaultParallelism]
