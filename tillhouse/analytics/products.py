@@ -10,6 +10,7 @@ from tillhouse.functions.dates import order_day, order_quarter, order_year
 from tillhouse.model.entities import CANCELLED
 from tillhouse.model.star import Star
 from tillhouse.operators.joins import group_join, lookup_join
+from tillhouse.operators.portions import in_small_tasks
 from tillhouse.operators.ranking import running_totals, top_per_group
 from tillhouse.plans.warehouse import open_star
 from tillhouse.storage.scratch import materialize
@@ -18,17 +19,15 @@ from tillhouse.storage.scratch import materialize
 def product_rollup(star: Star) -> DataFrame:
     """Distinct orders, units and sales at `depth` 0 (all), 1 (category), 2 (subcategory) and 3 (product)."""
     levels = ["categoria", "subcategoria", "product_key"]
-    return (
-        lookup_join(star.facts, star.products.select(*levels), "product_key")
-        .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum("cantidad").alias("units"),
-            total_amount(),
-        )
-        .select("depth", *levels, "order_count", "units", "monto_total")
+    figures = (
+        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+        F.count_distinct("order_id").alias("order_count"),
+        F.sum("cantidad").alias("units"),
+        total_amount(),
     )
+    sales = lookup_join(star.facts, star.products.select(*levels), "product_key")
+    totals = in_small_tasks(sales, lambda rows: rows.rollup(*levels).agg(*figures))
+    return totals.select("depth", *levels, "order_count", "units", "monto_total")
 
 
 def quarterly_best_sellers(star: Star, count: int = 5) -> DataFrame:
