@@ -1,4 +1,4 @@
-"""How file streams divide their work. The file contents here are made up for the tests."""
+"""How layers store their files, and how streams divide them. The file contents here are made up for the tests."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,6 +9,7 @@ from tillhouse.session import LISTING_TASKS
 from tillhouse.sources.formats import file_format
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.locations import Location
+from tillhouse.storage.versions import VersionedStore
 
 FILES = 300
 
@@ -75,3 +76,10 @@ def test_small_csv_files_share_their_tasks(spark, small_files, tasks_to_read):
 
 def test_small_json_files_share_their_tasks(spark, small_files, tasks_to_read):
     assert tasks_to_read(landed(ORDERS, small_files)) == [spark.sparkContext.defaultParallelism]
+
+
+def test_layers_are_stored_with_zstandard(spark, folder, tmp_path):
+    AppendTable(folder / "silver").append(spark.range(10), 0)
+    VersionedStore(folder / "gold").replace("facts", spark.range(10))
+    codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.rglob("*.parquet")}
+    assert codecs == {"ZSTD"}
