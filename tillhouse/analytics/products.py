@@ -127,8 +127,10 @@ def supplier_figures(star: Star) -> DataFrame:
     }
     suppliers = star.products.select("product_key", "proveedor")
     ranges = suppliers.groupBy("proveedor").agg(F.count("product_key").alias("product_count"))
-    sold = lookup_join(star.facts, suppliers, "product_key").groupBy("proveedor")
-    sold = sold.agg(*(figure.alias(name) for name, figure in figures.items()))
+    sold = in_small_tasks(
+        lookup_join(star.facts, suppliers, "product_key"),
+        lambda sales: sales.groupBy("proveedor").agg(*(figure.alias(name) for name, figure in figures.items())),
+    )
     return group_join(ranges, sold, ["proveedor"], "left").withColumns({name: or_zero(name) for name in figures})
 
 
