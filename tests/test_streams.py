@@ -1,17 +1,24 @@
 """How layers store their files, and how streams divide them. The file contents here are made up for the tests."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import values_of
 from tillhouse.model.entities import CUSTOMERS, ORDERS
 from tillhouse.session import LISTING_TASKS
+from tillhouse.sources.exports import Export
 from tillhouse.sources.formats import file_format
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.locations import Location
 from tillhouse.storage.versions import VersionedStore
+from tillhouse.streaming.runner import drain
 
 FILES = 300
+# As random 64-bit keys, these rows take 48 MB in any codec.
+ROWS = 6_000_000
 
 
 @pytest.fixture
@@ -83,3 +90,21 @@ def test_layers_are_stored_with_zstandard(spark, folder, tmp_path):
     VersionedStore(folder / "gold").replace("facts", spark.range(10))
     codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.rglob("*.parquet")}
     assert codecs == {"ZSTD"}
+
+
+def largest_share(stream, folder):
+    """The share of a stream's `ROWS` that its largest task reads."""
+    counts = []
+
+    def count(batch, _):
+        counts.extend(values_of(batch.groupBy(F.spark_partition_id()).count(), "count"))
+
+    drain(stream, folder / "checkpoint", count)
+    assert sum(counts) == ROWS
+    return max(counts) / ROWS
+
+
+def test_an_export_is_streamed_in_bounded_tasks_however_few_cores_there_are(spark, folder, tmp_path):
+    keys = pa.table({"order_id": np.random.default_rng(0).integers(2**63, size=ROWS)})
+    pq.write_table(keys, tmp_path / f"{ORDERS.bronze_name}.parquet", row_group_size=100_000, use_dictionary=False)
+    assert largest_share(Export(spark, folder).bronze_stream(ORDERS), folder) < 0.4
