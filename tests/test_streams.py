@@ -11,6 +11,7 @@ from tillhouse.model.entities import CUSTOMERS, ORDERS
 from tillhouse.session import LISTING_TASKS
 from tillhouse.sources.exports import Export
 from tillhouse.sources.formats import file_format
+from tillhouse.sources.replay import replay
 from tillhouse.storage.appends import AppendTable
 from tillhouse.storage.locations import Location
 from tillhouse.storage.versions import VersionedStore
@@ -108,3 +109,8 @@ def test_an_export_is_streamed_in_bounded_tasks_however_few_cores_there_are(spar
     keys = pa.table({"order_id": np.random.default_rng(0).integers(2**63, size=ROWS)})
     pq.write_table(keys, tmp_path / f"{ORDERS.bronze_name}.parquet", row_group_size=100_000, use_dictionary=False)
     assert largest_share(Export(spark, folder).bronze_stream(ORDERS), folder) < 0.4
+
+
+def test_what_one_task_has_written_is_replayed_by_several(spark, folder):
+    (stream,) = replay(spark.range(0, ROWS, 1, 1).select(F.xxhash64("id").alias("order_id")), [])
+    assert largest_share(stream, folder) < 0.5

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import ingested_before, load_day
+from tillhouse.storage.locations import table_writer
 from tillhouse.storage.scratch import scratch_folder
+from tillhouse.storage.streams import file_stream
 
 
 def even_cutoffs(bronze: DataFrame, deliveries: int = 2) -> list[date]:
@@ -31,11 +33,11 @@ def replay(bronze: DataFrame, cutoffs: Sequence[date] | None = None) -> Iterator
     folder = scratch_folder(spark, "replay")
     waiting, delivered = folder / "waiting", folder / "delivered"
     delivery = sum(((~ingested_before(day)).cast("int") for day in cutoffs), F.lit(0))
-    bronze.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
+    table_writer(bronze.withColumn("delivery", delivery)).partitionBy("delivery").parquet(waiting.path)
 
     delivered.make_folder()
     for number in range(len(cutoffs) + 1):
         due = waiting / f"delivery={number}"
         if due.exists():
             due.rename(delivered / f"delivery-{number}")
-        yield spark.readStream.schema(bronze.schema).parquet((delivered / "delivery-*").path)
+        yield file_stream(delivered, lambda reader: reader.schema(bronze.schema).parquet(f"{delivered}/delivery-*"))
