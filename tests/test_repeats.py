@@ -6,8 +6,9 @@ import pytest
 
 from tests.compare import assert_matches_definition, values_of
 from tests.samples import bronze_frame, load, record
+from tillhouse.jobs import all_jobs
 from tillhouse.maintenance.files import sales_wide_export, wide_sales
-from tillhouse.model.entities import ORDERS
+from tillhouse.model.entities import ORDER_LINES, ORDERS
 from tillhouse.operators.keysets import divided_by, repeated_keys
 from tillhouse.operators.stacking import small_frame
 from tillhouse.plans.publish import publish_star
@@ -43,3 +44,17 @@ def test_a_stream_sorts_only_the_rows_whose_key_repeats_or_is_stored(spark, fold
         log.record(bronze_frame(spark, ORDERS, load(number, *(record(ORDERS, key) for key in keys))), number)
     assert [values_of(rows, "order_id") for rows in sorted_rows] == [[2, 2], [None, 1, 4, 4], []]
     assert values_of(log.table.read(), "order_id") == [None, 0, 1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("name", ["stream_fact_join"])
+def test_a_streaming_job_sorts_only_a_part_of_the_lines(spark, small_export, monkeypatch, name):
+    sorted_lines, first = [], arrivals.first_arrivals
+
+    def counted(rows, *keys):
+        if ORDER_LINES.key in rows.columns:
+            sorted_lines.append(rows.count())
+        return first(rows, *keys)
+
+    monkeypatch.setattr(arrivals, "first_arrivals", counted)
+    all_jobs()[name](spark, str(small_export))
+    assert 0 < sum(sorted_lines) < exports.Export(spark, small_export).bronze(ORDER_LINES).count() / 2
