@@ -46,7 +46,7 @@ def test_a_stream_sorts_only_the_rows_whose_key_repeats_or_is_stored(spark, fold
     assert values_of(log.table.read(), "order_id") == [None, 0, 1, 2, 3, 4, 5]
 
 
-@pytest.mark.parametrize("name", ["stream_fact_join", "silver_fail_gate"])
+@pytest.mark.parametrize("name", ["stream_fact_join", "silver_fail_gate", "expectation_metrics_by_load"])
 def test_a_streaming_job_sorts_only_a_part_of_the_lines(spark, small_export, monkeypatch, name):
     sorted_lines, first = [], arrivals.first_arrivals
 
