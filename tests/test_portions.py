@@ -8,7 +8,7 @@ from tillhouse.operators import portions
 from tillhouse.storage.locations import unique_name
 
 
-@pytest.mark.parametrize("name", ["sales_rollup_products", "supplier_scorecard"])
+@pytest.mark.parametrize("name", ["sales_rollup_products", "supplier_scorecard", "basket_pairs"])
 def test_tasks_follow_the_input_rather_than_the_sessions_partitions(spark, small_export, monkeypatch, name):
     monkeypatch.setattr(portions, "TASK_BYTES", 4096)
     context, group, before = spark.sparkContext, unique_name(), spark.conf.getAll
