@@ -2,6 +2,9 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables, and works on
 all that the stage before it kept. All but the last return the columns that they were given.
+
+All stages run on the same executors, whose heap stays at its largest once the near duplicates are found. So
+that Python fits beside it, each stage lowers the session's limit on the bytes of an Arrow batch.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.batches import BATCH_LIMIT, limit_batches
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.jaccard import drop_near_duplicates
 from tillhouse.llm.packing import assemble_sequences, pack_pieces
@@ -20,12 +24,16 @@ from tillhouse.llm.secrets import redact_secrets
 from tillhouse.session import build_session
 from tillhouse.storage.scratch import discard, materialize
 
+# The ids of this many words take 25 MB in each Python worker.
+_REMEMBERED_WORDS = 1 << 19
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a network, trained on the labelled ones, rejects.
 
     A null text is judged as an empty one, and repeated rows share their fate. Without labels, all stay.
     """
+    limit_batches(spark)
     return drop_low_quality(docs, train_quality_network(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -34,22 +42,26 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Of repeated rows one stays. Documents without words are duplicates of nothing, and stay.
     """
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the benchmark. Null and empty texts stay."""
+    limit_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a marker, and count `n_chars` anew. Every row stays, and a null text stays as it is."""
+    limit_batches(spark)
     return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence. A null text is empty."""
-    return pack_pieces(token_pieces(docs))
+    limit_batches(spark)
+    return pack_pieces(token_pieces(docs, remembered_words=_REMEMBERED_WORDS))
 
 
 STAGES = [
@@ -62,12 +74,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared scratch folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        given, docs = docs, materialize(stage(spark, docs, sf_dir))
-        if number:
-            discard(given)
+    """Apply the stages to `documents`. Each result is written to the shared scratch folder and read back.
+
+    The session gets its own limit on Arrow batches back.
+    """
+    docs, batch_limit = read_table(spark, sf_dir, "documents"), spark.conf.get(BATCH_LIMIT)
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            given, docs = docs, materialize(stage(spark, docs, sf_dir))
+            if number:
+                discard(given)
+    finally:
+        spark.conf.set(BATCH_LIMIT, batch_limit)
     return docs
 
 

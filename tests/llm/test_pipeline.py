@@ -6,14 +6,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, prose
+from tillhouse.llm.batches import text_udf
 from tillhouse.llm.queries import TOKENIZER_FILE, read_table
 from tillhouse.storage.scratch import materialize
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 SCHEMAS = {
     "documents": {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
     | dict.fromkeys(["score", "predicted", "matches", "secrets", "text_key", "length", "ids"], "string"),
@@ -74,3 +77,21 @@ def test_odd_rows_pass_every_stage_and_only_a_repeated_row_goes(spark, tmp_path)
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_a_stage_hands_python_a_few_megabytes_of_text_at_a_time(spark, tmp_path, configure):
+    configure({BATCH_LIMIT: "64m"})
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "rpad(id, 10000, ' ka') AS text", "0L AS n_chars")
+    corpus_pipeline.redact(spark, docs, str(tmp_path))
+    batch_rows = text_udf(lambda texts: pa.array([len(texts)] * len(texts)), "long", slice_bytes=1 << 30)
+    sizes = [size for (size,) in docs.select(batch_rows("text")).collect()]
+    assert len(sizes) == 3000 and max(sizes) < 500
+
+
+def test_a_run_gives_the_session_its_batch_limit_back_even_if_it_fails(spark, tmp_path, configure, monkeypatch):
+    configure({BATCH_LIMIT: "64m"})
+    before = spark.conf.get(BATCH_LIMIT)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("secrets", corpus_pipeline.redact), ("broken", lambda *_: 1 / 0)])
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, write_corpus(tmp_path))
+    assert spark.conf.get(BATCH_LIMIT) == before

@@ -30,13 +30,18 @@ _SLICE_BYTES = 2 << 20
 
 
 def cut_into_pieces(
-    documents: DataFrame, tokenizer_file: str | os.PathLike, end_id: int, capacity: int = SEQUENCE_TOKENS
+    documents: DataFrame,
+    tokenizer_file: str | os.PathLike,
+    end_id: int,
+    capacity: int = SEQUENCE_TOKENS,
+    remembered_words: int | None = None,
 ) -> DataFrame:
     """Tokenize each `text`, append `end_id`, and cut the ids into full windows of `capacity` and a rest.
 
     One row per piece: `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens`, and
     `ids` as little-endian unsigned 32-bit numbers. A null or empty text is `end_id` alone. Every row
     is a document, also if it is repeated or has no id. Other columns are ignored.
+    `remembered_words` sizes each worker's `Encoder`.
     """
     ship_library(documents.sparkSession)
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -44,7 +49,7 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        with shared_encoder(definition.value) as encoder:
+        with shared_encoder(definition.value, remembered_words) as encoder:
             for batch in batches:
                 texts = batch["text"].cast(pa.string())
                 for start, end in slices(texts, _SLICE_BYTES):

@@ -78,10 +78,10 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
-def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None, **options: int) -> DataFrame:
     """The documents as pieces of token ids. The vocabulary is in `tokenizer_dir`, or else in `$TOKENIZER_DIR`."""
     vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return cut_into_pieces(documents, vocabulary, END_OF_DOCUMENT)
+    return cut_into_pieces(documents, vocabulary, END_OF_DOCUMENT, **options)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import text_udf
+from tillhouse.llm.batches import readable, text_udf
 from tillhouse.llm.decoding import Layer
 
 # What each kind of secret looks like: a value assigned to a telling name, an access key id, a long hex string.
@@ -62,9 +62,12 @@ def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]") -> DataFram
     """Every row, with each stretch of secrets in its `text` replaced by `marker`. A null text stays null."""
 
     def redact(texts: pa.Array) -> pa.Array:
-        return pa.array([marker.join(_clean_parts(text)) for text in texts.to_pylist()], pa.string())
+        divided = (list(_clean_parts(text)) for text in texts.to_pylist())
+        return pa.array([marker.join(parts) if len(parts) > 1 else None for parts in divided], pa.string())
 
-    return documents.withColumn("text", F.when(F.isnotnull("text"), text_udf(redact, "string")(F.col("text"))))
+    # Only the texts that change come back from Python.
+    redacted = F.coalesce(text_udf(redact, "string")(F.col("text")), readable("text"))
+    return documents.withColumn("text", F.when(F.isnotnull("text"), redacted))
 
 
 def scan(text: str, max_growth: int = 64, spare_chars: int = 16 << 20) -> list[Finding]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import offsets_of, utf8
+from tillhouse.llm.batches import offsets_of, release_memory, utf8
 from tillhouse.llm.hashing import mix
 
 # A memory of this shape takes 100 MB for a vocabulary of 16-bit ids.
@@ -26,16 +26,17 @@ _SPACING_PROBE = " It's one\ttest,\n\nof  12 spaced wörds. "
 class _WordMemory:
     """The ids of words, in a table of fixed size. A word has one slot, and takes it from the word before."""
 
-    def __init__(self, greatest_id: int):
-        self._words = np.zeros((_SLOTS, _WORD_BYTES // 8), np.uint64)
-        self._ids = np.zeros((_SLOTS, _WORD_IDS), np.min_scalar_type(greatest_id))
-        self._counts = np.zeros(_SLOTS, np.uint8)
+    def __init__(self, greatest_id: int, slots: int):
+        self._words = np.zeros((slots, _WORD_BYTES // 8), np.uint64)
+        self._ids = np.zeros((slots, _WORD_IDS), np.min_scalar_type(greatest_id))
+        self._counts = np.zeros(slots, np.uint8)
 
     def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
         """The ids of distinct words. Those that are not remembered are encoded, and then remembered if they fit."""
         padded = pc.binary_slice(pc.ascii_rpad(words, _WORD_BYTES).cast(pa.binary()), 0, _WORD_BYTES)
         keys = np.frombuffer(utf8(padded)[0], np.uint64).reshape(len(words), self._words.shape[1])
-        slots = (reduce(lambda hashes, part: mix(hashes ^ part), keys.T, np.uint64(0)) % np.uint64(_SLOTS)).astype(int)
+        hashes = reduce(lambda so_far, part: mix(so_far ^ part), keys.T, np.uint64(0))
+        slots = (hashes % np.uint64(len(self._words))).astype(int)
         short = pc.binary_length(words).to_numpy() < _WORD_BYTES
         is_known = short & (self._words.take(slots, axis=0) == keys).all(axis=1)
         known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
@@ -63,14 +64,15 @@ class Encoder:
     """Gives the ids that the tokenizer gives, without special tokens added.
 
     A tokenizer that drops white space encodes each word on its own. For such a one, the ids of
-    words are remembered, which is many times faster than encoding running text.
+    words are remembered, which is many times faster than encoding running text. By default there
+    is room for two million; fewer `remembered_words` take less memory and give the same ids.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_words: int | None = None):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memory = _WordMemory(max(self._tokenizer.get_vocab().values()))
+        self._memory = _WordMemory(max(self._tokenizer.get_vocab().values()), remembered_words or _SLOTS)
         whole, apart = (self._encode_each(pa.array(texts)) for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
         self.by_word = whole.flatten().equals(apart.flatten())
 
@@ -98,8 +100,13 @@ _kept_encoder = lru_cache(maxsize=1)(Encoder)
 _expiries: list[threading.Timer] = []
 
 
+def _forget_encoder() -> None:
+    _kept_encoder.cache_clear()
+    release_memory()
+
+
 @contextmanager
-def shared_encoder(definition: str) -> Iterator[Encoder]:
+def shared_encoder(definition: str, remembered_words: int | None = None) -> Iterator[Encoder]:
     """One encoder per Python worker, so that what it remembers serves the worker's next tasks too.
 
     The worker outlives the job, so it lets go of the encoder when no such task follows.
@@ -107,9 +114,9 @@ def shared_encoder(definition: str) -> Iterator[Encoder]:
     while _expiries:
         _expiries.pop().cancel()
     try:
-        yield _kept_encoder(definition)
+        yield _kept_encoder(definition, remembered_words)
     finally:
-        expiry = threading.Timer(_IDLE_SECONDS, _kept_encoder.cache_clear)
+        expiry = threading.Timer(_IDLE_SECONDS, _forget_encoder)
         expiry.daemon = True
         expiry.start()
         _expiries.append(expiry)
