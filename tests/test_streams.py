@@ -1,9 +1,12 @@
 """How layers store their files, and how streams divide them. The file contents here are made up for the tests."""
 
+from datetime import date
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import values_of
@@ -114,3 +117,12 @@ def test_an_export_is_streamed_in_bounded_tasks_however_few_cores_there_are(spar
 def test_what_one_task_has_written_is_replayed_by_several(spark, folder):
     (stream,) = replay(spark.range(0, ROWS, 1, 1).select(F.xxhash64("id").alias("order_id")), [])
     assert largest_share(stream, folder) < 0.5
+
+
+def test_a_replay_delivers_whole_periods_without_the_sort_of_a_partitioned_write(spark, folder, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("Each task would sort all its rows"))
+    history = spark.range(6).selectExpr("id", "timestamp_seconds(id * 86400) AS ingest_timestamp")
+    batches = []
+    for stream in replay(history, [date(1970, 1, day) for day in (5, 1, 3)]):
+        drain(stream, folder / "checkpoint", lambda batch, _: batches.append(values_of(batch, "id")))
+    assert batches == [[0, 1], [2, 3], [4, 5]]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +31,11 @@ def replay(bronze: DataFrame, cutoffs: Sequence[date] | None = None) -> Iterator
     """
     spark = bronze.sparkSession
     cutoffs = even_cutoffs(bronze) if cutoffs is None else cutoffs
-    folder = scratch_folder(spark, "replay")
-    waiting, delivered = folder / "waiting", folder / "delivered"
-    delivery = sum(((~ingested_before(day)).cast("int") for day in cutoffs), F.lit(0))
-    table_writer(bronze.withColumn("delivery", delivery)).partitionBy("delivery").parquet(waiting.path)
-
-    delivered.make_folder()
-    for number in range(len(cutoffs) + 1):
-        due = waiting / f"delivery={number}"
-        if due.exists():
-            due.rename(delivered / f"delivery-{number}")
+    delivered = scratch_folder(spark, "replay")
+    before = [F.lit(False), *map(ingested_before, sorted(cutoffs)), F.lit(True)]
+    # One write per delivery: to write them all as partitions, each task would first sort all its rows.
+    for number, (earlier, arrived) in enumerate(pairwise(before)):
+        due = bronze.where(arrived & ~earlier)
+        if not due.isEmpty():
+            table_writer(due).parquet((delivered / f"delivery-{number}").path)
         yield file_stream(delivered, lambda reader: reader.schema(bronze.schema).parquet(f"{delivered}/delivery-*"))

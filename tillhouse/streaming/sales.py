@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import net_amount, total_amount
 from tillhouse.model.entities import ORDER_LINES, ORDERS, Entity
 from tillhouse.model.star import timed_facts
+from tillhouse.operators.portions import with_small_tasks
 from tillhouse.operators.refining import arrival_order
 from tillhouse.operators.stacking import labelled
 from tillhouse.parallel import in_parallel
@@ -60,7 +61,8 @@ class FactJoin(LiveView):
             log.admitted_before(batch_id).where(F.col("load_day") >= F.lit(oldest)) for log in self._arrivals.values()
         )
         facts = timed_facts(new_lines, new_orders.union(waiting_orders)).union(timed_facts(waiting_lines, new_orders))
-        self.facts.append(facts.where(F.abs("wait_days") <= self._wait_days).select(*self.facts.schema.names), batch_id)
+        timely = facts.where(F.abs("wait_days") <= self._wait_days).select(*self.facts.schema.names)
+        self.facts.append(with_small_tasks(timely), batch_id)
 
     def read(self) -> DataFrame:
         return self.facts.read()
