@@ -2,10 +2,13 @@
 
 import pytest
 
-from tests.compare import assert_matches_definition
+from tests.compare import assert_matches_definition, values_of
+from tests.samples import bronze_frame, load, record
 from tillhouse.jobs import all_jobs
+from tillhouse.model.entities import ORDERS
 from tillhouse.operators import portions
 from tillhouse.storage.locations import unique_name
+from tillhouse.streaming import arrivals
 
 
 @pytest.mark.parametrize("name", ["sales_rollup_products", "supplier_scorecard", "basket_pairs"])
@@ -21,3 +24,12 @@ def test_tasks_follow_the_input_rather_than_the_sessions_partitions(spark, small
     stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
     assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) > 2 * context.defaultParallelism
     assert spark.conf.getAll == before
+
+
+def test_a_stream_sorts_repeated_rows_in_more_tasks_than_the_session_has_partitions(spark, folder, monkeypatch):
+    monkeypatch.setattr(portions, "TASK_BYTES", 1024)
+    monkeypatch.setattr(arrivals, "SPLIT_BYTES", 8192)
+    batch = bronze_frame(spark, ORDERS, load(0, *(record(ORDERS, key % 1000) for key in range(2000))))
+    firsts = arrivals.FirstArrivalLog(ORDERS, folder).record(batch, 0)
+    assert values_of(firsts, "order_id") == list(range(1000))
+    assert max(values_of(firsts.groupBy("_metadata.file_path").count(), "count")) < 200
