@@ -58,3 +58,10 @@ def test_a_streaming_job_sorts_only_a_part_of_the_lines(spark, small_export, mon
     monkeypatch.setattr(arrivals, "first_arrivals", counted)
     all_jobs()[name](spark, str(small_export))
     assert 0 < sum(sorted_lines) < exports.Export(spark, small_export).bronze(ORDER_LINES).count() / 2
+
+
+@pytest.mark.parametrize("key", [3, 63, -9])
+def test_a_key_with_three_copies_takes_only_seven_neighbours_into_the_sort(spark, key):
+    rows = small_frame(spark, [(value,) for value in [*range(-64, 64), key, key, 20]], "key bigint")
+    contested, _ = divided_by(rows, repeated_keys(rows, "key"), "key")
+    assert values_of(contested, "key") == sorted([*range(key // 8 * 8, key // 8 * 8 + 8), key, key, 20, 20])
