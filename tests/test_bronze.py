@@ -5,12 +5,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows_of, values_of
 from tests.samples import upload, upload_frame
 from tillhouse.model.entities import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS
 from tillhouse.operators.refining import first_arrivals
 from tillhouse.plans.ingest import ingest_with_options, rescued_values
+from tillhouse.sources import formats
 from tillhouse.sources.formats import file_format
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.schemas import SchemaPolicy
@@ -251,3 +253,12 @@ def test_uploads_stay_in_their_folder_and_keep_their_path_as_lineage(spark, land
     landing.land(upload_frame(spark, *(upload(ORDERS, name, "[{}]") for name in names)))
     assert landing.location.names("*.json") == []
     assert values_of(ingest(ORDERS, {}).rows.read(), "source_file") == [f"pedidos/{name}" for name in names]
+
+
+def test_an_update_reads_each_csv_line_once(spark, ingest, monkeypatch):
+    lines_read, text_stream = spark.sparkContext.accumulator(0), formats._text_stream
+    counted = F.udf(lambda _: lines_read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(formats, "_text_stream", lambda *args, **kw: text_stream(*args, **kw).where(counted("value")))
+    table = ingest(CUSTOMERS, {"a.csv": "customer_id\n1\n2", "b.csv": "customer_id\n3"})
+    assert rows_of(table.rows.read(), "customer_id", "source_row") == [(1, 1), (2, 2), (3, 1)]
+    assert lines_read.value == 5
